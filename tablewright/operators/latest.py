@@ -1,0 +1,16 @@
+"""Reduce a log of changes to the one that counts for each key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tablewright.operators.ordering import desc
+from tablewright.operators.ranking import first_rows
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """The row of each key that is greatest in the ``recency`` columns, taken in turn.
+
+    Each input partition passes on one row per key, so a key with very many rows does no harm.
+    """
+    return first_rows(df, 1, [desc(name) for name in recency], keys, "_place").drop("_place")
