@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.latest import latest_per_key
+from tablewright.plans.sizing import spread_if_small
 from tablewright.plans.workspace import fresh_folder
 from tablewright.sources.json_lines import write_lines
 from tablewright.sources.json_records import valid_records
@@ -20,10 +21,15 @@ PERSON_FIELDS = "name string, age bigint"
 PAYROLL_FIELDS = "name string, salary bigint"
 
 
+def load_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of delivered lines, ready for parsing on all cores."""
+    return spread_if_small(load_table(spark, data_dir, table), "line_id")
+
+
 def export_as_files(spark: SparkSession, data_dir: str, table: str) -> str:
     """Write a table's lines verbatim as JSON Lines files and return their new folder."""
     folder = fresh_folder(spark, table)
-    write_lines(load_table(spark, data_dir, table), folder)
+    write_lines(load_lines(spark, data_dir, table), folder)
     return folder
 
 

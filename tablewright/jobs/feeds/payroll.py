@@ -12,6 +12,7 @@ from tablewright.jobs.catalog import job
 from tablewright.jobs.feeds.deliveries import (
     PAYROLL_FIELDS,
     export_as_files,
+    load_lines,
     newest_changes,
     salary_changes,
     salary_lines,
@@ -46,7 +47,7 @@ def employees_format_load(
 @job
 def feed_salary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report mean salary and record count per sender straight from the raw lines, highest first."""
-    lines = load_table(spark, data_dir, "employee_lines")
+    lines = load_lines(spark, data_dir, "employee_lines")
     report = materialize(
         valid_records(lines, "salary bigint", keep=["line_id", "feed"])
         .distinct()
@@ -78,7 +79,7 @@ def json_ingest_quarantine(
         good = accepted.read().select("line_id", F.lit("accepted").alias("status"), "name", "salary")
         return good.unionByName(quarantine.read(), allowMissingColumns=True)
 
-    lines = load_table(spark, data_dir, "employee_lines")
+    lines = load_lines(spark, data_dir, "employee_lines")
     new = materialize(classify_lines(lines).distinct().join(stored(), "line_id", "left_anti"))
     is_accepted = F.col("status") == "accepted"
     accepted.add(new.filter(is_accepted).select("line_id", "name", "salary"))
@@ -140,7 +141,7 @@ def salary_feed_merge(
     store_dir = store_dir or fresh_folder(spark, "staff")
     copy = VersionedTable(spark, store_dir, f"{SCHEMAS['staff']}, action string")
     staff = copy.read().drop("action") if copy.exists() else load_table(spark, data_dir, "staff")
-    copy.replace(merge_salaries(staff, load_table(spark, data_dir, "employee_lines")))
+    copy.replace(merge_salaries(staff, load_lines(spark, data_dir, "employee_lines")))
     return copy.read()
 
 
@@ -181,7 +182,7 @@ def learned_file_limits(
     Files first received before ``cutoff`` set the limits: the median of their means, give or take
     five median absolute deviations. Medians keep the bad files among them from widening the limits.
     """
-    lines = load_table(spark, data_dir, "employee_lines")
+    lines = load_lines(spark, data_dir, "employee_lines")
     files = materialize(
         salary_lines(lines, ["line_id", "file_name", "received_at"])
         .drop("name")

@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.jobs.catalog import job
-from tablewright.jobs.feeds.deliveries import PERSON_FIELDS, export_as_files
+from tablewright.jobs.feeds.deliveries import PERSON_FIELDS, export_as_files, load_lines
 from tablewright.operators.ordering import asc
 from tablewright.operators.profile import fingerprint, per_table, summary_table
 from tablewright.operators.ranking import with_row_number
 from tablewright.operators.results import preview
 from tablewright.plans.workspace import materialize
 from tablewright.sources.files import load
-from tablewright.sources.json_lines import read_json_lines, read_lines
+from tablewright.sources.json_lines import infer_file_schema, read_json_lines
 from tablewright.sources.json_records import MEMBERS, is_blank_line, parse_records, with_members
 from tablewright.sources.json_schema import explode_members, infer_schema, key_census
 from tablewright.sources.local import table_from_rows
 from tablewright.sources.storage import MissingInput
-from tablewright.sources.tables import load_table
 from tablewright.validation import expect_columns, expect_row_count, validate
 
 _FILE_FIELDS = "age bigint, name string"
@@ -79,7 +78,7 @@ def json_strings_table(
     With no ``schema`` the columns are found from the strings. The job raises ``ValidationFailed``
     unless the table has a name, an age and one row per string.
     """
-    lines = load_table(spark, data_dir, "people_lines")
+    lines = load_lines(spark, data_dir, "people_lines")
     table = parse_records(lines, schema or infer_schema(lines), keep=["line_id"])
     checks = [
         expect_columns("has_name_and_age", ["name", "age"], exact=False),
@@ -92,7 +91,7 @@ def json_strings_table(
 @job
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every top-level key of the feed, with its type and how often it is present and null."""
-    census = materialize(key_census(load_table(spark, data_dir, "people_lines")))
+    census = materialize(key_census(load_lines(spark, data_dir, "people_lines")))
     numbered = with_row_number(census, [asc("field")], name="number")
     return numbered.select((F.col("number") - 1).cast("int").alias("ordinal"), *census.columns)
 
@@ -103,7 +102,7 @@ def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``mixed`` marks a key that the same sender filled with more than one kind of value.
     """
-    lines = load_table(spark, data_dir, "people_lines")
+    lines = load_lines(spark, data_dir, "people_lines")
     once = lines.select("line_id", "feed", "received_at", "line").distinct()
     kinds_of_key = F.count_if(F.col("kind") != "null").over(Window.partitionBy("feed", "field"))
     return (
@@ -122,7 +121,7 @@ def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered file: it has records, no damaged line, and the keys name and age."""
     members, line = F.col(MEMBERS), F.col("line")
-    findings = with_members(load_table(spark, data_dir, "people_lines"), line).select(
+    findings = with_members(load_lines(spark, data_dir, "people_lines"), line).select(
         "line_id",
         "file_name",
         members.isNotNull().alias("is_record"),
@@ -144,5 +143,5 @@ def json_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _show_files(spark: SparkSession, path: str, table: DataFrame) -> None:
-    found = infer_schema(read_lines(spark, path))
+    found = infer_file_schema(spark, path)
     print(f"schema found in {path}:\n{found.treeString()}{preview(table)}")

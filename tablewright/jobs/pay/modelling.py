@@ -9,7 +9,7 @@ from tablewright.jobs.catalog import job
 from tablewright.jobs.terms import birth_year, is_paid
 from tablewright.models.bands import find_bands
 from tablewright.models.clipping import clipped_means
-from tablewright.models.effects import fit_two_way_effects
+from tablewright.models.effects import TwoWayModel
 from tablewright.models.regression import adjusted_means, fit_lines
 from tablewright.models.salary import WORKING_AGES, fit_salary_model
 from tablewright.plans.barrier import computed_once
@@ -40,7 +40,7 @@ def job_and_department_pay_factors(spark: SparkSession, data_dir: str) -> DataFr
     A salary is modelled as the geometric mean of all salaries times these two multipliers.
     """
     paid = load_table(spark, data_dir, "staff").filter(is_paid())
-    fit = fit_two_way_effects(paid, F.log("salary"), "job", "department", sweeps=5)
+    fit = TwoWayModel("job", "department", sweeps=5).fit(paid, F.log("salary"))
     tables = [
         effects.select(
             F.lit(factor).alias("factor"),

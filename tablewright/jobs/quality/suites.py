@@ -12,6 +12,7 @@ from tablewright.jobs.basics.squares import square_within
 from tablewright.jobs.catalog import job
 from tablewright.jobs.terms import PERSON_COLUMNS, is_paid, pay_summary
 from tablewright.operators.python_functions import apply_python
+from tablewright.plans.sizing import spread_if_small
 from tablewright.sources.json_records import valid_records
 from tablewright.sources.local import table_from_rows
 from tablewright.sources.tables import load_as_stored, load_table
@@ -64,7 +65,8 @@ def check_operations(spark: SparkSession, data_dir: str) -> Report:
         return spark.sql("SELECT * FROM {products} WHERE price > 100", products=stored("products"))
 
     def complete_people() -> DataFrame:
-        return valid_records(stored("people_lines"), "name string, age string").dropna()
+        lines = spread_if_small(stored("people_lines"), "line_id")
+        return valid_records(lines, "name string, age string").dropna()
 
     def squares() -> DataFrame:
         square = apply_python(square_within(32), F.col("number"), "int")

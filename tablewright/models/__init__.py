@@ -1,5 +1,5 @@
 """Small statistical models built from grouped aggregates.
 
 The iterative ones first reduce the table to counts and sums, store those, and iterate on them, so
-the table itself is read once however many iterations follow.
+more iterations never mean more reads of the table.
 """

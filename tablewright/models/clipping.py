@@ -12,7 +12,7 @@ from tablewright.functions.aggregates import varies
 from tablewright.functions.names import named
 from tablewright.operators.joins import GroupJoin
 from tablewright.operators.quantiles import value_counts
-from tablewright.plans.sizing import ROWS_PER_TASK
+from tablewright.plans.sizing import MAX_ROWS_PER_TASK
 from tablewright.plans.workspace import materialize
 
 _RESULT = "passes int, n_kept bigint, n_dropped bigint, mean double"
@@ -24,7 +24,7 @@ def clipped_means(
     groups: Sequence[str],
     deviations: float = 3.0,
     max_passes: int = 10,
-    max_distinct_per_task: int = ROWS_PER_TASK,
+    max_distinct_per_task: int = MAX_ROWS_PER_TASK,
 ) -> DataFrame:
     """Per group with values, the ``mean`` of those that survive clipping.
 

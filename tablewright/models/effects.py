@@ -1,59 +1,131 @@
 """Split a quantity into the additive effects of two categorical factors."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.functions.names import named
-from tablewright.operators.joins import GroupJoin
+from tablewright.functions.numeric import constant_array
+from tablewright.operators.joins import GroupJoin, join_on_equal
+from tablewright.operators.results import ResultTooLarge, collect_all
 from tablewright.plans.workspace import materialize
+from tablewright.sources.local import table_from_rows
+
+FEW_LEVELS = 10_000
 
 
 @dataclass(frozen=True)
 class TwoWayEffects:
     """The overall ``mean`` and, for each factor, a table of level, ``n_rows`` and ``effect``."""
 
-    mean: float | None
+    mean: float
     effects: dict[str, DataFrame]
 
 
-def fit_two_way_effects(
-    df: DataFrame, y: Column, first: str, second: str, sweeps: int, shrinkage: float = 0.0
-) -> TwoWayEffects:
-    """Fit ``y = mean + effect of first + effect of second`` by alternating grouped means.
+@dataclass(frozen=True)
+class TwoWayModel:
+    """``y = mean + effect of first + effect of second``, fitted by alternating grouped means.
 
     Effects start at 0. A sweep sets each effect of ``first`` to the mean of what the other factor
     leaves unexplained, and then does the same for ``second``. ``shrinkage`` counts as that many
     extra rows with no effect, which pulls small levels towards 0. Null is a level like any other.
     """
-    if sweeps < 1:
-        raise ValueError("at least one sweep is needed")
-    sums = materialize(
-        df.filter(y.isNotNull())
-        .groupBy(named(first), named(second))
-        .agg(F.count("*").alias("n_rows"), F.sum(y).alias("total"))
-    )
-    mean = sums.agg(F.sum("total") / F.sum("n_rows")).first()[0]
-    cells = sums.withColumn("total", F.col("total") - F.col("n_rows") * F.lit(mean))
-
-    def effects_of(factor: str, cells_with_other_effect: DataFrame) -> DataFrame:
-        unexplained = F.sum(F.col("total") - F.col("n_rows") * F.col("effect"))
-        return cells_with_other_effect.groupBy(named(factor)).agg(
-            F.sum("n_rows").alias("n_rows"),
-            (unexplained / (F.sum("n_rows") + shrinkage)).alias("effect"),
+
+    first: str
+    second: str
+    sweeps: int
+    shrinkage: float = 0.0
+    few_levels: int = FEW_LEVELS
+
+    def fit(self, df: DataFrame, y: Column) -> TwoWayEffects:
+        """Fit to the rows where ``y`` is not null.
+
+        Both factors may have any number of levels, but if ``first`` has at most ``few_levels``, the
+        sweeps need no join and shuffle next to nothing.
+        """
+        if self.sweeps < 1:
+            raise ValueError("at least one sweep is needed")
+        rows = df.filter(y.isNotNull()).select(
+            named(self.first), named(self.second), F.lit(1).alias("n_rows"), y.alias("total")
+        )
+        try:
+            levels = collect_all(rows.groupBy(named(self.first)).agg(*_sums()), self.few_levels)
+        except ResultTooLarge:
+            return self._fit_by_joining(rows)
+        return self._fit_in_place(rows, levels)
+
+    def _fit_in_place(self, rows: DataFrame, levels: Sequence[Row]) -> TwoWayEffects:
+        """Store one row per level of ``second`` and send it the few effects of ``first``."""
+
+        def level_table(columns: str, values: Sequence[tuple]) -> DataFrame:
+            schema = StructType([rows.schema[self.first], *StructType.fromDDL(columns)])
+            table = [(level[0], *value) for level, value in zip(levels, values)]
+            return table_from_rows(rows.sparkSession, table, schema)
+
+        numbers = level_table("number int", [(number,) for number in range(len(levels))])
+        seconds = materialize(
+            join_on_equal(rows, F.broadcast(numbers), [self.first])
+            .groupBy(named(self.second), "number")
+            .agg(*_sums())
+            .groupBy(named(self.second))
+            .agg(*_sums(), F.collect_list(F.struct("number", "n_rows")).alias("cells"))
         )
+        mean = sum(level.total for level in levels) / max(1, sum(level.n_rows for level in levels))
+
+        def sweep(explained: dict[int, float]) -> tuple[list[float], DataFrame]:
+            firsts = [
+                self._effect(level.total, level.n_rows, mean, explained.get(number, 0.0))
+                for number, level in enumerate(levels)
+            ]
+            known = constant_array(firsts)
+            by_first = F.aggregate(
+                "cells", F.lit(0.0), lambda so_far, cell: so_far + cell.n_rows * known[cell.number]
+            )
+            effect = self._effect(F.col("total"), F.col("n_rows"), mean, by_first)
+            return firsts, seconds.withColumn("effect", effect)
+
+        firsts, fitted = sweep({})
+        for _ in range(self.sweeps - 1):
+            cells = fitted.select("effect", F.inline("cells"))
+            firsts, fitted = sweep(dict(cells.groupBy("number").agg(_explained()).collect()))
+
+        counted = [(level.n_rows, effect) for level, effect in zip(levels, firsts)]
+        effects = {
+            self.first: level_table("n_rows bigint, effect double", counted),
+            self.second: fitted.select(named(self.second), "n_rows", "effect"),
+        }
+        return TwoWayEffects(mean, effects)
+
+    def _fit_by_joining(self, rows: DataFrame) -> TwoWayEffects:
+        """Store one row per pair of levels and join each factor's effects to it in turn."""
+        factors = (self.first, self.second)
+        cells = materialize(rows.groupBy(*map(named, factors)).agg(*_sums()))
+        mean = cells.agg(F.sum("total") / F.sum("n_rows")).first()[0]
+
+        def effects_of(factor: str, cells_with_other_effect: DataFrame) -> DataFrame:
+            effect = self._effect(F.sum("total"), F.sum("n_rows"), mean, _explained())
+            levels = cells_with_other_effect.groupBy(named(factor))
+            return materialize(levels.agg(F.sum("n_rows").alias("n_rows"), effect.alias("effect")))
+
+        without_effects = cells.withColumn("effect", F.lit(0.0))
+        effects = {factor: effects_of(factor, without_effects) for factor in factors}
+        joins = {factor: GroupJoin(cells, [factor], effects[factor]) for factor in factors}
+        for step in range(1, 2 * self.sweeps):
+            factor, other = factors[step % 2], factors[1 - step % 2]
+            effects[factor] = effects_of(factor, joins[other].attach(effects[other].drop("n_rows")))
+        return TwoWayEffects(mean, effects)
+
+    def _effect(self, total, n_rows, mean, explained):
+        """A level's effect from its sums, which may be numbers or columns."""
+        return (total - n_rows * mean - explained) / (n_rows + self.shrinkage)
+
 
-    no_effects = cells.withColumn("effect", F.lit(0.0))
-    effects = {factor: effects_of(factor, no_effects) for factor in (first, second)}
-    joins = {factor: GroupJoin(cells, [factor], table) for factor, table in effects.items()}
+def _sums() -> list[Column]:
+    return [F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total")]
 
-    def update(factor: str, other: str) -> None:
-        effects[factor] = effects_of(factor, joins[other].attach(effects[other].drop("n_rows")))
 
-    for _ in range(sweeps - 1):
-        update(second, first)
-        update(first, second)
-    effects[first] = materialize(effects[first])
-    update(second, first)
-    return TwoWayEffects(mean, effects)
+def _explained() -> Column:
+    return F.sum(F.col("n_rows") * F.col("effect"))

@@ -10,14 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.aggregates import varies
-from tablewright.models.effects import fit_two_way_effects
+from tablewright.models.effects import TwoWayModel
 from tablewright.operators.joins import GroupJoin
 from tablewright.plans.workspace import materialize
 
 WORKING_AGES = (16, 100)
 
-_SWEEPS = 2
-_SHRINKAGE = 0.5
+_JOB_AND_DEPARTMENT = TwoWayModel("_job", "_department", sweeps=2, shrinkage=0.5)
 # A salary typed in cents or as 9999999999 counts as no further than this from the age line.
 _MAX_DEVIATIONS = 4.0
 
@@ -62,18 +61,16 @@ def fit_salary_model(staff: DataFrame) -> SalaryModel | None:
     age_line = fit.mean + F.zeroifnull(fit.slope * (age - fit.mean_age))
     reach = _MAX_DEVIATIONS * fit.deviation
     residual = _clamp(y - age_line, -reach, reach)
-    rest = fit_two_way_effects(
-        _with_levels(paid), residual, "_job", "_department", _SWEEPS, _SHRINKAGE
-    )
+    rest = _JOB_AND_DEPARTMENT.fit(_with_levels(paid), residual)
     effects = {factor: materialize(table.drop("n_rows")) for factor, table in rest.effects.items()}
     return SalaryModel(age_line + rest.mean, effects, fit.lowest, fit.highest)
 
 
 def _with_levels(staff: DataFrame) -> DataFrame:
-    """Let spellings that differ only in case or white space share one effect."""
+    """Let spellings that differ only in case or surrounding white space share one effect."""
     return staff.withColumns(
         {
-            f"_{factor}": F.lower(F.translate(factor, " \t\N{NO-BREAK SPACE}", ""))
+            f"_{factor}": F.lower(F.btrim(factor, F.lit(" \t\N{NO-BREAK SPACE}")))
             for factor in ("job", "department")
         }
     )

@@ -38,20 +38,23 @@ def describe(df: DataFrame) -> DataFrame:
 
     In a text column, mean and deviation cover only the values that are plain numerals.
     """
+    columns = [f.name for f in df.schema if isinstance(f.dataType, (NumericType, StringType))]
+    texts = [f.name for f in df.schema if isinstance(f.dataType, StringType)]
+    numerals = {name: f"_numeral_{place}" for place, name in enumerate(texts)}
 
     def measures(field: StructField) -> dict[str, Column]:
-        found = _statistics(field)
+        found = _statistics(named(field.name), named(numerals.get(field.name, field.name)))
         return found | {end: found[end].cast("string") for end in ("min", "max")}
 
-    columns = [f.name for f in df.schema if isinstance(f.dataType, (NumericType, StringType))]
-    return per_column(df, columns, measures)
+    with_numerals = df.withColumns({numerals[name]: plain_number(named(name)) for name in texts})
+    return per_column(with_numerals, columns, measures)
 
 
 def describe_numbers(
     df: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()
 ) -> DataFrame:
     """``STATISTICS`` of numeric columns per group. Works on streams as well."""
-    return per_column(df, columns, _statistics, groups)
+    return per_column(df, columns, lambda f: _statistics(named(f.name), named(f.name)), groups)
 
 
 def summary_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -60,16 +63,16 @@ def summary_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Numeric columns give doubles. Text columns give text and have no mean or deviation.
     """
 
-    def cell(statistic: str, field: StructField) -> Column:
-        if isinstance(field.dataType, NumericType):
-            return statistics[field.name][statistic].cast("double")
-        is_arithmetic = statistic in ("mean", "stddev")
-        return (F.lit(None) if is_arithmetic else statistics[field.name][statistic]).cast("string")
+    def cells(field: StructField) -> dict[str, Column]:
+        value = named(field.name)
+        is_number = isinstance(field.dataType, NumericType)
+        found = _statistics(value, value if is_number else F.lit(None))
+        cell_type = "double" if is_number else "string"
+        return {name: cell.cast(cell_type).alias(field.name) for name, cell in found.items()}
 
-    fields = [df.schema[column] for column in columns]
-    statistics = {field.name: _statistics(field) for field in fields}
+    described = [cells(df.schema[column]) for column in columns]
     rows = [
-        F.struct(F.lit(name).alias("summary"), *(cell(name, f).alias(f.name) for f in fields))
+        F.struct(F.lit(name).alias("summary"), *(column[name] for column in described))
         for name in STATISTICS
     ]
     return df.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
@@ -118,9 +121,8 @@ def per_table(
     )
 
 
-def _statistics(field: StructField) -> dict[str, Column]:
-    value = named(field.name)
-    number = plain_number(value) if isinstance(field.dataType, StringType) else value.cast("double")
+def _statistics(value: Column, as_number: Column) -> dict[str, Column]:
+    number = as_number.cast("double")
     return {
         "count": F.count(value),
         "mean": F.avg(number),

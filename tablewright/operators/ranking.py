@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import named
 from tablewright.operators.ordering import Order, reverse, sort_columns
-from tablewright.operators.slicing import PLACE, Slices
+from tablewright.operators.slicing import PLACE, WORKING_COLUMNS, Slices
 
 NEAR_AN_END = 100
 
@@ -24,8 +24,8 @@ def with_rank(
     """Add 1 plus the number of rows of the same group that sort strictly before the row."""
     slices = Slices.of(df, order, groups)
     placed = slices.place(df)
-    rows = slices.distribute(placed, spread_ties=True)
-    return _shifted(rows.withColumn(name, F.rank().over(slices.window)), name, slices, placed)
+    rows = slices.distribute(placed, spread_ties=True).withColumn(name, F.rank().over(slices.window))
+    return _shifted(rows, name, slices, placed).drop(*WORKING_COLUMNS)
 
 
 def with_row_number(
@@ -36,10 +36,7 @@ def with_row_number(
     Rows that tie under ``order`` are numbered by one task and in no set order, so end ``order``
     with a column that tells rows apart.
     """
-    slices = Slices.of(df, order, groups)
-    placed = slices.place(df)
-    rows = slices.distribute(placed)
-    return _shifted(rows.withColumn(name, F.row_number().over(slices.window)), name, slices, placed)
+    return _numbered(df, name, Slices.of(df, order, groups)).drop(*WORKING_COLUMNS)
 
 
 def sorted_with_position(df: DataFrame, order: Order, name: str = "position") -> DataFrame:
@@ -48,8 +45,8 @@ def sorted_with_position(df: DataFrame, order: Order, name: str = "position") ->
     The shuffle that numbers the rows is also the one that sorts them: the partitions of the result
     follow each other in order, as they do after ``orderBy``.
     """
-    numbered = with_row_number(df, order, name=name)
-    return numbered.select(name, *map(named, df.columns)).sortWithinPartitions(name)
+    slices = Slices.of(df, order)
+    return slices.in_order(_numbered(df, name, slices)).select(name, *map(named, df.columns))
 
 
 def top_ranks(
@@ -66,7 +63,8 @@ def top_ranks(
         .withColumn(name, F.rank().over(slices.window))
         .filter(F.col(name) <= k)
     )
-    return _shifted(candidates, name, slices, placed).filter(F.col(name) <= k)
+    ranked = _shifted(candidates, name, slices, placed)
+    return ranked.filter(F.col(name) <= k).drop(*WORKING_COLUMNS)
 
 
 def first_rows(
@@ -96,13 +94,16 @@ def rows_at(df: DataFrame, order: Order, indexes: Collection[int]) -> dict[int,
     return _rows_inside(df, order, indexes)
 
 
-def _shifted(numbered: DataFrame, name: str, slices: Slices, placed: DataFrame) -> DataFrame:
+def _numbered(df: DataFrame, name: str, slices: Slices) -> DataFrame:
+    placed = slices.place(df)
+    rows = slices.distribute(placed).withColumn(name, F.row_number().over(slices.window))
+    return _shifted(rows, name, slices, placed)
+
+
+def _shifted(rows: DataFrame, name: str, slices: Slices, placed: DataFrame) -> DataFrame:
     """Turn numbers within a segment into numbers within the group."""
-    return (
-        slices.with_offsets(numbered, placed, weight=F.lit(1))
-        .withColumn(name, F.col(name) + F.col("_offset"))
-        .drop("_offset", "_total")
-    )
+    with_offsets = slices.with_offsets(rows, placed, weight=F.lit(1))
+    return with_offsets.withColumn(name, F.col(name) + F.col("_offset"))
 
 
 def _rows_near_ends(df: DataFrame, order: Order, indexes: Collection[int]) -> dict[int, Row]:

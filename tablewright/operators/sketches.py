@@ -14,8 +14,8 @@ from tablewright.operators.slicing import with_cuts_passed
 
 # 2**15 HyperLogLog registers have a standard error of 0.6%.
 _DISTINCT_SKETCH_BITS = 15
-# A KLL sketch of this size misplaces a value by under 0.2% of the rows, with 99% confidence.
-_QUANTILE_SKETCH_SIZE = 2000
+# A KLL sketch of this size misplaces a value by under 0.3% of the rows, with 99% confidence.
+_QUANTILE_SKETCH_SIZE = 1000
 _STANDING_STEPS = 511
 
 

@@ -26,6 +26,8 @@ PLACE = "_place"
 
 _TASK = "_task"
 _SEGMENT = "_segment"
+WORKING_COLUMNS = (_TASK, _SEGMENT, "_offset", "_total")
+
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -117,6 +119,8 @@ class Slices:
         These are ``_offset``, 0 for a group that is not divided, and ``_total``, null for such a
         group. They come from a table of at most three rows per slice, so it is safe to broadcast.
         """
+        if self.n_slices == 1:
+            return numbered.withColumns({"_offset": F.lit(0).cast("bigint"), "_total": F.lit(None)})
         groups = [named(name) for name in self.groups]
         sizes = (
             placed.filter(F.col(PLACE)["divided"])
@@ -130,11 +134,13 @@ class Slices:
             (F.sum("_size").over(group.orderBy(_SEGMENT)) - F.col("_size")).alias("_offset"),
             F.sum("_size").over(group).alias("_total"),
         )
-        return (
-            join_on_equal(numbered, F.broadcast(offsets), [*self.groups, _SEGMENT], "left")
-            .withColumn("_offset", F.zeroifnull("_offset"))
-            .drop(_SEGMENT, _TASK)
-        )
+        joined = join_on_equal(numbered, F.broadcast(offsets), [*self.groups, _SEGMENT], "left")
+        return joined.withColumn("_offset", F.zeroifnull("_offset"))
+
+    def in_order(self, numbered: DataFrame) -> DataFrame:
+        """Require the order in which ``window`` has left the rows; Spark does not sort again."""
+        groups = map(named, self.groups)
+        return numbered.sortWithinPartitions(*groups, _SEGMENT, _TASK, *sort_columns(self.order))
 
 
 def _draw_cuts(keys: DataFrame, order: Order, workload: Workload) -> list[str]:

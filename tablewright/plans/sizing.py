@@ -9,7 +9,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tablewright.functions.names import named
 
-ROWS_PER_TASK = 2_000_000
+MIN_ROWS_PER_TASK = 4_000
+MAX_ROWS_PER_TASK = 2_000_000
 MAX_TASKS = 16_384
 SAMPLED_ROWS_PER_TASK = 64
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -27,11 +28,11 @@ class Workload:
 
     @classmethod
     def of(cls, df: DataFrame) -> "Workload":
-        """Count ``df``; use all cores, and more tasks than cores once each would get too much."""
+        """Count ``df`` and plan one task per core, or as many as keep each a sensible size."""
         n_rows = df.count()
         cores = df.sparkSession.sparkContext.defaultParallelism
-        wanted = max(cores, math.ceil(n_rows / ROWS_PER_TASK))
-        return cls(n_rows, max(1, min(wanted, MAX_TASKS, n_rows // SAMPLED_ROWS_PER_TASK)))
+        wanted = max(cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+        return cls(n_rows, max(1, min(wanted, MAX_TASKS, n_rows // MIN_ROWS_PER_TASK)))
 
     @property
     def sample_limit(self) -> int:
@@ -44,6 +45,15 @@ class Workload:
         return df.sample(fraction=fraction, seed=_SAMPLE_SEED)
 
 
+def spread_if_small(df: DataFrame, key: str) -> DataFrame:
+    """Share a scan among all cores before costly work per row, if it would leave most of them idle.
+
+    Spark splits large files by itself, so only a table of a few megabytes is ever shuffled here.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, named(key)) if 2 * df.rdd.getNumPartitions() <= cores else df
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure all of ``df`` and tell whether it is small enough to send to every executor."""
     row_bytes = sum((_cell_bytes(field) for field in df.schema), F.lit(_BYTES_PER_CELL))

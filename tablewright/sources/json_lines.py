@@ -1,11 +1,17 @@
 """JSON Lines files: one JSON object per line."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions.names import named
-from tablewright.sources.json_records import is_blank_line, parse_records, valid_records
+from tablewright.sources.json_records import (
+    STANDARD_JSON,
+    is_blank_line,
+    parse_records,
+    valid_records,
+)
 from tablewright.sources.json_schema import infer_schema
 from tablewright.sources.storage import existing_input
 
@@ -24,6 +30,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("value").alias("line")).filter(~is_blank_line(F.col("line")))
 
 
+def infer_file_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema found from all lines of the files at ``path``.
+
+    Spark's own inference is several times faster on files than ``infer_schema``, which is needed
+    only for keys that differ in nothing but case.
+    """
+    try:
+        with existing_input(path):
+            return spark.read.options(**STANDARD_JSON).json(path, mode="DROPMALFORMED").schema
+    except AnalysisException as error:
+        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+            raise
+    return infer_schema(read_lines(spark, path))
+
+
 def read_json_lines(
     spark: SparkSession,
     path: str,
@@ -37,7 +58,7 @@ def read_json_lines(
     """
     lines = read_lines(spark, path)
     if schema is None:
-        schema = infer_schema(lines)
+        schema = infer_file_schema(spark, path)
     if corrupt_column is None:
         return valid_records(lines, schema)
 

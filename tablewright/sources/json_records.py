@@ -25,8 +25,7 @@ from tablewright.plans.barrier import computed_once
 from tablewright.sources.local import as_struct
 
 MEMBERS = "_members"
-
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_blank_line(line: Column) -> Column:
@@ -37,16 +36,19 @@ def is_blank_line(line: Column) -> Column:
 def with_members(df: DataFrame, text: Column) -> DataFrame:
     """Add ``MEMBERS``: a map of each top-level key to its value as text; null for a non-record.
 
-    To notice trailing text, the string is parsed as the first element of an array whose second
-    element is a seal made from the string's hash. The parser finds that seal in second and last
-    place only if the string is exactly one value.
+    Nothing can follow an object whose only closing brace ends the string. Any other string is
+    parsed as the first element of an array whose second element is a seal made from the string's
+    hash. The parser finds that seal in second and last place only after exactly one value.
     """
     seal, parsed = F.col("_seal"), F.col("_parsed")
+    needs_seal = F.instr(text, "}") < F.length(text)
     sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    elements = F.from_json(sealed, "array<map<string,string>>", _STANDARD_JSON)
-    intact = (F.size(parsed) == 2) & (F.get(parsed, 1)["seal"] == seal)
+    elements = F.when(
+        seal.isNull(), F.array(F.from_json(text, "map<string,string>", STANDARD_JSON))
+    ).when(text.contains("}"), F.from_json(sealed, "array<map<string,string>>", STANDARD_JSON))
+    intact = seal.isNull() | ((F.size(parsed) == 2) & (F.get(parsed, 1)["seal"] == seal))
     return (
-        df.withColumn("_seal", F.xxhash64(text).cast("string"))
+        df.withColumn("_seal", F.when(needs_seal, F.xxhash64(text).cast("string")))
         .withColumn("_parsed", computed_once(elements))
         .withColumn(MEMBERS, F.when(intact, F.get(parsed, 0)))
         .drop("_seal", "_parsed")
@@ -88,5 +90,5 @@ def _convert(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return plain_integer(text).try_cast(data_type)
     if isinstance(data_type, (ArrayType, MapType, StructType)):
-        return F.from_json(text, data_type, _STANDARD_JSON)
+        return F.from_json(text, data_type, STANDARD_JSON)
     return text.try_cast(data_type)

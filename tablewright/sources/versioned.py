@@ -49,6 +49,7 @@ class VersionedTable:
     schema: StructType | str
     merge: Callable[[DataFrame], DataFrame] | None = None
     max_parts: int = 16
+    max_rows_per_file: int | None = None
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -103,7 +104,10 @@ class VersionedTable:
         if version is not None and version < next_version:
             return False
         write = _Write(next_version if version is None else version, kind, uuid.uuid4().hex)
-        rows.write.parquet(self._data_folder(write))
+        writer = rows.write
+        if self.max_rows_per_file:
+            writer = writer.option("maxRecordsPerFile", self.max_rows_per_file)
+        writer.parquet(self._data_folder(write))
         create_marker(self.spark, f"{self.folder}/commits/{write.name}")
         return True
 

@@ -1,5 +1,6 @@
 """Read a stored table as a stream."""
 
+import dataclasses
 import math
 from collections.abc import Callable
 
@@ -12,30 +13,28 @@ from tablewright.streaming.live import LiveTable
 
 BATCHES = 3
 
-_ROWS_PER_PIECE = 100_000
+_MIN_PIECES_PER_BATCH = 3
+_MAX_ROWS_PER_PIECE = 250_000
 
 
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = BATCHES
 ) -> DataFrame:
-    """The table as a stream, with its declared schema, that arrives in about ``batches`` batches.
+    """The table as a stream, with its declared schema, that arrives in at least ``batches`` batches.
 
-    A file stream cannot divide a file. A table of enough files is therefore read where it lies, and
-    files added to it later join the stream. Any other is copied to smaller files in ``work_dir``,
-    only once, so that a stream that resumes finds the files it knows.
+    A table of enough files is read where it lies, and files added to it later join the stream. A
+    stream cannot divide a file, so any other table is copied to smaller files in ``work_dir``. That
+    happens only once, so that a stream that resumes finds the files it knows.
     """
     table = load_table(spark, data_dir, name)
     files, folder = table.inputFiles(), table_path(data_dir, name)
-    pieces = VersionedTable(spark, f"{work_dir}/pieces", table.schema)
-    if len(files) < batches and not pieces.exists():
-        pieces_per_batch = max(1, math.ceil(table.count() / batches / _ROWS_PER_PIECE))
-        pieces.replace(table.repartition(batches * pieces_per_batch, stored_row_hash()))
-    if pieces.exists():
-        files = pieces.read().inputFiles()
+    copy = VersionedTable(spark, f"{work_dir}/pieces", table.schema)
+    if len(files) < batches or copy.exists():
+        files = _pieces(table, copy, batches * _MIN_PIECES_PER_BATCH)
         folder = files[0].rpartition("/")[0]
     return (
         spark.readStream.schema(table.schema)
-        .option("maxFilesPerTrigger", math.ceil(len(files) / batches))
+        .option("maxFilesPerTrigger", _files_per_batch(len(files), batches))
         .parquet(folder)
     )
 
@@ -50,3 +49,20 @@ def catch_up_with_table(
     """Stream the table into the live table that ``maintain`` makes, and return its rows."""
     work_dir = work_dir or fresh_folder(spark, f"{name}-stream")
     return maintain(replay_table(spark, data_dir, name, work_dir), f"{work_dir}/result").catch_up()
+
+
+def _pieces(table: DataFrame, copy: VersionedTable, n_pieces: int) -> list[str]:
+    """The files of the copy, which is made if there is none yet."""
+    n_rows = table.count()
+    if not copy.exists():
+        rows_per_file = min(math.ceil(n_rows / n_pieces), _MAX_ROWS_PER_PIECE)
+        dataclasses.replace(copy, max_rows_per_file=rows_per_file).replace(table)
+    elif copy.read().count() != n_rows:
+        raise RuntimeError(f"the table has changed since it was copied to {copy.folder}")
+    return copy.read().inputFiles()
+
+
+def _files_per_batch(n_files: int, batches: int) -> int:
+    """As many as give exactly ``batches`` batches or, where no number does, a few more."""
+    most = math.ceil(n_files / batches)
+    return most if most * (batches - 1) < n_files else max(1, most - 1)

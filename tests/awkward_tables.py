@@ -5,6 +5,10 @@ from datetime import datetime
 MAX_LONG = 2**63 - 1
 MIN_LONG = -(2**63)
 
+# These two sort one way by code point and the other way in UTF-16.
+WIDE = "\N{FULLWIDTH LATIN CAPITAL LETTER A}"
+ASTRAL = "\N{DESERET SMALL LETTER YEE}"
+
 _STAFF = [
     (1, "Ada", 25, "Clerk", "Sales", 9000),
     (2, "Ben", 25, "Clerk", "Sales", 9000),
@@ -14,7 +18,7 @@ _STAFF = [
     (6, "Dee", 16, "Packer", "Sales", 5000),
     (7, "Eli", 100, "clerk", "sales", -1),
     (8, "Fay", -1, "Clerk ", "Sales ", 0),
-    (9, "\U00010437" * 21, 0, "", "", 9_999_999_999),
+    (9, ASTRAL * 21, 0, "", "", 9_999_999_999),
     (10, "x" * 20, 29, "", "", 1),
     (11, "Gus", 40, None, None, 70_000),
     (12, "Hal", 41, None, None, 70_001),
@@ -25,7 +29,7 @@ _STAFF = [
     (17, "Max", 45, "Chief", "Huge", MAX_LONG),
     (18, "Ned", 38, "Chief", "Huge", MAX_LONG),
     (19, "Oz", 38, "Cook", "Café", 300),
-    (20, "Pam", 38, "Cook", "Café", 400),
+    (20, "Pam", 38, "Cook", "Cafe\N{COMBINING ACUTE ACCENT}", 400),
     (-21, "Quin", 38, "Cook", "Café", None),
     (22, "Rae", 50, "Debtor", "Debts", -3),
     (2**40, "Sam", 999, "Debtor", "Debts", -2),
@@ -36,16 +40,16 @@ _PERSONS = [
     ("Ada", "", "Low", "1991-04-01", "F", 3000),
     ("Ada", None, "Low", "1991-04-01", "F", 3000),
     ("Bea", " ", "Moss", "2000-02-29", "F", 3500),
-    ("Cal", "\t\r\n ", "Nye", "1900-02-29", "M", 3501),
-    ("Dov", " ", "12.5", "1985-06-07\n", "M", 9000),
+    ("Cal", "\t\r\n\N{NO-BREAK SPACE}", "Nye", "1900-02-29", "M", 3501),
+    ("Dov", "\N{EM SPACE}", "12.5", "1985-06-07\n", "M", 9000),
     (None, "1e3", "+7", "1985-06-07", "M", 9000),
     ("Eve", " 12", "-3", "1970-01-01", "M", 4000),
-    ("Ａ", "NaN", "5.", "0000-01-01", "f", -1),
-    ("\U00010437", "-", ".5", "9999-12-31", "M ", 0),
+    (WIDE, "NaN", "5.", "0000-01-01", "f", -1),
+    (ASTRAL, "-", ".5", "9999-12-31", "M ", 0),
     ("Flo", "", "", "0001-01-01", "", None),
     ("Gil", "", "Orr", "19850607", "X", 100),
-    ("Hy", "", "Orr", "1985-6-7", "Ａ", 100),
-    ("Ike", "", "Orr", "１985-06-07", "\U00010437", 100),
+    ("Hy", "", "Orr", "1985-6-7", WIDE, 100),
+    ("Ike", "", "Orr", "\N{FULLWIDTH DIGIT ONE}985-06-07", ASTRAL, 100),
     ("Jan", "", "Orr", "2019-12-31", None, 100),
     ("Kay", "", "Orr", "1582-10-10", None, 100),
     (None, None, None, None, None, None),
@@ -57,8 +61,8 @@ _PRODUCTS = [
     ("lamp", 101),
     ("", 101),
     (None, 101),
-    ("Ａ", 150),
-    ("\U00010437", 150),
+    (WIDE, 150),
+    (ASTRAL, 150),
     ("Pump", 0),
     ("Pump", -1),
     ("Pump", None),

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tablewright.plans import sizing
 from tests.awkward_tables import AWKWARD_ROWS
 from tests.helpers import write_tables
 
@@ -64,3 +65,10 @@ def empty_dir(tmp_path_factory) -> str:
 def any_dir(request) -> str:
     """In turn: realistic tables, hand-made tables of edge cases, and tables without rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Make small tables take the ways meant for large ones: many slices and no broadcast."""
+    monkeypatch.setattr(sizing, "MIN_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)

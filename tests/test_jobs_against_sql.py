@@ -3,10 +3,36 @@
 import pytest
 
 from tablewright.jobs import JOBS, sql_definition
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, plan_of
+
+SIZE_AWARE_JOBS = [
+    "above_department_average",
+    "company_salary_rank",
+    "department_median_salary",
+    "department_row_number",
+    "department_salary_rank",
+    "department_top_earners",
+    "expect_row_at",
+    "feed_salary_report",
+    "json_schema_inference",
+    "learned_file_limits",
+    "products_sorted_by_price",
+    "staff_sorted_by_age",
+]
+
+
+def assert_job_matches_its_sql(spark, name, data_dir):
+    result = JOBS[name](spark, data_dir)
+    plan = plan_of(result)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert_matches_sql(result, data_dir, sql_definition(JOBS[name]))
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_definition(job)])
 def test_job_matches_its_sql(spark, any_dir, name):
-    job = JOBS[name]
-    assert_matches_sql(job(spark, any_dir), any_dir, sql_definition(job))
+    assert_job_matches_its_sql(spark, name, any_dir)
+
+
+@pytest.mark.parametrize("name", SIZE_AWARE_JOBS)
+def test_the_plan_for_large_tables_matches_too(spark, awkward_dir, as_if_large, name):
+    assert_job_matches_its_sql(spark, name, awkward_dir)
