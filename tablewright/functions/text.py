@@ -1,7 +1,7 @@
-"""Strict readings of unchecked text.
+"""Readings of unchecked text.
 
-Spark's casts trim white space and accept exponents, times of day and partial dates. These
-functions accept one spelling each and give null for all else.
+Spark's casts trim white space and accept exponents, times of day and partial dates. The conversions
+here accept one spelling each and give null for all else.
 """
 
 from pyspark.sql import Column
@@ -31,3 +31,8 @@ def iso_date(text: Column) -> Column:
 def is_white_space(text: Column) -> Column:
     """Whether ``text`` is one or more spaces, tabs, line breaks or no-break spaces."""
     return matches(text, r"[ \t\n\r\xA0]+")
+
+
+def folded(text: Column) -> Column:
+    """``text`` in lower case and without the spaces, tabs and no-break spaces around it."""
+    return F.lower(F.btrim(text, F.lit(" \t\N{NO-BREAK SPACE}")))

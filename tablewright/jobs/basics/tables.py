@@ -59,7 +59,7 @@ def collect_rows(spark: SparkSession, data_dir: str, max_rows: int = 1000) -> Da
 
 @job
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print the 20 staff with the lowest ids as a grid of short text cells, and return the cells."""
+    """Print the 20 staff with the lowest ids as a grid of short text cells, and return them."""
     shown = preview(load_table(spark, data_dir, "staff"), [asc("staff_id")])
     print(shown)
     return table_from_rows(

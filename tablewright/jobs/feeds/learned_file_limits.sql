@@ -18,6 +18,11 @@ WITH objects AS (
     SELECT *, (SELECT 5 * median(abs(observed - expected)) FROM centred WHERE is_earlier) AS allowed
     FROM centred
 )
-SELECT file_name, observed, expected, allowed, (abs(observed - expected) <= allowed) IS TRUE AS passed
+SELECT
+    file_name,
+    observed,
+    expected,
+    allowed,
+    (abs(observed - expected) <= allowed) IS TRUE AS passed
 FROM limited
 WHERE NOT is_earlier

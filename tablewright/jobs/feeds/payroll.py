@@ -76,7 +76,8 @@ def json_ingest_quarantine(
     )
 
     def stored() -> DataFrame:
-        good = accepted.read().select("line_id", F.lit("accepted").alias("status"), "name", "salary")
+        status = F.lit("accepted").alias("status")
+        good = accepted.read().select("line_id", status, "name", "salary")
         return good.unionByName(quarantine.read(), allowMissingColumns=True)
 
     lines = load_lines(spark, data_dir, "employee_lines")

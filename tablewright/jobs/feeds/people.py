@@ -45,7 +45,7 @@ def people_json_profile(spark: SparkSession, data_dir: str, path: str | None = N
     """Give count, mean, deviation, minimum and maximum of age and name in JSON Lines files.
 
     ``path`` defaults to a new export of ``people_lines``. The job prints the schema found in the
-    files, a preview and the row count, and confirms that loading by format name gives the same rows.
+    files, a preview and the row count, and confirms that loading by format name gives the same.
     """
     path = path or export_as_files(spark, data_dir, "people_lines")
     people = read_json_lines(spark, path, _FILE_FIELDS)
@@ -129,6 +129,7 @@ def json_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.map_contains_key(members, "name").eqNullSafe(True).alias("has_name"),
         F.map_contains_key(members, "age").eqNullSafe(True).alias("has_age"),
     )
+    all_passed = F.expr("n_records > 0 AND n_damaged = 0 AND has_name AND has_age")
     return (
         findings.distinct()
         .groupBy("file_name")
@@ -138,7 +139,7 @@ def json_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
             F.bool_or("has_name").alias("has_name"),
             F.bool_or("has_age").alias("has_age"),
         )
-        .withColumn("all_passed", F.expr("n_records > 0 AND n_damaged = 0 AND has_name AND has_age"))
+        .withColumn("all_passed", all_passed)
     )
 
 

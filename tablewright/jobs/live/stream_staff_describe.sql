@@ -7,4 +7,5 @@ SELECT
     max(age) AS max
 FROM staff
 UNION ALL
-SELECT 'salary', count(salary), avg(salary), stddev_samp(salary), min(salary), max(salary) FROM staff
+SELECT 'salary', count(salary), avg(salary), stddev_samp(salary), min(salary), max(salary)
+FROM staff

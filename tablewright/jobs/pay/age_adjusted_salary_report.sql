@@ -13,7 +13,8 @@ WITH dated AS (
     FROM dated
     WHERE salary > 0 AND born BETWEEN 1920 AND 2019
 ), fit AS (
-    SELECT coalesce(sum(x * y) / nullif(sum(x * x), 0), 0) AS slope, avg(born) AS mean_year FROM used
+    SELECT coalesce(sum(x * y) / nullif(sum(x * x), 0), 0) AS slope, avg(born) AS mean_year
+    FROM used
 )
 SELECT
     gender,

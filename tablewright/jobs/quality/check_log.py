@@ -42,3 +42,24 @@ def check_failure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("failure_rate", F.col("failures") / F.col("attempts"))
         .withColumn("rank", F.rank().over(most_failures))
     )
+
+
+@job
+def flaky_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each check what share of the runs in which it failed also saw it pass.
+
+    A high share points to an unreliable check rather than to bad data.
+    """
+    ever_failed, always_failed = F.bool_or(is_failure()), F.bool_and(is_failure())
+    return (
+        load_table(spark, data_dir, "check_log")
+        .groupBy("run_id", "name")
+        .agg(ever_failed.alias("is_failing"), (ever_failed & ~always_failed).alias("is_flaky"))
+        .groupBy("name")
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.count_if("is_failing").alias("n_failing_runs"),
+            F.count_if("is_flaky").alias("n_flaky_runs"),
+        )
+        .withColumn("flaky_share", F.try_divide("n_flaky_runs", "n_failing_runs"))
+    )

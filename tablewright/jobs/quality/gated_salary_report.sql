@@ -12,7 +12,8 @@ WITH batches AS (
     LEFT JOIN batches ON names.batch = batches.batch
     GROUP BY names.batch
 )
-SELECT batch, gender, 'passed' AS status, failed_checks, avg(salary) AS avg_salary, count(*) AS count
+SELECT
+    batch, gender, 'passed' AS status, failed_checks, avg(salary) AS avg_salary, count(*) AS count
 FROM gates JOIN batches USING (batch)
 WHERE failed_checks = 0
 GROUP BY ALL

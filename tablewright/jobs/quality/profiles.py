@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs.catalog import job
-from tablewright.operators.profile import completeness, describe, repeated_rows
+from tablewright.operators.profile import completeness, describe, repeated_rows, spelling_variants
 from tablewright.operators.sketches import distinct_counts
 from tablewright.sources.tables import load_table
 
@@ -26,6 +26,12 @@ def repeated_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_rows(load_table(spark, data_dir, "persons"))
 
 
+@job
+def department_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stray spellings that split a department into several groups, with the usual one."""
+    return spelling_variants(load_table(spark, data_dir, "staff"), "department")
+
+
 @job
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different values each column of staff has, to choose grouping keys by."""

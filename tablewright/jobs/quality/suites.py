@@ -105,7 +105,7 @@ def run_suite(spark: SparkSession, data_dir: str, suite: str, quiet: bool = Fals
 
 @job
 def validation_suite(spark: SparkSession, data_dir: str, quiet: bool = False) -> DataFrame:
-    """Run the seven operation checks in order, carrying on after failures, and list the outcomes."""
+    """Run the seven operation checks in order, going on after failures, and list the outcomes."""
     return _outcome_table(spark, run_suite(spark, data_dir, "operations", quiet)).drop("raised")
 
 
@@ -119,7 +119,8 @@ def validation_command(spark: SparkSession, data_dir: str, quiet: bool = False)
             (name, report.total, report.passed, report.failed, report.all_passed, report.exit_code)
             for name, report in reports.items()
         ],
-        "suite string, total bigint, passed bigint, failed bigint, all_passed boolean, exit_code int",
+        "suite string, total bigint, passed bigint, failed bigint, all_passed boolean, "
+        "exit_code int",
     )
 
 
@@ -165,8 +166,8 @@ def _outcome_table(spark: SparkSession, report: Report) -> DataFrame:
 def checked_salary_report(persons: DataFrame, gate: bool = True) -> DataFrame:
     """Mean salary and head count per gender.
 
-    Unless ``gate`` is off, it first raises ``ValidationFailed`` if there is no row or if a salary is
-    null or negative.
+    Unless ``gate`` is off, it first raises ``ValidationFailed`` if there is no row or if a salary
+    is null or negative.
     """
     if gate:
         checks = [

@@ -32,14 +32,11 @@ def find_bands(df: DataFrame, column: str, n_bands: int, iterations: int) -> Dat
     middles = [((2 * band - 1) * n_values - 1) // (2 * n_bands) + 1 for band in bands]
     centres = [float(value) for value in values_at(counts, middles)]
     for _ in range(iterations):
-        members = _assign(counts, centres)
-        previous, centres = centres, [
-            members[band].centre if band in members else centre
-            for band, centre in zip(bands, centres)
-        ]
+        filled = _assign(counts, centres)
+        rows = [filled.get(band, (band, at, 0, None, None)) for band, at in zip(bands, centres)]
+        previous, centres = centres, [row[1] for row in rows]
         if centres == previous:
             break
-    rows = [members.get(band, (band, centre, 0, None, None)) for band, centre in zip(bands, centres)]
     return table_from_rows(df.sparkSession, rows, _SCHEMA)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.aggregates import varies
+from tablewright.functions.text import folded
 from tablewright.models.effects import TwoWayModel
 from tablewright.operators.joins import GroupJoin
 from tablewright.plans.workspace import materialize
@@ -37,8 +38,8 @@ class SalaryModel:
         """
         rows = _with_levels(staff).withColumn(name, self.age_line)
         for factor, effects in self.effects.items():
-            rows = GroupJoin(rows, [factor], effects).attach(effects)
-            rows = rows.withColumn(name, F.col(name) + F.zeroifnull("effect")).drop(factor, "effect")
+            rows = GroupJoin(rows, [factor], effects).attach(effects).drop(factor)
+            rows = rows.withColumn(name, F.col(name) + F.zeroifnull("effect")).drop("effect")
         return rows.withColumn(name, F.exp(_clamp(F.col(name), self.lowest, self.highest)))
 
 
@@ -68,12 +69,7 @@ def fit_salary_model(staff: DataFrame) -> SalaryModel | None:
 
 def _with_levels(staff: DataFrame) -> DataFrame:
     """Let spellings that differ only in case or surrounding white space share one effect."""
-    return staff.withColumns(
-        {
-            f"_{factor}": F.lower(F.btrim(factor, F.lit(" \t\N{NO-BREAK SPACE}")))
-            for factor in ("job", "department")
-        }
-    )
+    return staff.withColumns({f"_{name}": folded(F.col(name)) for name in ("job", "department")})
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:

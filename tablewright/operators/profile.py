@@ -1,16 +1,16 @@
-"""Exact summaries of tables. Each is one aggregation, whatever the number of columns."""
+"""Exact summaries of tables. Each reads its table once, whatever the number of columns."""
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
-from tablewright.functions.aggregates import sample_deviation
+from tablewright.functions.aggregates import sample_deviation, varies
 from tablewright.functions.names import named
 from tablewright.functions.numeric import exact_sum
-from tablewright.functions.text import is_white_space, plain_number
+from tablewright.functions.text import folded, is_white_space, plain_number
 
 STATISTICS = ("count", "mean", "stddev", "min", "max")
 
@@ -105,10 +105,43 @@ def repeated_rows(df: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(df: DataFrame, column: str) -> DataFrame:
+    """The values that differ from a commoner one only in case or surrounding white space.
+
+    Each comes with its ``n_rows`` and the ``usual_spelling``; of equally common spellings, that is
+    the least. The window runs on the counts and so sees one row per spelling.
+    """
+    value = named(column)
+    by_use = Window.partitionBy(folded(value)).orderBy(F.desc("n_rows"), value)
+    return (
+        df.groupBy(value)
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("usual_spelling", F.first(value).over(by_use))
+        .filter(value != F.col("usual_spelling"))
+    )
+
+
+def key_faults(df: DataFrame, key: str) -> DataFrame:
+    """One row that counts the rows, those with a null ``key``, and the keys that are not unique.
+
+    A repeated key is also *conflicting* if its rows differ, which is judged by a 64-bit hash.
+    """
+    has_key, size = named(key).isNotNull(), F.col("_size")
+    return (
+        df.groupBy(named(key))
+        .agg(F.count("*").alias("_size"), varies(_row_hash(df)).alias("_differ"))
+        .agg(
+            F.zeroifnull(F.sum(size)).alias("n_rows"),
+            F.zeroifnull(F.sum(F.when(~has_key, size))).alias("n_null_keys"),
+            F.count_if(has_key & (size > 1)).alias("n_repeated_keys"),
+            F.count_if(has_key & F.col("_differ")).alias("n_conflicting_keys"),
+        )
+    )
+
+
 def fingerprint(df: DataFrame) -> DataFrame:
     """One row, ``n_rows`` and ``checksum``, that tables with the same rows have in common."""
-    row_hash = F.xxhash64(*map(named, df.columns), *(named(name).isNull() for name in df.columns))
-    return df.agg(F.count("*").alias("n_rows"), exact_sum(row_hash).alias("checksum"))
+    return df.agg(F.count("*").alias("n_rows"), exact_sum(_row_hash(df)).alias("checksum"))
 
 
 def per_table(
@@ -121,6 +154,11 @@ def per_table(
     )
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """``xxhash64`` skips nulls, so it is also told where they are."""
+    return F.xxhash64(*map(named, df.columns), *(named(name).isNull() for name in df.columns))
+
+
 def _statistics(value: Column, as_number: Column) -> dict[str, Column]:
     number = as_number.cast("double")
     return {

@@ -1,7 +1,8 @@
 """Exact ranks and positions, without handing a large group or tie to a single task.
 
-Each function counts and samples its input when it is called and reads it twice more when the result
-is used; only the last read takes more than the key columns. Give ``materialize`` a costly input.
+The functions that work by ``Slices`` count and sample their input when they are called, and read it
+twice more when the result is used; only the last read takes more than the key columns. An input
+that is costly to compute, or that differs from read to read, should be materialized first.
 """
 
 from bisect import bisect_right
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import named
-from tablewright.operators.ordering import Order, reverse, sort_columns
+from tablewright.operators.ordering import Order, desc, reverse, sort_columns
 from tablewright.operators.slicing import PLACE, WORKING_COLUMNS, Slices
 
 NEAR_AN_END = 100
@@ -24,8 +25,9 @@ def with_rank(
     """Add 1 plus the number of rows of the same group that sort strictly before the row."""
     slices = Slices.of(df, order, groups)
     placed = slices.place(df)
-    rows = slices.distribute(placed, spread_ties=True).withColumn(name, F.rank().over(slices.window))
-    return _shifted(rows, name, slices, placed).drop(*WORKING_COLUMNS)
+    rows = slices.distribute(placed, spread_ties=True)
+    ranked = rows.withColumn(name, F.rank().over(slices.window))
+    return _shifted(ranked, name, slices, placed).drop(*WORKING_COLUMNS)
 
 
 def with_row_number(
@@ -79,6 +81,11 @@ def first_rows(
     return df.withColumn(name, F.row_number().over(window)).filter(F.col(name) <= k)
 
 
+def latest_per_key(df: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """The row of each key that is greatest in the ``recency`` columns, taken in turn."""
+    return first_rows(df, 1, [desc(name) for name in recency], keys, "_place").drop("_place")
+
+
 def first_row(df: DataFrame, order: Order) -> DataFrame:
     """The first row of the table, or none if it is empty. Nothing is sorted or shuffled."""
     return df.orderBy(*sort_columns(order)).limit(1)

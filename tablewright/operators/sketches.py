@@ -12,24 +12,35 @@ from tablewright.operators.ordering import desc
 from tablewright.operators.profile import per_column
 from tablewright.operators.slicing import with_cuts_passed
 
-# 2**15 HyperLogLog registers have a standard error of 0.6%.
-_DISTINCT_SKETCH_BITS = 15
+# 2**14 HyperLogLog registers have a standard error of 0.8%.
+_DISTINCT_SKETCH_BITS = 14
 # A KLL sketch of this size misplaces a value by under 0.3% of the rows, with 99% confidence.
 _QUANTILE_SKETCH_SIZE = 1000
 _STANDING_STEPS = 511
+_MERGING_GROUPS = 512
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
-    """Per column, the exact ``count`` of values and an estimate of how many are distinct."""
+    """Per column, the exact ``count`` of values and an estimate of how many are distinct.
 
-    def measures(field: StructField) -> dict[str, Column]:
-        value = named(field.name)
+    The sketches are merged in two steps, since one task could not take those of a million others.
+    """
+
+    def summary(name: str) -> Column:
         # Sketching the hash admits every type, and the empty string, which the sketch would skip.
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        hashed = F.when(named(name).isNotNull(), F.xxhash64(named(name)))
         sketch = F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS)
-        return {"count": F.count(value), "approx_distinct": F.hll_sketch_estimate(sketch)}
+        return F.struct(F.count(named(name)).alias("count"), sketch.alias("sketch")).alias(name)
 
-    return per_column(df, df.columns, measures)
+    def measures(field: StructField) -> dict[str, Column]:
+        part = named(field.name)
+        return {
+            "count": F.zeroifnull(F.sum(part["count"])),
+            "approx_distinct": F.hll_sketch_estimate(F.hll_union_agg(part["sketch"])),
+        }
+
+    parts = df.groupBy(F.spark_partition_id() % _MERGING_GROUPS).agg(*map(summary, df.columns))
+    return per_column(parts, df.columns, measures)
 
 
 def quantiles(

@@ -34,12 +34,15 @@ def explode_members(df: DataFrame, text: str = "line", keep: Sequence[str] = ())
     # Once parsed to text, the string "12" looks like the number 12. A space put after each quote
     # that follows a colon marks the strings; it changes no key and no line's validity.
     marked = F.regexp_replace(named(text), r':[ \t\r\n]*"', "$0 ")
-    members = F.col(MEMBERS)
+    kept, keys = [named(name) for name in keep], F.map_keys(MEMBERS)
+    keys_if_repeated = F.when(F.size(F.array_distinct(keys)) < F.size(keys), keys)
+    is_first = F.array_position("_keys", F.col("field")) == F.col("_index") + 1
     return (
         with_members(df.withColumn("_marked", marked), F.col("_marked"))
-        .withColumn("field", F.explode(F.array_distinct(F.map_keys(members))))
-        .withColumn("json", members[F.col("field")])
-        .select(*map(named, keep), "field", _kind(F.col("json")).alias("kind"), "json")
+        .withColumn("_keys", keys_if_repeated)
+        .select(*kept, "_keys", F.posexplode(MEMBERS).alias("_index", "field", "json"))
+        .filter(F.col("_keys").isNull() | is_first)
+        .select(*kept, "field", _kind(F.col("json")).alias("kind"), "json")
     )
 
 

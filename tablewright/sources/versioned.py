@@ -71,16 +71,15 @@ class VersionedTable:
         """Make ``rows`` the whole table. Returns false if ``version`` is already stored."""
         return self._write(rows, _FULL, version, self._writes())
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and failed writes, which their owner may clear away."""
+    def unused_paths(self) -> list[str]:
+        """What replaced versions and failed writes left behind, for the owner to clear away."""
         current = _current(self._writes())
-        if not current:
-            return []
-        stored = map(_Write.parse, list_names(self.spark, f"{self.folder}/data"))
+        newest = current[-1].version if current else -1
         return [
-            self._data_folder(write)
-            for write in sorted(stored)
-            if write not in current and write.version <= current[-1].version
+            f"{self.folder}/{part}/{write.name}"
+            for part in ("commits", "data")
+            for write in map(_Write.parse, list_names(self.spark, f"{self.folder}/{part}"))
+            if write not in current and write.version <= newest
         ]
 
     def _writes(self) -> list[_Write]:

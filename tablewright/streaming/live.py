@@ -1,25 +1,29 @@
 """Stored tables that a stream keeps current.
 
-A live table is a folder with the stream's checkpoint and a ``VersionedTable`` whose version numbers
-are the stream's batch numbers. The table can be read at any time and shows whole batches only. A
-stream started on the same folder resumes, and a batch that Spark runs again is not stored again.
+A live table is a folder that holds both the stream's checkpoint and its result. The result can be
+read at any time and shows whole batches only. A stream started on the same folder resumes, and a
+batch that Spark runs again is not stored again.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tablewright.operators.latest import latest_per_key
+from tablewright.operators.ranking import latest_per_key
+from tablewright.sources.local import table_from_rows
+from tablewright.sources.storage import list_names
 from tablewright.sources.versioned import VersionedTable
 
 _BATCH = "_batch"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State that grows with the input belongs on disk; only its changes are saved after each batch.
-_LARGE_STATE = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -30,47 +34,54 @@ _LARGE_STATE = {
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stream and the table that it maintains. Make one with the functions of this module."""
-
-    stream: DataFrame
-    table: VersionedTable
-    output_mode: str
-    store_batch: Callable[[DataFrame, int], bool]
-    settings: Mapping[str, str] = field(default_factory=dict)
-
-    def start(self, **trigger) -> StreamingQuery:
-        """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""
-        writer = (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.table.folder}/checkpoint")
-            .foreachBatch(self._on_batch)
-        )
-        with _while_set(self.stream.sparkSession, self.settings):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+    """A stream and the table that it maintains. Make one with the functions of this module.
+
+    ``read()`` gives the table as of the last finished batch, whether or not the stream is running.
+    """
+
+    spark: SparkSession
+    folder: str
+    writer: DataStreamWriter
+    read: Callable[[], DataFrame]
+    settings: Mapping[str, str]
+
+    def start(self, interval: str = "0 seconds") -> StreamingQuery:
+        """Start or resume the stream and leave it running, with a batch every ``interval``."""
+        return self._start(self.writer.trigger(processingTime=interval))
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the table."""
-        self.start(availableNow=True).awaitTermination()
+        self._start(self.writer.trigger(availableNow=True)).awaitTermination()
         return self.read()
 
-    def read(self) -> DataFrame:
-        """The table after the last finished batch."""
-        return self.table.read().drop(_BATCH)
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        with _while_set(self.spark, self.settings):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if not self.store_batch(rows, batch_id):
-            # Spark saves a batch's state only when all of its rows have been consumed.
-            rows.write.format("noop").mode("append").save()
+
+def live_rows(rows: DataFrame, folder: str) -> LiveTable:
+    """Add every row of a stream, such as one that drops repeats, to a Parquet table."""
+    spark, path = rows.sparkSession, f"{folder}/data"
+
+    def read() -> DataFrame:
+        if not list_names(spark, path):
+            return table_from_rows(spark, [], rows.schema)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    writer = rows.writeStream.format("parquet").option("path", path)
+    return LiveTable(spark, folder, writer, read, _large_state_settings(spark))
 
 
-def live_report(report: DataFrame, folder: str, state_partitions: int = 2) -> LiveTable:
+def live_report(report: DataFrame, folder: str) -> LiveTable:
     """Store the whole of a streaming aggregate with few groups after every batch.
 
-    Each task aggregates its own rows first, so very few partitions are enough for the state.
+    Each task aggregates its own rows first, so far fewer partitions than cores hold the state.
     """
-    table = VersionedTable(report.sparkSession, folder, report.schema)
-    settings = {"spark.sql.shuffle.partitions": str(state_partitions)}
-    return LiveTable(report, table, "complete", table.replace, settings)
+    spark = report.sparkSession
+    table = VersionedTable(spark, folder, report.schema)
+    settings = {_PARTITIONS: str(math.isqrt(spark.sparkContext.defaultParallelism))}
+    writer = _storing(report, "complete", table.replace)
+    return LiveTable(spark, folder, writer, table.read, settings)
 
 
 def live_groups(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> LiveTable:
@@ -79,23 +90,14 @@ def live_groups(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> LiveT
     def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
 
-    table = VersionedTable(
-        aggregate.sparkSession,
-        folder,
-        stamped(aggregate, 0).schema,
-        merge=lambda rows: latest_per_key(rows, keys, [_BATCH]),
-    )
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, keys, [_BATCH])
 
-    def store(rows: DataFrame, batch_id: int) -> bool:
-        return table.add(stamped(rows, batch_id), batch_id)
-
-    return LiveTable(aggregate, table, "update", store, _LARGE_STATE)
-
-
-def live_rows(rows: DataFrame, folder: str) -> LiveTable:
-    """Add every row of a stream, such as one that drops repeats, to a table."""
-    table = VersionedTable(rows.sparkSession, folder, rows.schema)
-    return LiveTable(rows, table, "append", table.add, _LARGE_STATE)
+    spark = aggregate.sparkSession
+    table = VersionedTable(spark, folder, stamped(aggregate, 0).schema, merge=newest)
+    writer = _storing(aggregate, "update", lambda rows, n: table.add(stamped(rows, n), n))
+    settings = _large_state_settings(spark)
+    return LiveTable(spark, folder, writer, lambda: table.read().drop(_BATCH), settings)
 
 
 def live_selection(
@@ -107,11 +109,27 @@ def live_selection(
     table is then the only state there is.
     """
     table = VersionedTable(rows.sparkSession, folder, select(rows).schema, merge=select)
+    writer = _storing(rows, "append", lambda batch, n: table.add(select(batch), n))
+    return LiveTable(rows.sparkSession, folder, writer, table.read, settings={})
+
+
+def _storing(
+    stream: DataFrame, output_mode: str, store: Callable[[DataFrame, int], bool]
+) -> DataStreamWriter:
+    """A writer that has ``store`` save each batch as the table version of the same number."""
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        if not store(rows, batch_id):
+            # The batch is a repeat, but Spark saves its state only once its rows are consumed.
+            rows.write.format("noop").mode("append").save()
+
+    return stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
 
-    def store(batch: DataFrame, batch_id: int) -> bool:
-        return table.add(select(batch), batch_id)
 
-    return LiveTable(rows, table, "append", store)
+def _large_state_settings(spark: SparkSession) -> dict[str, str]:
+    """State on disk, in one partition per core, as far as the session has not chosen otherwise."""
+    defaults = _STATE_ON_DISK | {_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager

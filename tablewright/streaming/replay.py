@@ -15,12 +15,14 @@ BATCHES = 3
 
 _MIN_PIECES_PER_BATCH = 3
 _MAX_ROWS_PER_PIECE = 250_000
+# This bounds the work that a restart has to do again.
+_MAX_FILES_PER_BATCH = 10_000
 
 
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = BATCHES
 ) -> DataFrame:
-    """The table as a stream, with its declared schema, that arrives in at least ``batches`` batches.
+    """The table as a stream of ``batches`` or more batches, with its declared schema.
 
     A table of enough files is read where it lies, and files added to it later join the stream. A
     stream cannot divide a file, so any other table is copied to smaller files in ``work_dir``. That
@@ -63,6 +65,6 @@ def _pieces(table: DataFrame, copy: VersionedTable, n_pieces: int) -> list[str]:
 
 
 def _files_per_batch(n_files: int, batches: int) -> int:
-    """As many as give exactly ``batches`` batches or, where no number does, a few more."""
-    most = math.ceil(n_files / batches)
+    """As many as give exactly ``batches`` batches or, where no allowed number does, more."""
+    most = min(math.ceil(n_files / batches), _MAX_FILES_PER_BATCH)
     return most if most * (batches - 1) < n_files else max(1, most - 1)

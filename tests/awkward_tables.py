@@ -32,6 +32,7 @@ _STAFF = [
     (20, "Pam", 38, "Cook", "Cafe\N{COMBINING ACUTE ACCENT}", 400),
     (-21, "Quin", 38, "Cook", "Café", None),
     (22, "Rae", 50, "Debtor", "Debts", -3),
+    (23, "Rae", 50, "Debtor", "Debts", -3),
     (2**40, "Sam", 999, "Debtor", "Debts", -2),
 ]
 

@@ -24,7 +24,8 @@ def test_distinct_counts(spark, data_dir):
     rows = approx_distinct_counts(spark, data_dir).collect()
     assert [row.column_name for row in rows] == load_table(spark, data_dir, "staff").columns
     for name, count, estimate in rows:
-        [(n_values, exact)] = ask(data_dir, f"SELECT count({name}), count(DISTINCT {name}) FROM staff")
+        statement = f"SELECT count({name}), count(DISTINCT {name}) FROM staff"
+        [(n_values, exact)] = ask(data_dir, statement)
         assert count == n_values
         assert abs(estimate - exact) <= 0.05 * exact
 
@@ -71,7 +72,8 @@ def test_a_frequent_value_is_found_however_many_rare_ones_follow(spark):
 
 
 def test_sampled_report_is_within_its_sampling_error(spark, data_dir):
-    sampled = {row.gender: row for row in estimates.sampled_salary_report(spark, data_dir).collect()}
+    report = estimates.sampled_salary_report(spark, data_dir)
+    sampled = {row.gender: row for row in report.collect()}
     exact = ask(
         data_dir,
         "SELECT gender, count(*), avg(salary), stddev_pop(salary), max(salary) - min(salary) "
@@ -90,7 +92,7 @@ def test_sampled_report_is_within_its_sampling_error(spark, data_dir):
 
 
 def test_each_department_gives_20_fairly_drawn_rows(spark, data_dir):
-    ids = dict(ask(data_dir, "SELECT department, list(staff_id ORDER BY staff_id) FROM staff GROUP BY 1"))
+    ids = dict(ask(data_dir, "SELECT department, list_sort(list(staff_id)) FROM staff GROUP BY 1"))
     drawn = estimates.department_sample_preview(spark, data_dir).collect()
     assert len(set(drawn)) == len(drawn)
     assert {row[:6] for row in drawn} <= set(ask(data_dir, "SELECT * FROM staff"))

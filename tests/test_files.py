@@ -27,9 +27,10 @@ def people_file(tmp_path):
 
 def test_without_a_schema_every_key_becomes_a_column(spark, people_file):
     people = read_json_lines(spark, people_file, corrupt_column="bad")
-    assert people.dtypes == [("age", "bigint"), ("name", "string"), ("score", "double"), ("bad", "string")]
+    assert people.schema.simpleString() == "struct<age:bigint,name:string,score:double,bad:string>"
     assert_rows(
-        people, [(None, "Ada", 1.0, None), (30, None, 2.5, None), (None, None, None, '{"name":"Cut')]
+        people,
+        [(None, "Ada", 1.0, None), (30, None, 2.5, None), (None, None, None, '{"name":"Cut')],
     )
 
 
@@ -65,7 +66,8 @@ def test_files_and_strings_give_the_same_schema(spark, sample_dir, tmp_path):
 def test_other_formats_load_by_name(spark, tmp_path, file_format, options):
     path = str(tmp_path / "out")
     spark.sql("SELECT 'Ada' AS name, 5L AS salary").write.save(path, file_format, **options)
-    assert_rows(load(spark, path, file_format, "name string, salary bigint", **options), [("Ada", 5)])
+    loaded = load(spark, path, file_format, "name string, salary bigint", **options)
+    assert_rows(loaded, [("Ada", 5)])
 
 
 @pytest.mark.parametrize("file_format", ["json", "parquet"])
@@ -76,7 +78,8 @@ def test_a_missing_path_raises_an_error_that_names_it(spark, tmp_path, file_form
 
 def test_declared_schemas_are_those_of_the_stored_tables(spark, tiny_dir):
     for name in SCHEMAS:
-        assert load_table(spark, tiny_dir, name).dtypes == load_as_stored(spark, tiny_dir, name).dtypes
+        stored = load_as_stored(spark, tiny_dir, name)
+        assert load_table(spark, tiny_dir, name).dtypes == stored.dtypes
 
 
 def test_a_folder_may_hold_only_some_tables(spark, tmp_path):

@@ -113,4 +113,5 @@ def test_names_may_hold_dots_and_backticks(spark):
 
 
 def test_clashing_names_are_numbered():
-    assert unique_names(["Age", "age", "age_2", "id"], ["ID"]) == ["Age", "age_2", "age_2_2", "id_2"]
+    names = unique_names(["Age", "age", "age_2", "id"], taken=["ID"])
+    assert names == ["Age", "age_2", "age_2_2", "id_2"]

@@ -9,7 +9,7 @@ from tablewright.jobs import sql_definition
 from tablewright.jobs.basics import selections, sql, squares, tables
 from tablewright.jobs.feeds import payroll, people
 from tablewright.jobs.pay import reports
-from tablewright.jobs.quality import suites
+from tablewright.jobs.quality import keys, suites
 from tablewright.sources.tables import load_table
 from tablewright.sources.versioned import VersionedTable
 from tablewright.validation import ValidationFailed, expect_some_rows
@@ -88,7 +88,8 @@ def test_the_people_profile_reports_schema_preview_and_count(spark, tiny_dir, ca
 
 def test_the_inferred_table_holds_every_key_and_every_damaged_line(spark, sample_dir):
     table = people.json_inferred_table(spark, sample_dir)
-    lines = ask(sample_dir, "SELECT line, json_valid(line) FROM people_lines WHERE trim(line) != ''")
+    statement = "SELECT line, json_valid(line) FROM people_lines WHERE trim(line) != ''"
+    lines = ask(sample_dir, statement)
     records = [json.loads(line) for line, valid in lines if valid]
     assert table.columns == [*sorted({key for r in records for key in r}), "corrupt_record"]
     assert_rows(
@@ -178,4 +179,23 @@ def test_the_gate_can_be_caught_or_switched_off(spark, awkward_dir):
     assert blocked.value.report.failed == 2
 
     ungated = suites.gated_salary_report(spark, awkward_dir, gate=False).filter("batch = 'raw'")
-    assert_rows(ungated.groupBy("status").sum("count"), [("unchecked", len(AWKWARD_ROWS["persons"]))])
+    n_persons = len(AWKWARD_ROWS["persons"])
+    assert_rows(ungated.groupBy("status").sum("count"), [("unchecked", n_persons)])
+
+
+def test_faulty_keys_are_found(spark, tmp_path):
+    person, line = AWKWARD_ROWS["staff"][0], AWKWARD_ROWS["people_lines"][0]
+    data_dir = write_tables(
+        tmp_path,
+        staff=[person, person],
+        people_lines=[line, (*line[:-1], "{}")],
+        employee_lines=[(None, *AWKWARD_ROWS["employee_lines"][0][1:])],
+    )
+    assert_rows(
+        keys.table_key_checks(spark, data_dir),
+        [
+            ("staff", 2, 0, 1, 0, False),
+            ("people_lines", 2, 0, 1, 1, False),
+            ("employee_lines", 1, 1, 0, 0, False),
+        ],
+    )

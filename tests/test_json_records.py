@@ -49,14 +49,14 @@ def age_in(record):
 
 def assert_agrees_with_python(spark, lines):
     table = lines_of(spark, lines)
-    records = list(enumerate(map(record_in, lines)))
+    records = [(line, record_in(line)) for line in lines]
     assert_rows(
         parse_records(table, "age bigint", keep=["line"]),
-        [(lines[i], record is not None, age_in(record or {})) for i, record in records],
+        [(line, record is not None, age_in(record or {})) for line, record in records],
     )
     assert_rows(
         explode_members(table, keep=["line"]).drop("json"),
-        [(lines[i], key, KINDS[type(v)]) for i, record in records for key, v in (record or {}).items()],
+        [(line, key, KINDS[type(record[key])]) for line, record in records for key in record or {}],
     )
 
 
@@ -102,14 +102,16 @@ def test_randomly_damaged_lines_are_judged_as_python_judges_them(spark):
         line = rng.choice(originals)
         for _ in range(rng.randint(1, 2)):
             place = rng.randrange(len(line) + 1)
-            line = line[:place] + rng.choice([*'{}[]",:\\ 0.-x', ""]) + line[place + rng.randint(0, 1) :]
+            inserted, resume = rng.choice([*'{}[]",:\\ 0.-x', ""]), place + rng.randint(0, 1)
+            line = line[:place] + inserted + line[resume:]
         lines.append(line)
     assert_agrees_with_python(spark, lines)
 
 
 texts = st.text(alphabet='ab:" \\{}[],1é\U00010437\n', max_size=5)
+numbers = st.integers() | st.floats(allow_nan=False, allow_infinity=False)
 values = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | texts,
+    st.none() | st.booleans() | numbers | texts,
     lambda inner: st.lists(inner, max_size=2) | st.dictionaries(texts, inner, max_size=2),
     max_leaves=4,
 )
@@ -124,7 +126,9 @@ def test_spacing_and_escapes_do_not_matter(spark, records):
 
 def test_each_field_is_converted_on_its_own(spark):
     line = '{"name":" x ","age":"old","small":300,"tags":["a"],"at":{"n":2},"score":"1.5"}'
-    schema = "name string, age bigint, small tinyint, tags array<string>, at struct<n:int>, score double"
+    schema = (
+        "name string, age bigint, small tinyint, tags array<string>, at struct<n:int>, score double"
+    )
     parsed = valid_records(lines_of(spark, [line, None]), schema)
     assert_rows(parsed, [(" x ", None, None, ["a"], (2,), 1.5)])
 

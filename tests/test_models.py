@@ -134,15 +134,17 @@ def test_predictions_beat_the_constant_on_held_out_staff(spark, sample_dir, caps
 def test_every_row_gets_a_split_and_a_usable_prediction(spark, any_dir):
     rows = modelling.salary_prediction(spark, any_dir).collect()
     split = "if(salary > 0, if(staff_id % 5 = 0, 'test', 'train'), 'unknown')"
-    assert_rows([row[:3] for row in rows], ask(any_dir, f"SELECT staff_id, salary, {split} FROM staff"))
+    expected = ask(any_dir, f"SELECT staff_id, salary, {split} FROM staff")
+    assert_rows([row[:3] for row in rows], expected)
     assert all(0 < row.predicted_salary < math.inf for row in rows)
 
 
 def test_held_out_salaries_do_not_reach_the_model(spark, tiny_dir, tmp_path, as_if_large):
     changed = "if(staff_id % 5 = 0 AND salary > 0, 1, salary)"
-    other = write_tables(tmp_path, staff=ask(tiny_dir, f"SELECT * REPLACE ({changed} AS salary) FROM staff"))
-    before, after = (modelling.salary_prediction(spark, d).drop("salary") for d in (tiny_dir, other))
-    assert_rows(after, before.collect())
+    staff = ask(tiny_dir, f"SELECT * REPLACE ({changed} AS salary) FROM staff")
+    before = modelling.salary_prediction(spark, tiny_dir)
+    after = modelling.salary_prediction(spark, write_tables(tmp_path, staff=staff))
+    assert_rows(after.drop("salary"), before.drop("salary").collect())
 
 
 def test_without_training_rows_there_is_no_prediction(spark, tmp_path):

@@ -40,7 +40,8 @@ def skewed(spark):
         if number % 3 == 0:
             return number, "hot", 900
         group = "hot" if rng.random() < 0.25 else rng.choice([None, "", *"abcdefg", ASTRAL])
-        return number, group, rng.choice([None, MIN_LONG, 5, rng.randrange(900), rng.randrange(900)])
+        pay = rng.choice([None, MIN_LONG, 5, rng.randrange(900), rng.randrange(900)])
+        return number, group, pay
 
     return table_from_rows(spark, map(row, range(N_ROWS)), "id bigint, team string, pay bigint")
 
@@ -53,7 +54,8 @@ def plainly(df, function, order, groups=()):
 @pytest.mark.parametrize("groups", [[], ["team"]])
 @pytest.mark.parametrize("order", [[desc("pay")], [asc("pay"), desc("team")]])
 def test_ranks_equal_those_of_a_plain_window(skewed, order, groups):
-    assert_rows(with_rank(skewed, order, groups), plainly(skewed, F.rank(), order, groups).collect())
+    expected = plainly(skewed, F.rank(), order, groups).collect()
+    assert_rows(with_rank(skewed, order, groups), expected)
 
 
 @pytest.mark.parametrize("groups", [[], ["team"], ["team", "pay"]])

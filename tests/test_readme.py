@@ -1,0 +1,9 @@
+import re
+from pathlib import Path
+
+
+def test_the_examples_run(spark, tiny_dir, tmp_path):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    examples = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    assert examples
+    exec("\n".join(examples), {"spark": spark, "data_dir": tiny_dir, "work_dir": str(tmp_path)})

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators.latest import latest_per_key
+from tablewright.operators.ranking import latest_per_key
 from tablewright.sources.local import table_from_rows
 from tablewright.sources.versioned import VersionedTable
 from tests.helpers import assert_rows
@@ -65,6 +65,6 @@ def test_upserts_are_merged_on_reading_and_compacted_in_time(spark, tmp_path, ro
         assert_rows(table.read(), newest.items())
 
     in_use = {Path(file).parent.name for file in table.read().inputFiles()}
-    unused = {Path(folder).name for folder in table.unused_folders()}
     assert len(in_use) == 1
-    assert unused == {folder.name for folder in (tmp_path / "data").iterdir()} - in_use
+    others = {str(path) for path in tmp_path.glob("*/0*") if path.name not in in_use}
+    assert set(table.unused_paths()) == others
