@@ -12,13 +12,14 @@ from tablewright.jobs.feeds.deliveries import (
 )
 from tablewright.sources.json_records import valid_records
 from tablewright.streaming.live import LiveTable, live_groups, live_rows, live_selection
+from tablewright.streaming.repeats import first_arrivals
 from tablewright.streaming.replay import catch_up_with_table
 
 
 def live_people(lines: DataFrame, folder: str) -> LiveTable:
-    """The typed records, each once. The state holds one id per record for good."""
+    """The typed records, each once."""
     records = valid_records(lines, PERSON_FIELDS, keep=["line_id", "received_at"])
-    return live_rows(records.dropDuplicates(["line_id"]), folder)
+    return live_rows(first_arrivals(records, "line_id"), folder)
 
 
 @job
@@ -35,10 +36,9 @@ def live_daily_salaries(lines: DataFrame, folder: str) -> LiveTable:
     dated = lines.filter(F.col("exported_at").isNotNull()).withColumns(
         {"export_day": F.to_date("exported_at"), "is_late": is_late}
     )
+    salaries = salary_lines(dated, ["line_id", "export_day", "is_late"]).drop("name")
     days = (
-        salary_lines(dated, ["line_id", "export_day", "is_late"])
-        .drop("name")
-        .dropDuplicates(["line_id"])
+        first_arrivals(salaries, "line_id")
         .groupBy("export_day")
         .agg(
             F.count("*").alias("count"),

@@ -30,7 +30,8 @@ def stream_salary_report(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Keep the report of pay per gender current while persons arrive."""
-    return catch_up_with_table(spark, data_dir, "persons", live_salary_report, work_dir)
+    columns = ["gender", "salary"]
+    return catch_up_with_table(spark, data_dir, "persons", live_salary_report, work_dir, columns)
 
 
 def live_staff_profile(staff: DataFrame, folder: str) -> LiveTable:
@@ -43,7 +44,8 @@ def stream_staff_describe(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Keep the statistics of age and salary current while staff arrive."""
-    return catch_up_with_table(spark, data_dir, "staff", live_staff_profile, work_dir)
+    columns = ["age", "salary"]
+    return catch_up_with_table(spark, data_dir, "staff", live_staff_profile, work_dir, columns)
 
 
 def live_department_leaders(staff: DataFrame, folder: str, places: int = 3) -> LiveTable:
@@ -63,7 +65,8 @@ def stream_department_leaders(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Keep the three best-paid staff of every department current while staff arrive."""
-    return catch_up_with_table(spark, data_dir, "staff", live_department_leaders, work_dir)
+    columns = ["staff_id", "name", "department", "salary"]
+    return catch_up_with_table(spark, data_dir, "staff", live_department_leaders, work_dir, columns)
 
 
 def live_product_checks(products: DataFrame, folder: str) -> LiveTable:
@@ -89,15 +92,23 @@ def stream_validation_report(
 
 
 def live_failure_trend(check_log: DataFrame, folder: str, days: int = 7) -> LiveTable:
-    """Each check's failure rate in every period of ``days`` consecutive days."""
-    first_day = F.date_sub(F.to_date("checked_at"), F.col("days_back"))
-    periods = (
-        check_log.withColumn("days_back", F.explode(F.lit(list(range(days)))))
-        .groupBy(first_day.alias("first_day"), "name")
-        .agg(F.count("*").alias("n_rows"), F.count_if(is_failure()).alias("n_failed"))
-        .withColumn("failure_rate", F.col("n_failed") / F.col("n_rows"))
+    """Each check's failure rate in every period of ``days`` consecutive days.
+
+    The stream counts each row once, in its own day, and the periods are summed from the days.
+    """
+
+    def periods(daily: DataFrame) -> DataFrame:
+        return (
+            daily.withColumn("days_back", F.explode(F.lit(list(range(days)))))
+            .groupBy(F.date_sub("day", "days_back").alias("first_day"), "name")
+            .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_failed").alias("n_failed"))
+            .withColumn("failure_rate", F.col("n_failed") / F.col("n_rows"))
+        )
+
+    daily = check_log.groupBy(F.to_date("checked_at").alias("day"), "name").agg(
+        F.count("*").alias("n_rows"), F.count_if(is_failure()).alias("n_failed")
     )
-    return live_report(periods, folder)
+    return live_report(daily, folder, finish=periods)
 
 
 @job
@@ -105,4 +116,5 @@ def stream_check_failure_trend(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Keep each check's seven-day failure rate current while outcomes arrive in any order."""
-    return catch_up_with_table(spark, data_dir, "check_log", live_failure_trend, work_dir)
+    columns = ["name", "passed", "checked_at"]
+    return catch_up_with_table(spark, data_dir, "check_log", live_failure_trend, work_dir, columns)

@@ -72,15 +72,19 @@ def live_rows(rows: DataFrame, folder: str) -> LiveTable:
     return LiveTable(spark, folder, writer, read, _large_state_settings(spark))
 
 
-def live_report(report: DataFrame, folder: str) -> LiveTable:
+def live_report(
+    aggregate: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> LiveTable:
     """Store the whole of a streaming aggregate with few groups after every batch.
 
-    Each task aggregates its own rows first, so far fewer partitions than cores hold the state.
+    ``finish`` turns the groups into the stored report. It sees them as a plain table, so it may do
+    what a stream cannot, such as aggregate again. Each task aggregates its own rows first, so far
+    fewer partitions than cores hold the state.
     """
-    spark = report.sparkSession
-    table = VersionedTable(spark, folder, report.schema)
+    spark = aggregate.sparkSession
+    table = VersionedTable(spark, folder, finish(aggregate).schema)
     settings = {_PARTITIONS: str(math.isqrt(spark.sparkContext.defaultParallelism))}
-    writer = _storing(report, "complete", table.replace)
+    writer = _storing(aggregate, "complete", lambda rows, n: table.replace(finish(rows), n))
     return LiveTable(spark, folder, writer, table.read, settings)
 
 

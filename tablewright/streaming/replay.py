@@ -2,10 +2,11 @@
 
 import dataclasses
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.plans.sizing import MAX_ROWS_PER_TASK
 from tablewright.plans.workspace import fresh_folder
 from tablewright.sources.tables import load_table, stored_row_hash, table_path
 from tablewright.sources.versioned import VersionedTable
@@ -14,25 +15,30 @@ from tablewright.streaming.live import LiveTable
 BATCHES = 3
 
 _MIN_PIECES_PER_BATCH = 3
-_MAX_ROWS_PER_PIECE = 250_000
+_MIN_ROWS_PER_PIECE = 20_000
 # This bounds the work that a restart has to do again.
 _MAX_FILES_PER_BATCH = 10_000
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    work_dir: str,
+    columns: Sequence[str] = ("*",),
+    batches: int = BATCHES,
 ) -> DataFrame:
-    """The table as a stream of ``batches`` or more batches, with its declared schema.
+    """The table's ``columns`` as a stream of ``batches`` or more batches, with the declared types.
 
     A table of enough files is read where it lies, and files added to it later join the stream. A
     stream cannot divide a file, so any other table is copied to smaller files in ``work_dir``. That
     happens only once, so that a stream that resumes finds the files it knows.
     """
-    table = load_table(spark, data_dir, name)
+    table = load_table(spark, data_dir, name).select(*columns)
     files, folder = table.inputFiles(), table_path(data_dir, name)
     copy = VersionedTable(spark, f"{work_dir}/pieces", table.schema)
     if len(files) < batches or copy.exists():
-        files = _pieces(table, copy, batches * _MIN_PIECES_PER_BATCH)
+        files = _pieces(table, copy, batches)
         folder = files[0].rpartition("/")[0]
     return (
         spark.readStream.schema(table.schema)
@@ -47,23 +53,32 @@ def catch_up_with_table(
     name: str,
     maintain: Callable[[DataFrame, str], LiveTable],
     work_dir: str | None = None,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Stream the table into the live table that ``maintain`` makes, and return its rows."""
     work_dir = work_dir or fresh_folder(spark, f"{name}-stream")
-    return maintain(replay_table(spark, data_dir, name, work_dir), f"{work_dir}/result").catch_up()
+    arrivals = replay_table(spark, data_dir, name, work_dir, columns)
+    return maintain(arrivals, f"{work_dir}/result").catch_up()
 
 
-def _pieces(table: DataFrame, copy: VersionedTable, n_pieces: int) -> list[str]:
+def _pieces(table: DataFrame, copy: VersionedTable, batches: int) -> list[str]:
     """The files of the copy, which is made if there is none yet."""
     n_rows = table.count()
     if not copy.exists():
-        rows_per_file = min(math.ceil(n_rows / n_pieces), _MAX_ROWS_PER_PIECE)
+        cores = table.sparkSession.sparkContext.defaultParallelism
+        rows_per_file = _rows_per_piece(n_rows / batches, cores)
         dataclasses.replace(copy, max_rows_per_file=rows_per_file).replace(table)
     elif copy.read().count() != n_rows:
         raise RuntimeError(f"the table has changed since it was copied to {copy.folder}")
     return copy.read().inputFiles()
 
 
+def _rows_per_piece(rows_per_batch: float, cores: int) -> int:
+    """A size that gives a batch a few pieces at least, and one per core if it is large enough."""
+    per_core = max(rows_per_batch / cores, _MIN_ROWS_PER_PIECE)
+    return math.ceil(min(per_core, rows_per_batch / _MIN_PIECES_PER_BATCH, MAX_ROWS_PER_TASK))
+
+
 def _files_per_batch(n_files: int, batches: int) -> int:
     """As many as give exactly ``batches`` batches or, where no allowed number does, more."""
     most = min(math.ceil(n_files / batches), _MAX_FILES_PER_BATCH)
