@@ -20,7 +20,9 @@ def plain_integer(text: Column) -> Column:
 
 def plain_number(text: Column) -> Column:
     """A number written as ASCII digits with an optional sign and an optional fraction."""
-    return F.when(matches(text, r"[+-]?[0-9]+(?:\.[0-9]+)?"), text.try_cast("double"))
+    # Signs and digits sort between these two characters, which spares most text the pattern.
+    is_numeral = text.between("+", ":") & matches(text, r"[+-]?[0-9]+(?:\.[0-9]+)?")
+    return F.when(is_numeral, text.try_cast("double"))
 
 
 def iso_date(text: Column) -> Column:
@@ -30,7 +32,7 @@ def iso_date(text: Column) -> Column:
 
 def is_white_space(text: Column) -> Column:
     """Whether ``text`` is one or more spaces, tabs, line breaks or no-break spaces."""
-    return matches(text, r"[ \t\n\r\xA0]+")
+    return (text != "") & (F.ltrim(text, F.lit(" \t\n\r\N{NO-BREAK SPACE}")) == "")
 
 
 def folded(text: Column) -> Column:

@@ -17,9 +17,9 @@ from tablewright.jobs.feeds.deliveries import (
     salary_changes,
     salary_lines,
 )
-from tablewright.operators.ordering import asc, desc
+from tablewright.jobs.terms import highest_mean_first
+from tablewright.operators.joins import with_changes
 from tablewright.operators.quantiles import exact_median
-from tablewright.operators.ranking import sorted_with_position
 from tablewright.plans.workspace import fresh_folder, materialize
 from tablewright.sources.files import load
 from tablewright.sources.json_records import is_blank_line, parse_records, valid_records
@@ -48,14 +48,13 @@ def employees_format_load(
 def feed_salary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report mean salary and record count per sender straight from the raw lines, highest first."""
     lines = load_lines(spark, data_dir, "employee_lines")
-    report = materialize(
+    report = (
         valid_records(lines, "salary bigint", keep=["line_id", "feed"])
         .distinct()
         .groupBy("feed")
         .agg(exact_mean(F.col("salary")).alias("avg_salary"), F.count("*").alias("count"))
     )
-    ordered = sorted_with_position(report, [desc("avg_salary"), asc("feed")])
-    return ordered.select(*report.columns, F.col("position").cast("int"))
+    return highest_mean_first(report, "feed")
 
 
 @job
@@ -161,8 +160,7 @@ def merge_salaries(staff: DataFrame, lines: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return (
-        staff.withColumn("is_known", F.lit(True))
-        .join(changes, "staff_id", "full")
+        with_changes(staff.withColumn("is_known", F.lit(True)), changes, "staff_id")
         .withColumns(
             {
                 "name": F.when(is_new, F.col("new_name")).otherwise(F.col("name")),

@@ -12,7 +12,7 @@ from tablewright.models.clipping import clipped_means
 from tablewright.models.effects import TwoWayModel
 from tablewright.models.regression import adjusted_means, fit_lines
 from tablewright.models.salary import WORKING_AGES, fit_salary_model
-from tablewright.plans.barrier import computed_once
+from tablewright.plans.barrier import with_column_once
 from tablewright.sources.tables import load_table
 
 _PLAUSIBLE_BIRTH_YEARS = (1920, 2019)
@@ -70,7 +70,7 @@ def salary_age_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_adjusted_salary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the genders' mean salaries as they would be if all were born in the same year."""
     persons = load_table(spark, data_dir, "persons").filter(is_paid())
-    born = persons.withColumn("year", computed_once(birth_year()))
+    born = with_column_once(persons, "year", birth_year())
     plausible = born.filter(F.col("year").between(*_PLAUSIBLE_BIRTH_YEARS))
     return adjusted_means(plausible, F.col("salary"), F.col("year"), ["gender"]).withColumnsRenamed(
         {"n_rows": "count", "mean": "avg_salary", "adjusted_mean": "adjusted_salary"}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numeric import exact_mean
 from tablewright.jobs.catalog import job
 from tablewright.operators.ordering import asc, desc
-from tablewright.operators.ranking import top_ranks, with_rank, with_row_number
+from tablewright.operators.ranking import top_ranks, with_rank, with_rank_by_lookup, with_row_number
 from tablewright.sources.tables import load_table
 
 
@@ -40,7 +40,7 @@ def department_top_earners(spark: SparkSession, data_dir: str, ranks: int = 3) -
 def company_salary_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all staff by salary in one order across the whole company."""
     staff = load_table(spark, data_dir, "staff").select("staff_id", "salary")
-    return with_rank(staff, [desc("salary")])
+    return with_rank_by_lookup(staff, [desc("salary")])
 
 
 @job

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numeric import exact_mean, floor_of_mean
 from tablewright.jobs.basics.selections import high_earners, select_columns
 from tablewright.jobs.catalog import job
-from tablewright.jobs.terms import birth_year, is_high_earner
+from tablewright.jobs.terms import birth_year, highest_mean_first, is_high_earner
 from tablewright.operators.joins import with_group_values
 from tablewright.operators.profile import describe_numbers
 from tablewright.operators.quantiles import exact_median
@@ -18,16 +18,8 @@ from tablewright.operators.views import query
 from tablewright.plans.workspace import fresh_folder
 from tablewright.sources.tables import load_table
 
-# The window runs after the aggregation and so sees one row per gender.
 _SALARY_BY_GENDER = """
-    SELECT
-        gender,
-        AVG(salary) AS avg_salary,
-        COUNT(*) AS count,
-        ROW_NUMBER() OVER (ORDER BY AVG(salary) DESC NULLS LAST, gender NULLS FIRST) AS position
-    FROM employees
-    GROUP BY gender
-    ORDER BY position
+    SELECT gender, AVG(salary) AS avg_salary, COUNT(*) AS count FROM employees GROUP BY gender
 """
 
 
@@ -42,18 +34,18 @@ def salary_report_job(
     """
     persons = load_table(spark, data_dir, "persons")
     print(f"{persons.schema.treeString()}{preview(persons)}")
+    report = highest_mean_first(query(spark, _SALARY_BY_GENDER, {"employees": persons}), "gender")
 
     output_dir = output_dir or fresh_folder(spark, "salary-report")
     side_outputs = {
         "high_earners": high_earners(spark, data_dir),
         "names_and_salaries": select_columns(spark, data_dir),
-        "gender_means": persons.groupBy("gender").agg(F.avg("salary").alias("avg_salary")),
+        "gender_means": report.select("gender", "avg_salary"),
     }
     for name, table in side_outputs.items():
         table.write.parquet(f"{output_dir}/{name}")
     print(f"side outputs are in {output_dir}")
-
-    return query(spark, _SALARY_BY_GENDER, {"employees": persons})
+    return report
 
 
 @job

@@ -1,9 +1,12 @@
 """Definitions that several jobs share."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import iso_date
+from tablewright.operators.ordering import asc, desc
+from tablewright.operators.ranking import sorted_with_position
+from tablewright.plans.workspace import materialize
 
 HIGH_SALARY = 3500
 PERSON_COLUMNS = ("firstname", "middlename", "lastname", "dob", "gender", "salary")
@@ -32,3 +35,9 @@ def birth_year() -> Column:
 def pay_summary() -> list[Column]:
     """The aggregates of a salary report: ``avg_salary`` and the ``count`` of all rows."""
     return [F.avg("salary").alias("avg_salary"), F.count("*").alias("count")]
+
+
+def highest_mean_first(report: DataFrame, key: str) -> DataFrame:
+    """A salary report sorted by ``avg_salary``, ties by ``key``, with each row's ``position``."""
+    ordered = sorted_with_position(materialize(report), [desc("avg_salary"), asc(key)])
+    return ordered.select(*report.columns, F.col("position").cast("int"))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,7 +13,7 @@ from tablewright.functions.aggregates import varies
 from tablewright.functions.names import named
 from tablewright.operators.joins import GroupJoin
 from tablewright.operators.quantiles import value_counts
-from tablewright.plans.sizing import MAX_ROWS_PER_TASK
+from tablewright.plans.sizing import MAX_ROWS_PER_TASK, Workload
 from tablewright.plans.workspace import materialize
 
 _RESULT = "passes int, n_kept bigint, n_dropped bigint, mean double"
@@ -49,26 +50,36 @@ def clipped_means(
 def _clip_counts(
     counts: DataFrame, groups: Sequence[str], deviations: float, max_passes: int
 ) -> DataFrame:
-    def clip(group: pa.Table) -> pa.Table:
-        ordered = group.sort_by("value")
-        value, weight = ordered["value"].to_numpy(), ordered["weight"].to_numpy()
-        n_values, passes = weight.sum(), 0
-        while passes < max_passes and len(value) > 1:
-            distance = np.abs(value - np.average(value, weights=weight))
-            far = distance > deviations * np.sqrt(np.sum(weight * distance**2) / (weight.sum() - 1))
-            if not far.any():
-                break
-            value, weight, passes = value[~far], weight[~far], passes + 1
+    """Give each task a bucket of whole groups, all of which it clips at once."""
+
+    def clip(bucket: pa.Table) -> pa.Table:
+        by_group = bucket.sort_by("value").group_by(list(groups), use_threads=False)
+        lists = by_group.aggregate([("value", "list"), ("weight", "list")])
+        group = pc.list_parent_indices(lists["value_list"]).to_numpy()
+        value = pc.list_flatten(lists["value_list"]).to_numpy()
+        weight = pc.list_flatten(lists["weight_list"]).to_numpy()
+
+        n_values = np.bincount(group, weight)
+        passes = np.zeros(len(lists), np.int32)
+        for _ in range(max_passes):
+            n = np.bincount(group, weight)[group]
+            square = (value - np.bincount(group, weight * value)[group] / n) ** 2
+            far = square * (n - 1) > deviations**2 * np.bincount(group, weight * square)[group]
+            passes += np.bincount(group, weight * far) > 0
+            weight = np.where(far, 0, weight)
+
+        n_kept = np.bincount(group, weight)
         result = {
-            "passes": pa.array([passes], pa.int32()),
-            "n_kept": [weight.sum()],
-            "n_dropped": [n_values - weight.sum()],
-            "mean": [np.average(value, weights=weight)],
+            "passes": passes,
+            "n_kept": n_kept.astype(np.int64),
+            "n_dropped": (n_values - n_kept).astype(np.int64),
+            "mean": np.bincount(group, weight * value) / n_kept,
         }
-        return pa.table({name: group[name][:1] for name in groups} | result)
+        return pa.table({name: lists[name] for name in groups} | result)
 
+    bucket = F.pmod(F.xxhash64(*map(named, groups)), F.lit(Workload.of(counts).n_tasks))
     schema = StructType([*(counts.schema[name] for name in groups), *StructType.fromDDL(_RESULT)])
-    return counts.groupBy(*map(named, groups)).applyInArrow(clip, schema)
+    return counts.groupBy(bucket).applyInArrow(clip, schema)
 
 
 def _clip_by_aggregating(

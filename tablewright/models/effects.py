@@ -30,14 +30,12 @@ class TwoWayModel:
     """``y = mean + effect of first + effect of second``, fitted by alternating grouped means.
 
     Effects start at 0. A sweep sets each effect of ``first`` to the mean of what the other factor
-    leaves unexplained, and then does the same for ``second``. ``shrinkage`` counts as that many
-    extra rows with no effect, which pulls small levels towards 0. Null is a level like any other.
+    leaves unexplained, and then does the same for ``second``. Null is a level like any other.
     """
 
     first: str
     second: str
     sweeps: int
-    shrinkage: float = 0.0
     few_levels: int = FEW_LEVELS
 
     def fit(self, df: DataFrame, y: Column) -> TwoWayEffects:
@@ -77,14 +75,14 @@ class TwoWayModel:
 
         def sweep(explained: dict[int, float]) -> tuple[list[float], DataFrame]:
             firsts = [
-                self._effect(level.total, level.n_rows, mean, explained.get(number, 0.0))
+                _effect(level.total, level.n_rows, mean, explained.get(number, 0.0))
                 for number, level in enumerate(levels)
             ]
             known = constant_array(firsts)
             by_first = F.aggregate(
                 "cells", F.lit(0.0), lambda so_far, cell: so_far + cell.n_rows * known[cell.number]
             )
-            effect = self._effect(F.col("total"), F.col("n_rows"), mean, by_first)
+            effect = _effect(F.col("total"), F.col("n_rows"), mean, by_first)
             return firsts, seconds.withColumn("effect", effect)
 
         firsts, fitted = sweep({})
@@ -106,7 +104,7 @@ class TwoWayModel:
         mean = cells.agg(F.sum("total") / F.sum("n_rows")).first()[0]
 
         def effects_of(factor: str, cells_with_other_effect: DataFrame) -> DataFrame:
-            effect = self._effect(F.sum("total"), F.sum("n_rows"), mean, _explained())
+            effect = _effect(F.sum("total"), F.sum("n_rows"), mean, _explained())
             levels = cells_with_other_effect.groupBy(named(factor))
             return materialize(levels.agg(F.sum("n_rows").alias("n_rows"), effect.alias("effect")))
 
@@ -118,9 +116,10 @@ class TwoWayModel:
             effects[factor] = effects_of(factor, joins[other].attach(effects[other].drop("n_rows")))
         return TwoWayEffects(mean, effects)
 
-    def _effect(self, total, n_rows, mean, explained):
-        """A level's effect from its sums, which may be numbers or columns."""
-        return (total - n_rows * mean - explained) / (n_rows + self.shrinkage)
+
+def _effect(total, n_rows, mean, explained):
+    """A level's effect from its sums, which may be numbers or columns."""
+    return (total - n_rows * mean - explained) / n_rows
 
 
 def _sums() -> list[Column]:

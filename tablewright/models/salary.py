@@ -1,7 +1,8 @@
 """Predict a salary from age, job and department.
 
 The logarithm of the salary is modelled as a line in age plus an effect of the job and one of the
-department. The effects stay in tables, because there are ever more departments as the data grows.
+department, each fitted to what the parts before it leave unexplained. The effects stay in tables,
+because there are ever more departments as the data grows.
 """
 
 from dataclasses import dataclass
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.aggregates import varies
 from tablewright.functions.text import folded
-from tablewright.models.effects import TwoWayModel
 from tablewright.operators.joins import GroupJoin
 from tablewright.plans.workspace import materialize
 
 WORKING_AGES = (16, 100)
 
-_JOB_AND_DEPARTMENT = TwoWayModel("_job", "_department", sweeps=2, shrinkage=0.5)
+_FACTORS = ("job", "department")
+# This many extra rows with no effect pull the effects of small groups towards 0.
+_SHRINKAGE = 0.5
 # A salary typed in cents or as 9999999999 counts as no further than this from the age line.
 _MAX_DEVIATIONS = 4.0
 
@@ -36,10 +38,10 @@ class SalaryModel:
 
         An implausible age counts as the mean age, and an unseen job or department has no effect.
         """
-        rows = _with_levels(staff).withColumn(name, self.age_line)
+        rows = staff.withColumn(name, self.age_line)
         for factor, effects in self.effects.items():
-            rows = GroupJoin(rows, [factor], effects).attach(effects).drop(factor)
-            rows = rows.withColumn(name, F.col(name) + F.zeroifnull("effect")).drop("effect")
+            rows = _with_effect(rows, factor, effects)
+            rows = rows.withColumn(name, F.col(name) + F.col("effect")).drop("effect")
         return rows.withColumn(name, F.exp(_clamp(F.col(name), self.lowest, self.highest)))
 
 
@@ -61,15 +63,24 @@ def fit_salary_model(staff: DataFrame) -> SalaryModel | None:
 
     age_line = fit.mean + F.zeroifnull(fit.slope * (age - fit.mean_age))
     reach = _MAX_DEVIATIONS * fit.deviation
-    residual = _clamp(y - age_line, -reach, reach)
-    rest = _JOB_AND_DEPARTMENT.fit(_with_levels(paid), residual)
-    effects = {factor: materialize(table.drop("n_rows")) for factor, table in rest.effects.items()}
-    return SalaryModel(age_line + rest.mean, effects, fit.lowest, fit.highest)
+    rows = paid.withColumn("_left", _clamp(y - age_line, -reach, reach))
+    effect = (F.sum("_left") / (F.count("*") + _SHRINKAGE)).alias("effect")
+    effects = {}
+    for factor in _FACTORS:
+        effects[factor] = materialize(rows.groupBy(_level(factor)).agg(effect))
+        rows = _with_effect(rows, factor, effects[factor])
+        rows = rows.withColumn("_left", F.col("_left") - F.col("effect")).drop("effect")
+    return SalaryModel(age_line, effects, fit.lowest, fit.highest)
 
 
-def _with_levels(staff: DataFrame) -> DataFrame:
+def _level(factor: str) -> Column:
     """Let spellings that differ only in case or surrounding white space share one effect."""
-    return staff.withColumns({f"_{name}": folded(F.col(name)) for name in ("job", "department")})
+    return folded(F.col(factor)).alias("level")
+
+
+def _with_effect(rows: DataFrame, factor: str, effects: DataFrame) -> DataFrame:
+    joined = GroupJoin(rows.select("*", _level(factor)), ["level"], effects).attach(effects)
+    return joined.withColumn("effect", F.zeroifnull("effect")).drop("level")
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:

@@ -1,4 +1,4 @@
-"""Join per-group values back to the rows of their groups."""
+"""Joins that measure their smaller side, and broadcast it only if it really is small."""
 
 from collections.abc import Sequence
 
@@ -57,6 +57,21 @@ def with_group_values(rows: DataFrame, values: DataFrame, keys: Sequence[str]) -
     return GroupJoin(rows, keys, values).attach(values)
 
 
+def with_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """A full outer join of two tables in which ``key`` is unique and never null.
+
+    If there are few ``changes``, as in a day's worth, no row of ``table`` is shuffled.
+    """
+    changes = materialize(changes)
+    if not fits_broadcast(changes):
+        return table.join(changes, key, "full")
+    changed_keys = F.broadcast(changes.select(named(key)))
+    matched = table.select(named(key)).join(changed_keys, key, "left_semi")
+    return table.join(F.broadcast(changes), key, "left").unionByName(
+        changes.join(matched, key, "left_anti"), allowMissingColumns=True
+    )
+
+
 def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The groups with more than half a task's share of a bounded sample, and their ``_salts``.
 

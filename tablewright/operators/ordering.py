@@ -40,6 +40,16 @@ def sort_columns(order: Order) -> list[Column]:
     return [named(key.name).desc() if key.descending else named(key.name).asc() for key in order]
 
 
+def group_columns(groups: Sequence[str]) -> list[Column]:
+    """``groups`` for an operation that sorts by them only to bring each group's rows together.
+
+    Spark settles most comparisons by the first eight bytes of the first key. A hash in that place
+    tells groups apart where text with common beginnings would not.
+    """
+    columns = [named(name) for name in groups]
+    return [F.xxhash64(*columns), *columns] if columns else []
+
+
 def comes_after(order: Order, other: Column) -> Column:
     """Whether the row sorts strictly after ``other``, a struct of the same columns."""
     after = F.lit(False)

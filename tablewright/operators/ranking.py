@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import named
-from tablewright.operators.ordering import Order, desc, reverse, sort_columns
+from tablewright.operators.joins import join_on_equal
+from tablewright.operators.ordering import Order, desc, group_columns, reverse, sort_columns
 from tablewright.operators.slicing import PLACE, WORKING_COLUMNS, Slices
+from tablewright.plans.sizing import fits_broadcast
+from tablewright.plans.workspace import materialize
 
-NEAR_AN_END = 100
+_NEAR_AN_END = 100
+# Thin slices leave little to sort when only a few rows are wanted.
+_SEARCH_SLICES_PER_CORE = 8
 
 
 def with_rank(
@@ -30,6 +35,21 @@ def with_rank(
     return _shifted(ranked, name, slices, placed).drop(*WORKING_COLUMNS)
 
 
+def with_rank_by_lookup(df: DataFrame, order: Order, name: str = "rank") -> DataFrame:
+    """``with_rank`` over the whole table, for an order whose values repeat a great deal.
+
+    The distinct values are counted and measured. If they are few, their ranks are broadcast and no
+    row of ``df`` is shuffled or sorted.
+    """
+    keys = [key.name for key in order]
+    ties = materialize(df.groupBy(*map(named, keys)).agg(F.count("*").alias("_size")))
+    if not fits_broadcast(ties):
+        return with_rank(df, order, name=name)
+    before = F.sum("_size").over(Window.orderBy(*sort_columns(order))) - F.col("_size")
+    ranks = ties.select(*map(named, keys), (before + 1).alias(name))
+    return join_on_equal(df, F.broadcast(ranks), keys, "left")
+
+
 def with_row_number(
     df: DataFrame, order: Order, groups: Sequence[str] = (), name: str = "row_number"
 ) -> DataFrame:
@@ -77,7 +97,7 @@ def first_rows(
     This needs no slices and only one read: each input partition passes on at most ``k`` rows per
     group, for any ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
-    window = Window.partitionBy(*map(named, groups)).orderBy(*sort_columns(order))
+    window = Window.partitionBy(*group_columns(groups)).orderBy(*sort_columns(order))
     return df.withColumn(name, F.row_number().over(window)).filter(F.col(name) <= k)
 
 
@@ -96,7 +116,7 @@ def rows_at(df: DataFrame, order: Order, indexes: Collection[int]) -> dict[int,
 
     An index beyond the table is left out. ``order`` should tell rows apart.
     """
-    if all(-NEAR_AN_END <= index < NEAR_AN_END for index in indexes):
+    if all(-_NEAR_AN_END <= index < _NEAR_AN_END for index in indexes):
         return _rows_near_ends(df, order, indexes)
     return _rows_inside(df, order, indexes)
 
@@ -125,7 +145,7 @@ def _rows_near_ends(df: DataFrame, order: Order, indexes: Collection[int]) -> di
 
 def _rows_inside(df: DataFrame, order: Order, indexes: Collection[int]) -> dict[int, Row]:
     """Count the slices, then shuffle and sort only those that hold a wanted row."""
-    slices = Slices.of(df, order)
+    slices = Slices.of(df, order, per_core=_SEARCH_SLICES_PER_CORE)
     placed = slices.place(df).withColumn(PLACE, F.col(PLACE)["slice"])
     sizes = dict(placed.groupBy(PLACE).count().collect())
     starts = list(accumulate((sizes.get(i, 0) for i in range(slices.n_slices)), initial=0))

@@ -2,13 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import named
-from tablewright.operators.joins import join_on_equal
-from tablewright.operators.ordering import asc
-from tablewright.operators.ranking import first_rows
 
 
 def sample_per_group(
@@ -19,10 +16,16 @@ def sample_per_group(
     Each row draws a lot from the seed and its unique ``row_id``, and the lowest lots win. The draw
     therefore depends on neither row order nor partitioning.
     """
-    lots = df.withColumn("_lot", F.xxhash64(F.lit(seed), named(row_id)))
-    drawn = first_rows(lots, k, [asc("_lot"), asc(row_id)], groups, "_place").drop("_lot", "_place")
-    sizes = df.groupBy(*map(named, groups)).agg(F.count("*").alias("group_rows"))
-    return join_on_equal(drawn, sizes, groups)
+    # A struct equals itself even if it holds nulls, so the join can reuse the window's shuffle.
+    keyed = df.withColumn("_group", F.struct(*map(named, groups))).drop(*groups)
+    keyed = keyed.withColumn("_hash", F.xxhash64("_group"))
+    keys = ["_hash", "_group"]
+    lot = F.xxhash64(F.lit(seed), named(row_id))
+    by_lot = Window.partitionBy(*keys).orderBy(lot, named(row_id))
+    drawn = keyed.withColumn("_place", F.row_number().over(by_lot)).filter(F.col("_place") <= k)
+    sizes = keyed.groupBy(*keys).agg(F.count("*").alias("group_rows"))
+    joined = drawn.join(sizes, keys).select("*", "_group.*")
+    return joined.select(*map(named, df.columns), "group_rows")
 
 
 def sampled_means(

@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegralType, StructField
 
 from tablewright.functions.names import named, quoted
 from tablewright.functions.numeric import constant_array
-from tablewright.operators.ordering import desc
+from tablewright.operators.ordering import desc, group_columns
 from tablewright.operators.profile import per_column
 from tablewright.operators.slicing import with_cuts_passed
 
@@ -54,7 +54,7 @@ def quantiles(
     found = _quantiles(df.schema[column], list(shares.values()))
     return (
         df.filter(named(column).isNotNull())
-        .groupBy(*keys)
+        .groupBy(*group_columns(groups))
         .agg(F.count(named(column)).alias("count"), found.alias("_found"))
         .select(*keys, "count", *(F.col("_found")[i].alias(name) for i, name in enumerate(shares)))
     )

@@ -1,9 +1,10 @@
 """Cut an ordered table into slices of about equal size, however uneven its groups are.
 
 A window function hands each group to one task, and an ungrouped window hands it the whole table.
-Slices lift that limit. The table is ordered by group and then by the caller's order, and a small
-sample supplies *cuts*: keys that divide this order evenly. A large group then spans many slices,
-each slice is numbered by its own task, and the rows that a group has in earlier slices are added.
+Slices lift that limit. The table is ordered by a hash of the group and then by the caller's order,
+and a small sample supplies *cuts*: keys that divide this order evenly. A large group then spans
+many slices, each slice is numbered by its own task, and the rows that a group has in earlier slices
+are added.
 
 The sample decides only how the work is balanced. The cuts enter the plan as a constant, so a row's
 slice depends on nothing but its values, and a task that is run again gives the same rows.
@@ -18,12 +19,20 @@ from pyspark.sql.types import ArrayType
 
 from tablewright.functions.names import named
 from tablewright.operators.joins import join_on_equal
-from tablewright.operators.ordering import Order, agrees_with, asc, comes_after, sort_columns
-from tablewright.plans.barrier import computed_once
+from tablewright.operators.ordering import (
+    Order,
+    agrees_with,
+    asc,
+    comes_after,
+    group_columns,
+    sort_columns,
+)
+from tablewright.plans.barrier import with_column_once
 from tablewright.plans.sizing import Workload
 
 PLACE = "_place"
 
+_GROUP = "_group"
 _TASK = "_task"
 _SEGMENT = "_segment"
 WORKING_COLUMNS = (_TASK, _SEGMENT, "_offset", "_total")
@@ -45,7 +54,7 @@ def with_cuts_passed(df: DataFrame, name: str, order: Order, cuts: Column, size:
     for power in reversed(range(size.bit_length())):
         df = df.withColumn("_probe", F.get(cuts, passed + (2**power - 1)))
         df = df.withColumn(name, F.when(beyond_probe, passed + 2**power).otherwise(passed))
-    return df.withColumn(name, computed_once(passed)).drop("_probe")
+    return with_column_once(df.drop("_probe"), name, passed)
 
 
 @dataclass(frozen=True)
@@ -59,11 +68,13 @@ class Slices:
     n_rows: int
 
     @classmethod
-    def of(cls, df: DataFrame, order: Order, groups: Sequence[str] = ()) -> "Slices":
+    def of(
+        cls, df: DataFrame, order: Order, groups: Sequence[str] = (), per_core: int = 1
+    ) -> "Slices":
         """Count ``df`` and sample its key columns to place the cuts."""
-        full_order = [*map(asc, groups), *order]
-        keys = df.select(*map(named, dict.fromkeys(key.name for key in full_order)))
-        workload = Workload.of(keys)
+        hashed, full_order = _by_group_hash(df, order, groups)
+        keys = hashed.select(*map(named, dict.fromkeys(key.name for key in full_order)))
+        workload = Workload.of(keys, per_core)
         cuts = _draw_cuts(keys, full_order, workload)
         constant = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema), _MICROSECONDS)
         return cls(groups, order, constant, len(cuts) + 1, workload.n_rows)
@@ -75,20 +86,21 @@ class Slices:
         those that are ``on_cut``: a tie too large for one task is certain to be sampled as a cut.
         ``divided`` marks the groups that touch a cut, as only they can span several segments.
         """
-        full_order = [*map(asc, self.groups), *self.order]
+        hashed, full_order = _by_group_hash(df, self.order, self.groups)
+        group = [_GROUP] if self.groups else []
         index, lower, upper = F.col(PLACE), F.col("_lower"), F.col("_upper")
         on_cut = agrees_with([key.name for key in full_order], upper)
         place = F.struct(
             index.alias("slice"),
             (2 * index + on_cut.cast("int")).alias("segment"),
             on_cut.alias("on_cut"),
-            (agrees_with(self.groups, lower) | agrees_with(self.groups, upper)).alias("divided"),
+            (agrees_with(group, lower) | agrees_with(group, upper)).alias("divided"),
         )
         return (
-            with_cuts_passed(df, PLACE, full_order, self.cuts, self.n_slices - 1)
+            with_cuts_passed(hashed, PLACE, full_order, self.cuts, self.n_slices - 1)
             .withColumns({"_lower": F.get(self.cuts, index - 1), "_upper": F.get(self.cuts, index)})
             .withColumn(PLACE, place)
-            .drop("_lower", "_upper")
+            .drop("_lower", "_upper", _GROUP)
         )
 
     def assign_tasks(self, placed: DataFrame, spread_ties: bool) -> DataFrame:
@@ -110,7 +122,7 @@ class Slices:
     @property
     def window(self) -> WindowSpec:
         """The ordered rows that one task holds of one group in one segment."""
-        groups = map(named, self.groups)
+        groups = group_columns(self.groups)
         return Window.partitionBy(*groups, _SEGMENT, _TASK).orderBy(*sort_columns(self.order))
 
     def with_offsets(self, numbered: DataFrame, placed: DataFrame, weight: Column) -> DataFrame:
@@ -138,9 +150,18 @@ class Slices:
         return joined.withColumn("_offset", F.zeroifnull("_offset"))
 
     def in_order(self, numbered: DataFrame) -> DataFrame:
-        """Require the order in which ``window`` has left the rows; Spark does not sort again."""
-        groups = map(named, self.groups)
-        return numbered.sortWithinPartitions(*groups, _SEGMENT, _TASK, *sort_columns(self.order))
+        """Require the order in which an ungrouped ``window`` has left the rows, at no cost."""
+        return numbered.sortWithinPartitions(_SEGMENT, _TASK, *sort_columns(self.order))
+
+
+def _by_group_hash(df: DataFrame, order: Order, groups: Sequence[str]) -> tuple[DataFrame, Order]:
+    """The table and the order that cuts divide. A hash keeps cuts short whatever the group's key.
+
+    Two groups with one hash share their slices, but ``Slices.window`` still tells them apart.
+    """
+    if not groups:
+        return df, order
+    return df.withColumn(_GROUP, F.xxhash64(*map(named, groups))), [asc(_GROUP), *order]
 
 
 def _draw_cuts(keys: DataFrame, order: Order, workload: Workload) -> list[str]:

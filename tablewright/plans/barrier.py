@@ -1,13 +1,21 @@
 """Keep a costly expression from being evaluated several times per row."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.names import named
 
-def computed_once(value: Column) -> Column:
-    """``value``, for use in ``withColumn``, in a form that later steps cannot inline.
+
+def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a ``value`` that later filters must not compute again.
 
     Spark pushes a filter below a projection by copying the projected expression into every place
-    where the filter names it. It does not do so for the output of ``explode``.
+    where the filter names it. No filter passes an ``explode`` that it depends on, so the column is
+    made to depend on one. A column that nothing uses is still pruned.
     """
-    return F.explode(F.array(value))
+    return (
+        df.withColumn(name, value)
+        .withColumn("_gate", F.explode(F.array(F.lit(True))))
+        .withColumn(name, F.when(F.col("_gate"), named(name)))
+        .drop("_gate")
+    )

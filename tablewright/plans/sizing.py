@@ -27,11 +27,11 @@ class Workload:
     n_tasks: int
 
     @classmethod
-    def of(cls, df: DataFrame) -> "Workload":
-        """Count ``df`` and plan one task per core, or as many as keep each a sensible size."""
+    def of(cls, df: DataFrame, per_core: int = 1) -> "Workload":
+        """Count ``df`` and plan ``per_core`` tasks a core, or as many as keep each a good size."""
         n_rows = df.count()
         cores = df.sparkSession.sparkContext.defaultParallelism
-        wanted = max(cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+        wanted = max(per_core * cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
         return cls(n_rows, max(1, min(wanted, MAX_TASKS, n_rows // MIN_ROWS_PER_TASK)))
 
     @property

@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 
 from tablewright.functions.names import named, unique_names
 from tablewright.functions.text import matches, plain_integer
-from tablewright.plans.barrier import computed_once
+from tablewright.plans.barrier import with_column_once
 from tablewright.sources.local import as_struct
 
 MEMBERS = "_members"
@@ -41,18 +41,15 @@ def with_members(df: DataFrame, text: Column) -> DataFrame:
     hash. The parser finds that seal in second and last place only after exactly one value.
     """
     seal, parsed = F.col("_seal"), F.col("_parsed")
-    needs_seal = F.instr(text, "}") < F.length(text)
+    needs_seal = F.octet_length(F.substring_index(text, "}", 1)) + 1 < F.octet_length(text)
     sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     elements = F.when(
         seal.isNull(), F.array(F.from_json(text, "map<string,string>", STANDARD_JSON))
-    ).when(text.contains("}"), F.from_json(sealed, "array<map<string,string>>", STANDARD_JSON))
+    ).otherwise(F.from_json(sealed, "array<map<string,string>>", STANDARD_JSON))
     intact = seal.isNull() | ((F.size(parsed) == 2) & (F.get(parsed, 1)["seal"] == seal))
-    return (
-        df.withColumn("_seal", F.when(needs_seal, F.xxhash64(text).cast("string")))
-        .withColumn("_parsed", computed_once(elements))
-        .withColumn(MEMBERS, F.when(intact, F.get(parsed, 0)))
-        .drop("_seal", "_parsed")
-    )
+    df = df.withColumn("_seal", F.when(needs_seal, F.xxhash64(text).cast("string")))
+    df = df.withColumn("_parsed", F.when(text.contains("}"), elements))
+    return with_column_once(df, MEMBERS, F.when(intact, F.get(parsed, 0))).drop("_seal", "_parsed")
 
 
 def parse_records(

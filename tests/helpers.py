@@ -3,6 +3,7 @@
 import contextlib
 import io
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -81,6 +82,12 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def steps_on(df: DataFrame, column: str) -> list[str]:
+    """The names of the steps of the physical plan that ``column`` passes through, joins aside."""
+    steps = re.findall(r"^\(\d+\) (\w+)(.*?)\n\n", plan_of(df), re.MULTILINE | re.DOTALL)
+    return [name for name, details in steps if re.search(rf"\b{column}#", details)]
+
+
 def largest_partition_share(df: DataFrame) -> float:
     """The share of the rows that the fullest partition holds, with every column computed."""
     partitions = df.select(F.spark_partition_id().alias("partition"), F.hash(*df.columns))

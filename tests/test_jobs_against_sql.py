@@ -17,6 +17,8 @@ SIZE_AWARE_JOBS = [
     "json_schema_inference",
     "learned_file_limits",
     "products_sorted_by_price",
+    "salary_feed_merge",
+    "salary_report_job",
     "staff_sorted_by_age",
 ]
 

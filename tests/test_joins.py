@@ -1,10 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import join_on_equal, with_group_values
+from tablewright.operators.joins import join_on_equal, with_changes, with_group_values
 from tablewright.plans import sizing
 from tablewright.sources.local import table_from_rows, table_from_values
-from tests.helpers import assert_rows, largest_partition_share, plan_of
+from tests.helpers import assert_rows, largest_partition_share, plan_of, steps_on
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,15 @@ def test_large_values_are_shuffled_and_a_hot_group_is_split(rows, as_if_large):
     assert largest_partition_share(joined) < 0.25
 
 
+@pytest.mark.parametrize(("limit", "shuffles_table"), [(10**6, False), (10, True)])
+def test_few_changes_leave_the_table_where_it_is(rows, monkeypatch, limit, shuffles_table):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", limit)
+    changes = rows.sparkSession.range(3990, 4010).withColumn("change", F.nullif("id", F.lit(4005)))
+    joined = with_changes(rows, changes, "id")
+    assert ("Exchange" in steps_on(joined, "key")) == shuffles_table
+    assert_rows(joined, rows.join(changes, "id", "full").collect())
+
+
 def test_size_is_measured_in_bytes_and_not_in_rows(spark, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 1000)
     assert sizing.fits_broadcast(table_from_values(spark, ["short", None]))

@@ -146,6 +146,12 @@ def test_filters_do_not_make_spark_parse_a_line_again(spark, tiny_dir):
     assert plan_of(filtered).count("from_json") == plan_of(parsed.select("age")).count("from_json")
 
 
+def test_lines_are_not_parsed_if_no_field_is_used(spark, tiny_dir):
+    lines = spark.read.parquet(f"{tiny_dir}/people_lines.parquet")
+    parsed = parse_records(lines, "age bigint", keep=["line_id"])
+    assert "from_json" not in plan_of(parsed.select("line_id"))
+
+
 def test_schema_is_found_from_every_record(spark):
     lines = [
         *['{"n":1,"mixed":1,"wide":1,"void":null}'] * 50,

@@ -87,6 +87,18 @@ def test_clipping_stops_at_the_last_pass(spark, max_distinct_per_task):
     assert_rows(means, [(None, 3, 42, 3, 460 / 42)])
 
 
+def test_a_value_at_exactly_three_deviations_stays(spark):
+    table = table_from_rows(spark, [("a", pay) for pay in [49, *[50] * 17, 51]], ["job", "pay"])
+    assert_rows(clipped_means(table, "pay", ["job"]), [("a", 0, 19, 0, 50.0)])
+
+
+def test_groups_that_share_a_task_do_not_affect_each_other(spark, as_if_large):
+    keys = [(team, grade) for team in ("a", "", None) for grade in (None, *range(20))]
+    rows = [(*key, pay) for base, key in enumerate(keys) for pay in [base] * 12 + [10**6]]
+    means = clipped_means(table_from_rows(spark, rows, list("tgp")), "p", ["t", "g"])
+    assert_rows(means, [(*key, 1, 12, 1, float(base)) for base, key in enumerate(keys)])
+
+
 def test_salary_bands(spark, any_dir):
     salaries = [salary for (salary,) in ask(any_dir, "SELECT salary FROM persons WHERE salary > 0")]
     assert_rows(modelling.salary_bands(spark, any_dir), bands_by_hand(salaries))

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tablewright.jobs import JOBS
-from tests.helpers import plan_of
+from tests.helpers import plan_of, steps_on
 
 
 def columns_read(plan):
@@ -36,7 +36,8 @@ def test_filters_reach_the_scan(spark, sample_dir, name, pushed):
         ("department_checks", [["staff_id", "age", "department", "salary"]]),
         ("expect_contains", [["gender", "salary"]]),
         ("json_file_checks", [["line_id", "file_name", "line"]]),
-        ("company_salary_rank", [["staff_id", "salary"], ["salary"]]),
+        ("company_salary_rank", [["staff_id", "salary"]]),
+        ("department_row_number", [["staff_id", "department", "salary"]] * 2),
     ],
 )
 def test_tables_are_read_as_seldom_and_as_narrowly_as_possible(spark, sample_dir, name, scans):
@@ -51,7 +52,14 @@ def test_row_by_row_jobs_stay_in_the_jvm_and_do_not_shuffle(spark, sample_dir, n
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_a_sorted_table_is_shuffled_and_sorted_once(spark, sample_dir):
-    steps = plan_of(JOBS["staff_sorted_by_age"](spark, sample_dir)).split("\n\n")
-    on_whole_rows = [step.split()[1] for step in steps if "name#" in step]
-    assert (on_whole_rows.count("Exchange"), on_whole_rows.count("Sort")) == (1, 1)
+@pytest.mark.parametrize("name", ["staff_sorted_by_age", "department_salary_rank"])
+def test_whole_rows_are_shuffled_and_sorted_once(spark, sample_dir, name):
+    steps = steps_on(JOBS[name](spark, sample_dir), "name")
+    assert (steps.count("Exchange"), steps.count("Sort")) == (1, 1)
+
+
+def test_drawn_rows_meet_their_group_sizes_without_a_second_shuffle(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    drawn = JOBS["department_sample_preview"](session, sample_dir)
+    assert "SortMergeJoin" in plan_of(drawn) and steps_on(drawn, "name").count("Exchange") == 1

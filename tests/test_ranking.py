@@ -19,12 +19,13 @@ from tablewright.operators.ranking import (
     sorted_with_position,
     top_ranks,
     with_rank,
+    with_rank_by_lookup,
     with_row_number,
 )
 from tablewright.plans import sizing
 from tablewright.sources.local import table_from_rows, table_from_values
 from tests.awkward_tables import ASTRAL, MAX_LONG, MIN_LONG, WIDE
-from tests.helpers import assert_rows, largest_partition_share, plan_of
+from tests.helpers import assert_rows, largest_partition_share, plan_of, steps_on
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -58,6 +59,25 @@ def test_ranks_equal_those_of_a_plain_window(skewed, order, groups):
     assert_rows(with_rank(skewed, order, groups), expected)
 
 
+@pytest.mark.parametrize("order", [[desc("pay")], [asc("pay"), desc("team")]])
+@pytest.mark.parametrize(("limit", "shuffles_rows"), [(10**6, False), (100, True)])
+def test_ranks_are_looked_up_only_while_values_are_few(
+    skewed, monkeypatch, order, limit, shuffles_rows
+):
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", limit)
+    ranked = with_rank_by_lookup(skewed, order)
+    assert ("Exchange" in steps_on(ranked, "id")) == shuffles_rows
+    assert_rows(ranked, plainly(skewed, F.rank(), order).collect())
+
+
+def test_groups_with_the_same_hash_stay_apart(spark):
+    rows = [(*keys, pay) for pay in range(200) for keys in [("a", None), (None, "a")]]
+    table = table_from_rows(spark, rows, ["left", "right", "pay"])
+    assert table.select(F.xxhash64("left", "right")).distinct().count() == 1
+    ranked = with_rank(table, [asc("pay")], ["left", "right"])
+    assert_rows(ranked, [(*row, row[2] + 1) for row in rows])
+
+
 @pytest.mark.parametrize("groups", [[], ["team"], ["team", "pay"]])
 def test_row_numbers_equal_those_of_a_plain_window(skewed, groups):
     order = [desc("pay"), asc("id")]
