@@ -1,16 +1,37 @@
-"""The ``tablewright`` command. Spark's settings come from ``spark-submit`` or its defaults file."""
+"""The ``tablewright`` command."""
 
 import argparse
+import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright import __version__
 from tablewright.jobs import JOBS, purpose
 from tablewright.jobs.basics.sql import adhoc_sql
+from tablewright.jobs.quality.check_log import log_report
 from tablewright.jobs.quality.suites import SUITES, run_suite
+from tablewright.operators.profile import describe
 from tablewright.operators.results import preview
+from tablewright.sources.files import load
+from tablewright.validation import parse_suite, validate
+
+# Spark's web page is open to anyone who can reach the machine, so it has to be asked for.
+_DEFAULT_SETTINGS = {"spark.app.name": "tablewright", "spark.ui.enabled": "false"}
+
+# How an argument of a job is given on the command line, by its declared type.
+_OPTION_TYPES = {
+    bool: {"action": argparse.BooleanOptionalAction},
+    int: {"type": int},
+    float: {"type": float},
+    str: {"type": str},
+    Path: {"type": Path},
+    date: {"type": date.fromisoformat},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -23,35 +44,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tablewright")
-    parser.add_argument("--version", action="version", version=__version__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    jobs = commands.add_parser("jobs", help="list the jobs and what they do")
-    jobs.set_defaults(command=_list_jobs)
-
-    run = commands.add_parser("run", help="run a job on a data folder")
-    run.add_argument("job", choices=sorted(JOBS), metavar="job", help="a name that 'jobs' lists")
-    run.set_defaults(command=_run_job)
-
-    sql = commands.add_parser("sql", help="answer a statement over the tables of a data folder")
-    sql.add_argument("statement")
-    sql.set_defaults(command=_run_sql)
-
-    validate = commands.add_parser("validate", help="run a suite; exit with 1 unless all passes")
-    validate.add_argument("suite", choices=list(SUITES))
-    validate.add_argument("-q", "--quiet", action="store_true", help="print only the totals")
-    validate.set_defaults(command=_validate)
-
-    for command in (run, sql, validate):
-        command.add_argument("data_dir", help="the folder that holds the tables as NAME.parquet")
-    for command in (run, sql):
-        command.add_argument("--output", help="write the result to this new folder as Parquet")
-    return parser
-
-
 def _list_jobs(_: argparse.Namespace) -> int:
+    """List the jobs and what they do."""
     width = max(map(len, JOBS))
     for name, job in sorted(JOBS.items()):
         print(f"{name:{width}}  {purpose(job)}")
@@ -59,16 +53,41 @@ def _list_jobs(_: argparse.Namespace) -> int:
 
 
 def _run_job(arguments: argparse.Namespace) -> int:
-    return _deliver(JOBS[arguments.job](_session(), arguments.data_dir), arguments.output)
+    """Run a job on a data folder."""
+    options = {name: getattr(arguments, name) for name in _options_of(arguments.job)}
+    result = arguments.job(_session(arguments), arguments.data_dir, **options)
+    return _deliver(result, arguments.output)
 
 
 def _run_sql(arguments: argparse.Namespace) -> int:
-    answer = adhoc_sql(_session(), arguments.data_dir, arguments.statement)
+    """Answer a statement over the tables of a data folder."""
+    answer = adhoc_sql(_session(arguments), arguments.data_dir, arguments.statement)
     return _deliver(answer, arguments.output)
 
 
 def _validate(arguments: argparse.Namespace) -> int:
-    return run_suite(_session(), arguments.data_dir, arguments.suite, arguments.quiet).exit_code
+    """Run a built-in suite on a data folder; exit with 1 unless all checks pass."""
+    report = run_suite(_session(arguments), arguments.data_dir, arguments.suite, arguments.quiet)
+    return report.exit_code
+
+
+def _check(arguments: argparse.Namespace) -> int:
+    """Run the checks of a TOML file on any files; exit with 1 unless all pass."""
+    spark = _session(arguments)
+    suite = parse_suite(arguments.suite_file.read_text(encoding="utf-8"))
+    report = validate(load(spark, arguments.path, arguments.format, arguments.schema), suite)
+    print(report.summary if arguments.quiet else report)
+    if arguments.log_dir:
+        log_report(spark, arguments.log_dir, arguments.suite_file.stem, report)
+    return report.exit_code
+
+
+def _inspect(arguments: argparse.Namespace) -> int:
+    """Show the schema, first rows, row count and column statistics of any files."""
+    table = load(_session(arguments), arguments.path, arguments.format, arguments.schema)
+    print(f"{table.schema.treeString()}{preview(table)}\n{table.count()} rows")
+    print(preview(describe(table), max_rows=len(table.columns)))
+    return 0
 
 
 def _deliver(result: DataFrame, output: str | None) -> int:
@@ -79,5 +98,73 @@ def _deliver(result: DataFrame, output: str | None) -> int:
     return 0
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("tablewright").getOrCreate()
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    """Settings that are not given here come from ``spark-submit`` or Spark's defaults file."""
+    return SparkSession.builder.config(map=_DEFAULT_SETTINGS | dict(arguments.conf)).getOrCreate()
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tablewright")
+    parser.add_argument("--version", action="version", version=__version__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add_command(name: str, command: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose(command), description=purpose(command))
+        added.set_defaults(command=command)
+        return added
+
+    add_command("jobs", _list_jobs)
+    jobs = _add_jobs(add_command("run", _run_job))
+    sql = add_command("sql", _run_sql)
+    sql.add_argument("statement")
+    built_in = add_command("validate", _validate)
+    built_in.add_argument("suite", choices=list(SUITES))
+    check = add_command("check", _check)
+    check.add_argument("suite_file", type=Path)
+    check.add_argument("--log-dir", help="add the outcomes to the check_log of this data folder")
+    look = add_command("inspect", _inspect)
+
+    for command in (*jobs, sql, built_in):
+        command.add_argument("data_dir", help="the folder that holds the tables as NAME.parquet")
+    for command in (check, look):
+        command.add_argument("path", help="a file, a folder or a pattern")
+        command.add_argument("--format", default="parquet", help="such as json; default: parquet")
+        command.add_argument("--schema", help="such as 'name string, age int'; default: inferred")
+    for command in (*jobs, sql):
+        command.add_argument("--output", help="write the result to this new folder as Parquet")
+    for command in (built_in, check):
+        command.add_argument("-q", "--quiet", action="store_true", help="print only the totals")
+    for command in (*jobs, sql, built_in, check, look):
+        command.add_argument(
+            "--conf", action="append", default=[], type=_setting, help="a Spark setting: KEY=VALUE"
+        )
+    return parser
+
+
+def _add_jobs(run: argparse.ArgumentParser) -> list[argparse.ArgumentParser]:
+    """Give ``run`` a command for each job, with the job's further arguments as its options."""
+    jobs = run.add_subparsers(required=True, metavar="JOB", help="a name that 'jobs' lists")
+    for name, job in JOBS.items():
+        command = jobs.add_parser(name, description=job.__doc__)
+        command.set_defaults(job=job)
+        for argument, how in _options_of(job).items():
+            flag = f"--{argument.replace('_', '-')}"
+            command.add_argument(flag, help="default: %(default)s", **how)
+    return list(jobs.choices.values())
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
+def _options_of(job: Callable) -> dict[str, dict[str, Any]]:
+    """The further arguments of ``job`` that can be written as text, as ``argparse`` takes them."""
+    options = {}
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for kind in get_args(parameter.annotation) or [parameter.annotation]:
+            if kind in _OPTION_TYPES:
+                options[parameter.name] = _OPTION_TYPES[kind] | {"default": parameter.default}
+    return options

@@ -35,6 +35,11 @@ def is_white_space(text: Column) -> Column:
     return (text != "") & (F.ltrim(text, F.lit(" \t\n\r\N{NO-BREAK SPACE}")) == "")
 
 
+def layout(text: Column) -> Column:
+    """``text`` with each ASCII digit as ``9`` and each run of letters as ``a``."""
+    return F.regexp_replace(F.translate(text, "012345678", "9" * 9), r"\p{L}+", "a")
+
+
 def folded(text: Column) -> Column:
     """``text`` in lower case and without the spaces, tabs and no-break spaces around it."""
     return F.lower(F.btrim(text, F.lit(" \t\N{NO-BREAK SPACE}")))

@@ -26,9 +26,11 @@ def approx_salary_standing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def approx_large_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_large_departments(
+    spark: SparkSession, data_dir: str, min_share: float = 0.01
+) -> DataFrame:
     """Find the departments with at least 1% of all staff, without counting the many small ones."""
-    large = frequent_values(load_table(spark, data_dir, "staff"), "department", min_share=0.01)
+    large = frequent_values(load_table(spark, data_dir, "staff"), "department", min_share)
     return large.withColumnRenamed("count", "approx_count")
 
 
@@ -45,9 +47,9 @@ def sampled_salary_report(
 
 @job
 def department_sample_preview(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, n_rows: int = 20
 ) -> DataFrame:
     """Draw 20 random staff from every department, as a fairer preview than the first rows."""
     staff = load_table(spark, data_dir, "staff")
-    drawn = sample_per_group(staff, 20, ["department"], "staff_id", seed)
+    drawn = sample_per_group(staff, n_rows, ["department"], "staff_id", seed)
     return drawn.withColumnRenamed("group_rows", "department_rows")

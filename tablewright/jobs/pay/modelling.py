@@ -19,28 +19,35 @@ _PLAUSIBLE_BIRTH_YEARS = (1920, 2019)
 
 
 @job
-def clipped_salary_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each job a mean salary without outliers, by clipping at three deviations ten times."""
-    means = clipped_means(load_table(spark, data_dir, "staff"), "salary", ["job"])
+def clipped_salary_mean(
+    spark: SparkSession, data_dir: str, deviations: float = 3.0, max_passes: int = 10
+) -> DataFrame:
+    """Give each job a mean salary without outliers, by clipping far salaries again and again."""
+    staff = load_table(spark, data_dir, "staff")
+    means = clipped_means(staff, "salary", ["job"], deviations, max_passes)
     return means.withColumnsRenamed({"passes": "rounds", "mean": "avg_salary"})
 
 
 @job
-def salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find five pay bands from the persons' salaries, in place of a hand-set threshold."""
+def salary_bands(
+    spark: SparkSession, data_dir: str, n_bands: int = 5, iterations: int = 10
+) -> DataFrame:
+    """Find pay bands from the persons' salaries by k-means, in place of a hand-set threshold."""
     paid = load_table(spark, data_dir, "persons").filter(is_paid())
-    bands = find_bands(paid, "salary", n_bands=5, iterations=10)
+    bands = find_bands(paid, "salary", n_bands, iterations)
     return bands.withColumnsRenamed({"min": "min_salary", "max": "max_salary"})
 
 
 @job
-def job_and_department_pay_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_and_department_pay_factors(
+    spark: SparkSession, data_dir: str, sweeps: int = 5
+) -> DataFrame:
     """Give each job and each department the factor by which it raises or lowers pay.
 
     A salary is modelled as the geometric mean of all salaries times these two multipliers.
     """
     paid = load_table(spark, data_dir, "staff").filter(is_paid())
-    fit = TwoWayModel("job", "department", sweeps=5).fit(paid, F.log("salary"))
+    fit = TwoWayModel("job", "department", sweeps).fit(paid, F.log("salary"))
     tables = [
         effects.select(
             F.lit(factor).alias("factor"),

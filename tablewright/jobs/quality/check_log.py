@@ -1,12 +1,25 @@
-"""Summaries of ``check_log``, in which a null outcome counts as a failure."""
+"""Write to ``check_log`` and summarise it. A null outcome counts as a failure."""
+
+import secrets
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.jobs.catalog import job
 from tablewright.jobs.terms import is_failure
-from tablewright.sources.tables import load_table
-from tablewright.validation import totals
+from tablewright.operators.joins import with_group_values
+from tablewright.sources.local import table_from_rows
+from tablewright.sources.tables import SCHEMAS, load_table, table_path
+from tablewright.validation import Report, totals
+
+
+def log_report(spark: SparkSession, data_dir: str, app_name: str, report: Report) -> None:
+    """Add ``report`` as one run to the folder's ``check_log``, for the jobs below to summarise."""
+    run_id, now = secrets.randbits(63), datetime.now(UTC).replace(tzinfo=None)
+    rows = [(run_id, app_name, it.name, it.passed, it.error, now) for it in report.outcomes]
+    run = table_from_rows(spark, rows, SCHEMAS["check_log"])
+    run.write.parquet(table_path(data_dir, "check_log"), mode="append")
 
 
 def final_outcomes(log: DataFrame) -> DataFrame:
@@ -63,3 +76,20 @@ def flaky_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("flaky_share", F.try_divide("n_flaky_runs", "n_failing_runs"))
     )
+
+
+@job
+def failing_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each application's checks that are failing now, since when, and in how many runs.
+
+    A failure at the very time of the last pass counts, as it does in the totals of a run.
+    """
+    log, keys = load_table(spark, data_dir, "check_log"), ["app_name", "name"]
+    checked_at, last_passed_at = F.col("checked_at"), F.col("last_passed_at")
+    last_passes = log.filter("passed").groupBy(*keys).agg(F.max(checked_at).alias("last_passed_at"))
+    return (
+        with_group_values(log.filter(is_failure()), last_passes, keys)
+        .filter(last_passed_at.isNull() | (checked_at >= last_passed_at))
+        .groupBy(*keys, last_passed_at)
+        .agg(F.min(checked_at).alias("failing_since"), F.count_distinct("run_id").alias("n_runs"))
+    )

@@ -1,4 +1,7 @@
-"""Expectations about staff and persons, one job per kind. A failed check is a result row."""
+"""Expectations about whole tables and about their groups. A failed check is a result row."""
+
+from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +13,16 @@ from tablewright.models.salary import WORKING_AGES
 from tablewright.operators.ordering import asc
 from tablewright.sources.local import table_from_rows
 from tablewright.sources.tables import load_as_stored, load_table
-from tablewright.validation import checks, outcome_rows, rule_violations, scorecard, validate
+from tablewright.validation import (
+    checks,
+    outcome_rows,
+    parse_suite,
+    rule_violations,
+    scorecard,
+    validate,
+)
+
+_DELIVERY_SUITE = files(__package__) / "feed_delivery_checks.toml"
 
 
 @job
@@ -112,6 +124,19 @@ def department_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard(load_table(spark, data_dir, "staff"), suite, ["department"])
 
 
+@job
+def feed_delivery_checks(
+    spark: SparkSession, data_dir: str, suite_file: Path | None = None
+) -> DataFrame:
+    """Check for each sender of people lines that its lines are dated and come on time.
+
+    ``suite_file`` replaces the aggregate checks in ``feed_delivery_checks.toml`` with others.
+    """
+    suite = parse_suite((suite_file or _DELIVERY_SUITE).read_text(encoding="utf-8"))
+    deliveries = load_table(spark, data_dir, "people_lines").drop("file_name", "line").distinct()
+    return outcome_rows(deliveries, suite, ["feed"]).select("feed", "name", "passed", "observed")
+
+
 @job
 def staff_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each rule that a staff row breaks, with the offending value, for someone to correct."""

@@ -1,7 +1,9 @@
 """See what a table holds before relying on it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablewright.functions.text import iso_date, layout
 from tablewright.jobs.catalog import job
 from tablewright.operators.profile import completeness, describe, repeated_rows, spelling_variants
 from tablewright.operators.sketches import distinct_counts
@@ -20,6 +22,28 @@ def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness(load_table(spark, data_dir, "persons"))
 
 
+@job
+def dob_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the layouts in which dates of birth are written, to explain those that reports skip.
+
+    ``n_readable`` counts the real ``yyyy-MM-dd`` dates, and ``example`` is the least other value.
+    Equal texts are counted first, so each is examined once.
+    """
+    dob, n_rows = F.col("dob"), F.col("count")
+    is_readable = iso_date(dob).isNotNull()
+    return (
+        load_table(spark, data_dir, "persons")
+        .groupBy(dob)
+        .count()
+        .groupBy(layout(dob).alias("layout"))
+        .agg(
+            F.sum(n_rows).alias("n_rows"),
+            F.sum(F.when(is_readable, n_rows).otherwise(0)).alias("n_readable"),
+            F.min(F.when(~is_readable, dob)).alias("example"),
+        )
+    )
+
+
 @job
 def repeated_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the persons who were submitted more than once and so inflate counts and means."""

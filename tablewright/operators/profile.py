@@ -22,6 +22,8 @@ def per_column(
     groups: Sequence[str] = (),
 ) -> DataFrame:
     """One row per group and column: ``column_name`` and the aggregates that ``measures`` gives."""
+    if not columns:
+        raise ValueError("there is no column to summarise")
     rows = [
         F.struct(
             F.lit(column).alias("column_name"),

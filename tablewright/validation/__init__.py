@@ -17,11 +17,13 @@ from tablewright.validation.checks import (
 from tablewright.validation.frames import outcome_rows, rule_violations, scorecard, totals
 from tablewright.validation.report import Outcome, Report, ValidationFailed
 from tablewright.validation.runner import validate, validate_in_turn
+from tablewright.validation.suite_file import InvalidSuite, parse_suite
 
 __all__ = [
     "AggregateCheck",
     "Check",
     "FunctionCheck",
+    "InvalidSuite",
     "Outcome",
     "Report",
     "ValidationFailed",
@@ -35,6 +37,7 @@ __all__ = [
     "expect_some_rows",
     "expect_true",
     "outcome_rows",
+    "parse_suite",
     "rule_violations",
     "scorecard",
     "totals",

@@ -1,6 +1,7 @@
 import os
 import subprocess
 import sys
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 import tablewright
 from tablewright.cli import main
 from tablewright.jobs import JOBS
+from tests.helpers import assert_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -43,17 +45,59 @@ def test_a_result_is_written_but_never_over_an_existing_folder(spark, tiny_dir,
     assert spark.read.parquet(str(tmp_path / "out")).count() == 8
 
 
+@pytest.mark.parametrize(
+    ("words", "options"),
+    [
+        (["salary_bands", "--n-bands", "2"], {"n_bands": 2}),
+        (["high_earners", "--condition", "salary < 0"], {"condition": "salary < 0"}),
+        (["gated_salary_report", "--no-gate"], {"gate": False}),
+        (["learned_file_limits", "--cutoff", "2025-02-01"], {"cutoff": date(2025, 2, 1)}),
+    ],
+)
+def test_a_jobs_arguments_are_its_options(spark, tiny_dir, tmp_path, words, options):
+    assert main(["run", *words, tiny_dir, "--output", str(tmp_path / "out")]) == 0
+    expected = JOBS[words[0]](spark, tiny_dir, **options).collect()
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), expected)
+
+
+def test_every_job_explains_itself(capsys):
+    for name, job in JOBS.items():
+        with pytest.raises(SystemExit, match="0"):
+            main(["run", name, "--help"])
+        assert job.__doc__[:30] in capsys.readouterr().out
+
+
+def test_any_file_can_be_inspected(tmp_path, capsys):
+    (tmp_path / "people.json").write_text('{"name":"Ada"}\n{"name":"Bo","age":3}\n{"age":4}\n')
+    assert main(["inspect", str(tmp_path / "people.json"), "--format", "json"]) == 0
+    printed = " ".join(capsys.readouterr().out.split())
+    assert "age: long" in printed and "| NULL | Ada |" in printed and " 3 rows " in printed
+    assert "| age | 2 | 3.5 |" in printed
+
+
+def test_runs_of_a_suite_file_are_logged_for_the_log_jobs(spark, tmp_path):
+    suite, people = tmp_path / "people.toml", tmp_path / "people.json"
+    suite.write_text('has_rows.expect = "some_rows"\nadults = {expect="no_rows", where="age < 18"}')
+    command = ["check", str(suite), str(people), "--format", "json", "--log-dir", str(tmp_path)]
+    for age, status in [(30, 0), (3, 1), (4, 1)]:
+        people.write_text(f'{{"age":{age}}}')
+        assert main(command) == status
+
+    run_totals = JOBS["check_run_totals"](spark, str(tmp_path)).drop("run_id")
+    assert_rows(run_totals, [(2, 2, 0, True), (2, 1, 1, False), (2, 1, 1, False)])
+    failing = JOBS["failing_checks"](spark, str(tmp_path))
+    assert_rows(failing.select("app_name", "name", "n_runs"), [("people", "adults", 2)])
+
+
 def test_sql_is_answered_as_a_grid(tiny_dir, capsys):
     assert main(["sql", "SELECT count(*) AS n FROM languages", tiny_dir]) == 0
     assert "| 400 |" in capsys.readouterr().out
 
 
 def test_a_scheduler_sees_the_status_of_the_process(tiny_dir, tmp_path):
-    environment = os.environ | {
-        "PYTHONPATH": str(Path(tablewright.__file__).parents[1]),
-        "PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell",
-    }
+    environment = os.environ | {"PYTHONPATH": str(Path(tablewright.__file__).parents[1])}
     command = [sys.executable, "-m", "tablewright", "validate", "content", tiny_dir, "-q"]
+    command += ["--conf", "spark.master=local[2]", "--conf", "spark.ui.enabled=false"]
     done = subprocess.run(
         command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=300
     )
