@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tablewright.jobs.catalog import job
 from tablewright.jobs.feeds.deliveries import PERSON_FIELDS, export_as_files, load_lines
 from tablewright.operators.ordering import asc
-from tablewright.operators.profile import fingerprint, per_table, summary_table
+from tablewright.operators.profile import same_rows, summary_table
 from tablewright.operators.ranking import with_row_number
 from tablewright.operators.results import preview
 from tablewright.plans.workspace import materialize
@@ -50,13 +50,13 @@ def people_json_profile(spark: SparkSession, data_dir: str, path: str | None = N
     path = path or export_as_files(spark, data_dir, "people_lines")
     people = read_json_lines(spark, path, _FILE_FIELDS)
     _show_files(spark, path, people)
+    if not same_rows(people, load(spark, path, "json", _FILE_FIELDS)):
+        raise RuntimeError(f"loading {path} by format name gave other rows")
 
-    readings = {"direct": people, "by format name": load(spark, path, "json", _FILE_FIELDS)}
-    first, second = per_table(readings, fingerprint).drop("table_name").collect()
-    if first != second:
-        raise RuntimeError(f"two readings of {path} gave different rows")
-    print(f"{first.n_rows} rows")
-    return summary_table(people, ["age", "name"])
+    # A column that is never null lets the same pass count the rows.
+    profile = materialize(summary_table(people.withColumn("row", F.lit(1)), ["age", "name", "row"]))
+    print(f"{profile.filter(F.col('summary') == 'count').first().row:.0f} rows")
+    return profile.drop("row")
 
 
 @job

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.jobs.catalog import job
@@ -12,6 +12,7 @@ from tablewright.models.clipping import clipped_means
 from tablewright.models.effects import TwoWayModel
 from tablewright.models.regression import adjusted_means, fit_lines
 from tablewright.models.salary import WORKING_AGES, fit_salary_model
+from tablewright.operators.sketches import quantiles
 from tablewright.plans.barrier import with_column_once
 from tablewright.sources.tables import load_table
 
@@ -101,27 +102,23 @@ def salary_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
         predicted = model.predict(staff)
     predicted = predicted.select("staff_id", "salary", "split", "predicted_salary")
 
-    errors = held_out_errors(staff, predicted)
-    print(f"median absolute test error: model {errors.model}, constant {errors.constant}")
+    for predictor, error in held_out_errors(staff, predicted).items():
+        print(f"median absolute test error: {predictor} {error}")
     return predicted
 
 
-def held_out_errors(staff: DataFrame, predicted: DataFrame) -> Row:
+def held_out_errors(staff: DataFrame, predicted: DataFrame) -> dict[str, float | None]:
     """Median absolute test errors of the ``model`` and of the ``constant`` median train salary.
 
-    The medians are approximate, to within 0.1% of the rows.
+    The medians come from sketches. An error is None if there are no train rows or no test rows.
     """
-
-    def median(value: Column) -> Column:
-        return F.percentile_approx(value, 0.5, 1000)
-
-    salary, split = F.col("salary"), F.col("split")
-    constant = staff.filter(split == "train").agg(median(salary)).first()[0]
-    return (
+    salary, split, median = F.col("salary"), F.col("split"), {"median": 0.5}
+    train = quantiles(staff.filter(split == "train"), "salary", median).first()
+    guesses = {"model": F.col("predicted_salary"), "constant": F.lit(train.median).cast("double")}
+    errors = (
         predicted.filter(split == "test")
-        .agg(
-            median(F.abs(salary - F.col("predicted_salary"))).alias("model"),
-            median(F.abs(salary - F.lit(constant))).alias("constant"),
-        )
-        .first()
+        .select(*(F.abs(salary - guess).alias(name) for name, guess in guesses.items()))
+        .unpivot([], list(guesses), "predictor", "error")
     )
+    found = dict(quantiles(errors, "error", median, ["predictor"]).drop("count").collect())
+    return {name: found.get(name) for name in guesses}

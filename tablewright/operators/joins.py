@@ -82,7 +82,6 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     workload = Workload.of(group_keys)
     return materialize(
         workload.sample(group_keys)
-        .limit(workload.sample_limit)
         .groupBy(*map(named, keys))
         .agg(F.ceil(2 * F.count("*") / SAMPLED_ROWS_PER_TASK).cast("int").alias("_salts"))
         .filter(F.col("_salts") > 1)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
@@ -141,9 +141,16 @@ def key_faults(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def fingerprint(df: DataFrame) -> DataFrame:
-    """One row, ``n_rows`` and ``checksum``, that tables with the same rows have in common."""
-    return df.agg(F.count("*").alias("n_rows"), exact_sum(_row_hash(df)).alias("checksum"))
+def same_rows(first: DataFrame, second: DataFrame) -> bool:
+    """Whether two tables hold the same rows, judged by their number and the sum of their hashes.
+
+    Tables that Spark would compute in the same way are not read.
+    """
+
+    def fingerprint(df: DataFrame) -> Row:
+        return df.agg(F.count("*"), exact_sum(_row_hash(df))).first()
+
+    return first.sameSemantics(second) or fingerprint(first) == fingerprint(second)
 
 
 def per_table(

@@ -4,43 +4,33 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql.types import IntegralType, StructField, StructType
 
-from tablewright.functions.names import named, quoted
+from tablewright.functions.names import named
 from tablewright.functions.numeric import constant_array
+from tablewright.operators.cuts import Cuts
 from tablewright.operators.ordering import desc, group_columns
 from tablewright.operators.profile import per_column
-from tablewright.operators.slicing import with_cuts_passed
+from tablewright.plans.sizing import in_bounded_parts
 
 # 2**14 HyperLogLog registers have a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 # A KLL sketch of this size misplaces a value by under 0.3% of the rows, with 99% confidence.
 _QUANTILE_SKETCH_SIZE = 1000
 _STANDING_STEPS = 511
-_MERGING_GROUPS = 512
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
-    """Per column, the exact ``count`` of values and an estimate of how many are distinct.
-
-    The sketches are merged in two steps, since one task could not take those of a million others.
-    """
-
-    def summary(name: str) -> Column:
-        # Sketching the hash admits every type, and the empty string, which the sketch would skip.
-        hashed = F.when(named(name).isNotNull(), F.xxhash64(named(name)))
-        sketch = F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS)
-        return F.struct(F.count(named(name)).alias("count"), sketch.alias("sketch")).alias(name)
+    """Per column, the exact ``count`` of values and an estimate of how many are distinct."""
 
     def measures(field: StructField) -> dict[str, Column]:
-        part = named(field.name)
-        return {
-            "count": F.zeroifnull(F.sum(part["count"])),
-            "approx_distinct": F.hll_sketch_estimate(F.hll_union_agg(part["sketch"])),
-        }
+        hashed = named(field.name)
+        sketch = F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS)
+        return {"count": F.count(hashed), "approx_distinct": F.hll_sketch_estimate(sketch)}
 
-    parts = df.groupBy(F.spark_partition_id() % _MERGING_GROUPS).agg(*map(summary, df.columns))
-    return per_column(parts, df.columns, measures)
+    # Sketching the hash admits every type, and the empty string, which the sketch would skip.
+    hashes = {name: F.when(named(name).isNotNull(), F.xxhash64(named(name))) for name in df.columns}
+    return per_column(in_bounded_parts(df.withColumns(hashes)), df.columns, measures)
 
 
 def quantiles(
@@ -53,7 +43,7 @@ def quantiles(
     keys = [named(name) for name in groups]
     found = _quantiles(df.schema[column], list(shares.values()))
     return (
-        df.filter(named(column).isNotNull())
+        in_bounded_parts(df.filter(named(column).isNotNull()))
         .groupBy(*group_columns(groups))
         .agg(F.count(named(column)).alias("count"), found.alias("_found"))
         .select(*keys, "count", *(F.col("_found")[i].alias(name) for i, name in enumerate(shares)))
@@ -67,12 +57,11 @@ def with_share_higher(df: DataFrame, column: str, name: str = "share_higher") ->
     above each value; a very common value takes up many of them, so its ties are not counted.
     """
     shares = [(step + 0.5) / _STANDING_STEPS for step in range(_STANDING_STEPS)]
-    field = df.schema[column]
-    highest_first = F.reverse(_quantiles(field, shares))
-    as_rows = F.transform(highest_first, lambda value: F.struct(value.alias(column)))
-    found = df.agg(F.to_json(as_rows)).first()[0] or "[]"
-    cuts = F.from_json(F.lit(found), f"array<struct<{quoted(column)}: {_sketched_type(field)}>>")
-    counted = with_cuts_passed(df, name, [desc(column)], cuts, _STANDING_STEPS)
+    highest_first = F.reverse(_quantiles(df.schema[column], shares))
+    as_keys = F.transform(highest_first, lambda value: F.to_json(F.struct(value.alias(column))))
+    keys = in_bounded_parts(df).agg(as_keys).first()[0] or []
+    cuts = Cuts([desc(column)], StructType([df.schema[column]]), keys)
+    counted = cuts.with_number_passed(df, name)
     share = F.when(named(column).isNotNull(), F.col(name) / _STANDING_STEPS)
     return counted.withColumn(name, share)
 
@@ -84,7 +73,7 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     second pass counts only those, so the many rare values are never shuffled.
     """
     values = df.select(named(column).alias("value"))
-    candidates = values.freqItems(["value"], min_share / 2).first()[0]
+    candidates = in_bounded_parts(values).freqItems(["value"], min_share / 2).first()[0]
     value = F.col("value")
     return (
         values.filter(value.isNull() | value.isin([c for c in candidates if c is not None]))
@@ -95,14 +84,12 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     )
 
 
-def _sketched_type(field: StructField) -> str:
-    """Integers are sketched as such, because doubles cannot hold all of them."""
-    return "bigint" if isinstance(field.dataType, IntegralType) else "double"
-
-
 def _quantiles(field: StructField, shares: Sequence[float]) -> Column:
-    """Aggregate: an array of the quantiles at ``shares``; null without values."""
-    kind = _sketched_type(field)
+    """Aggregate: an array of the quantiles at ``shares``; null without values.
+
+    Integers are sketched as such, because doubles cannot hold all of them.
+    """
+    kind = "bigint" if isinstance(field.dataType, IntegralType) else "double"
     value = named(field.name).cast(kind)
     sketch = F.call_function(f"kll_sketch_agg_{kind}", value, F.lit(_QUANTILE_SKETCH_SIZE))
     found = F.call_function(f"kll_sketch_get_quantile_{kind}", sketch, constant_array(shares))

@@ -4,10 +4,7 @@ A window function hands each group to one task, and an ungrouped window hands it
 Slices lift that limit. The table is ordered by a hash of the group and then by the caller's order,
 and a small sample supplies *cuts*: keys that divide this order evenly. A large group then spans
 many slices, each slice is numbered by its own task, and the rows that a group has in earlier slices
-are added.
-
-The sample decides only how the work is balanced. The cuts enter the plan as a constant, so a row's
-slice depends on nothing but its values, and a task that is run again gives the same rows.
+are added. The sample decides only how the work is balanced, never the result.
 """
 
 from collections.abc import Sequence
@@ -15,19 +12,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tablewright.functions.names import named
+from tablewright.operators.cuts import Cuts
 from tablewright.operators.joins import join_on_equal
-from tablewright.operators.ordering import (
-    Order,
-    agrees_with,
-    asc,
-    comes_after,
-    group_columns,
-    sort_columns,
-)
-from tablewright.plans.barrier import with_column_once
+from tablewright.operators.ordering import Order, agrees_with, asc, group_columns, sort_columns
 from tablewright.plans.sizing import Workload
 
 PLACE = "_place"
@@ -37,25 +26,6 @@ _TASK = "_task"
 _SEGMENT = "_segment"
 WORKING_COLUMNS = (_TASK, _SEGMENT, "_offset", "_total")
 
-_MICROSECONDS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
-
-def with_cuts_passed(df: DataFrame, name: str, order: Order, cuts: Column, size: int) -> DataFrame:
-    """Add ``name``: how many of the ``size`` sorted structs in ``cuts`` the row sorts after.
-
-    This is a binary search with one projection per step, which keeps it in generated code.
-    """
-    passed, probe = F.col(name), F.col("_probe")
-    beyond_probe = probe.isNotNull() & comes_after(order, probe)
-    df = df.withColumn(name, F.lit(0))
-    for power in reversed(range(size.bit_length())):
-        df = df.withColumn("_probe", F.get(cuts, passed + (2**power - 1)))
-        df = df.withColumn(name, F.when(beyond_probe, passed + 2**power).otherwise(passed))
-    return with_column_once(df.drop("_probe"), name, passed)
-
 
 @dataclass(frozen=True)
 class Slices:
@@ -63,8 +33,7 @@ class Slices:
 
     groups: Sequence[str]
     order: Order
-    cuts: Column
-    n_slices: int
+    cuts: Cuts
     n_rows: int
 
     @classmethod
@@ -75,9 +44,11 @@ class Slices:
         hashed, full_order = _by_group_hash(df, order, groups)
         keys = hashed.select(*map(named, dict.fromkeys(key.name for key in full_order)))
         workload = Workload.of(keys, per_core)
-        cuts = _draw_cuts(keys, full_order, workload)
-        constant = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema), _MICROSECONDS)
-        return cls(groups, order, constant, len(cuts) + 1, workload.n_rows)
+        return cls(groups, order, Cuts.draw(keys, full_order, workload), workload.n_rows)
+
+    @property
+    def n_slices(self) -> int:
+        return len(self.cuts.keys) + 1
 
     def place(self, df: DataFrame) -> DataFrame:
         """Add the struct ``PLACE``.
@@ -97,8 +68,8 @@ class Slices:
             (agrees_with(group, lower) | agrees_with(group, upper)).alias("divided"),
         )
         return (
-            with_cuts_passed(hashed, PLACE, full_order, self.cuts, self.n_slices - 1)
-            .withColumns({"_lower": F.get(self.cuts, index - 1), "_upper": F.get(self.cuts, index)})
+            self.cuts.with_number_passed(hashed, PLACE)
+            .withColumns({"_lower": self.cuts.at(index - 1), "_upper": self.cuts.at(index)})
             .withColumn(PLACE, place)
             .drop("_lower", "_upper", _GROUP)
         )
@@ -162,18 +133,3 @@ def _by_group_hash(df: DataFrame, order: Order, groups: Sequence[str]) -> tuple[
     if not groups:
         return df, order
     return df.withColumn(_GROUP, F.xxhash64(*map(named, groups))), [asc(_GROUP), *order]
-
-
-def _draw_cuts(keys: DataFrame, order: Order, workload: Workload) -> list[str]:
-    """Evenly spaced rows of a bounded sample, in order and as JSON."""
-    if workload.n_tasks == 1:
-        return []
-    sample = (
-        workload.sample(keys)
-        .orderBy(*sort_columns(order))
-        .limit(workload.sample_limit)
-        .select(F.to_json(F.struct("*"), _MICROSECONDS))
-        .collect()
-    )
-    places = {len(sample) * cut // workload.n_tasks for cut in range(1, workload.n_tasks)}
-    return [row[0] for place, row in enumerate(sample) if place in places]

@@ -1,10 +1,12 @@
-"""Keep a costly expression from being evaluated several times per row."""
+"""Keep Spark from merging steps of a plan where that would make them slower."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import named
 
+_ALL_PARTITIONS = 2**31 - 1
+
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a ``value`` that later filters must not compute again.
@@ -19,3 +21,12 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
         .withColumn(name, F.when(F.col("_gate"), named(name)))
         .drop("_gate")
     )
+
+
+def in_new_code_stage(df: DataFrame) -> DataFrame:
+    """``df`` in the same partitions, but with the next steps in generated code of their own.
+
+    Spark writes a chain of projections as one method, and the JVM only interprets a method of more
+    than 8000 bytes, which is some twenty times slower. A ``coalesce`` ends the chain.
+    """
+    return df.coalesce(_ALL_PARTITIONS)

@@ -34,15 +34,19 @@ class Workload:
         wanted = max(per_core * cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
         return cls(n_rows, max(1, min(wanted, MAX_TASKS, n_rows // MIN_ROWS_PER_TASK)))
 
-    @property
-    def sample_limit(self) -> int:
-        """A size that ``sample`` does not reach in practice, for use as a hard bound."""
-        return 2 * SAMPLED_ROWS_PER_TASK * self.n_tasks
-
     def sample(self, df: DataFrame) -> DataFrame:
-        """About ``SAMPLED_ROWS_PER_TASK`` random rows for each task, to balance work by."""
-        fraction = min(1.0, SAMPLED_ROWS_PER_TASK * self.n_tasks / max(self.n_rows, 1))
-        return df.sample(fraction=fraction, seed=_SAMPLE_SEED)
+        """About ``SAMPLED_ROWS_PER_TASK`` random rows for each task, and never twice as many."""
+        wanted = SAMPLED_ROWS_PER_TASK * self.n_tasks
+        fraction = min(1.0, wanted / max(self.n_rows, 1))
+        return df.sample(fraction=fraction, seed=_SAMPLE_SEED).limit(2 * wanted)
+
+
+def in_bounded_parts(df: DataFrame) -> DataFrame:
+    """``df`` in at most ``MAX_TASKS`` partitions, without a shuffle.
+
+    Each partition makes its own sketch of a column, and a single task has to merge them all.
+    """
+    return df.coalesce(MAX_TASKS)
 
 
 def spread_if_small(df: DataFrame, key: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans.sizing import MAX_ROWS_PER_TASK
 from tablewright.plans.workspace import fresh_folder
-from tablewright.sources.tables import load_table, stored_row_hash, table_path
+from tablewright.sources.tables import load_table, table_path
 from tablewright.sources.versioned import VersionedTable
 from tablewright.streaming.live import LiveTable
 
@@ -18,6 +18,8 @@ _MIN_PIECES_PER_BATCH = 3
 _MIN_ROWS_PER_PIECE = 20_000
 # This bounds the work that a restart has to do again.
 _MAX_FILES_PER_BATCH = 10_000
+# By default Spark skips a new file whose time stamp is a week older than that of one it has read.
+_ANY_FILE_AGE = "36500d"
 
 
 def replay_table(
@@ -43,6 +45,7 @@ def replay_table(
     return (
         spark.readStream.schema(table.schema)
         .option("maxFilesPerTrigger", _files_per_batch(len(files), batches))
+        .option("maxFileAge", _ANY_FILE_AGE)
         .parquet(folder)
     )
 

@@ -1,6 +1,7 @@
 """Sliced ranking gives what one plain window gives, and shares the work."""
 
 import random
+import re
 import statistics
 from collections import defaultdict
 from datetime import datetime, timedelta
@@ -97,6 +98,19 @@ def test_hundreds_of_slices_change_nothing(skewed, monkeypatch):
     assert_rows(with_rank(skewed, [desc("pay")], ["team"]), expected)
 
 
+def test_thousands_of_slices_keep_generated_methods_small_enough_to_compile(
+    spark, monkeypatch, capsys
+):
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    keys = {name: F.nullif(F.col("id") % size, F.lit(0)) for name, size in zip("abc", (3, 5, 7))}
+    table = session.range(5000).withColumns(keys).withColumn("payload", F.rand(1))
+    with_row_number(table, [desc("b"), asc("c"), asc("id")], ["a"]).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 @pytest.mark.parametrize(
     ("value_type", "values"),
     [
