@@ -7,6 +7,7 @@ from tablewright.jobs.catalog import job
 from tablewright.operators.ordering import asc
 from tablewright.operators.profile import per_table
 from tablewright.operators.results import ResultTooLarge, collect_all, preview, schema_rows
+from tablewright.plans.sizing import Workload
 from tablewright.sources.local import UnknownType, table_from_rows, table_from_values
 from tablewright.sources.tables import SCHEMAS, load_as_stored, load_table
 
@@ -17,7 +18,8 @@ _MAX_LANGUAGES = 1_000_000
 @job
 def range_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate the ids 0 to n-1 on the executors, one for each row of ``numbers``."""
-    return spark.range(load_table(spark, data_dir, "numbers").count())
+    workload = Workload.of(load_table(spark, data_dir, "numbers"))
+    return spark.range(workload.n_rows, numPartitions=workload.n_tasks)
 
 
 @job

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.aggregates import has_ranks_1_and_2
 from tablewright.functions.numeric import square_fits
 from tablewright.jobs.basics.squares import square_within
+from tablewright.jobs.basics.tables import range_source
 from tablewright.jobs.catalog import job
 from tablewright.jobs.terms import PERSON_COLUMNS, is_paid, pay_summary
 from tablewright.operators.python_functions import apply_python
@@ -54,9 +55,6 @@ def check_operations(spark: SparkSession, data_dir: str) -> Report:
     """Whether each of seven kinds of operation finds what it should in the full tables."""
     stored = partial(load_as_stored, spark, data_dir)
 
-    def ids() -> DataFrame:
-        return spark.range(stored("numbers").count())
-
     def has_rows_and_columns(persons: DataFrame) -> tuple[bool, int]:
         n_rows = persons.count()
         return n_rows > 0 and tuple(persons.columns) == PERSON_COLUMNS, n_rows
@@ -78,7 +76,7 @@ def check_operations(spark: SparkSession, data_dir: str) -> Report:
 
     return validate_in_turn(
         [
-            (ids, expect_some_rows("Range Operations")),
+            (partial(range_source, spark, data_dir), expect_some_rows("Range Operations")),
             (partial(stored, "persons"), FunctionCheck("DataFrame Creation", has_rows_and_columns)),
             (partial(stored, "staff"), expect_some_rows("DataFrame Operations", F.col("age") > 28)),
             (dear_products, expect_some_rows("SQL Queries")),

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.aggregates import varies
-from tablewright.functions.text import folded
 from tablewright.operators.joins import GroupJoin
 from tablewright.plans.workspace import materialize
 
@@ -67,20 +66,15 @@ def fit_salary_model(staff: DataFrame) -> SalaryModel | None:
     effect = (F.sum("_left") / (F.count("*") + _SHRINKAGE)).alias("effect")
     effects = {}
     for factor in _FACTORS:
-        effects[factor] = materialize(rows.groupBy(_level(factor)).agg(effect))
+        effects[factor] = materialize(rows.groupBy(factor).agg(effect))
         rows = _with_effect(rows, factor, effects[factor])
         rows = rows.withColumn("_left", F.col("_left") - F.col("effect")).drop("effect")
     return SalaryModel(age_line, effects, fit.lowest, fit.highest)
 
 
-def _level(factor: str) -> Column:
-    """Let spellings that differ only in case or surrounding white space share one effect."""
-    return folded(F.col(factor)).alias("level")
-
-
 def _with_effect(rows: DataFrame, factor: str, effects: DataFrame) -> DataFrame:
-    joined = GroupJoin(rows.select("*", _level(factor)), ["level"], effects).attach(effects)
-    return joined.withColumn("effect", F.zeroifnull("effect")).drop("level")
+    joined = GroupJoin(rows, [factor], effects).attach(effects)
+    return joined.withColumn("effect", F.zeroifnull("effect"))
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:

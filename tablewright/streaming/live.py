@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablewright.operators.ranking import latest_per_key
+from tablewright.plans.workspace import on_one_machine
 from tablewright.sources.local import table_from_rows
 from tablewright.sources.storage import list_names
 from tablewright.sources.versioned import VersionedTable
@@ -131,8 +132,15 @@ def _storing(
 
 
 def _large_state_settings(spark: SparkSession) -> dict[str, str]:
-    """State on disk, in one partition per core, as far as the session has not chosen otherwise."""
-    defaults = _STATE_ON_DISK | {_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    """State on disk, in one partition per core, as far as the session has not chosen otherwise.
+
+    A stream keeps its number of partitions for good, and a cluster may not have started all its
+    executors yet, so a cluster never gets fewer than Spark's default.
+    """
+    partitions = spark.sparkContext.defaultParallelism
+    if not on_one_machine(spark):
+        partitions = max(partitions, int(spark.conf.get(_PARTITIONS)))
+    defaults = _STATE_ON_DISK | {_PARTITIONS: str(partitions)}
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 

@@ -3,6 +3,7 @@
 import dataclasses
 import math
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,7 +42,7 @@ def replay_table(
     copy = VersionedTable(spark, f"{work_dir}/pieces", table.schema)
     if len(files) < batches or copy.exists():
         files = _pieces(table, copy, batches)
-        folder = files[0].rpartition("/")[0]
+        folder = unquote(files[0]).rpartition("/")[0]
     return (
         spark.readStream.schema(table.schema)
         .option("maxFilesPerTrigger", _files_per_batch(len(files), batches))

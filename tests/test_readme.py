@@ -1,9 +1,20 @@
 import re
 from pathlib import Path
 
+from tablewright.sources.tables import load_table
+from tablewright.validation import parse_suite, validate
 
-def test_the_examples_run(spark, tiny_dir, tmp_path):
+
+def examples_in(language):
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    examples = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    examples = re.findall(rf"```{language}\n(.*?)```", readme, re.DOTALL)
     assert examples
-    exec("\n".join(examples), {"spark": spark, "data_dir": tiny_dir, "work_dir": str(tmp_path)})
+    return "\n".join(examples)
+
+
+def test_the_examples_run(spark, tiny_dir, tmp_path):
+    exec(examples_in("python"), {"spark": spark, "data_dir": tiny_dir, "work_dir": str(tmp_path)})
+
+
+def test_the_example_suite_passes(spark, tiny_dir):
+    validate(load_table(spark, tiny_dir, "staff"), parse_suite(examples_in("toml"))).require()
