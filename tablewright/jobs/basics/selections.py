@@ -13,7 +13,10 @@ from tablewright.sources.tables import load_table, stored_row_hash
 
 @job
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the first name, last name and salary of every person."""
+    """Keep the first name, last name and salary of every person.
+
+    Only these columns are read. Rows that become equal without the others all stay.
+    """
     return load_table(spark, data_dir, "persons").select("firstname", "lastname", "salary")
 
 
@@ -21,7 +24,10 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_earners(
     spark: SparkSession, data_dir: str, condition: Column | str | None = None
 ) -> DataFrame:
-    """Keep the persons who meet ``condition``, by default a salary over 3500."""
+    """Keep the persons who meet ``condition``, by default a salary over 3500.
+
+    ``condition`` is a column or SQL text. A salary of exactly 3500, or none, is left out.
+    """
     persons = load_table(spark, data_dir, "persons")
     return persons.filter(is_high_earner() if condition is None else condition)
 
@@ -60,7 +66,10 @@ def staff_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def first_person_row(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the best-paid person, with ties settled by the other columns in turn."""
+    """Take the best-paid person, with ties settled by the other columns in turn.
+
+    A distributed table has no first row of its own, so the order has to name every column.
+    """
     persons = load_table(spark, data_dir, "persons")
     others = [asc(name) for name in persons.columns if name != "salary"]
     return first_row(persons, [desc("salary"), *others])
@@ -68,7 +77,11 @@ def first_person_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def staff_sorted_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort all staff by age, unknown ages first and ties by id, and number them."""
+    """Sort all staff by age, unknown ages first and ties by id, and number them.
+
+    The rows come in ``position`` order. Ages are few, so the id also decides which task sorts a
+    row.
+    """
     staff = load_table(spark, data_dir, "staff").select("staff_id", "name", "age", "salary")
     return sorted_with_position(staff, [asc("age"), asc("staff_id")])
 

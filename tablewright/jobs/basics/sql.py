@@ -44,7 +44,10 @@ def products_over_100(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def product_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the prices over 100 and take the mean of all prices with SQL."""
+    """Count the prices over 100 and take the mean of all prices with SQL.
+
+    The mean covers every known price, not only the counted ones, and is null if there is none.
+    """
     views = {"products": load_table(spark, data_dir, "products")}
     statement = "SELECT COUNT_IF(price > 100) AS n_over_100, AVG(price) AS avg_price FROM products"
     return query(spark, statement, views)
@@ -52,7 +55,10 @@ def product_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def view_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ask one statement of the view ``employees`` while it names persons, and then staff."""
+    """Ask one statement of the view ``employees`` while it names persons, and then staff.
+
+    It shows that a view can be pointed at new data safely: the earlier answer does not change.
+    """
 
     def ask(moment: str, table: str) -> DataFrame:
         answer = query(

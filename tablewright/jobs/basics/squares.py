@@ -19,7 +19,10 @@ def square_within(bits: int) -> Callable[[int], int | None]:
 
 @job
 def exact_squares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each number's exact square, and whether a 32-bit column could hold it."""
+    """Append each number's exact square, and whether a 32-bit column could hold it.
+
+    The square is a decimal, so it is right to the last digit for every 64-bit integer.
+    """
     number = F.col("number")
     return load_table(spark, data_dir, "numbers").withColumns(
         {"squared": exact_square(number), "fits_32_bits": square_fits(number, 32)}
@@ -33,7 +36,11 @@ def udf_squares(
     function: Callable | None = None,
     result_type: str = "bigint",
 ) -> DataFrame:
-    """Append the result of a Python ``function`` of each number, by default its 64-bit square."""
+    """Append the result of a Python ``function`` of each number, by default its 64-bit square.
+
+    This is the way for logic that Spark has no function for. Nulls never reach ``function``. The
+    default gives null for a square that does not fit, instead of wrapping round.
+    """
     squared = apply_python(function or square_within(64), F.col("number"), result_type)
     return load_table(spark, data_dir, "numbers").withColumn("squared", squared)
 
@@ -45,6 +52,9 @@ def mapped_squares(
     function: Callable | None = None,
     result_type: str = "bigint",
 ) -> DataFrame:
-    """Map a Python ``function`` over the numbers, by default to their 64-bit squares."""
+    """Map a Python ``function`` over the numbers, by default to their 64-bit squares.
+
+    The result is a new one-column table with one ``value`` per number, nulls and repeats included.
+    """
     numbers = load_table(spark, data_dir, "numbers")
     return map_values(numbers, function or square_within(64), result_type)

@@ -24,7 +24,11 @@ def range_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def from_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a table from the list of languages, held as local tuples."""
+    """Build a table from the list of languages, held as local tuples.
+
+    This is how a hand-kept list joins the distributed data. The types are found from the values, or
+    taken from the stored table where a column has none.
+    """
     languages = load_table(spark, data_dir, "languages")
     rows = [tuple(row) for row in collect_all(languages, _MAX_LANGUAGES)]
     try:
@@ -43,7 +47,10 @@ def from_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def collect_rows(spark: SparkSession, data_dir: str, max_rows: int = 1000) -> DataFrame:
-    """Ask for all rows of ``languages`` and of ``staff``, and tell what came or was refused."""
+    """Ask for all rows of ``languages`` and of ``staff``, and tell what came or was refused.
+
+    A table of more than ``max_rows`` rows is refused whole, so a caller never takes a part for all.
+    """
 
     def request(name: str) -> tuple:
         try:

@@ -46,7 +46,11 @@ def employees_format_load(
 
 @job
 def feed_salary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report mean salary and record count per sender straight from the raw lines, highest first."""
+    """Report mean salary and record count per sender straight from the raw lines, highest first.
+
+    A line that was delivered twice counts once. Records without a readable salary count but do not
+    enter the mean; blank and damaged lines do neither.
+    """
     lines = load_lines(spark, data_dir, "employee_lines")
     report = (
         valid_records(lines, "salary bigint", keep=["line_id", "feed"])

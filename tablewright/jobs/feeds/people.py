@@ -90,7 +90,11 @@ def json_strings_table(
 
 @job
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every top-level key of the feed, with its type and how often it is present and null."""
+    """List every top-level key of the feed, with its type and how often it is present and null.
+
+    All lines are read, so a key that occurs once is found. ``ordinal`` numbers the keys from 0 in
+    code point order. Integers mixed with fractions give ``double``, and any other mix ``string``.
+    """
     census = materialize(key_census(load_lines(spark, data_dir, "people_lines")))
     numbered = with_row_number(census, [asc("field")], name="number")
     return numbered.select((F.col("number") - 1).cast("int").alias("ordinal"), *census.columns)
@@ -119,7 +123,11 @@ def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def json_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each delivered file: it has records, no damaged line, and the keys name and age."""
+    """Check each delivered file: it has records, no damaged line, and the keys name and age.
+
+    Damage comes in clusters, so this names the files to ask for again. A key counts whatever its
+    value, a blank line is not damage, and a line that was delivered twice counts once.
+    """
     members, line = F.col(MEMBERS), F.col("line")
     findings = with_members(load_lines(spark, data_dir, "people_lines"), line).select(
         "line_id",

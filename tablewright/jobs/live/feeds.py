@@ -26,7 +26,10 @@ def live_people(lines: DataFrame, folder: str) -> LiveTable:
 def stream_people_ingest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep loading arriving lines into a typed table of people, each line exactly once."""
+    """Keep loading arriving lines into a typed table of people, each line exactly once.
+
+    Blank and damaged lines give no row. A repeat is recognised however much later it comes.
+    """
     return catch_up_with_table(spark, data_dir, "people_lines", live_people, work_dir)
 
 
@@ -53,7 +56,11 @@ def live_daily_salaries(lines: DataFrame, folder: str) -> LiveTable:
 def stream_daily_salary_average(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep the mean salary per day of export current, correcting old days when late lines come."""
+    """Keep the mean salary per day of export current, correcting old days when late lines come.
+
+    Each line counts once, and only if it has a readable salary and an export time. ``n_late``
+    counts those that took more than 24 hours to arrive.
+    """
     return catch_up_with_table(spark, data_dir, "employee_lines", live_daily_salaries, work_dir)
 
 
@@ -66,5 +73,8 @@ def live_current_salaries(lines: DataFrame, folder: str) -> LiveTable:
 def stream_current_salary(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Upsert arriving payroll lines into a table of current salaries; late lines never win."""
+    """Upsert arriving payroll lines into a table of current salaries; late lines never win.
+
+    The line that was exported last wins, and of two with the same time, the one with the higher id.
+    """
     return catch_up_with_table(spark, data_dir, "employee_lines", live_current_salaries, work_dir)

@@ -115,6 +115,9 @@ def live_failure_trend(check_log: DataFrame, folder: str, days: int = 7) -> Live
 def stream_check_failure_trend(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep each check's seven-day failure rate current while outcomes arrive in any order."""
+    """Keep each check's seven-day failure rate current while outcomes arrive in any order.
+
+    A period starts on every day, its ``first_day``. Every logged row counts, retries included.
+    """
     columns = ["name", "passed", "checked_at"]
     return catch_up_with_table(spark, data_dir, "check_log", live_failure_trend, work_dir, columns)

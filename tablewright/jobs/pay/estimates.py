@@ -12,7 +12,10 @@ DEFAULT_SEED = 42
 
 @job
 def approx_salary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the salary quartiles of every department, to within 1% of its rows."""
+    """Estimate the salary quartiles of every department, to within 1% of its rows.
+
+    Each quartile is one of the department's own salaries. A department without any gives no row.
+    """
     staff = load_table(spark, data_dir, "staff")
     found = quantiles(staff, "salary", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, ["department"])
     return found.withColumnRenamed("count", "n_salaries")
@@ -20,7 +23,10 @@ def approx_salary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_salary_standing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell all staff, to within 0.01, what share of the salaries is higher than theirs."""
+    """Tell all staff, to within 0.01, what share of the salaries is higher than theirs.
+
+    Unlike an exact rank, this never needs a shuffle, however many different salaries there are.
+    """
     staff = load_table(spark, data_dir, "staff").select("staff_id", "salary")
     return with_share_higher(staff, "salary")
 
@@ -29,7 +35,11 @@ def approx_salary_standing(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_large_departments(
     spark: SparkSession, data_dir: str, min_share: float = 0.01
 ) -> DataFrame:
-    """Find the departments with at least 1% of all staff, without counting the many small ones."""
+    """Find the departments with at least 1% of all staff, without counting the many small ones.
+
+    These are the keys that would make a grouping or a ranking uneven. A sketch only names the
+    candidates; their counts are exact.
+    """
     large = frequent_values(load_table(spark, data_dir, "staff"), "department", min_share)
     return large.withColumnRenamed("count", "approx_count")
 
@@ -38,7 +48,10 @@ def approx_large_departments(
 def sampled_salary_report(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Estimate head count and mean salary per gender from a 10% random sample of the persons."""
+    """Estimate head count and mean salary per gender from a 10% random sample of the persons.
+
+    It is a quick look before the full report. A rare gender may not be drawn at all.
+    """
     persons = load_table(spark, data_dir, "persons")
     return sampled_means(persons, "salary", ["gender"], 0.1, seed).withColumnsRenamed(
         {"n_sampled": "n_sampled_salaries", "approx_mean": "approx_avg_salary"}
@@ -49,7 +62,10 @@ def sampled_salary_report(
 def department_sample_preview(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, n_rows: int = 20
 ) -> DataFrame:
-    """Draw 20 random staff from every department, as a fairer preview than the first rows."""
+    """Draw 20 random staff from every department, as a fairer preview than the first rows.
+
+    A smaller department is shown whole. The same ``seed`` draws the same rows in any row order.
+    """
     staff = load_table(spark, data_dir, "staff")
     drawn = sample_per_group(staff, n_rows, ["department"], "staff_id", seed)
     return drawn.withColumnRenamed("group_rows", "department_rows")

@@ -23,7 +23,11 @@ _PLAUSIBLE_BIRTH_YEARS = (1920, 2019)
 def clipped_salary_mean(
     spark: SparkSession, data_dir: str, deviations: float = 3.0, max_passes: int = 10
 ) -> DataFrame:
-    """Give each job a mean salary without outliers, by clipping far salaries again and again."""
+    """Give each job a mean salary without outliers, by clipping far salaries again and again.
+
+    Salaries typed in cents or as placeholders distort a plain mean. Each pass drops those more than
+    ``deviations`` standard deviations from the mean of the rest, until one drops nothing.
+    """
     staff = load_table(spark, data_dir, "staff")
     means = clipped_means(staff, "salary", ["job"], deviations, max_passes)
     return means.withColumnsRenamed({"passes": "rounds", "mean": "avg_salary"})
@@ -33,7 +37,10 @@ def clipped_salary_mean(
 def salary_bands(
     spark: SparkSession, data_dir: str, n_bands: int = 5, iterations: int = 10
 ) -> DataFrame:
-    """Find pay bands from the persons' salaries by k-means, in place of a hand-set threshold."""
+    """Find pay bands from the persons' salaries by k-means, in place of a hand-set threshold.
+
+    Only salaries over 0 take part. The centres start at exact quantiles, so every run agrees.
+    """
     paid = load_table(spark, data_dir, "persons").filter(is_paid())
     bands = find_bands(paid, "salary", n_bands, iterations)
     return bands.withColumnsRenamed({"min": "min_salary", "max": "max_salary"})
@@ -63,7 +70,11 @@ def job_and_department_pay_factors(
 
 @job
 def salary_age_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit for each job the factor by which pay grows per year of age, and the pay at 40."""
+    """Fit for each job the factor by which pay grows per year of age, and the pay at 40.
+
+    The fit is a line through the logarithms of the salaries over 0 of staff aged 16 to 100. A job
+    whose staff are all of one age has no trend.
+    """
     staff = load_table(spark, data_dir, "staff")
     plausible = staff.filter(is_paid() & F.col("age").between(*WORKING_AGES))
     return fit_lines(plausible, F.log("salary"), F.col("age") - 40.0, ["job"]).select(
@@ -76,7 +87,11 @@ def salary_age_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def age_adjusted_salary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the genders' mean salaries as they would be if all were born in the same year."""
+    """Compare the genders' mean salaries as they would be if all were born in the same year.
+
+    Pay rises with age, so plain means mix the two up. Only persons with a salary over 0 and a real
+    date of birth from 1920 to 2019 take part.
+    """
     persons = load_table(spark, data_dir, "persons").filter(is_paid())
     born = with_column_once(persons, "year", birth_year())
     plausible = born.filter(F.col("year").between(*_PLAUSIBLE_BIRTH_YEARS))

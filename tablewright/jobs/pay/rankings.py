@@ -12,7 +12,10 @@ from tablewright.sources.tables import load_table
 
 @job
 def department_salary_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all staff by salary within their department; ties share a rank and leave a gap."""
+    """Rank all staff by salary within their department; ties share a rank and leave a gap.
+
+    A department of any size is shared among as many tasks as it needs.
+    """
     staff = load_table(spark, data_dir, "staff").select("staff_id", "name", "department", "salary")
     return _as_int(with_rank(staff, [desc("salary")], ["department"]), "rank")
 
@@ -27,7 +30,10 @@ def department_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def department_top_earners(spark: SparkSession, data_dir: str, ranks: int = 3) -> DataFrame:
-    """List the staff in the three best-paid ranks of each department, with all ties."""
+    """List the staff in the three best-paid ranks of each department, with all ties.
+
+    A department may therefore give far more than three rows. Staff without a salary are left out.
+    """
     staff = (
         load_table(spark, data_dir, "staff")
         .filter(F.col("salary").isNotNull())
@@ -38,7 +44,10 @@ def department_top_earners(spark: SparkSession, data_dir: str, ranks: int = 3) -
 
 @job
 def company_salary_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all staff by salary in one order across the whole company."""
+    """Rank all staff by salary in one order across the whole company.
+
+    Ties share a rank and leave a gap. Salaries repeat a great deal, so each is ranked only once.
+    """
     staff = load_table(spark, data_dir, "staff").select("staff_id", "salary")
     return with_rank_by_lookup(staff, [desc("salary")])
 

@@ -50,7 +50,10 @@ def salary_report_job(
 
 @job
 def birth_decade_salary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report pay per gender and decade of birth; unreadable dates form a null decade."""
+    """Report pay per gender and decade of birth; unreadable dates form a null decade.
+
+    A date is readable only if it is a real date written exactly as ``yyyy-MM-dd``.
+    """
     decade = (F.floor(birth_year() / 10) * 10).cast("int")
     return (
         load_table(spark, data_dir, "persons")
@@ -72,7 +75,10 @@ def department_avg_salary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def department_median_salary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact median salary of every department, which mistyped salaries cannot distort."""
+    """Give the exact median salary of every department, which mistyped salaries cannot distort.
+
+    A department without salaries stays, with a null median.
+    """
     medians = exact_median(load_table(spark, data_dir, "staff"), "salary", ["department"])
     return medians.withColumnsRenamed({"count": "n_salaries", "median": "median_salary"})
 

@@ -32,7 +32,11 @@ def final_outcomes(log: DataFrame) -> DataFrame:
 
 @job
 def check_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the checks of each logged run, counting only the last attempt at each check."""
+    """Total the checks of each logged run, counting only the last attempt at each check.
+
+    A check that failed and then passed on a retry has passed. If its last attempts share a time,
+    all of them must have passed.
+    """
     return totals(final_outcomes(load_table(spark, data_dir, "check_log")), ["run_id"])
 
 

@@ -41,7 +41,10 @@ def expect_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def expect_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stored column names of the persons, without reading a row."""
+    """Check the stored column names of the persons, without reading a row.
+
+    This catches a changed export before any job trips over it. Case and, where asked, order matter.
+    """
     suite = [
         checks.expect_columns("exact_order", PERSON_COLUMNS),
         checks.expect_columns("exact_reversed", PERSON_COLUMNS[::-1]),
@@ -60,7 +63,10 @@ def expect_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def expect_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check means and extremes of the staff against expected values, in one scan."""
+    """Check means and extremes of the staff against expected values, in one scan.
+
+    An aggregate of no values is null, and its check fails.
+    """
     salary_without_id = F.when(F.col("staff_id").isNull(), F.col("salary"))
     suite = [
         checks.expect_aggregate("mean_salary", F.avg("salary"), 58750),
@@ -89,7 +95,10 @@ def expect_contains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def expect_row_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the age at both ends, in the middle and beyond the end of the staff ordered by age."""
+    """Check the age at both ends, in the middle and beyond the end of the staff ordered by age.
+
+    Only the rows around each wanted place are sorted. A place beyond the table fails its check.
+    """
     staff = load_table(spark, data_dir, "staff").select("staff_id", "age")
     n_rows, by_age = staff.count(), [asc("age"), asc("staff_id")]
     suite = [
@@ -113,7 +122,10 @@ def expect_row_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def department_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run four checks on every department separately and total them, in one aggregation."""
+    """Run four checks on every department separately and total them, in one aggregation.
+
+    A fault that a check of the whole table only hints at is thus traced to its departments.
+    """
     salary = F.col("salary")
     suite = [
         checks.expect_no_rows("salaries_filled", salary.isNull()),
@@ -139,7 +151,10 @@ def feed_delivery_checks(
 
 @job
 def staff_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each rule that a staff row breaks, with the offending value, for someone to correct."""
+    """List each rule that a staff row breaks, with the offending value, for someone to correct.
+
+    A null value breaks its rule, and a row may break several.
+    """
     rules = {
         "name_present": ("name", F.col("name") != ""),
         "department_present": ("department", F.col("department") != ""),

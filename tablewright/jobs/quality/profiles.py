@@ -12,13 +12,19 @@ from tablewright.sources.tables import load_table
 
 @job
 def persons_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give count, mean, deviation, minimum and maximum of every column of the persons."""
+    """Give count, mean, deviation, minimum and maximum of every column of the persons.
+
+    In a text column, mean and deviation cover only plain numerals, and the ends go by code point.
+    """
     return describe(load_table(spark, data_dir, "persons"))
 
 
 @job
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null, empty, blank and filled values in every column of the persons."""
+    """Count the null, empty, blank and filled values in every column of the persons.
+
+    A plain count of values takes empty text and white space for filled.
+    """
     return completeness(load_table(spark, data_dir, "persons"))
 
 
@@ -58,5 +64,8 @@ def department_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different values each column of staff has, to choose grouping keys by."""
+    """Estimate how many different values each column of staff has, to choose grouping keys by.
+
+    The estimates are within a few percent, from one scan and no shuffle of the values.
+    """
     return distinct_counts(load_table(spark, data_dir, "staff"))

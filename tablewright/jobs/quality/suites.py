@@ -103,7 +103,11 @@ def run_suite(spark: SparkSession, data_dir: str, suite: str, quiet: bool = Fals
 
 @job
 def validation_suite(spark: SparkSession, data_dir: str, quiet: bool = False) -> DataFrame:
-    """Run the seven operation checks in order, going on after failures, and list the outcomes."""
+    """Run the seven operation checks in order, going on after failures, and list the outcomes.
+
+    Each puts one kind of operation to work on a full table: ranges, loading, filters, SQL, JSON,
+    Python functions and ranks. A check that cannot run fails with its ``error``.
+    """
     return _outcome_table(spark, run_suite(spark, data_dir, "operations", quiet)).drop("raised")
 
 

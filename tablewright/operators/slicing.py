@@ -5,6 +5,9 @@ Slices lift that limit. The table is ordered by a hash of the group and then by
 and a small sample supplies *cuts*: keys that divide this order evenly. A large group then spans
 many slices, each slice is numbered by its own task, and the rows that a group has in earlier slices
 are added. The sample decides only how the work is balanced, never the result.
+
+``repartitionByRange`` cannot serve here: it draws new bounds for every plan and does not reveal
+them, so counting its partitions first would mean storing the whole sorted table.
 """
 
 from collections.abc import Sequence

@@ -34,7 +34,8 @@ def infer_file_schema(spark: SparkSession, path: str) -> StructType:
     """The schema found from all lines of the files at ``path``.
 
     Spark's own inference is several times faster on files than ``infer_schema``, which is needed
-    only for keys that differ in nothing but case.
+    only for keys that differ in nothing but case. As with ``spark.read.json``, a key that is empty
+    or only ever holds ``{}`` gets no column.
     """
     try:
         with existing_input(path):

@@ -3,6 +3,8 @@
 Each write goes to a folder of its own and counts once a marker file names it. A write that fails
 half-way is therefore never seen, a repeated write is recognised by its version number, and nothing
 is ever overwritten. There must be one writer at a time.
+
+It gives merges and streams the little that they need of a table format, without extra jars.
 """
 
 import uuid

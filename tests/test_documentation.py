@@ -1,12 +1,15 @@
 import re
 from pathlib import Path
 
+from tablewright.jobs import JOBS, purpose
 from tablewright.sources.tables import load_table
 from tablewright.validation import parse_suite, validate
 
+ROOT = Path(__file__).parents[1]
+
 
 def examples_in(language):
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    readme = (ROOT / "README.md").read_text(encoding="utf-8")
     examples = re.findall(rf"```{language}\n(.*?)```", readme, re.DOTALL)
     assert examples
     return "\n".join(examples)
@@ -18,3 +21,9 @@ def test_the_examples_run(spark, tiny_dir, tmp_path):
 
 def test_the_example_suite_passes(spark, tiny_dir):
     validate(load_table(spark, tiny_dir, "staff"), parse_suite(examples_in("toml"))).require()
+
+
+def test_the_list_of_jobs_is_current():
+    listing = (ROOT / "docs" / "jobs.md").read_text(encoding="utf-8")
+    listed = dict(re.findall(r"^\| \[`(\w+)`\]\S+ \| (.*) \|$", listing, re.MULTILINE))
+    assert listed == {name: purpose(job).replace("``", "`") for name, job in JOBS.items()}
