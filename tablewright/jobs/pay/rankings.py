@@ -1,12 +1,18 @@
 """Rank staff by salary, highest first and unknown salaries last."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import exact_mean
 from tablewright.jobs.catalog import job
 from tablewright.operators.ordering import asc, desc
-from tablewright.operators.ranking import top_ranks, with_rank, with_rank_by_lookup, with_row_number
+from tablewright.operators.ranking import (
+    rank_categories,
+    top_ranks,
+    with_rank,
+    with_rank_by_lookup,
+    with_row_number,
+)
 from tablewright.sources.tables import load_table
 
 
@@ -56,15 +62,11 @@ def company_salary_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_job_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report pay per department and job, and rank each department's jobs by mean salary.
 
-    The window runs after the aggregation, so even the largest department gives it one row per job.
+    The means come from exact sums, so that equal means share a rank whatever the row order.
     """
-    by_mean = Window.partitionBy("department").orderBy(F.desc("avg_salary"))
-    return (
-        load_table(spark, data_dir, "staff")
-        .groupBy("department", "job")
-        .agg(exact_mean(F.col("salary")).alias("avg_salary"), F.count("*").alias("count"))
-        .withColumn("rank", F.rank().over(by_mean))
-    )
+    pay = [exact_mean(F.col("salary")).alias("avg_salary"), F.count("*").alias("count")]
+    staff = load_table(spark, data_dir, "staff")
+    return _as_int(rank_categories(staff, "department", "job", pay, [desc("avg_salary")]), "rank")
 
 
 def _as_int(df: DataFrame, column: str) -> DataFrame:

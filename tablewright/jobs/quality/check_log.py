@@ -3,12 +3,15 @@
 import secrets
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.jobs.catalog import job
 from tablewright.jobs.terms import is_failure
 from tablewright.operators.joins import with_group_values
+from tablewright.operators.ordering import desc
+from tablewright.operators.ranking import with_rank
+from tablewright.plans.workspace import materialize
 from tablewright.sources.local import table_from_rows
 from tablewright.sources.tables import SCHEMAS, load_table, table_path
 from tablewright.validation import Report, totals
@@ -44,10 +47,9 @@ def check_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_failure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each application's checks by how often an attempt at them failed.
 
-    A row that was logged twice counts once. The window sees one row per check name.
+    A row that was logged twice counts once. ``errors`` counts the failures that left a message.
     """
-    most_failures = Window.partitionBy("app_name").orderBy(F.desc("failures"))
-    return (
+    report = materialize(
         load_table(spark, data_dir, "check_log")
         .distinct()
         .groupBy("app_name", "name")
@@ -57,8 +59,9 @@ def check_failure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(is_failure() & (F.col("error") != "")).alias("errors"),
         )
         .withColumn("failure_rate", F.col("failures") / F.col("attempts"))
-        .withColumn("rank", F.rank().over(most_failures))
     )
+    ranked = with_rank(report, [desc("failures")], ["app_name"])
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 @job

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH dates AS (
     SELECT
         dob,
         regexp_full_match(dob, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -11,5 +11,5 @@ SELECT
     count(*) AS n_rows,
     count(*) FILTER (is_readable) AS n_readable,
     min(dob) FILTER (NOT is_readable) AS example
-FROM judged
+FROM dates
 GROUP BY layout

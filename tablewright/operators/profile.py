@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
@@ -11,6 +11,8 @@ from tablewright.functions.aggregates import sample_deviation, varies
 from tablewright.functions.names import named
 from tablewright.functions.numeric import exact_sum
 from tablewright.functions.text import folded, is_white_space, plain_number
+from tablewright.operators.joins import with_group_values
+from tablewright.plans.workspace import materialize
 
 STATISTICS = ("count", "mean", "stddev", "min", "max")
 
@@ -111,15 +113,16 @@ def spelling_variants(df: DataFrame, column: str) -> DataFrame:
     """The values that differ from a commoner one only in case or surrounding white space.
 
     Each comes with its ``n_rows`` and the ``usual_spelling``; of equally common spellings, that is
-    the least. The window runs on the counts and so sees one row per spelling.
+    the least.
     """
     value = named(column)
-    by_use = Window.partitionBy(folded(value)).orderBy(F.desc("n_rows"), value)
+    counts = materialize(df.groupBy(value).agg(F.count("*").alias("n_rows")))
+    spellings = counts.withColumn("_label", folded(value))
+    commonest = F.min_by(value, F.struct(-F.col("n_rows"), value)).alias("usual_spelling")
     return (
-        df.groupBy(value)
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("usual_spelling", F.first(value).over(by_use))
+        with_group_values(spellings, spellings.groupBy("_label").agg(commonest), ["_label"])
         .filter(value != F.col("usual_spelling"))
+        .drop("_label")
     )
 
 

@@ -9,14 +9,14 @@ from bisect import bisect_right
 from collections.abc import Collection, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import named
 from tablewright.operators.joins import join_on_equal
 from tablewright.operators.ordering import Order, desc, group_columns, reverse, sort_columns
 from tablewright.operators.slicing import PLACE, WORKING_COLUMNS, Slices
-from tablewright.plans.sizing import fits_broadcast
+from tablewright.plans.sizing import fits_broadcast, fits_task
 from tablewright.plans.workspace import materialize
 
 _NEAR_AN_END = 100
@@ -50,6 +50,21 @@ def with_rank_by_lookup(df: DataFrame, order: Order, name: str = "rank") -> Data
     return join_on_equal(df, F.broadcast(ranks), keys, "left")
 
 
+def rank_categories(
+    df: DataFrame, group: str, category: str, aggregates: Sequence[Column], order: Order
+) -> DataFrame:
+    """The ``aggregates`` per group and category, and the ``rank`` of each within its group.
+
+    A sketch first tells how many categories there are. If one task can take them all, as it usually
+    can, a plain window is safe even for the largest group.
+    """
+    report = df.groupBy(named(group), named(category)).agg(*aggregates)
+    if not fits_task(df.agg(F.approx_count_distinct(named(category))).first()[0]):
+        return with_rank(materialize(report), order, [group])
+    window = Window.partitionBy(*group_columns([group])).orderBy(*sort_columns(order))
+    return report.withColumn("rank", F.rank().over(window).cast("bigint"))
+
+
 def with_row_number(
     df: DataFrame, order: Order, groups: Sequence[str] = (), name: str = "row_number"
 ) -> DataFrame:

@@ -58,6 +58,11 @@ def spread_if_small(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, named(key)) if 2 * df.rdd.getNumPartitions() <= cores else df
 
 
+def fits_task(n_rows: int) -> bool:
+    """Whether a single task may be given this many rows."""
+    return n_rows <= MAX_ROWS_PER_TASK
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure all of ``df`` and tell whether it is small enough to send to every executor."""
     row_bytes = sum((_cell_bytes(field) for field in df.schema), F.lit(_BYTES_PER_CELL))

@@ -7,12 +7,14 @@ from tests.helpers import assert_matches_sql, plan_of
 
 SIZE_AWARE_JOBS = [
     "above_department_average",
+    "check_failure_ranking",
     "company_salary_rank",
     "department_median_salary",
     "department_row_number",
     "department_salary_rank",
     "department_top_earners",
     "expect_row_at",
+    "failing_checks",
     "feed_salary_report",
     "json_schema_inference",
     "learned_file_limits",

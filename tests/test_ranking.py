@@ -16,6 +16,7 @@ from tablewright.operators.quantiles import exact_median, value_counts, values_a
 from tablewright.operators.ranking import (
     first_row,
     first_rows,
+    rank_categories,
     rows_at,
     sorted_with_position,
     top_ranks,
@@ -71,6 +72,17 @@ def test_ranks_are_looked_up_only_while_values_are_few(
     assert_rows(ranked, plainly(skewed, F.rank(), order).collect())
 
 
+@pytest.mark.parametrize(("rows_per_task", "sliced"), [(10**6, False), (200, True)])
+def test_categories_are_ranked_in_slices_only_if_they_are_many(
+    skewed, monkeypatch, rows_per_task, sliced
+):
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", rows_per_task)
+    ranked = rank_categories(skewed, "team", "pay", [F.count("*").alias("count")], [desc("count")])
+    assert ("_segment" in plan_of(ranked)) == sliced
+    counts = skewed.groupBy("team", "pay").count()
+    assert_rows(ranked, plainly(counts, F.rank(), [desc("count")], ["team"]).collect())
+
+
 def test_groups_with_the_same_hash_stay_apart(spark):
     rows = [(*keys, pay) for pay in range(200) for keys in [("a", None), (None, "a")]]
     table = table_from_rows(spark, rows, ["left", "right", "pay"])
