@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.ranking import latest_per_key
+from tablewright.operators.leaders import latest_per_key
 from tablewright.plans.sizing import spread_if_small
 from tablewright.plans.workspace import fresh_folder
 from tablewright.sources.json_lines import write_lines

@@ -140,12 +140,19 @@ def salary_feed_merge(
     """Bring a stored copy of staff up to date from the payroll lines, and say what changed.
 
     The copy lies in ``store_dir``, by default a new folder, and starts from ``staff``, which is
-    never written to. Each run stores a new version whose ``action`` column records what it did.
+    never written to. ``action`` tells what this run did to each row. A run that changes nothing
+    stores nothing.
     """
     store_dir = store_dir or fresh_folder(spark, "staff")
     copy = VersionedTable(spark, store_dir, f"{SCHEMAS['staff']}, action string")
-    staff = copy.read().drop("action") if copy.exists() else load_table(spark, data_dir, "staff")
-    copy.replace(merge_salaries(staff, load_lines(spark, data_dir, "employee_lines")))
+    lines = load_lines(spark, data_dir, "employee_lines")
+    if copy.exists():
+        merged = merge_salaries(copy.read().drop("action"), lines)
+        if merged.filter(F.col("action") != "kept").isEmpty():
+            return merged
+    else:
+        merged = merge_salaries(load_table(spark, data_dir, "staff"), lines)
+    copy.replace(merged)
     return copy.read()
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs.catalog import job
 from tablewright.jobs.terms import is_failure, is_high_earner, pay_summary
+from tablewright.operators.leaders import first_rows
 from tablewright.operators.ordering import asc, desc
 from tablewright.operators.profile import describe_numbers
-from tablewright.operators.ranking import first_rows
 from tablewright.streaming.live import LiveTable, live_report, live_selection
 from tablewright.streaming.replay import catch_up_with_table
 from tablewright.validation import (

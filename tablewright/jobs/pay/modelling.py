@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.jobs.catalog import job
@@ -12,8 +12,8 @@ from tablewright.models.clipping import clipped_means
 from tablewright.models.effects import TwoWayModel
 from tablewright.models.regression import adjusted_means, fit_lines
 from tablewright.models.salary import WORKING_AGES, fit_salary_model
-from tablewright.operators.sketches import quantiles
 from tablewright.plans.barrier import with_column_once
+from tablewright.plans.sizing import in_bounded_parts
 from tablewright.sources.tables import load_table
 
 _PLAUSIBLE_BIRTH_YEARS = (1920, 2019)
@@ -125,15 +125,17 @@ def salary_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def held_out_errors(staff: DataFrame, predicted: DataFrame) -> dict[str, float | None]:
     """Median absolute test errors of the ``model`` and of the ``constant`` median train salary.
 
-    The medians come from sketches. An error is None if there are no train rows or no test rows.
+    The medians are right to within 0.1% of the rows, and None without train rows or test rows.
     """
-    salary, split, median = F.col("salary"), F.col("split"), {"median": 0.5}
-    train = quantiles(staff.filter(split == "train"), "salary", median).first()
-    guesses = {"model": F.col("predicted_salary"), "constant": F.lit(train.median).cast("double")}
-    errors = (
-        predicted.filter(split == "test")
-        .select(*(F.abs(salary - guess).alias(name) for name, guess in guesses.items()))
-        .unpivot([], list(guesses), "predictor", "error")
+
+    def medians(rows: DataFrame, **values: Column) -> dict[str, float | None]:
+        found = (F.percentile_approx(value, 0.5, 1000).alias(n) for n, value in values.items())
+        return in_bounded_parts(rows).agg(*found).first().asDict()
+
+    salary, split = F.col("salary"), F.col("split")
+    constant = medians(staff.filter(split == "train"), salary=salary)["salary"]
+    return medians(
+        predicted.filter(split == "test"),
+        model=F.abs(salary - F.col("predicted_salary")),
+        constant=F.abs(salary - F.lit(constant)),
     )
-    found = dict(quantiles(errors, "error", median, ["predictor"]).drop("count").collect())
-    return {name: found.get(name) for name in guesses}

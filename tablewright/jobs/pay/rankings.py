@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import exact_mean
 from tablewright.jobs.catalog import job
+from tablewright.operators.leaders import top_ranks
 from tablewright.operators.ordering import asc, desc
 from tablewright.operators.ranking import (
     rank_categories,
-    top_ranks,
     with_rank,
     with_rank_by_lookup,
     with_row_number,

@@ -13,10 +13,20 @@ from tablewright.plans.workspace import materialize
 def join_on_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which null matches null, as it does in ``groupBy``."""
+    """An inner or left join in which null matches null, as it does in ``groupBy``.
+
+    The keys must have the same types on both sides. Spark joins on their hash and then compares
+    them, because it looks up and sorts one integer two or three times as fast as null-safe keys.
+    """
+    for key in keys:
+        types = {side.schema[key].dataType.simpleString() for side in (left, right)}
+        if len(types) > 1:
+            raise TypeError(f"the key {key} has the types {' and '.join(sorted(types))}")
     renamed = {key: f"_key_{place}" for place, key in enumerate(keys)}
-    equal = [named(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+    ours, theirs = [named(key) for key in keys], [F.col(key) for key in renamed.values()]
+    equal = [F.coalesce(a == b, a.isNull() & b.isNull()) for a, b in zip(ours, theirs)]
+    condition = [F.xxhash64(*ours) == F.xxhash64(*theirs), *equal]
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 class GroupJoin:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import named
@@ -50,6 +50,11 @@ def group_columns(groups: Sequence[str]) -> list[Column]:
     return [F.xxhash64(*columns), *columns] if columns else []
 
 
+def group_window(groups: Sequence[str], order: Order) -> WindowSpec:
+    """The plain window that hands all rows of a group, in ``order``, to one task."""
+    return Window.partitionBy(*group_columns(groups)).orderBy(*sort_columns(order))
+
+
 def comes_after(order: Order, other: Column) -> Column:
     """Whether the row sorts strictly after ``other``, a struct of the same columns."""
     after = F.lit(False)

@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import named
 from tablewright.operators.joins import join_on_equal
-from tablewright.operators.ordering import Order, desc, group_columns, reverse, sort_columns
+from tablewright.operators.ordering import Order, group_window, reverse, sort_columns
 from tablewright.operators.slicing import PLACE, WORKING_COLUMNS, Slices
 from tablewright.plans.sizing import fits_broadcast, fits_task
 from tablewright.plans.workspace import materialize
 
 _NEAR_AN_END = 100
-# Thin slices leave little to sort when only a few rows are wanted.
-_SEARCH_SLICES_PER_CORE = 8
 
 
 def with_rank(
@@ -32,7 +30,7 @@ def with_rank(
     placed = slices.place(df)
     rows = slices.distribute(placed, spread_ties=True)
     ranked = rows.withColumn(name, F.rank().over(slices.window))
-    return _shifted(ranked, name, slices, placed).drop(*WORKING_COLUMNS)
+    return slices.shifted(ranked, name, placed).drop(*WORKING_COLUMNS)
 
 
 def with_rank_by_lookup(df: DataFrame, order: Order, name: str = "rank") -> DataFrame:
@@ -61,8 +59,7 @@ def rank_categories(
     report = df.groupBy(named(group), named(category)).agg(*aggregates)
     if not fits_task(df.agg(F.approx_count_distinct(named(category))).first()[0]):
         return with_rank(materialize(report), order, [group])
-    window = Window.partitionBy(*group_columns([group])).orderBy(*sort_columns(order))
-    return report.withColumn("rank", F.rank().over(window).cast("bigint"))
+    return report.withColumn("rank", F.rank().over(group_window([group], order)).cast("bigint"))
 
 
 def with_row_number(
@@ -86,41 +83,6 @@ def sorted_with_position(df: DataFrame, order: Order, name: str = "position") ->
     return slices.in_order(_numbered(df, name, slices)).select(name, *map(named, df.columns))
 
 
-def top_ranks(
-    df: DataFrame, k: int, order: Order, groups: Sequence[str] = (), name: str = "rank"
-) -> DataFrame:
-    """The rows of each group whose rank is at most ``k``, with all their ties and that rank.
-
-    Rows that are already beyond ``k`` in their input partition are dropped before the shuffle.
-    """
-    slices = Slices.of(df, order, groups)
-    placed = slices.place(df)
-    candidates = (
-        slices.assign_tasks(placed, spread_ties=True)
-        .withColumn(name, F.rank().over(slices.window))
-        .filter(F.col(name) <= k)
-    )
-    ranked = _shifted(candidates, name, slices, placed)
-    return ranked.filter(F.col(name) <= k).drop(*WORKING_COLUMNS)
-
-
-def first_rows(
-    df: DataFrame, k: int, order: Order, groups: Sequence[str], name: str = "position"
-) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1.
-
-    This needs no slices and only one read: each input partition passes on at most ``k`` rows per
-    group, for any ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
-    """
-    window = Window.partitionBy(*group_columns(groups)).orderBy(*sort_columns(order))
-    return df.withColumn(name, F.row_number().over(window)).filter(F.col(name) <= k)
-
-
-def latest_per_key(df: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest in the ``recency`` columns, taken in turn."""
-    return first_rows(df, 1, [desc(name) for name in recency], keys, "_place").drop("_place")
-
-
 def first_row(df: DataFrame, order: Order) -> DataFrame:
     """The first row of the table, or none if it is empty. Nothing is sorted or shuffled."""
     return df.orderBy(*sort_columns(order)).limit(1)
@@ -139,13 +101,7 @@ def rows_at(df: DataFrame, order: Order, indexes: Collection[int]) -> dict[int,
 def _numbered(df: DataFrame, name: str, slices: Slices) -> DataFrame:
     placed = slices.place(df)
     rows = slices.distribute(placed).withColumn(name, F.row_number().over(slices.window))
-    return _shifted(rows, name, slices, placed)
-
-
-def _shifted(rows: DataFrame, name: str, slices: Slices, placed: DataFrame) -> DataFrame:
-    """Turn numbers within a segment into numbers within the group."""
-    with_offsets = slices.with_offsets(rows, placed, weight=F.lit(1))
-    return with_offsets.withColumn(name, F.col(name) + F.col("_offset"))
+    return slices.shifted(rows, name, placed)
 
 
 def _rows_near_ends(df: DataFrame, order: Order, indexes: Collection[int]) -> dict[int, Row]:
@@ -160,7 +116,7 @@ def _rows_near_ends(df: DataFrame, order: Order, indexes: Collection[int]) -> di
 
 def _rows_inside(df: DataFrame, order: Order, indexes: Collection[int]) -> dict[int, Row]:
     """Count the slices, then shuffle and sort only those that hold a wanted row."""
-    slices = Slices.of(df, order, per_core=_SEARCH_SLICES_PER_CORE)
+    slices = Slices.of(df, order)
     placed = slices.place(df).withColumn(PLACE, F.col(PLACE)["slice"])
     sizes = dict(placed.groupBy(PLACE).count().collect())
     starts = list(accumulate((sizes.get(i, 0) for i in range(slices.n_slices)), initial=0))

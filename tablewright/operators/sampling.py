@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import named
+from tablewright.operators.leaders import Contenders
+from tablewright.operators.ordering import asc, sort_columns
 
 
 def sample_per_group(
@@ -16,16 +18,23 @@ def sample_per_group(
     Each row draws a lot from the seed and its unique ``row_id``, and the lowest lots win. The draw
     therefore depends on neither row order nor partitioning.
     """
-    # A struct equals itself even if it holds nulls, so the join can reuse the window's shuffle.
-    keyed = df.withColumn("_group", F.struct(*map(named, groups))).drop(*groups)
-    keyed = keyed.withColumn("_hash", F.xxhash64("_group"))
-    keys = ["_hash", "_group"]
-    lot = F.xxhash64(F.lit(seed), named(row_id))
-    by_lot = Window.partitionBy(*keys).orderBy(lot, named(row_id))
-    drawn = keyed.withColumn("_place", F.row_number().over(by_lot)).filter(F.col("_place") <= k)
-    sizes = keyed.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    joined = drawn.join(sizes, keys).select("*", "_group.*")
-    return joined.select(*map(named, df.columns), "group_rows")
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        # A struct equals itself even if it holds nulls, so the join can reuse the window's shuffle.
+        rows = rows.withColumn("_group", F.struct(*map(named, groups))).drop(*groups)
+        return rows.withColumn("_hash", F.xxhash64("_group"))
+
+    keys, by_lot = ["_hash", "_group"], [asc("_lot"), asc(row_id)]
+    lots = df.withColumn("_lot", F.xxhash64(F.lit(seed), named(row_id)))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*sort_columns(by_lot)))
+    return (
+        keyed(Contenders.of(lots, k, by_lot, groups).rows)
+        .withColumn("_place", place)
+        .filter(F.col("_place") <= k)
+        .join(keyed(df).groupBy(*keys).agg(F.count("*").alias("group_rows")), keys)
+        .select("*", "_group.*")
+        .select(*map(named, df.columns), "group_rows")
+    )
 
 
 def sampled_means(

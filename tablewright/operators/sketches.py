@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 from tablewright.functions.names import named
 from tablewright.functions.numeric import constant_array
 from tablewright.operators.cuts import Cuts
-from tablewright.operators.ordering import desc, group_columns
+from tablewright.operators.ordering import desc
 from tablewright.operators.profile import per_column
 from tablewright.plans.sizing import in_bounded_parts
 
@@ -44,7 +44,7 @@ def quantiles(
     found = _quantiles(df.schema[column], list(shares.values()))
     return (
         in_bounded_parts(df.filter(named(column).isNotNull()))
-        .groupBy(*group_columns(groups))
+        .groupBy(*keys)
         .agg(F.count(named(column)).alias("count"), found.alias("_found"))
         .select(*keys, "count", *(F.col("_found")[i].alias(name) for i, name in enumerate(shares)))
     )

@@ -40,13 +40,11 @@ class Slices:
     n_rows: int
 
     @classmethod
-    def of(
-        cls, df: DataFrame, order: Order, groups: Sequence[str] = (), per_core: int = 1
-    ) -> "Slices":
+    def of(cls, df: DataFrame, order: Order, groups: Sequence[str] = ()) -> "Slices":
         """Count ``df`` and sample its key columns to place the cuts."""
         hashed, full_order = _by_group_hash(df, order, groups)
         keys = hashed.select(*map(named, dict.fromkeys(key.name for key in full_order)))
-        workload = Workload.of(keys, per_core)
+        workload = Workload.of(keys)
         return cls(groups, order, Cuts.draw(keys, full_order, workload), workload.n_rows)
 
     @property
@@ -123,6 +121,11 @@ class Slices:
         joined = join_on_equal(numbered, F.broadcast(offsets), [*self.groups, _SEGMENT], "left")
         return joined.withColumn("_offset", F.zeroifnull("_offset"))
 
+    def shifted(self, numbered: DataFrame, name: str, placed: DataFrame) -> DataFrame:
+        """Turn ``name``, a rank or row number over ``window``, into one within the whole group."""
+        with_offsets = self.with_offsets(numbered, placed, weight=F.lit(1))
+        return with_offsets.withColumn(name, F.col(name) + F.col("_offset"))
+
     def in_order(self, numbered: DataFrame) -> DataFrame:
         """Require the order in which an ungrouped ``window`` has left the rows, at no cost."""
         return numbered.sortWithinPartitions(_SEGMENT, _TASK, *sort_columns(self.order))

@@ -15,6 +15,8 @@ MAX_TASKS = 16_384
 SAMPLED_ROWS_PER_TASK = 64
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+_QUICKLY_SORTED_ROWS = 150_000
+_TASKS_PER_CORE = 8
 _SAMPLE_SEED = 7
 _BYTES_PER_CELL = 8
 
@@ -27,16 +29,17 @@ class Workload:
     n_tasks: int
 
     @classmethod
-    def of(cls, df: DataFrame, per_core: int = 1) -> "Workload":
-        """Count ``df`` and plan ``per_core`` tasks a core, or as many as keep each a good size."""
+    def of(cls, df: DataFrame) -> "Workload":
+        """Count ``df`` and plan a few tasks per core, or as many as keep each a sensible size."""
         n_rows = df.count()
         cores = df.sparkSession.sparkContext.defaultParallelism
+        per_core = min(max(1, n_rows // (cores * _QUICKLY_SORTED_ROWS)), _TASKS_PER_CORE)
         wanted = max(per_core * cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
         return cls(n_rows, max(1, min(wanted, MAX_TASKS, n_rows // MIN_ROWS_PER_TASK)))
 
-    def sample(self, df: DataFrame) -> DataFrame:
-        """About ``SAMPLED_ROWS_PER_TASK`` random rows for each task, and never twice as many."""
-        wanted = SAMPLED_ROWS_PER_TASK * self.n_tasks
+    def sample(self, df: DataFrame, per_task: int = SAMPLED_ROWS_PER_TASK) -> DataFrame:
+        """About ``per_task`` random rows for each task, and never more than twice as many."""
+        wanted = per_task * self.n_tasks
         fraction = min(1.0, wanted / max(self.n_rows, 1))
         return df.sample(fraction=fraction, seed=_SAMPLE_SEED).limit(2 * wanted)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tablewright.operators.ranking import latest_per_key
+from tablewright.operators.leaders import latest_per_key
 from tablewright.plans.workspace import on_one_machine
 from tablewright.sources.local import table_from_rows
 from tablewright.sources.storage import list_names

@@ -142,6 +142,20 @@ def test_merging_the_same_lines_again_keeps_everyone(spark, awkward_dir, tmp_pat
     assert {row.action for row in first.collect()} == {"kept", "updated", "inserted"}
     assert_rows(second, first.withColumn("action", F.lit("kept")).collect())
     assert_rows(load_table(spark, awkward_dir, "staff"), AWKWARD_ROWS["staff"])
+    assert_rows(VersionedTable(spark, str(tmp_path), first.schema).read(), first.collect())
+
+
+def test_later_lines_are_merged_into_the_stored_copy(spark, awkward_dir, tmp_path):
+    store = str(tmp_path / "store")
+    first = payroll.salary_feed_merge(spark, awkward_dir, store)
+    raise_for_77 = (99, 77, *AWKWARD_ROWS["employee_lines"][9][2:-1], '{"salary":1200}')
+    later_dir = write_tables(tmp_path / "later", employee_lines=[raise_for_77])
+    payroll.salary_feed_merge(spark, later_dir, store)
+
+    stored = VersionedTable(spark, store, first.schema).read()
+    assert stored.count() == first.count()
+    changed = stored.filter("action != 'kept'").select("staff_id", "salary", "action")
+    assert_rows(changed, [(77, 1200, "updated")])
 
 
 def test_broken_checks_are_reported_beside_those_that_ran(spark, any_dir, capsys):

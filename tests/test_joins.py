@@ -33,6 +33,24 @@ def test_null_matches_null_but_not_the_empty_string(spark):
     assert_rows(join_on_equal(left, right, ["value"], "left"), [(None, 1), ("", None), ("a", 2)])
 
 
+def test_keys_with_the_same_hash_do_not_match(spark):
+    left = table_from_rows(spark, [("a", None), (None, "a")], ["x", "y"])
+    assert left.select(F.xxhash64("x", "y")).distinct().count() == 1
+    right = left.filter("x = 'a'").withColumn("n", F.lit(1))
+    assert_rows(join_on_equal(left, right, ["x", "y"], "left"), [("a", None, 1), (None, "a", None)])
+
+
+def test_zeros_of_either_sign_match_and_so_do_nans(spark):
+    left = table_from_rows(spark, [(-0.0, "zero"), (float("nan"), "nan")], ["x", "label"])
+    right = table_from_rows(spark, [(0.0, 1), (-float("nan"), 2)], ["x", "n"])
+    assert_rows(join_on_equal(left, right, ["x"]).drop("x"), [("zero", 1), ("nan", 2)])
+
+
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="bigint and int"):
+        join_on_equal(spark.range(1), spark.sql("SELECT 0 AS id"), ["id"])
+
+
 def test_small_values_are_broadcast(rows):
     joined = with_group_values(rows, sizes_of(rows), ["key"])
     assert "hashpartitioning" not in plan_of(joined)

@@ -11,15 +11,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tablewright.operators.leaders import Contenders, first_rows, top_ranks
 from tablewright.operators.ordering import asc, desc, sort_columns
 from tablewright.operators.quantiles import exact_median, value_counts, values_at
 from tablewright.operators.ranking import (
     first_row,
-    first_rows,
     rank_categories,
     rows_at,
     sorted_with_position,
-    top_ranks,
     with_rank,
     with_rank_by_lookup,
     with_row_number,
@@ -99,9 +98,16 @@ def test_row_numbers_equal_those_of_a_plain_window(skewed, groups):
 
 
 @pytest.mark.parametrize("k", [1, 3, 1200])
-def test_top_ranks_keep_every_tie(skewed, k):
-    expected = plainly(skewed, F.rank(), [desc("pay")], ["team"]).filter(F.col("plain") <= k)
-    assert_rows(top_ranks(skewed, k, [desc("pay")], ["team"]), expected.collect())
+@pytest.mark.parametrize("order", [[desc("pay")], [asc("pay")], [desc("pay"), asc("id")]])
+def test_top_ranks_keep_every_tie(skewed, order, k):
+    expected = plainly(skewed, F.rank(), order, ["team"]).filter(F.col("plain") <= k)
+    assert_rows(top_ranks(skewed, k, order, ["team"]), expected.collect())
+
+
+def test_a_hot_group_has_few_contenders_unless_they_tie(skewed):
+    untied = Contenders.of(skewed, 3, [desc("pay"), asc("id")], ["team"])
+    assert not untied.crowd_a_task and 3 <= untied.rows.filter("team = 'hot'").count() < 100
+    assert Contenders.of(skewed, 3, [desc("pay")], ["team"]).crowd_a_task
 
 
 def test_hundreds_of_slices_change_nothing(skewed, monkeypatch):

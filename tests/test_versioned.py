@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators.ranking import latest_per_key
+from tablewright.operators.leaders import latest_per_key
 from tablewright.sources.local import table_from_rows
 from tablewright.sources.versioned import VersionedTable
 from tests.helpers import assert_rows
