@@ -3,11 +3,13 @@
 import argparse
 import inspect
 import sys
+import traceback
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 from typing import Any, get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright import __version__
@@ -18,7 +20,7 @@ from tablewright.jobs.quality.suites import SUITES, run_suite
 from tablewright.operators.profile import describe
 from tablewright.operators.results import preview
 from tablewright.sources.files import load
-from tablewright.validation import parse_suite, validate
+from tablewright.validation import InvalidSuite, ValidationFailed, parse_suite, validate
 
 # Spark's web page is open to anyone who can reach the machine, so it has to be asked for.
 _DEFAULT_SETTINGS = {"spark.app.name": "tablewright", "spark.ui.enabled": "false"}
@@ -39,9 +41,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         return arguments.command(arguments)
-    except Exception as error:
-        print(f"tablewright: {type(error).__name__}: {error}", file=sys.stderr)
-        return 1
+    except (AnalysisException, InvalidSuite, OSError, ValidationFailed) as error:
+        print(f"tablewright: {error}", file=sys.stderr)
+    except Exception:
+        traceback.print_exc()
+    return 1
 
 
 def _list_jobs(_: argparse.Namespace) -> int:

@@ -55,7 +55,8 @@ def people_json_profile(spark: SparkSession, data_dir: str, path: str | None = N
 
     # A column that is never null lets the same pass count the rows.
     profile = materialize(summary_table(people.withColumn("row", F.lit(1)), ["age", "name", "row"]))
-    print(f"{profile.filter(F.col('summary') == 'count').first().row:.0f} rows")
+    counts = profile.filter(F.col("summary") == "count").first()
+    print(f"{counts.row:.0f} rows")
     return profile.drop("row")
 
 
