@@ -17,7 +17,7 @@ from tablewright.jobs.feeds.deliveries import (
     salary_changes,
     salary_lines,
 )
-from tablewright.jobs.terms import highest_mean_first
+from tablewright.jobs.terms import highest_mean_first, is_paid
 from tablewright.operators.joins import with_changes
 from tablewright.operators.quantiles import exact_median
 from tablewright.plans.workspace import fresh_folder, materialize
@@ -183,6 +183,23 @@ def merge_salaries(staff: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+@job
+def suspicious_salary_changes(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+    """List the staff whose salary a merge would multiply or divide by more than ``factor``.
+
+    A merge trusts the newest line, even one that holds a monthly amount or a placeholder. This dry
+    run names each such line beforehand. Only registered salaries over 0 can be compared.
+    """
+    changes = newest_changes(salary_changes(load_lines(spark, data_dir, "employee_lines")))
+    new_salaries = changes.select("staff_id", F.col("salary").alias("new_salary"), "line_id")
+    paid = load_table(spark, data_dir, "staff").filter(is_paid()).select("staff_id", "salary")
+    return (
+        paid.join(new_salaries, "staff_id")
+        .withColumn("ratio", F.try_divide("new_salary", "salary"))
+        .filter(~F.col("ratio").between(1 / factor, factor))
+    )
+
+
 @job
 def learned_file_limits(
     spark: SparkSession, data_dir: str, cutoff: date = date(2025, 3, 1), deviations: float = 5.0

@@ -1,7 +1,7 @@
 """Exact order statistics.
 
-Spark's exact ``percentile`` gathers all distinct values of a group in one task's memory. Here equal
-values are counted first, and the counts are accumulated slice by slice.
+Spark's exact ``percentile`` gathers all distinct values of a group in one task's memory. Here each
+value has a weight, how often it occurs, and the weights are accumulated slice by slice.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import named
 from tablewright.operators.ordering import asc
-from tablewright.operators.slicing import Slices
+from tablewright.operators.slicing import PLACE, Slices
 
 
 def value_counts(df: DataFrame, column: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -28,14 +28,21 @@ def exact_median(df: DataFrame, column: str, groups: Sequence[str] = ()) -> Data
     """Per group, the ``count`` of non-null values and their ``median``.
 
     The median of an even number of values is the mean of the middle two, and that of none is null.
+    Equal values are counted first only in the large groups; elsewhere that would save little.
     """
-    keys = df.select(*map(named, groups), named(column).alias("value"))
-    runs = _with_places(value_counts(df, column, groups), Slices.of(keys, [asc("value")], groups))
+    keys, value = [named(name) for name in groups], named(column)
+    rows = df.select(*keys, value.alias("value"), value.isNotNull().cast("bigint").alias("weight"))
+    slices = Slices.of(rows, [asc("value")], groups)
+    placed, is_large = slices.place(rows), F.col(PLACE)["divided"]
+    weight = F.sum("weight").alias("weight")
+    large = placed.filter(is_large).groupBy(*keys, "value", PLACE).agg(weight)
+    runs = _with_places(large.unionByName(placed.filter(~is_large)), large, slices)
+
     lower = F.shiftright(F.col("total") + 1, 1)
     upper = F.shiftright(F.col("total"), 1) + 1
     return (
         runs.filter(_holds(lower) | _holds(upper) | (F.col("total") == 0))
-        .groupBy(*map(named, groups))
+        .groupBy(*keys)
         .agg(
             F.zeroifnull(F.max("total")).alias("count"),
             ((_value_at(lower).cast("double") + _value_at(upper)) / 2).alias("median"),
@@ -45,19 +52,23 @@ def exact_median(df: DataFrame, column: str, groups: Sequence[str] = ()) -> Data
 
 def values_at(counts: DataFrame, places: Sequence[int]) -> list:
     """The values at ``places``, from 1 in ascending order, of ungrouped ``value_counts``."""
-    runs = _with_places(counts, Slices.of(counts, [asc("value")]))
+    slices = Slices.of(counts, [asc("value")])
+    placed = slices.place(counts)
+    runs = _with_places(placed, placed, slices)
     return list(runs.agg(*(_value_at(F.lit(place)) for place in places)).first())
 
 
-def _with_places(counts: DataFrame, slices: Slices) -> DataFrame:
-    """Add the ``last`` place that each value takes in its group, and the group's ``total``."""
-    placed = slices.place(counts)
+def _with_places(placed: DataFrame, divided: DataFrame, slices: Slices) -> DataFrame:
+    """Add the ``last`` place that each row takes in its group, and the group's ``total``.
+
+    ``divided`` holds at least those rows of ``placed`` whose group spans several slices.
+    """
     so_far = slices.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = slices.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = slices.distribute(placed).withColumns(
         {"last": F.sum("weight").over(so_far), "total": F.sum("weight").over(whole)}
     )
-    return slices.with_offsets(local, placed, F.col("weight")).withColumns(
+    return slices.with_offsets(local, divided, F.col("weight")).withColumns(
         {"last": F.col("last") + F.col("_offset"), "total": F.coalesce("_total", "total")}
     )
 

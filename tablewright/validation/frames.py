@@ -25,7 +25,7 @@ def outcome_rows(
     n_passed = F.size(F.array_remove("_outcomes.passed", False))
     return (
         df.groupBy(*keys)
-        .agg(F.array(*(check.outcome for check in checks)).alias("_outcomes"))
+        .agg(F.array(*map(_outcome, checks)).alias("_outcomes"))
         .withColumn("totals", F.struct(*_totals(F.lit(len(checks)), n_passed)))
         .select(*keys, "totals", F.posexplode("_outcomes").alias("_index", "_outcome"))
         .select(*keys, (F.col("_index") + 1).alias("position"), "_outcome.*", "totals")
@@ -37,7 +37,7 @@ def scorecard(df: DataFrame, checks: Sequence[AggregateCheck], groups: Sequence[
     n_passed = sum((named(check.name).cast("int") for check in checks), F.lit(0))
     return (
         df.groupBy(*map(named, groups))
-        .agg(*(check.outcome["passed"].alias(check.name) for check in checks))
+        .agg(*(_outcome(check)["passed"].alias(check.name) for check in checks))
         .select("*", *_totals(F.lit(len(checks)), n_passed))
         .drop("total")
     )
@@ -67,6 +67,12 @@ def rule_violations(
     return df.select(*keys, F.inline(F.array(*broken))).filter(F.col("rule").isNotNull())
 
 
+def _outcome(check: AggregateCheck) -> Column:
+    if not isinstance(check, AggregateCheck):
+        raise TypeError(f"the check {check.name} is no aggregate, so only validate can run it")
+    return check.outcome
+
+
 def _totals(total: Column, passed: Column) -> list[Column]:
     return [
         total.cast("bigint").alias("total"),

@@ -149,3 +149,8 @@ def test_checks_apply_per_group(staff):
         totals(outcome_rows(staff, checks, ["team"]), ["team"]),
         [("IT", 2, 1, 1, False), (None, 2, 2, 0, True)],
     )
+
+
+def test_only_aggregate_checks_apply_per_group(staff):
+    with pytest.raises(TypeError, match="has_pay is no aggregate"):
+        scorecard(staff, [expect_columns("has_pay", ["pay"])], ["team"])
