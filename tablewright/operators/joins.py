@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.hashing import row_salt
 from tablewright.functions.names import named
 from tablewright.plans.sizing import SAMPLED_ROWS_PER_TASK, Workload, fits_broadcast
 from tablewright.plans.workspace import materialize
@@ -48,8 +49,7 @@ class GroupJoin:
             return join_on_equal(self._rows, F.broadcast(values), self._keys, "left")
 
         salts = F.coalesce("_salts", F.lit(1))
-        # A task that is run again reads the same input partition, so it picks the same salt.
-        rows = self._with_salts(self._rows).withColumn("_salt", F.spark_partition_id() % salts)
+        rows = self._with_salts(self._rows).withColumn("_salt", row_salt(self._rows, salts))
         copies = self._with_salts(values).withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
         )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from tablewright.functions.aggregates import sample_deviation, varies
+from tablewright.functions.hashing import row_hash
 from tablewright.functions.names import named
 from tablewright.functions.numeric import exact_sum
 from tablewright.functions.text import folded, is_white_space, plain_number
@@ -134,7 +135,7 @@ def key_faults(df: DataFrame, key: str) -> DataFrame:
     has_key, size = named(key).isNotNull(), F.col("_size")
     return (
         df.groupBy(named(key))
-        .agg(F.count("*").alias("_size"), varies(_row_hash(df)).alias("_differ"))
+        .agg(F.count("*").alias("_size"), varies(row_hash(df)).alias("_differ"))
         .agg(
             F.zeroifnull(F.sum(size)).alias("n_rows"),
             F.zeroifnull(F.sum(F.when(~has_key, size))).alias("n_null_keys"),
@@ -151,7 +152,7 @@ def same_rows(first: DataFrame, second: DataFrame) -> bool:
     """
 
     def fingerprint(df: DataFrame) -> Row:
-        return df.agg(F.count("*"), exact_sum(_row_hash(df))).first()
+        return df.agg(F.count("*"), exact_sum(row_hash(df))).first()
 
     return first.sameSemantics(second) or fingerprint(first) == fingerprint(second)
 
@@ -166,11 +167,6 @@ def per_table(
     )
 
 
-def _row_hash(df: DataFrame) -> Column:
-    """``xxhash64`` skips nulls, so it is also told where they are."""
-    return F.xxhash64(*map(named, df.columns), *(named(name).isNull() for name in df.columns))
-
-
 def _statistics(value: Column, as_number: Column) -> dict[str, Column]:
     number = as_number.cast("double")
     return {

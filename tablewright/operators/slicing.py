@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tablewright.functions.hashing import row_salt
 from tablewright.functions.names import named
 from tablewright.operators.cuts import Cuts
 from tablewright.operators.joins import join_on_equal
@@ -76,15 +77,11 @@ class Slices:
         )
 
     def assign_tasks(self, placed: DataFrame, spread_ties: bool) -> DataFrame:
-        """Choose each row's task: that of its slice or, for a tie that may be spread, any task.
-
-        Ties are spread by input partition, which a task that is run again reads in the same way.
-        """
+        """Choose each row's task: that of its slice or, for a tie that may be spread, any task."""
         place = F.col(PLACE)
         task = place["slice"]
         if spread_ties:
-            elsewhere = (task + F.spark_partition_id()) % self.n_slices
-            task = F.when(place["on_cut"], elsewhere).otherwise(task)
+            task = F.when(place["on_cut"], row_salt(placed, F.lit(self.n_slices))).otherwise(task)
         return placed.withColumns({_TASK: task, _SEGMENT: place["segment"]}).drop(PLACE)
 
     def distribute(self, placed: DataFrame, spread_ties: bool = False) -> DataFrame:

@@ -156,6 +156,12 @@ def test_no_task_gets_a_hot_group_or_a_hot_tie(skewed):
     assert largest_partition_share(with_row_number(skewed, [asc("id")], ["team"])) < 0.25
 
 
+def test_a_hot_tie_is_spread_even_if_it_comes_from_one_file(spark, skewed, tmp_path):
+    skewed.coalesce(1).write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    assert largest_partition_share(with_rank(table, [desc("pay")], ["team"])) < 0.25
+
+
 def test_sorted_rows_are_delivered_in_position_order(skewed):
     order = [desc("pay"), asc("id")]
     rows = sorted_with_position(skewed, order).collect()
