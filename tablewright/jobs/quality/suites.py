@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.aggregates import has_ranks_1_and_2
 from tablewright.functions.numeric import square_fits
 from tablewright.jobs.basics.squares import square_within
 from tablewright.jobs.basics.tables import range_source
 from tablewright.jobs.catalog import job
 from tablewright.jobs.terms import PERSON_COLUMNS, is_paid, pay_summary
+from tablewright.operators.leaders import top_ranks
+from tablewright.operators.ordering import desc
 from tablewright.operators.python_functions import apply_python
 from tablewright.plans.sizing import spread_if_small
 from tablewright.sources.json_records import valid_records
@@ -70,9 +71,10 @@ def check_operations(spark: SparkSession, data_dir: str) -> Report:
         square = apply_python(square_within(32), F.col("number"), "int")
         return stored("numbers").filter(F.col("number").isNotNull()).select(square.alias("square"))
 
-    def departments() -> DataFrame:
-        ranked = has_ranks_1_and_2(F.col("salary"), F.col("staff_id"))
-        return stored("staff").groupBy("department").agg(ranked.alias("ranked"))
+    def departments_with_rank_2() -> DataFrame:
+        salaries = stored("staff").select("department", "salary")
+        ranked = top_ranks(salaries, 2, [desc("salary")], ["department"])
+        return ranked.filter(F.col("rank") == 2).select("department").distinct()
 
     return validate_in_turn(
         [
@@ -82,7 +84,7 @@ def check_operations(spark: SparkSession, data_dir: str) -> Report:
             (dear_products, expect_some_rows("SQL Queries")),
             (complete_people, expect_some_rows("JSON Handling")),
             (squares, expect_no_rows("UDF Functionality", F.col("square").isNull())),
-            (departments, expect_some_rows("Window Functions", F.col("ranked"))),
+            (departments_with_rank_2, expect_some_rows("Window Functions")),
         ]
     )
 

@@ -22,6 +22,7 @@ SIZE_AWARE_JOBS = [
     "salary_feed_merge",
     "salary_report_job",
     "staff_sorted_by_age",
+    "validation_suite",
 ]
 
 
