@@ -62,7 +62,7 @@ class VersionedTable:
         return self._read(_current(self._writes()))
 
     def add(self, rows: DataFrame, version: int | None = None) -> bool:
-        """Add ``rows``. Does nothing and returns false if ``version`` is already stored."""
+        """Add ``rows``. Does nothing and returns false if ``version`` is the one last stored."""
         writes = self._writes()
         if self.merge is not None and len(_current(writes)) >= self.max_parts:
             merged = self.merge(self._scan(_current(writes)).unionByName(rows))
@@ -70,7 +70,7 @@ class VersionedTable:
         return self._write(rows, _ADDED, version, writes)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> bool:
-        """Make ``rows`` the whole table. Returns false if ``version`` is already stored."""
+        """Make ``rows`` the whole table. Returns false if ``version`` is the one last stored."""
         return self._write(rows, _FULL, version, self._writes())
 
     def unused_paths(self) -> list[str]:
@@ -102,8 +102,10 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str, version: int | None, done: list[_Write]) -> bool:
         next_version = done[-1].version + 1 if done else 0
-        if version is not None and version < next_version:
+        if version == next_version - 1:
             return False
+        if version is not None and version < next_version:
+            raise ValueError(f"{self.folder} is past version {version}; is its checkpoint lost?")
         write = _Write(next_version if version is None else version, kind, uuid.uuid4().hex)
         writer = rows.write
         if self.max_rows_per_file:

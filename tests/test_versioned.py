@@ -42,6 +42,13 @@ def test_a_version_is_stored_once(table, rows):
     assert_rows(table.read(), [("a", 1)])
 
 
+def test_a_writer_that_starts_over_is_refused_instead_of_ignored(table, rows):
+    for version in range(2):
+        table.add(rows(("a", version)), version)
+    with pytest.raises(ValueError, match="past version 0"):
+        table.add(rows(("b", 0)), version=0)
+
+
 def test_a_failed_write_is_never_seen_and_can_be_repeated(spark, table, rows):
     failing = spark.range(8).select(
         F.lit("x").alias("key"),
