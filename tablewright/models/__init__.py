@@ -1,5 +1,5 @@
 """Small statistical models built from grouped aggregates.
 
-The iterative ones first reduce the table to counts and sums, store those, and iterate on them, so
-more iterations never mean more reads of the table.
+The iterative ones first reduce the table to counts and sums, store those, and iterate on them. Only
+clipping reads the table again, and only if a group has millions of different values.
 """

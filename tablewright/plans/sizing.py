@@ -11,10 +11,13 @@ from tablewright.functions.names import named
 
 MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 2_000_000
+# Beyond this number tasks grow instead, which bounds every sample and every table of cuts.
 MAX_TASKS = 16_384
+# This many sampled rows put a task's share within about an eighth of the others'.
 SAMPLED_ROWS_PER_TASK = 64
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Small sorts are quicker per row, so a core gets several tasks of about this size before they grow.
 _QUICKLY_SORTED_ROWS = 150_000
 _TASKS_PER_CORE = 8
 _SAMPLE_SEED = 7

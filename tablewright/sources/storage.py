@@ -22,6 +22,12 @@ def existing_input(path: str) -> Iterator[None]:
         raise
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether ``location``, which must exist, is a folder and not a file."""
+    file_system, path = _locate(spark, location)
+    return file_system.getFileStatus(path).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of ``folder``; none if it does not exist."""
     file_system, path = _locate(spark, folder)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans.sizing import MAX_ROWS_PER_TASK
 from tablewright.plans.workspace import fresh_folder
+from tablewright.sources.storage import is_folder
 from tablewright.sources.tables import load_table, table_path
 from tablewright.sources.versioned import VersionedTable
 from tablewright.streaming.live import LiveTable
@@ -30,17 +31,20 @@ def replay_table(
     work_dir: str,
     columns: Sequence[str] = ("*",),
     batches: int = BATCHES,
+    may_grow: bool = False,
 ) -> DataFrame:
     """The table's ``columns`` as a stream of ``batches`` or more batches, with the declared types.
 
     A table of enough files is read where it lies, and files added to it later join the stream. A
     stream cannot divide a file, so any other table is copied to smaller files in ``work_dir``. That
-    happens only once, so that a stream that resumes finds the files it knows.
+    happens only once, so that a stream that resumes finds the files it knows. A folder that
+    ``may_grow`` is always read where it lies, even if that gives fewer batches.
     """
     table = load_table(spark, data_dir, name).select(*columns)
     files, folder = table.inputFiles(), table_path(data_dir, name)
     copy = VersionedTable(spark, f"{work_dir}/pieces", table.schema)
-    if len(files) < batches or copy.exists():
+    in_place = len(files) >= batches or (may_grow and is_folder(spark, folder))
+    if copy.exists() or not in_place:
         files = _pieces(table, copy, batches)
         folder = unquote(files[0]).rpartition("/")[0]
     return (
@@ -59,9 +63,13 @@ def catch_up_with_table(
     work_dir: str | None = None,
     columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Stream the table into the live table that ``maintain`` makes, and return its rows."""
+    """Stream the table into the live table that ``maintain`` makes, and return its rows.
+
+    A caller who names a ``work_dir`` means to come back, so the table may grow in the meantime.
+    """
+    may_grow = work_dir is not None
     work_dir = work_dir or fresh_folder(spark, f"{name}-stream")
-    arrivals = replay_table(spark, data_dir, name, work_dir, columns)
+    arrivals = replay_table(spark, data_dir, name, work_dir, columns, may_grow=may_grow)
     return maintain(arrivals, f"{work_dir}/result").catch_up()
 
 
