@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import named
 from tablewright.functions.numeric import exact_sum
-from tablewright.operators.quantiles import value_counts, values_at
+from tablewright.operators.quantiles import VALUE, WEIGHT, value_counts, values_at
 from tablewright.plans.workspace import materialize
 from tablewright.sources.local import table_from_rows
 
@@ -24,7 +24,7 @@ def find_bands(df: DataFrame, column: str, n_bands: int, iterations: int) -> Dat
     if n_bands < 1 or iterations < 1:
         raise ValueError("at least one band and one iteration are needed")
     counts = materialize(value_counts(df.filter(named(column).isNotNull()), column))
-    n_values = counts.agg(F.sum("weight")).first()[0]
+    n_values = counts.agg(F.sum(WEIGHT)).first()[0]
     if not n_values:
         return table_from_rows(df.sparkSession, [], _SCHEMA)
 
@@ -42,7 +42,7 @@ def find_bands(df: DataFrame, column: str, n_bands: int, iterations: int) -> Dat
 
 def _assign(counts: DataFrame, centres: Sequence[float]) -> dict[int, Row]:
     """One iteration: a result row for each band that is nearest to some value."""
-    value, weight = F.col("value"), F.col("weight")
+    value, weight = F.col(VALUE), F.col(WEIGHT)
     distances = F.array(*(F.abs(value - centre) for centre in centres))
     nearest = F.array_position(distances, F.array_min(distances))
     summary = counts.groupBy(nearest.alias("band")).agg(

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tablewright.functions.aggregates import varies
 from tablewright.functions.names import named
 from tablewright.operators.joins import GroupJoin
-from tablewright.operators.quantiles import value_counts
+from tablewright.operators.quantiles import VALUE, WEIGHT, value_counts
 from tablewright.plans.sizing import MAX_ROWS_PER_TASK, Workload
 from tablewright.plans.workspace import materialize
 
@@ -38,9 +38,9 @@ def clipped_means(
     """
     if deviations < 1:
         raise ValueError("clipping below one deviation could drop every value")
-    values = df.select(*map(named, groups), named(column).cast("double").alias("value"))
-    values = values.filter(F.col("value").isNotNull())
-    counts = materialize(value_counts(values, "value", groups))
+    values = df.select(*map(named, groups), named(column).cast("double").alias(VALUE))
+    values = values.filter(F.col(VALUE).isNotNull())
+    counts = materialize(value_counts(values, VALUE, groups))
     widest = counts.groupBy(*map(named, groups)).count().agg(F.max("count")).first()[0] or 0
     if widest <= max_distinct_per_task:
         return _clip_counts(counts, groups, deviations, max_passes)
@@ -51,13 +51,16 @@ def _clip_counts(
     counts: DataFrame, groups: Sequence[str], deviations: float, max_passes: int
 ) -> DataFrame:
     """Give each task a bucket of whole groups, all of which it clips at once."""
+    # ``applyInArrow`` cannot take column names with dots.
+    keys = [f"_key_{place}" for place in range(len(groups))]
+    counts = counts.toDF(*keys, VALUE, WEIGHT)
 
     def clip(bucket: pa.Table) -> pa.Table:
-        by_group = bucket.sort_by("value").group_by(list(groups), use_threads=False)
-        lists = by_group.aggregate([("value", "list"), ("weight", "list")])
-        group = pc.list_parent_indices(lists["value_list"]).to_numpy()
-        value = pc.list_flatten(lists["value_list"]).to_numpy()
-        weight = pc.list_flatten(lists["weight_list"]).to_numpy()
+        by_group = bucket.sort_by(VALUE).group_by(keys, use_threads=False)
+        lists = by_group.aggregate([(VALUE, "list"), (WEIGHT, "list")])
+        group = pc.list_parent_indices(lists[f"{VALUE}_list"]).to_numpy()
+        value = pc.list_flatten(lists[f"{VALUE}_list"]).to_numpy()
+        weight = pc.list_flatten(lists[f"{WEIGHT}_list"]).to_numpy()
 
         n_values = np.bincount(group, weight)
         passes = np.zeros(len(lists), np.int32)
@@ -75,18 +78,19 @@ def _clip_counts(
             "n_dropped": (n_values - n_kept).astype(np.int64),
             "mean": np.bincount(group, weight * value) / n_kept,
         }
-        return pa.table({name: lists[name] for name in groups} | result)
+        return pa.table({name: lists[name] for name in keys} | result)
 
-    bucket = F.pmod(F.xxhash64(*map(named, groups)), F.lit(Workload.of(counts).n_tasks))
-    schema = StructType([*(counts.schema[name] for name in groups), *StructType.fromDDL(_RESULT)])
-    return counts.groupBy(bucket).applyInArrow(clip, schema)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(Workload.of(counts).n_tasks))
+    schema = StructType([*(counts.schema[name] for name in keys), *StructType.fromDDL(_RESULT)])
+    clipped = counts.groupBy(bucket).applyInArrow(clip, schema)
+    return clipped.withColumnsRenamed(dict(zip(keys, groups)))
 
 
 def _clip_by_aggregating(
     values: DataFrame, groups: Sequence[str], deviations: float, max_passes: int
 ) -> DataFrame:
     """Keep only a summary per group: the values still kept are those from ``_low`` to ``_high``."""
-    keys, value, n_kept = [named(name) for name in groups], F.col("value"), F.count("*")
+    keys, value, n_kept = [named(name) for name in groups], F.col(VALUE), F.count("*")
     summary = [
         n_kept.alias("n_kept"),
         F.avg(value).alias("mean"),

@@ -47,7 +47,7 @@ class TwoWayModel:
         if self.sweeps < 1:
             raise ValueError("at least one sweep is needed")
         rows = df.filter(y.isNotNull()).select(
-            named(self.first), named(self.second), F.lit(1).alias("n_rows"), y.alias("total")
+            named(self.first), named(self.second), F.lit(1).alias("n_rows"), y.alias("_sum")
         )
         try:
             levels = collect_all(rows.groupBy(named(self.first)).agg(*_sums()), self.few_levels)
@@ -63,32 +63,35 @@ class TwoWayModel:
             table = [(level[0], *value) for level, value in zip(levels, values)]
             return table_from_rows(rows.sparkSession, table, schema)
 
-        numbers = level_table("number int", [(number,) for number in range(len(levels))])
+        numbers = level_table("_number int", [(number,) for number in range(len(levels))])
         seconds = materialize(
             join_on_equal(rows, F.broadcast(numbers), [self.first])
-            .groupBy(named(self.second), "number")
+            .groupBy(named(self.second), "_number")
             .agg(*_sums())
             .groupBy(named(self.second))
-            .agg(*_sums(), F.collect_list(F.struct("number", "n_rows")).alias("cells"))
+            .agg(*_sums(), F.collect_list(F.struct("_number", "n_rows")).alias("_cells"))
         )
-        mean = sum(level.total for level in levels) / max(1, sum(level.n_rows for level in levels))
+        n_rows = sum(level.n_rows for level in levels)
+        mean = sum(level["_sum"] for level in levels) / max(1, n_rows)
 
         def sweep(explained: dict[int, float]) -> tuple[list[float], DataFrame]:
             firsts = [
-                _effect(level.total, level.n_rows, mean, explained.get(number, 0.0))
+                _effect(level["_sum"], level.n_rows, mean, explained.get(number, 0.0))
                 for number, level in enumerate(levels)
             ]
             known = constant_array(firsts)
             by_first = F.aggregate(
-                "cells", F.lit(0.0), lambda so_far, cell: so_far + cell.n_rows * known[cell.number]
+                "_cells",
+                F.lit(0.0),
+                lambda so_far, cell: so_far + cell["n_rows"] * known[cell["_number"]],
             )
-            effect = _effect(F.col("total"), F.col("n_rows"), mean, by_first)
+            effect = _effect(F.col("_sum"), F.col("n_rows"), mean, by_first)
             return firsts, seconds.withColumn("effect", effect)
 
         firsts, fitted = sweep({})
         for _ in range(self.sweeps - 1):
-            cells = fitted.select("effect", F.inline("cells"))
-            firsts, fitted = sweep(dict(cells.groupBy("number").agg(_explained()).collect()))
+            cells = fitted.select("effect", F.inline("_cells"))
+            firsts, fitted = sweep(dict(cells.groupBy("_number").agg(_explained()).collect()))
 
         counted = [(level.n_rows, effect) for level, effect in zip(levels, firsts)]
         effects = {
@@ -101,10 +104,10 @@ class TwoWayModel:
         """Store one row per pair of levels and join each factor's effects to it in turn."""
         factors = (self.first, self.second)
         cells = materialize(rows.groupBy(*map(named, factors)).agg(*_sums()))
-        mean = cells.agg(F.sum("total") / F.sum("n_rows")).first()[0]
+        mean = cells.agg(F.sum("_sum") / F.sum("n_rows")).first()[0]
 
         def effects_of(factor: str, cells_with_other_effect: DataFrame) -> DataFrame:
-            effect = _effect(F.sum("total"), F.sum("n_rows"), mean, _explained())
+            effect = _effect(F.sum("_sum"), F.sum("n_rows"), mean, _explained())
             levels = cells_with_other_effect.groupBy(named(factor))
             return materialize(levels.agg(F.sum("n_rows").alias("n_rows"), effect.alias("effect")))
 
@@ -123,7 +126,7 @@ def _effect(total, n_rows, mean, explained):
 
 
 def _sums() -> list[Column]:
-    return [F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total")]
+    return [F.sum("n_rows").alias("n_rows"), F.sum("_sum").alias("_sum")]
 
 
 def _explained() -> Column:

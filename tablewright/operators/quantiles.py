@@ -13,14 +13,17 @@ from tablewright.functions.names import named
 from tablewright.operators.ordering import asc
 from tablewright.operators.slicing import PLACE, Slices
 
+VALUE = "_value"
+WEIGHT = "_weight"
+
 
 def value_counts(df: DataFrame, column: str, groups: Sequence[str] = ()) -> DataFrame:
-    """Each distinct ``value`` of ``column`` per group, and its ``weight``: how often it occurs.
+    """Each distinct ``VALUE`` of ``column`` per group, and its ``WEIGHT``: how often it occurs.
 
     Null has the weight 0, which keeps a group without values in the table.
     """
-    return df.groupBy(*map(named, groups), named(column).alias("value")).agg(
-        F.count(named(column)).alias("weight")
+    return df.groupBy(*map(named, groups), named(column).alias(VALUE)).agg(
+        F.count(named(column)).alias(WEIGHT)
     )
 
 
@@ -31,20 +34,20 @@ def exact_median(df: DataFrame, column: str, groups: Sequence[str] = ()) -> Data
     Equal values are counted first only in the large groups; elsewhere that would save little.
     """
     keys, value = [named(name) for name in groups], named(column)
-    rows = df.select(*keys, value.alias("value"), value.isNotNull().cast("bigint").alias("weight"))
-    slices = Slices.of(rows, [asc("value")], groups)
+    rows = df.select(*keys, value.alias(VALUE), value.isNotNull().cast("bigint").alias(WEIGHT))
+    slices = Slices.of(rows, [asc(VALUE)], groups)
     placed, is_large = slices.place(rows), F.col(PLACE)["divided"]
-    weight = F.sum("weight").alias("weight")
-    large = placed.filter(is_large).groupBy(*keys, "value", PLACE).agg(weight)
+    weight = F.sum(WEIGHT).alias(WEIGHT)
+    large = placed.filter(is_large).groupBy(*keys, VALUE, PLACE).agg(weight)
     runs = _with_places(large.unionByName(placed.filter(~is_large)), large, slices)
 
-    lower = F.shiftright(F.col("total") + 1, 1)
-    upper = F.shiftright(F.col("total"), 1) + 1
+    lower = F.shiftright(F.col("_n") + 1, 1)
+    upper = F.shiftright(F.col("_n"), 1) + 1
     return (
-        runs.filter(_holds(lower) | _holds(upper) | (F.col("total") == 0))
+        runs.filter(_holds(lower) | _holds(upper) | (F.col("_n") == 0))
         .groupBy(*keys)
         .agg(
-            F.zeroifnull(F.max("total")).alias("count"),
+            F.zeroifnull(F.max("_n")).alias("count"),
             ((_value_at(lower).cast("double") + _value_at(upper)) / 2).alias("median"),
         )
     )
@@ -52,30 +55,30 @@ def exact_median(df: DataFrame, column: str, groups: Sequence[str] = ()) -> Data
 
 def values_at(counts: DataFrame, places: Sequence[int]) -> list:
     """The values at ``places``, from 1 in ascending order, of ungrouped ``value_counts``."""
-    slices = Slices.of(counts, [asc("value")])
+    slices = Slices.of(counts, [asc(VALUE)])
     placed = slices.place(counts)
     runs = _with_places(placed, placed, slices)
     return list(runs.agg(*(_value_at(F.lit(place)) for place in places)).first())
 
 
 def _with_places(placed: DataFrame, divided: DataFrame, slices: Slices) -> DataFrame:
-    """Add the ``last`` place that each row takes in its group, and the group's ``total``.
+    """Add the ``_last`` place that each row takes in its group, and the group's size ``_n``.
 
     ``divided`` holds at least those rows of ``placed`` whose group spans several slices.
     """
     so_far = slices.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = slices.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = slices.distribute(placed).withColumns(
-        {"last": F.sum("weight").over(so_far), "total": F.sum("weight").over(whole)}
+        {"_last": F.sum(WEIGHT).over(so_far), "_n": F.sum(WEIGHT).over(whole)}
     )
-    return slices.with_offsets(local, divided, F.col("weight")).withColumns(
-        {"last": F.col("last") + F.col("_offset"), "total": F.coalesce("_total", "total")}
+    return slices.with_offsets(local, divided, F.col(WEIGHT)).withColumns(
+        {"_last": F.col("_last") + F.col("_offset"), "_n": F.coalesce("_total", "_n")}
     )
 
 
 def _holds(place: Column) -> Column:
-    return (F.col("last") - F.col("weight") < place) & (place <= F.col("last"))
+    return (F.col("_last") - F.col(WEIGHT) < place) & (place <= F.col("_last"))
 
 
 def _value_at(place: Column) -> Column:
-    return F.max(F.when(_holds(place), F.col("value")))
+    return F.max(F.when(_holds(place), F.col(VALUE)))
