@@ -13,7 +13,8 @@ from tablewright.plans.barrier import in_new_code_stage, with_column_once
 from tablewright.plans.sizing import Workload
 
 _COMPARISONS_PER_STAGE = 12
-_MICROSECONDS = {
+_LOSSLESS = {
+    "mode": "FAILFAST",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
@@ -42,7 +43,7 @@ class Cuts:
             .withColumn("_tile", F.ntile(workload.n_tasks).over(in_order))
             .withColumn("_ends_tile", F.lead("_tile").over(in_order) != F.col("_tile"))
             .filter("_ends_tile")
-            .select("_tile", F.to_json(F.struct(*map(named, df.columns)), _MICROSECONDS))
+            .select("_tile", F.to_json(F.struct(*map(named, df.columns)), _LOSSLESS))
         )
         return cls(order, df.schema, [key for _, key in sorted(cuts.collect())])
 
@@ -69,4 +70,4 @@ class Cuts:
         return with_column_once(df, name, branch)
 
     def _constant(self, keys: Sequence[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(self.schema), _MICROSECONDS)
+        return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(self.schema), _LOSSLESS)

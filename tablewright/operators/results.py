@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import named
+from tablewright.functions.names import named, unique_names
 from tablewright.operators.ordering import Order, sort_columns
 from tablewright.sources.local import table_from_rows
 
@@ -64,8 +64,9 @@ def preview(
 ) -> Preview:
     """The first ``max_rows`` rows under ``order``, or any ``max_rows`` rows without one."""
     ordered = df.orderBy(*sort_columns(order)) if order else df
-    cells = [_display_text(named(name), width).alias(name) for name in df.columns]
-    rows = ordered.limit(max_rows + 1).select(*cells).collect()
+    names = unique_names(df.columns)
+    cells = [_display_text(named(name), width).alias(name) for name in names]
+    rows = ordered.limit(max_rows + 1).toDF(*names).select(*cells).collect()
     return Preview(df.columns, [tuple(row) for row in rows[:max_rows]], len(rows) > max_rows)
 
 

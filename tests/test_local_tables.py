@@ -62,6 +62,11 @@ def test_preview_draws_a_grid_and_says_that_there_is_more(spark):
     assert not preview(table, max_rows=3).has_more
 
 
+def test_preview_shows_columns_that_share_a_name(spark):
+    shown = preview(spark.sql("SELECT 1 AS a, 2 AS a"))
+    assert (shown.columns, shown.cells) == (["a", "a"], [("1", "2")])
+
+
 def test_schema_rows_tell_nullability(spark):
     table = spark.range(0).selectExpr("id", "nullif(id, 1) AS other")
     assert_rows(schema_rows(table), [(0, "id", "bigint", False), (1, "other", "bigint", True)])
