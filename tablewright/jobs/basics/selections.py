@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.jobs.catalog import job
 from tablewright.jobs.terms import is_high_earner
 from tablewright.operators.ordering import asc, desc
-from tablewright.operators.ranking import first_row, sorted_with_position
+from tablewright.operators.ranking import first_row, front_runners, sorted_with_position
 from tablewright.operators.results import preview
 from tablewright.sources.tables import load_table, stored_row_hash
 
@@ -72,7 +72,7 @@ def first_person_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     persons = load_table(spark, data_dir, "persons")
     others = [asc(name) for name in persons.columns if name != "salary"]
-    return first_row(persons, [desc("salary"), *others])
+    return first_row(front_runners(persons, desc("salary"), 1), [desc("salary"), *others])
 
 
 @job

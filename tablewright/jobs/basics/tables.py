@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tablewright.jobs.catalog import job
 from tablewright.operators.ordering import asc
 from tablewright.operators.profile import per_table
-from tablewright.operators.results import ResultTooLarge, collect_all, preview, schema_rows
+from tablewright.operators.ranking import front_runners
+from tablewright.operators.results import (
+    PREVIEW_ROWS,
+    ResultTooLarge,
+    collect_all,
+    preview,
+    schema_rows,
+)
 from tablewright.plans.sizing import Workload
 from tablewright.sources.local import UnknownType, table_from_rows, table_from_values
 from tablewright.sources.tables import SCHEMAS, load_as_stored, load_table
@@ -69,7 +76,8 @@ def collect_rows(spark: SparkSession, data_dir: str, max_rows: int = 1000) -> Da
 @job
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the 20 staff with the lowest ids as a grid of short text cells, and return them."""
-    shown = preview(load_table(spark, data_dir, "staff"), [asc("staff_id")])
+    staff, by_id = load_table(spark, data_dir, "staff"), asc("staff_id")
+    shown = preview(front_runners(staff, by_id, PREVIEW_ROWS + 1), [by_id])
     print(shown)
     return table_from_rows(
         spark,

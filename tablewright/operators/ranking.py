@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import named
 from tablewright.operators.joins import join_on_equal
-from tablewright.operators.ordering import Order, group_window, reverse, sort_columns
+from tablewright.operators.ordering import Order, SortKey, group_window, reverse, sort_columns
 from tablewright.operators.slicing import PLACE, WORKING_COLUMNS, Slices
 from tablewright.plans.sizing import fits_broadcast, fits_task
 from tablewright.plans.workspace import materialize
@@ -88,6 +88,20 @@ def first_row(df: DataFrame, order: Order) -> DataFrame:
     return df.orderBy(*sort_columns(order)).limit(1)
 
 
+def front_runners(df: DataFrame, key: SortKey, k: int) -> DataFrame:
+    """The first ``k`` rows of a stored table by an integer ``key``, with all ties, in no order.
+
+    Only the key is read in full. Its ``k``-th value then lets Parquet skip most of the other
+    columns, which ``orderBy`` and ``limit`` would decode for every row.
+    """
+    value = named(key.name)
+    leading = df.select(value).orderBy(*sort_columns([key])).take(k)
+    last = leading[-1][0] if leading else None
+    if key.descending:
+        return df if last is None else df.filter(value >= last)
+    return df.filter(value.isNull() | (value <= F.lit(last)))
+
+
 def rows_at(df: DataFrame, order: Order, indexes: Collection[int]) -> dict[int, Row]:
     """The rows at ``indexes``, which count from 0, or from -1 for the last row.
 

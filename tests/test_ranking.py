@@ -16,6 +16,7 @@ from tablewright.operators.ordering import asc, desc, sort_columns
 from tablewright.operators.quantiles import exact_median, value_counts, values_at
 from tablewright.operators.ranking import (
     first_row,
+    front_runners,
     rank_categories,
     rows_at,
     sorted_with_position,
@@ -190,6 +191,14 @@ def test_rows_are_found_at_any_depth(skewed, indexes):
     assert rows_at(skewed, order, indexes) == {index: ordered[index] for index in indexes}
 
 
+@pytest.mark.parametrize("k", [1, 3, 5, 9])
+@pytest.mark.parametrize("key", [asc("value"), desc("value")])
+def test_front_runners_are_the_rows_up_to_rank_k(spark, key, k):
+    table = table_from_values(spark, [None, 7, MIN_LONG, 7, None, 2])
+    expected = plainly(table, F.rank(), [key]).filter(F.col("plain") <= k).drop("plain")
+    assert_rows(front_runners(table, key, k), expected.collect())
+
+
 def test_indexes_beyond_the_table_are_left_out(spark, skewed):
     assert rows_at(skewed, [asc("id")], [N_ROWS, -N_ROWS - 1]) == {}
     assert list(rows_at(spark.range(2), [asc("id")], [1, 2, -3])) == [1]
