@@ -95,10 +95,10 @@ def _inspect(arguments: argparse.Namespace) -> int:
 
 
 def _deliver(result: DataFrame, output: str | None) -> int:
-    if output is None:
-        print(preview(result))
-    else:
+    if output is not None:
         result.write.parquet(output)
+    elif result.columns:
+        print(preview(result))
     return 0
 
 

@@ -30,7 +30,8 @@ def stream_people_ingest(
 
     Blank and damaged lines give no row. A repeat is recognised however much later it comes.
     """
-    return catch_up_with_table(spark, data_dir, "people_lines", live_people, work_dir)
+    columns = ["line_id", "received_at", "line"]
+    return catch_up_with_table(spark, data_dir, "people_lines", live_people, work_dir, columns)
 
 
 def live_daily_salaries(lines: DataFrame, folder: str) -> LiveTable:
