@@ -47,6 +47,11 @@ class Cuts:
         )
         return cls(order, df.schema, [key for _, key in sorted(cuts.collect())])
 
+    @property
+    def repeat(self) -> bool:
+        """Whether two cuts are equal, which shows a tie of more than one task's share."""
+        return len(set(self.keys)) < len(self.keys)
+
     def at(self, index: Column) -> Column:
         """The cut at ``index``, from 0, as a struct; null beyond either end."""
         return F.get(self._constant(self.keys), index)

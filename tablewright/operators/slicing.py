@@ -41,11 +41,13 @@ class Slices:
     n_rows: int
 
     @classmethod
-    def of(cls, df: DataFrame, order: Order, groups: Sequence[str] = ()) -> "Slices":
+    def of(
+        cls, df: DataFrame, order: Order, groups: Sequence[str] = (), wide: bool = False
+    ) -> "Slices":
         """Count ``df`` and sample its key columns to place the cuts."""
         hashed, full_order = _by_group_hash(df, order, groups)
         keys = hashed.select(*map(named, dict.fromkeys(key.name for key in full_order)))
-        workload = Workload.of(keys)
+        workload = Workload.of(keys, wide)
         return cls(groups, order, Cuts.draw(keys, full_order, workload), workload.n_rows)
 
     @property

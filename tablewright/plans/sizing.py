@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -32,12 +32,18 @@ class Workload:
     n_tasks: int
 
     @classmethod
-    def of(cls, df: DataFrame) -> "Workload":
-        """Count ``df`` and plan a few tasks per core, or as many as keep each a sensible size."""
+    def of(cls, df: DataFrame, wide: bool = False) -> "Workload":
+        """Count ``df`` and plan a few tasks per core, or as many as keep each a sensible size.
+
+        A count says little about ``wide`` rows, such as documents, so these get at least the
+        session's number of shuffle partitions.
+        """
         n_rows = df.count()
         cores = df.sparkSession.sparkContext.defaultParallelism
         per_core = min(max(1, n_rows // (cores * _QUICKLY_SORTED_ROWS)), _TASKS_PER_CORE)
         wanted = max(per_core * cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+        if wide:
+            wanted = max(wanted, shuffle_partitions(df.sparkSession))
         return cls(n_rows, max(1, min(wanted, MAX_TASKS, n_rows // MIN_ROWS_PER_TASK)))
 
     def sample(self, df: DataFrame, per_task: int = SAMPLED_ROWS_PER_TASK) -> DataFrame:
@@ -47,6 +53,11 @@ class Workload:
         return df.sample(fraction=fraction, seed=_SAMPLE_SEED).limit(2 * wanted)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session was given for its largest table."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_bounded_parts(df: DataFrame) -> DataFrame:
     """``df`` in at most ``MAX_TASKS`` partitions, without a shuffle.
 

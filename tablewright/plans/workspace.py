@@ -39,3 +39,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return it with its lineage cut."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that later steps read only the columns they need."""
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
