@@ -4,8 +4,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import recipe
+from tablewright.llm.language_model import train_language_model
+from tablewright.llm.licenses import scan_licenses
+from tablewright.llm.near_duplicates import MinHashDedup
+from tablewright.llm.pii import replace_personal_data
+from tablewright.llm.projection_forest import ProjectionForest
 from tablewright.llm.sharding import assign_shards
-from tablewright.llm.tables import load_corpus_table
+from tablewright.llm.tables import is_held_out, load_corpus_table
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each text is under an n-gram model of the corpus, and under its unigram base."""
+    docs = load_corpus_table(spark, data_dir, "documents")
+    held_out = is_held_out(recipe.LANGUAGE_MODEL_FOLDS)
+    model = train_language_model(docs.filter(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is toxic, and the word that speaks most for it."""
+    docs = load_corpus_table(spark, data_dir, "documents")
+    held_out = is_held_out(recipe.TOXICITY_FOLDS).alias("held_out")
+    scored = recipe.toxicity_model(docs, data_dir).score(docs)
+    return scored.select("doc_id", held_out, "score", "predicted", "evidence")
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return MinHashDedup().components(load_corpus_table(spark, data_dir, "documents"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's most extensive licence finding, null without one, and all its licences."""
+    scanned = scan_licenses(load_corpus_table(spark, data_dir, "documents"))
+    main = F.get("licenses", 0)
+    return scanned.select(
+        "doc_id",
+        *(main[name].alias(name) for name in ("license", "dice", "first_sentence", "last_sentence")),
+        F.size("licenses").alias("n_findings"),
+        F.array_join(F.sort_array(F.array_distinct("licenses.license")), " ").alias("all_licenses"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training windows, with its ids' checksum."""
+    pieces = recipe.pack_windows(load_corpus_table(spark, data_dir, "documents"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source"
+    )
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with surrogates for its personal data, and how many of which kinds it got."""
+    docs = load_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, recipe.surrogate_key(spark)).select(
+        "doc_id",
+        "text",
+        F.size("pii").alias("n_replaced"),
+        F.array_join(F.sort_array(F.array_distinct("pii.kind")), " ").alias("kinds"),
+    )
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +108,8 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "row_number",
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near duplicates, its group, and whether it is the one to keep."""
+    return ProjectionForest().components(load_corpus_table(spark, data_dir, "embeddings"))

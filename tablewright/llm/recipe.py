@@ -1,8 +1,16 @@
 """The production settings that the queries and the corpus pipeline share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tablewright.llm.curriculum import Curriculum, plan_curriculum, rotating_schedules
+from tablewright.llm.packing import pack
+from tablewright.llm.tables import is_held_out, load_corpus_table
+from tablewright.llm.tokenization import read_tokenizer
+from tablewright.llm.toxicity import ToxicityModel, train_toxicity_model
+
+# One document in so many is kept out of each model's training, to measure the model on.
+LANGUAGE_MODEL_FOLDS = 10
+TOXICITY_FOLDS = 5
 
 N_SHARDS = 8
 
@@ -12,7 +20,32 @@ SCHEDULES = ((4.5, 2.5, 2.5), (0.5, 0.5, 2.5), (1.0, 3.0, 1.0))
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 
+TOKENIZER = "byte_bpe_50k.json"
+END_ID = 1
+WINDOW = 2048
+
+SURROGATE_KEY_SETTING = "spark.tablewright.surrogates.secret"
+_DEMONSTRATION_KEY = "demonstration key, known to everyone"
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. Set ``SURROGATE_KEY_SETTING`` for any real corpus."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, _DEMONSTRATION_KEY)
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The classifier learned from the folder's labels for ``docs``, but for the held-out fold."""
+    labels = load_corpus_table(docs.sparkSession, data_dir, "labels")
+    return train_toxicity_model(docs, labels.filter(~is_held_out(TOXICITY_FOLDS)))
+
 
 def plan_mix(docs: DataFrame) -> Curriculum:
     """The curriculum in which the sources take turns at fading, peaking late and peaking midway."""
     return plan_curriculum(docs, rotating_schedules(docs, SCHEDULES), MIX_BUDGET, MAX_EPOCHS)
+
+
+def pack_windows(
+    docs: DataFrame, order: Column | None = None, phase: Column | None = None
+) -> DataFrame:
+    """The pieces of training windows that each hold the sources in the proportions of ``docs``."""
+    return pack(docs, read_tokenizer(TOKENIZER), END_ID, WINDOW, order=order, phase=phase)
