@@ -50,12 +50,12 @@ def pack(
     ids under ``tokenizer`` (see ``read_tokenizer``) and then ``end_id``. Every id lies in exactly
     one piece, and only the last window is short.
 
-    Each window holds each source within two tokens of its share. Shares follow ``weights`` for as
-    long as the sources last, and the rest fill the windows after that. By default they follow the
-    sources' sizes, so that all last to the end. Sources with a share below 1/256, or without a
-    weight, are held to their joint share. Within a source, documents queue up by ``order``, by
-    default a hash of the id. If an integer ``phase`` is given, the phases are packed one after the
-    other, each to its own proportions; there may be ``MAX_PHASES``.
+    In any window or run of windows, a source misses its share by at most one token for each source.
+    Shares follow ``weights`` for as long as the sources last, and the rest fill the windows after
+    that. By default they follow the sources' sizes, so that all last to the end. Sources with a
+    share below 1/256, or without a weight, are held to their joint share. Within a source,
+    documents queue up by ``order``, by default a hash of the id. If an integer ``phase`` is given,
+    up to ``MAX_PHASES`` phases are packed one after the other, each to its own proportions.
 
     A null or empty text is just ``end_id``, and a long one spans many windows. Null is a source
     like any other. Repeated rows, and rows with null or shared ids, are each packed; their

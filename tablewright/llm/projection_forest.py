@@ -42,14 +42,15 @@ _FURTHER_LEVELS, _FURTHER_PASSES = 3, 3
 class ProjectionForest:
     """Links vectors whose cosine, in double precision, is at least ``threshold``.
 
-    The trees are deep enough for leaves of about ``leaf_size`` vectors, and so many that a pair
-    right at the threshold is missed with a chance of about ``miss_probability``. ``spill`` is the
-    overlap on each side of a plane, as a share of such a pair's usual distance across it. Leaves
-    that no plane divides are compared completely, in tiles of two blocks of ``block_vectors``.
+    The trees are deep enough for leaves of about ``leaf_size`` vectors, and deeper where vectors
+    crowd. There are so many that even in the deepest leaves a pair right at the threshold is missed
+    with a chance of about ``miss_probability``. ``spill`` is the overlap on each side of a plane, as
+    a share of such a pair's usual distance across it. Leaves that no plane divides are compared
+    completely, in tiles of two blocks of ``block_vectors``.
     """
 
     threshold: float = 0.95
-    miss_probability: float = 1e-3
+    miss_probability: float = 0.01
     leaf_size: int = 128
     spill: float = 0.25
     block_vectors: int = 512
@@ -98,7 +99,7 @@ class ProjectionForest:
         gap = 2 * self.spill
         beyond_gap = normal.pdf(gap) - gap * (1 - normal.cdf(gap))
         parted_by_a_plane = min(2 * normal.pdf(0) * self._distance * beyond_gap, 0.5)
-        together = (1 - parted_by_a_plane) ** depth
+        together = (1 - parted_by_a_plane) ** (depth + _FURTHER_LEVELS * _FURTHER_PASSES)
         n_trees = math.ceil(math.log(self.miss_probability) / math.log1p(-together))
         return max(n_trees, _MIN_TREES), depth
 
