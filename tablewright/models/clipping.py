@@ -1,116 +1,108 @@
 """Means that outliers cannot distort, by sigma clipping."""
 
 from collections.abc import Sequence
+from fractions import Fraction
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType
 
-from tablewright.functions.aggregates import varies
 from tablewright.functions.names import named
 from tablewright.operators.joins import GroupJoin
 from tablewright.operators.quantiles import VALUE, WEIGHT, value_counts
-from tablewright.plans.sizing import MAX_ROWS_PER_TASK, Workload
 from tablewright.plans.workspace import materialize
 
-_RESULT = "passes int, n_kept bigint, n_dropped bigint, mean double"
+_EXACT = "decimal(38,0)"
+_HALF_BITS = 32
 
 
 def clipped_means(
-    df: DataFrame,
-    column: str,
-    groups: Sequence[str],
-    deviations: float = 3.0,
-    max_passes: int = 10,
-    max_distinct_per_task: int = MAX_ROWS_PER_TASK,
+    df: DataFrame, column: str, groups: Sequence[str], deviations: float = 3.0, max_passes: int = 10
 ) -> DataFrame:
-    """Per group with values, the ``mean`` of those that survive clipping.
+    """Per group with values in the integer ``column``, the ``mean`` of those that survive clipping.
 
     A pass drops for good the values that lie more than ``deviations`` sample standard deviations
     from the mean of those still kept. ``passes`` counts the passes that dropped something, and
     ``n_kept`` and ``n_dropped`` count the values at the end.
 
-    Equal values are counted first. If that leaves no group with more than ``max_distinct_per_task``
-    entries, all passes run on those counts in one stage. Otherwise each pass is an aggregation.
+    Equal values are counted first, and each pass is one aggregation of those counts. Its sums are
+    exact, so neither the row order nor any other group affects a result. The limit is tested in
+    integers too, unless a group is so spread out that this takes over 38 digits.
     """
     if deviations < 1:
         raise ValueError("clipping below one deviation could drop every value")
-    values = df.select(*map(named, groups), named(column).cast("double").alias(VALUE))
-    values = values.filter(F.col(VALUE).isNotNull())
-    counts = materialize(value_counts(values, VALUE, groups))
-    widest = counts.groupBy(*map(named, groups)).count().agg(F.max("count")).first()[0] or 0
-    if widest <= max_distinct_per_task:
-        return _clip_counts(counts, groups, deviations, max_passes)
-    return _clip_by_aggregating(values, groups, deviations, max_passes)
-
-
-def _clip_counts(
-    counts: DataFrame, groups: Sequence[str], deviations: float, max_passes: int
-) -> DataFrame:
-    """Give each task a bucket of whole groups, all of which it clips at once."""
-    # ``applyInArrow`` cannot take column names with dots.
-    keys = [f"_key_{place}" for place in range(len(groups))]
-    counts = counts.toDF(*keys, VALUE, WEIGHT)
-
-    def clip(bucket: pa.Table) -> pa.Table:
-        by_group = bucket.sort_by(VALUE).group_by(keys, use_threads=False)
-        lists = by_group.aggregate([(VALUE, "list"), (WEIGHT, "list")])
-        group = pc.list_parent_indices(lists[f"{VALUE}_list"]).to_numpy()
-        value = pc.list_flatten(lists[f"{VALUE}_list"]).to_numpy()
-        weight = pc.list_flatten(lists[f"{WEIGHT}_list"]).to_numpy()
-
-        n_values = np.bincount(group, weight)
-        passes = np.zeros(len(lists), np.int32)
-        for _ in range(max_passes):
-            n = np.bincount(group, weight)[group]
-            square = (value - np.bincount(group, weight * value)[group] / n) ** 2
-            far = square * (n - 1) > deviations**2 * np.bincount(group, weight * square)[group]
-            passes += np.bincount(group, weight * far) > 0
-            weight = np.where(far, 0, weight)
-
-        n_kept = np.bincount(group, weight)
-        result = {
-            "passes": passes,
-            "n_kept": n_kept.astype(np.int64),
-            "n_dropped": (n_values - n_kept).astype(np.int64),
-            "mean": np.bincount(group, weight * value) / n_kept,
-        }
-        return pa.table({name: lists[name] for name in keys} | result)
-
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(Workload.of(counts).n_tasks))
-    schema = StructType([*(counts.schema[name] for name in keys), *StructType.fromDDL(_RESULT)])
-    clipped = counts.groupBy(bucket).applyInArrow(clip, schema)
-    return clipped.withColumnsRenamed(dict(zip(keys, groups)))
-
-
-def _clip_by_aggregating(
-    values: DataFrame, groups: Sequence[str], deviations: float, max_passes: int
-) -> DataFrame:
-    """Keep only a summary per group: the values still kept are those from ``_low`` to ``_high``."""
-    keys, value, n_kept = [named(name) for name in groups], F.col(VALUE), F.count("*")
-    summary = [
-        n_kept.alias("n_kept"),
-        F.avg(value).alias("mean"),
-        F.when(varies(value), deviations * F.stddev_samp(value)).alias("_reach"),
-        F.min(value).alias("_low"),
-        F.max(value).alias("_high"),
-    ]
-    start = [F.lit(0).alias("passes"), n_kept.alias("_n_values")]
-    state = materialize(values.groupBy(*keys).agg(*summary, *start))
-    join = GroupJoin(values, groups, state)
-
-    near = F.col("_reach").isNull() | (F.abs(value - F.col("mean")) <= F.col("_reach"))
-    carried = [
-        (F.max("passes") + (n_kept < F.max("n_kept")).cast("int")).alias("passes"),
-        F.max("_n_values").alias("_n_values"),
-    ]
+    if not isinstance(df.schema[column].dataType, IntegralType):
+        raise TypeError(f"{column} must hold integers, such as amounts in their smallest unit")
+    counts = materialize(value_counts(df.filter(named(column).isNotNull()), column, groups))
+    n_kept = F.sum(WEIGHT)
+    state = _summary(counts, groups, passes=F.lit(0), n_values=n_kept)
+    join = GroupJoin(counts, groups, state)
+
+    stays = F.col(VALUE).between(F.col("_low"), F.col("_high")) & ~F.coalesce(
+        _is_far(deviations, _EXACT), _is_far(deviations, "double")
+    )
+    passes = F.max("passes") + (n_kept < F.max("n_kept")).cast("int")
     for number in range(1, max_passes + 1):
-        kept = join.attach(state).filter(value.between(F.col("_low"), F.col("_high")) & near)
-        state = materialize(kept.groupBy(*keys).agg(*summary, *carried))
+        state = _summary(join.attach(state).filter(stays), groups, passes, F.max("_n_values"))
         if state.filter(F.col("passes") == number).isEmpty():
             break
-    n_dropped = F.col("_n_values") - F.col("n_kept")
-    return state.select(*keys, "passes", "n_kept", n_dropped.alias("n_dropped"), "mean")
+    return state.select(
+        *map(named, groups),
+        "passes",
+        "n_kept",
+        (F.col("_n_values") - F.col("n_kept")).alias("n_dropped"),
+        (F.col("_total").cast("double") / F.col("n_kept")).alias("mean"),
+    )
+
+
+def _summary(kept: DataFrame, groups: Sequence[str], passes: Column, n_values: Column) -> DataFrame:
+    """Each group's kept values, which are those from ``_low`` to ``_high``, as a few exact sums.
+
+    Squares of 64-bit integers would overflow, so a value is split into an upper and a lower half
+    and their three products are summed. They are then centred on the mean, rounded down.
+    """
+    upper = f"CAST(shiftright(bigint({VALUE}), {_HALF_BITS}) AS {_EXACT})"
+    lower = f"CAST(pmod({VALUE}, {2**_HALF_BITS}) AS {_EXACT})"
+    terms = {
+        "_u": upper,
+        "_l": lower,
+        "_uu": f"{upper} * {upper}",
+        "_ul": f"{upper} * {lower}",
+        "_ll": f"{lower} * {lower}",
+    }
+    steps = {
+        "_total": f"_u * {2**_HALF_BITS} + _l",
+        "_excess": "pmod(_total, n_kept)",
+        "_centre": "(_total - _excess) DIV n_kept",
+        "_cu": upper.replace(VALUE, "_centre"),
+        "_cl": lower.replace(VALUE, "_centre"),
+        "_upper_squares": "_uu - 2 * _cu * _u + n_kept * _cu * _cu",
+        "_cross_products": "_ul - _cu * _l - _cl * _u + n_kept * _cu * _cl",
+        "_lower_squares": "_ll - 2 * _cl * _l + n_kept * _cl * _cl",
+    }
+    sums = kept.groupBy(*map(named, groups)).agg(
+        passes.alias("passes"),
+        n_values.alias("_n_values"),
+        F.sum(WEIGHT).alias("n_kept"),
+        F.min(VALUE).alias("_low"),
+        F.max(VALUE).alias("_high"),
+        *(F.expr(f"sum({term} * {WEIGHT}) AS {name}") for name, term in terms.items()),
+    )
+    centred = sums.selectExpr("*", *(f"{value} AS {name}" for name, value in steps.items()))
+    return materialize(centred.drop(*terms, "_cu", "_cl"))
+
+
+def _is_far(deviations: float, number_type: str) -> Column:
+    """``(n·x − S)²·(n − 1) > k²·n·(n·Q − S²)`` for the sums S of x and Q of x²; null on overflow."""
+
+    def product(*factors: Column | int) -> Column:
+        return reduce(F.try_multiply, (F.lit(factor).cast(number_type) for factor in factors))
+
+    n, total, half = F.col("n_kept"), F.col("_excess"), 2**_HALF_BITS
+    leading = F.try_add(product(F.col("_upper_squares"), half), product(F.col("_cross_products"), 2))
+    squares = F.try_add(product(leading, half), "_lower_squares")
+    distance = F.try_subtract(product(n, F.col(VALUE).cast(_EXACT) - F.col("_centre")), total)
+    spread = F.try_subtract(product(n, squares), product(total, total))
+    k = Fraction(deviations).limit_denominator(1000)
+    return product(distance, distance, n - 1, k.denominator**2) > product(k.numerator**2, n, spread)
