@@ -2,15 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tablewright.functions.names import named
 from tablewright.operators.ordering import Order, comes_after, sort_columns
 from tablewright.plans.barrier import in_new_code_stage, with_column_once
-from tablewright.plans.sizing import Workload
+from tablewright.plans.sizing import Workload, fits_plan
+from tablewright.plans.workspace import materialize
+from tablewright.sources.local import table_from_rows
+
+MAX_CUT_BYTES = 64 * 1024 * 1024
 
 _COMPARISONS_PER_STAGE = 12
 _LOSSLESS = {
@@ -24,55 +29,77 @@ _LOSSLESS = {
 class Cuts:
     """``keys`` are JSON objects of ``schema``, sorted by ``order``.
 
-    They enter plans as constants, so where a row falls depends on nothing but its values, and a
-    task that is run again gives the same rows.
+    Where a row falls depends on nothing but its values, so a task that is run again gives the same
+    rows. A few kilobytes of cuts enter plans as constants; more are stored and broadcast once.
     """
 
+    spark: SparkSession
     order: Order
     schema: StructType
     keys: Sequence[str]
 
     @classmethod
     def draw(cls, df: DataFrame, order: Order, workload: Workload) -> "Cuts":
-        """Evenly spaced rows of a bounded sample of ``df``, which give each task an equal share."""
+        """Evenly spaced rows of a bounded sample of ``df``, which give each task an equal share.
+
+        Cuts that would exceed ``MAX_CUT_BYTES`` are thinned out, which makes the shares larger.
+        """
         if workload.n_tasks == 1:
-            return cls(order, df.schema, [])
-        in_order = Window.orderBy(*sort_columns(order))
+            return cls(df.sparkSession, order, df.schema, [])
+        in_order, by_tile = Window.orderBy(*sort_columns(order)), Window.orderBy("_tile")
+        everything = by_tile.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        n_bytes = F.sum(F.octet_length("_key"))
         cuts = (
             workload.sample(df)
             .withColumn("_tile", F.ntile(workload.n_tasks).over(in_order))
             .withColumn("_ends_tile", F.lead("_tile").over(in_order) != F.col("_tile"))
             .filter("_ends_tile")
-            .select("_tile", F.to_json(F.struct(*map(named, df.columns)), _LOSSLESS))
+            .select("_tile", F.to_json(F.struct(*map(named, df.columns)), _LOSSLESS).alias("_key"))
+            .withColumn("_stride", F.ceil(n_bytes.over(everything) * 2 / MAX_CUT_BYTES))
+            .filter("_tile % _stride = 0")
+            .withColumn("_bytes", n_bytes.over(by_tile))
+            .filter(F.col("_bytes") <= MAX_CUT_BYTES)
         )
-        return cls(order, df.schema, [key for _, key in sorted(cuts.collect())])
+        return cls(df.sparkSession, order, df.schema, [cut._key for cut in sorted(cuts.collect())])
 
     @property
     def repeat(self) -> bool:
         """Whether two cuts are equal, which shows a tie of more than one task's share."""
         return len(set(self.keys)) < len(self.keys)
 
-    def at(self, index: Column) -> Column:
-        """The cut at ``index``, from 0, as a struct; null beyond either end."""
-        return F.get(self._constant(self.keys), index)
+    def with_cut(
+        self, df: DataFrame, name: str, index: Column, first: int = 0, stride: int = 1
+    ) -> DataFrame:
+        """Add the cut at ``first + stride * index``, from 0, as a struct; null beyond either end."""
+        if self._stored is None:
+            reachable = F.lit(f"[{','.join(self.keys[first::stride])}]")
+            constant = F.from_json(reachable, ArrayType(self.schema), _LOSSLESS)
+            return df.withColumn(name, F.get(constant, index))
+        cuts = F.broadcast(self._stored.toDF("_cut_index", name))
+        return df.join(cuts, first + stride * index == F.col("_cut_index"), "left").drop("_cut_index")
 
     def with_number_passed(self, df: DataFrame, name: str) -> DataFrame:
         """Add ``name``: how many of the cuts the row sorts after.
 
         This is a binary search with one projection per step, which keeps it in generated code. A
-        step holds only the cuts that it can probe, so the plan holds each cut once.
+        step holds only the cuts that it can probe, so the plan holds each cut once at most.
         """
         branch, probe = F.col(name), F.col("_probe")
         beyond_probe = probe.isNotNull() & comes_after(self.order, probe)
         steps_per_stage = max(1, _COMPARISONS_PER_STAGE // len(self.order))
-        df = df.withColumn(name, F.lit(0))
+        # A join on a value that Spark knows to be constant would become a nested loop.
+        start = DataFrame.withColumn if self._stored is None else with_column_once
+        df = start(df, name, F.lit(0))
         for step, power in enumerate(reversed(range(len(self.keys).bit_length())), start=1):
-            probes = self._constant(self.keys[2**power - 1 :: 2 * 2**power])
-            df = df.withColumn("_probe", F.get(probes, branch))
+            df = self.with_cut(df, "_probe", branch, first=2**power - 1, stride=2 * 2**power)
             df = df.withColumn(name, 2 * branch + beyond_probe.cast("int")).drop("_probe")
             if step % steps_per_stage == 0:
                 df = in_new_code_stage(df)
         return with_column_once(df, name, branch)
 
-    def _constant(self, keys: Sequence[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(self.schema), _LOSSLESS)
+    @cached_property
+    def _stored(self) -> DataFrame | None:
+        if fits_plan(sum(map(len, self.keys))):
+            return None
+        keys = table_from_rows(self.spark, enumerate(self.keys), "index int, key string")
+        return materialize(keys.select("index", F.from_json("key", self.schema, _LOSSLESS)))

@@ -83,6 +83,40 @@ def sorted_with_position(df: DataFrame, order: Order, name: str = "position") ->
     return slices.in_order(_numbered(df, name, slices)).select(name, *map(named, df.columns))
 
 
+def with_position(ordered: DataFrame, name: str = "position") -> DataFrame:
+    """Number the rows of a table that is already sorted, such as an SQL answer, from 1.
+
+    The sorted table is stored, so that counting its partitions and reading them see the same rows.
+    """
+    places = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    stored = materialize(ordered.withColumns(places))
+    parts = stored.groupBy("_part").agg(F.count("*").alias("_size"), F.max("_id").alias("_last"))
+    shift = F.sum("_size").over(Window.orderBy("_part")) - F.col("_last")
+    shifts = F.broadcast(parts.select("_part", shift.alias("_shift")))
+    position = (F.col("_id") + F.col("_shift")).alias(name)
+    return stored.join(shifts, "_part", "left").select(*map(named, ordered.columns), position)
+
+
+def with_neighbour(
+    df: DataFrame,
+    column: str,
+    offset: int,
+    name: str,
+    order: Order,
+    groups: Sequence[str] = (),
+    number: str = "row_number",
+) -> DataFrame:
+    """``lag`` and ``lead`` for groups of any size: ``column`` of the row ``offset`` places on.
+
+    Rows get their ``number`` in the group, and are then joined on it, which no key can skew.
+    """
+    numbered = materialize(with_row_number(df, order, groups, number))
+    neighbours = numbered.select(
+        *map(named, groups), (named(number) - offset).alias(number), named(column).alias(name)
+    )
+    return join_on_equal(numbered, neighbours, [*groups, number], "left")
+
+
 def first_row(df: DataFrame, order: Order) -> DataFrame:
     """The first row of the table, or none if it is empty. Nothing is sorted or shuffled."""
     return df.orderBy(*sort_columns(order)).limit(1)

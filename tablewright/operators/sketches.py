@@ -60,7 +60,7 @@ def with_share_higher(df: DataFrame, column: str, name: str = "share_higher") ->
     highest_first = F.reverse(_quantiles(df.schema[column], shares))
     as_keys = F.transform(highest_first, lambda value: F.to_json(F.struct(value.alias(column))))
     keys = in_bounded_parts(df).agg(as_keys).first()[0] or []
-    cuts = Cuts([desc(column)], StructType([df.schema[column]]), keys)
+    cuts = Cuts(df.sparkSession, [desc(column)], StructType([df.schema[column]]), keys)
     counted = cuts.with_number_passed(df, name)
     share = F.when(named(column).isNotNull(), F.col(name) / _STANDING_STEPS)
     return counted.withColumn(name, share)

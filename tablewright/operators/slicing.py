@@ -71,12 +71,10 @@ class Slices:
             on_cut.alias("on_cut"),
             (agrees_with(group, lower) | agrees_with(group, upper)).alias("divided"),
         )
-        return (
-            self.cuts.with_number_passed(hashed, PLACE)
-            .withColumns({"_lower": self.cuts.at(index - 1), "_upper": self.cuts.at(index)})
-            .withColumn(PLACE, place)
-            .drop("_lower", "_upper", _GROUP)
-        )
+        counted = self.cuts.with_number_passed(hashed, PLACE)
+        for name, cut_index in (("_lower", index - 1), ("_upper", index)):
+            counted = self.cuts.with_cut(counted, name, cut_index)
+        return counted.withColumn(PLACE, place).drop("_lower", "_upper", _GROUP)
 
     def assign_tasks(self, placed: DataFrame, spread_ties: bool) -> DataFrame:
         """Choose each row's task: that of its slice or, for a tie that may be spread, any task."""

@@ -12,10 +12,15 @@ from tablewright.functions.names import named
 MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 2_000_000
 # Beyond this number tasks grow instead, which bounds every sample and every table of cuts.
-MAX_TASKS = 16_384
+MAX_TASKS_SETTING = "spark.tablewright.maxTasks"
+DEFAULT_MAX_TASKS = 16_384
 # This many sampled rows put a task's share within about an eighth of the others'.
 SAMPLED_ROWS_PER_TASK = 64
 BROADCAST_BYTES = 32 * 1024 * 1024
+# Constants in a plan travel with every task.
+PLAN_CONSTANT_BYTES = 8 * 1024
+# A scan is shared out anew if it keeps no more than this share of the cores busy.
+IDLE_SCAN_SHARE = 0.5
 
 # Small sorts are quicker per row, so a core gets several tasks of about this size before they grow.
 _QUICKLY_SORTED_ROWS = 150_000
@@ -44,7 +49,8 @@ class Workload:
         wanted = max(per_core * cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
         if wide:
             wanted = max(wanted, shuffle_partitions(df.sparkSession))
-        return cls(n_rows, max(1, min(wanted, MAX_TASKS, n_rows // MIN_ROWS_PER_TASK)))
+        most = min(max_tasks(df.sparkSession), n_rows // MIN_ROWS_PER_TASK)
+        return cls(n_rows, max(1, min(wanted, most)))
 
     def sample(self, df: DataFrame, per_task: int = SAMPLED_ROWS_PER_TASK) -> DataFrame:
         """About ``per_task`` random rows for each task, and never more than twice as many."""
@@ -58,12 +64,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def max_tasks(spark: SparkSession) -> int:
+    """``MAX_TASKS_SETTING``; if unset, the default or the shuffle partitions, whichever is more."""
+    chosen = spark.conf.get(MAX_TASKS_SETTING, None)
+    return int(chosen) if chosen else max(DEFAULT_MAX_TASKS, shuffle_partitions(spark))
+
+
 def in_bounded_parts(df: DataFrame) -> DataFrame:
-    """``df`` in at most ``MAX_TASKS`` partitions, without a shuffle.
+    """``df`` in at most ``max_tasks`` partitions, without a shuffle.
 
     Each partition makes its own sketch of a column, and a single task has to merge them all.
     """
-    return df.coalesce(MAX_TASKS)
+    return df.coalesce(max_tasks(df.sparkSession))
 
 
 def spread_if_small(df: DataFrame, key: str) -> DataFrame:
@@ -72,7 +84,8 @@ def spread_if_small(df: DataFrame, key: str) -> DataFrame:
     Spark splits large files by itself, so only a table of a few megabytes is ever shuffled here.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, named(key)) if 2 * df.rdd.getNumPartitions() <= cores else df
+    is_small = 0 < df.rdd.getNumPartitions() <= IDLE_SCAN_SHARE * cores
+    return df.repartition(cores, named(key)) if is_small else df
 
 
 def fits_task(n_rows: int) -> bool:
@@ -80,12 +93,22 @@ def fits_task(n_rows: int) -> bool:
     return n_rows <= MAX_ROWS_PER_TASK
 
 
+def fits_plan(n_bytes: int) -> bool:
+    """Whether a constant of this size may be written into a plan."""
+    return n_bytes <= PLAN_CONSTANT_BYTES
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure all of ``df`` and tell whether it is small enough to send to every executor."""
     row_bytes = sum((_cell_bytes(field) for field in df.schema), F.lit(_BYTES_PER_CELL))
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` as a side of a join: broadcast if ``fits_broadcast``, and otherwise left to shuffle."""
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
 def _cell_bytes(field: StructField) -> Column:
     value = named(field.name)
     if not isinstance(field.dataType, AtomicType):

@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -69,6 +71,10 @@ def any_dir(request) -> str:
 
 @pytest.fixture
 def as_if_large(monkeypatch):
-    """Make small tables take the ways meant for large ones: many slices and no broadcast."""
+    """Make small tables take every way that is meant for large ones."""
     monkeypatch.setattr(sizing, "MIN_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(sizing, "DEFAULT_MAX_TASKS", 8)
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(sizing, "PLAN_CONSTANT_BYTES", 0)
+    monkeypatch.setattr(sizing, "IDLE_SCAN_SHARE", 0)
