@@ -19,8 +19,15 @@ from tablewright.jobs.quality.check_log import log_report
 from tablewright.jobs.quality.suites import SUITES, run_suite
 from tablewright.operators.profile import describe
 from tablewright.operators.results import preview
-from tablewright.sources.files import load
-from tablewright.validation import InvalidSuite, ValidationFailed, parse_suite, validate
+from tablewright.sources.files import Load, load_and_count_damage
+from tablewright.sources.json_lines import MODES, DamagedLines
+from tablewright.validation import (
+    FunctionCheck,
+    InvalidSuite,
+    ValidationFailed,
+    parse_suite,
+    validate,
+)
 
 # Spark's web page is open to anyone who can reach the machine, so it has to be asked for.
 _DEFAULT_SETTINGS = {"spark.app.name": "tablewright", "spark.ui.enabled": "false"}
@@ -41,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         return arguments.command(arguments)
-    except (AnalysisException, InvalidSuite, OSError, ValidationFailed) as error:
+    except (AnalysisException, DamagedLines, InvalidSuite, OSError, ValidationFailed) as error:
         print(f"tablewright: {error}", file=sys.stderr)
     except Exception:
         traceback.print_exc()
@@ -79,7 +86,11 @@ def _check(arguments: argparse.Namespace) -> int:
     """Run the checks of a TOML file on any files; exit with 1 unless all pass."""
     spark = _session(arguments)
     suite = parse_suite(arguments.suite_file.read_text(encoding="utf-8"))
-    report = validate(load(spark, arguments.path, arguments.format, arguments.schema), suite)
+    table, n_damaged = _load(arguments)
+    if n_damaged is not None:
+        tolerated = n_damaged == 0 or arguments.mode is not None
+        suite = [*suite, FunctionCheck("damaged_lines", lambda _: (tolerated, n_damaged))]
+    report = validate(table, suite)
     print(report.summary if arguments.quiet else report)
     if arguments.log_dir:
         log_report(spark, arguments.log_dir, arguments.suite_file.stem, report)
@@ -88,12 +99,20 @@ def _check(arguments: argparse.Namespace) -> int:
 
 def _inspect(arguments: argparse.Namespace) -> int:
     """Show the schema, first rows, row count and column statistics of any files."""
-    table = load(_session(arguments), arguments.path, arguments.format, arguments.schema)
+    table, n_damaged = _load(arguments)
     print(f"{table.schema.treeString()}{preview(table)}\n{table.count()} rows")
+    if n_damaged is not None:
+        print(f"{n_damaged} damaged lines")
     print(preview(describe(table), max_rows=len(table.columns)))
     return 0
 
 
+def _load(arguments: argparse.Namespace) -> Load:
+    return load_and_count_damage(
+        _session(arguments), arguments.path, arguments.format, arguments.schema, arguments.mode
+    )
+
+
 def _deliver(result: DataFrame, output: str | None) -> int:
     if output is not None:
         result.write.parquet(output)
@@ -134,6 +153,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("path", help="a file, a folder or a pattern")
         command.add_argument("--format", default="parquet", help="such as json; default: parquet")
         command.add_argument("--schema", help="such as 'name string, age int'; default: inferred")
+        command.add_argument(
+            "--mode",
+            type=str.upper,
+            choices=MODES,
+            help="keep, drop or refuse damaged lines; default: drop them and fail the check",
+        )
     for command in (*jobs, sql):
         command.add_argument("--output", help="write the result to this new folder as Parquet")
     for command in (built_in, check):

@@ -1,12 +1,21 @@
 """Load files with the format chosen by name."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewright.sources.json_lines import read_json_lines
+from tablewright.sources.json_lines import FAILFAST, count_damaged_lines, read_json_lines
 from tablewright.sources.storage import existing_input
 
 
+class Load(NamedTuple):
+    """A loaded table and its number of damaged JSON lines, kept or dropped; None in other formats."""
+
+    table: DataFrame
+    n_damaged: int | None
+
+
 def load(
     spark: SparkSession,
     path: str,
@@ -23,3 +32,18 @@ def load(
         return read_json_lines(spark, path, schema, **options)
     with existing_input(path):
         return spark.read.load(path, format=file_format, schema=schema, **options)
+
+
+def load_and_count_damage(
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    schema: StructType | str | None = None,
+    mode: str | None = None,
+) -> Load:
+    """``load`` under a parse ``mode``, with a pass over JSON lines so that no damage goes unseen."""
+    table = load(spark, path, file_format, schema, **({"mode": mode} if mode else {}))
+    if file_format.lower() != "json":
+        return Load(table, None)
+    was_checked = (mode or "").upper() == FAILFAST
+    return Load(table, 0 if was_checked else count_damaged_lines(spark, path))

@@ -1,26 +1,44 @@
 """JSON Lines files: one JSON object per line."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions.names import named
 from tablewright.sources.json_records import (
-    STANDARD_JSON,
+    MEMBERS,
     is_blank_line,
     parse_records,
     valid_records,
+    with_members,
 )
 from tablewright.sources.json_schema import infer_schema
 from tablewright.sources.storage import existing_input
 
+PERMISSIVE, DROPMALFORMED, FAILFAST = MODES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")
+CORRUPT_RECORD = "corrupt_record"
+
 _LINE_BREAK = "\n"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+
+class DamagedLines(ValueError):
+    """A strict load was refused; ``n_damaged`` lines are neither blank nor one JSON object."""
+
+    def __init__(self, path: str, n_damaged: int):
+        super().__init__(f"{n_damaged} damaged lines in {path}")
+        self.n_damaged = n_damaged
 
 
 def write_lines(df: DataFrame, folder: str, text: str = "line") -> None:
-    """Write each value of ``text`` verbatim as a line of some file in the new ``folder``."""
-    df.select(named(text)).write.text(folder, lineSep=_LINE_BREAK)
+    """Write each value of ``text`` verbatim as a line of some file in the new ``folder``.
+
+    Readers take a byte-order mark at the start of a file for the file's own. So a line that begins
+    with one follows an empty line, and reads the same wherever it lands.
+    """
+    line = named(text)
+    guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_LINE_BREAK), line))
+    df.select(guarded.otherwise(line)).write.text(folder, lineSep=_LINE_BREAK)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -31,38 +49,42 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def infer_file_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema found from all lines of the files at ``path``.
-
-    Spark's own inference is several times faster on files than ``infer_schema``, which is needed
-    only for keys that differ in nothing but case. As with ``spark.read.json``, a key that is empty
-    or only ever holds ``{}`` gets no column.
-    """
-    try:
-        with existing_input(path):
-            return spark.read.options(**STANDARD_JSON).json(path, mode="DROPMALFORMED").schema
-    except AnalysisException as error:
-        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
-            raise
+    """The schema that ``infer_schema`` finds from all lines of the files at ``path``."""
     return infer_schema(read_lines(spark, path))
 
 
+def count_damaged_lines(spark: SparkSession, path: str) -> int:
+    """The number of lines at ``path`` that are neither blank nor exactly one JSON object."""
+    return with_members(read_lines(spark, path), F.col("line")).filter(F.isnull(MEMBERS)).count()
+
+
 def read_json_lines(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
     corrupt_column: str | None = None,
+    mode: str | None = None,
 ) -> DataFrame:
     """Read the files at ``path`` as a table, under the rules of ``parse_records``.
 
-    Without a schema, one is found from all lines, at the cost of an extra pass. Damaged lines give
-    no row unless ``corrupt_column`` names a last column to hold them.
+    Without a schema, one is found from all lines, at the cost of an extra pass. ``mode`` says what
+    becomes of damaged lines. PERMISSIVE keeps their text in a last column, ``corrupt_column``, and
+    is the default if that is named. Otherwise the default is DROPMALFORMED, which gives them no
+    row. FAILFAST looks for them at once and raises ``DamagedLines`` if there is any.
     """
+    mode = (mode or (PERMISSIVE if corrupt_column else DROPMALFORMED)).upper()
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode}")
+    if mode == FAILFAST and (n_damaged := count_damaged_lines(spark, path)):
+        raise DamagedLines(path, n_damaged)
+
     lines = read_lines(spark, path)
     if schema is None:
-        schema = infer_file_schema(spark, path)
-    if corrupt_column is None:
+        schema = infer_schema(lines)
+    if mode != PERMISSIVE:
         return valid_records(lines, schema)
 
+    corrupt_column = corrupt_column or CORRUPT_RECORD
     parsed = parse_records(lines.toDF(corrupt_column), schema, corrupt_column, [corrupt_column])
     line, is_record, *fields = map(named, parsed.columns)
     return parsed.select(*fields, F.when(~is_record, line).alias(corrupt_column))

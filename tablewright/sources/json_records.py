@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     IntegralType,
     MapType,
     StringType,
+    StructField,
     StructType,
 )
 
@@ -25,7 +26,12 @@ from tablewright.plans.barrier import with_column_once
 from tablewright.sources.local import as_struct
 
 MEMBERS = "_members"
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def is_blank_line(line: Column) -> Column:
@@ -87,5 +93,14 @@ def _convert(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return plain_integer(text).try_cast(data_type)
     if isinstance(data_type, (ArrayType, MapType, StructType)):
-        return F.from_json(text, data_type, STANDARD_JSON)
+        return F.from_json(text, data_type, STANDARD_JSON).cast(_with_unique_names(data_type))
     return text.try_cast(data_type)
+
+
+def _with_unique_names(data_type: DataType) -> DataType:
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_with_unique_names(data_type.elementType))
+    if isinstance(data_type, StructType):
+        types = (_with_unique_names(field.dataType) for field in data_type)
+        return StructType([*map(StructField, unique_names(data_type.names), types)])
+    return data_type

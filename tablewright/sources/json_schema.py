@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DecimalType,
     DoubleType,
     FractionalType,
     LongType,
@@ -22,7 +23,7 @@ from tablewright.functions.text import matches
 from tablewright.operators.results import collect_all
 from tablewright.sources.json_records import MEMBERS, with_members
 
-MAX_COLUMNS = 10_000
+_WIDE_INTEGER = "decimal(38,0)"
 
 
 def explode_members(df: DataFrame, text: str = "line", keep: Sequence[str] = ()) -> DataFrame:
@@ -59,24 +60,37 @@ def key_census(df: DataFrame, text: str = "line") -> DataFrame:
     )
 
 
-def infer_schema(df: DataFrame, text: str = "line") -> StructType:
+def infer_schema(df: DataFrame, text: str = "line", max_columns: int | None = None) -> StructType:
     """A schema with every key of every record, in code point order, nested values included.
 
-    Integers mixed with fractions give doubles, and any other mix gives text. More than
-    ``MAX_COLUMNS`` keys raise ``ResultTooLarge``; ``key_census`` has no such limit.
+    Strings that are no record play no part. Integers beyond 64 bits stay exact, integers mixed with
+    fractions give doubles, and any other mix gives text, as does a key that only ever holds ``{}``.
+    There is no limit unless the caller gives one, beyond which it raises ``ResultTooLarge``.
     """
-    nested = F.when(F.col("kind").isin("array", "object"), F.try_parse_json("json"))
+    kind, common = F.col("kind"), F.col("type")
+    is_nested = kind.isin("array", "object")
+    too_wide = (kind == "integer") & (F.length("json") > 38)
     keys = (
         explode_members(df, text)
+        .withColumn("nested", F.when(is_nested, F.try_parse_json("json")))
         .groupBy("field")
-        .agg(_common_type().alias("type"), F.schema_of_variant_agg(nested).alias("shape"))
-    )
-    return StructType(
-        [
-            StructField(field, _data_type(shape if type_name in ("array", "struct") else type_name))
-            for field, type_name, shape in sorted(collect_all(keys, MAX_COLUMNS))
-        ]
+        .agg(
+            _common_type().alias("type"),
+            F.schema_of_variant_agg("nested").alias("shape"),
+            F.bool_or(kind == "fraction").alias("has_fractions"),
+            F.bool_or(too_wide | is_nested & F.isnull("nested")).alias("needs_text"),
+        )
+        .select(
+            "field",
+            F.when(F.col("needs_text"), "string")
+            .when(common.isin("array", "struct"), F.col("shape"))
+            .when((common == "double") & ~F.col("has_fractions"), _WIDE_INTEGER)
+            .otherwise(common),
+        )
     )
+    found = keys.collect() if max_columns is None else collect_all(keys, max_columns)
+    types = {shape: _data_type(shape) for shape in {shape for _, shape in found}}
+    return StructType([StructField(field, types[shape]) for field, shape in sorted(found)])
 
 
 def _kind(json: Column) -> Column:
@@ -116,6 +130,8 @@ def _storable(found: DataType) -> DataType:
         return ArrayType(_storable(found.elementType))
     if isinstance(found, StructType) and found.fields:
         return StructType([StructField(field.name, _storable(field.dataType)) for field in found])
+    if isinstance(found, DecimalType) and found.scale == 0 and found.precision > 18:
+        return DecimalType(38, 0)
     if isinstance(found, FractionalType):
         return DoubleType()
     return found if isinstance(found, (LongType, BooleanType)) else StringType()

@@ -84,11 +84,26 @@ def test_runs_of_a_suite_file_are_logged_for_the_log_jobs(spark, tmp_path):
         assert main(command) == status
 
     run_totals = JOBS["check_run_totals"](spark, str(tmp_path)).drop("run_id")
-    assert_rows(run_totals, [(2, 2, 0, True), (2, 1, 1, False), (2, 1, 1, False)])
+    assert_rows(run_totals, [(3, 3, 0, True), (3, 2, 1, False), (3, 2, 1, False)])
     failing = JOBS["failing_checks"](spark, str(tmp_path))
     assert_rows(failing.select("app_name", "name", "n_runs"), [("people", "adults", 2)])
 
 
+def test_damaged_lines_are_reported_and_fail_a_check_unless_a_mode_allows_them(tmp_path, capsys):
+    suite, people = tmp_path / "people.toml", tmp_path / "people.json"
+    suite.write_text('has_rows.expect = "some_rows"')
+    # The damaged lines are made up for the test.
+    people.write_text('{"age":1}\n{"age":\noops\n')
+    files = [str(people), "--format", "json"]
+    assert main(["inspect", *files]) == 0 and "2 damaged lines" in capsys.readouterr().out
+    assert main(["check", str(suite), *files]) == 1
+    assert "FAIL  damaged_lines: observed 2" in capsys.readouterr().out
+    assert main(["check", str(suite), *files, "--mode", "dropmalformed"]) == 0
+    assert "damaged_lines: observed 2" in capsys.readouterr().out
+    assert main(["inspect", *files, "--mode", "failfast"]) == 1
+    assert "2 damaged lines" in capsys.readouterr().err
+
+
 def test_sql_is_answered_as_a_grid(tiny_dir, capsys):
     assert main(["sql", "SELECT count(*) AS n FROM languages", tiny_dir]) == 0
     assert "| 400 |" in capsys.readouterr().out

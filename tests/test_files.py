@@ -1,11 +1,14 @@
 """Reading files. The damaged lines are made up for the tests."""
 
 import gzip
+import json
 
 import pytest
 
-from tablewright.sources.files import load
+from tablewright.operators.results import ResultTooLarge
+from tablewright.sources.files import load, load_and_count_damage
 from tablewright.sources.json_lines import (
+    DamagedLines,
     infer_file_schema,
     read_json_lines,
     read_lines,
@@ -45,6 +48,74 @@ def test_keys_that_differ_only_in_case_both_load(spark, tmp_path):
     assert_rows(people, [("A", None, None, None), (None, 1, "b", None)])
 
 
+def read_text(spark, folder, *lines):
+    folder.mkdir()
+    (folder / "lines.json").write_text("\n".join(lines))
+    return read_json_lines(spark, str(folder))
+
+
+def test_empty_keys_and_empty_objects_get_columns_that_can_be_stored(spark, tmp_path):
+    line = '{"meta":{},"w":[{}],"":5,"x":{"y":{},"z":1,"Z":2},"twice":{"k":1,"k":2}}'
+    read_text(spark, tmp_path / "in", line).write.parquet(str(tmp_path / "out"))
+    assert spark.read.parquet(str(tmp_path / "out")).first().asDict(recursive=True) == {
+        "": 5,
+        "meta": "{}",
+        "twice": '{"k":1,"k":2}',
+        "w": ["{}"],
+        "x": {"Z": 2, "y": "{}", "z_2": 1},
+    }
+
+
+def test_damaged_lines_do_not_shape_the_schema(spark, tmp_path):
+    damaged = ['{"ghost":1} trailing', '[{"ghost2":1}]', '{"age":"x"} trailing']
+    assert read_text(spark, tmp_path / "in", '{"age":1}', *damaged).dtypes == [("age", "bigint")]
+
+
+def test_a_clash_of_cases_changes_no_other_column(spark, tmp_path):
+    lines = ['{"big":9007199254740993,"meta":{}}', f'{{"big":{10**29}}}']
+    plain = read_text(spark, tmp_path / "plain", *lines)
+    clashing = read_text(spark, tmp_path / "clashing", *lines, '{"Name":1,"name":2}')
+    assert clashing.select("big", "meta").dtypes == plain.dtypes
+    assert_rows(clashing.select("big").dropna(), plain.select("big").collect())
+    assert plain.first().big == 9007199254740993
+
+
+def test_only_the_caller_limits_the_number_of_keys(spark):
+    keys = ["Name", "name", *(f"k{number}" for number in range(10_000))]
+    lines = table_from_values(spark, [json.dumps({key: 1}) for key in keys])
+    assert len(infer_schema(lines, "value")) == len(keys)
+    with pytest.raises(ResultTooLarge):
+        infer_schema(lines, "value", max_columns=100)
+
+
+def test_a_very_long_number_does_not_damage_its_line(spark, tmp_path):
+    digits = "7" * 1100
+    table = read_text(spark, tmp_path / "in", f'{{"name":"Ada","n":{digits}}}')
+    assert_rows(table, [(digits, "Ada")])
+
+
+@pytest.mark.parametrize("n_files", [1, 7])
+def test_a_line_with_a_byte_order_mark_reads_the_same_anywhere(spark, tmp_path, n_files):
+    line = '\N{ZERO WIDTH NO-BREAK SPACE}{"age":1}'
+    lines = table_from_values(spark, [line] * 12).repartition(n_files)
+    write_lines(lines, str(tmp_path / "out"), "value")
+    assert_rows(read_json_lines(spark, str(tmp_path / "out"), "age int", "bad"), [(None, line)] * 12)
+
+
+def test_the_mode_keeps_drops_or_refuses_damaged_lines(spark, people_file):
+    def load_under(mode):
+        return load_and_count_damage(spark, people_file, "json", "name string", mode)
+
+    kept, dropped = load_under("PERMISSIVE"), load_under("dropmalformed")
+    assert_rows(kept.table, [("Ada", None), (None, None), (None, '{"name":"Cut')])
+    assert_rows(dropped.table, [("Ada",), (None,)])
+    with pytest.raises(DamagedLines) as refused:
+        load_under("FAILFAST")
+    assert kept.n_damaged == dropped.n_damaged == refused.value.n_damaged == 1
+    with pytest.raises(ValueError, match="mode must be"):
+        load_under("lenient")
+
+
 def test_compressed_files_load(spark, tmp_path):
     (tmp_path / "a.json.gz").write_bytes(gzip.compress(b'{"age":1}\n'))
     assert_rows(read_json_lines(spark, str(tmp_path)), [(1,)])
