@@ -7,12 +7,12 @@ from pyspark.sql.types import StructType
 from tablewright.jobs.catalog import job
 from tablewright.jobs.feeds.deliveries import PERSON_FIELDS, export_as_files, load_lines
 from tablewright.operators.ordering import asc
-from tablewright.operators.profile import same_rows, summary_table
+from tablewright.operators.profile import fingerprint, summary_table
 from tablewright.operators.ranking import with_row_number
 from tablewright.operators.results import preview
 from tablewright.plans.workspace import materialize
 from tablewright.sources.files import load
-from tablewright.sources.json_lines import infer_file_schema, read_json_lines
+from tablewright.sources.json_lines import CORRUPT_RECORD, infer_file_schema, read_json_lines
 from tablewright.sources.json_records import MEMBERS, is_blank_line, parse_records, with_members
 from tablewright.sources.json_schema import explode_members, infer_schema, key_census
 from tablewright.sources.local import table_from_rows
@@ -20,7 +20,6 @@ from tablewright.sources.storage import MissingInput
 from tablewright.validation import expect_columns, expect_row_count, validate
 
 _FILE_FIELDS = "age bigint, name string"
-_CORRUPT = "corrupt_record"
 
 
 @job
@@ -32,10 +31,10 @@ def people_json_load(spark: SparkSession, data_dir: str, path: str | None = None
     """
     path = path or export_as_files(spark, data_dir, "people_lines")
     try:
-        people = read_json_lines(spark, path, _FILE_FIELDS, _CORRUPT)
+        people = read_json_lines(spark, path, _FILE_FIELDS, CORRUPT_RECORD)
     except MissingInput as missing:
         print(missing)
-        return table_from_rows(spark, [], f"{_FILE_FIELDS}, {_CORRUPT} string")
+        return table_from_rows(spark, [], f"{_FILE_FIELDS}, {CORRUPT_RECORD} string")
     _show_files(spark, path, people)
     return people
 
@@ -50,14 +49,14 @@ def people_json_profile(spark: SparkSession, data_dir: str, path: str | None = N
     path = path or export_as_files(spark, data_dir, "people_lines")
     people = read_json_lines(spark, path, _FILE_FIELDS)
     _show_files(spark, path, people)
-    if not same_rows(people, load(spark, path, "json", _FILE_FIELDS)):
-        raise RuntimeError(f"loading {path} by format name gave other rows")
+    profile = materialize(summary_table(people, ["age", "name"], content=fingerprint(people)))
+    content = profile.first().content
 
-    # A column that is never null lets the same pass count the rows.
-    profile = materialize(summary_table(people.withColumn("row", F.lit(1)), ["age", "name", "row"]))
-    counts = profile.filter(F.col("summary") == "count").first()
-    print(f"{counts.row:.0f} rows")
-    return profile.drop("row")
+    by_name = load(spark, path, "json", _FILE_FIELDS)
+    if by_name.agg(fingerprint(by_name)).first()[0] != content:
+        raise RuntimeError(f"loading {path} by format name gave other rows")
+    print(f"{content.n_rows} rows")
+    return profile.drop("content")
 
 
 @job
@@ -67,7 +66,7 @@ def json_inferred_table(spark: SparkSession, data_dir: str, path: str | None = N
     ``path`` defaults to a new export of ``people_lines``.
     """
     path = path or export_as_files(spark, data_dir, "people_lines")
-    return read_json_lines(spark, path, corrupt_column=_CORRUPT)
+    return read_json_lines(spark, path, corrupt_column=CORRUPT_RECORD)
 
 
 @job
@@ -108,10 +107,11 @@ def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ``mixed`` marks a key that the same sender filled with more than one kind of value.
     """
     lines = load_lines(spark, data_dir, "people_lines")
-    once = lines.select("line_id", "feed", "received_at", "line").distinct()
     kinds_of_key = F.count_if(F.col("kind") != "null").over(Window.partitionBy("feed", "field"))
     return (
-        explode_members(once, keep=["feed", "received_at"])
+        explode_members(lines, keep=["line_id", "feed", "received_at"])
+        .drop("json")
+        .distinct()
         .groupBy("feed", "field", "kind")
         .agg(
             F.count("*").alias("n_lines"),

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
@@ -62,10 +62,11 @@ def describe_numbers(
     return per_column(df, columns, lambda f: _statistics(named(f.name), named(f.name)), groups)
 
 
-def summary_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def summary_table(df: DataFrame, columns: Sequence[str], **further: Column) -> DataFrame:
     """One row per statistic, named in ``summary``, and one column per described column.
 
-    Numeric columns give doubles. Text columns give text and have no mean or deviation.
+    Numeric columns give doubles. Text columns give text and have no mean or deviation. ``further``
+    aggregates are computed in the same pass and repeated in every row.
     """
 
     def cells(field: StructField) -> dict[str, Column]:
@@ -80,7 +81,8 @@ def summary_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.struct(F.lit(name).alias("summary"), *(column[name] for column in described))
         for name in STATISTICS
     ]
-    return df.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
+    extras = [value.alias(name) for name, value in further.items()]
+    return df.agg(F.array(*rows).alias("_rows"), *extras).select(F.inline("_rows"), *further)
 
 
 def completeness(df: DataFrame) -> DataFrame:
@@ -145,16 +147,14 @@ def key_faults(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def same_rows(first: DataFrame, second: DataFrame) -> bool:
-    """Whether two tables hold the same rows, judged by their number and the sum of their hashes.
-
-    Tables that Spark would compute in the same way are not read.
-    """
+def fingerprint(df: DataFrame) -> Column:
+    """Aggregate: a struct of ``n_rows`` and the sum of the rows' hashes, in whatever order."""
+    return F.struct(F.count("*").alias("n_rows"), exact_sum(row_hash(df)).alias("hashes"))
 
-    def fingerprint(df: DataFrame) -> Row:
-        return df.agg(F.count("*"), exact_sum(row_hash(df))).first()
 
-    return first.sameSemantics(second) or fingerprint(first) == fingerprint(second)
+def same_rows(first: DataFrame, second: DataFrame) -> bool:
+    """Whether two tables hold the same rows, judged by reading the ``fingerprint`` of each."""
+    return first.agg(fingerprint(first)).first() == second.agg(fingerprint(second)).first()
 
 
 def per_table(

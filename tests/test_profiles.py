@@ -33,5 +33,7 @@ def test_tables_are_the_same_only_with_the_same_nulls_and_repeats(spark, other,
     assert same_rows(table, table_from_rows(spark, other, table.schema)) == same
 
 
-def test_equal_plans_are_not_run(spark):
-    assert same_rows(spark.range(10**15), spark.range(10**15))
+def test_tables_with_equal_plans_are_still_read(spark):
+    failing = spark.range(1).selectExpr("CAST(raise_error('was read') AS INT) AS value")
+    with pytest.raises(Exception, match="was read"):
+        same_rows(failing, failing)
