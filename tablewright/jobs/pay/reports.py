@@ -9,17 +9,24 @@ from pyspark.sql import functions as F
 from tablewright.functions.numeric import exact_mean, floor_of_mean
 from tablewright.jobs.basics.selections import high_earners, select_columns
 from tablewright.jobs.catalog import job
-from tablewright.jobs.terms import birth_year, highest_mean_first, is_high_earner
+from tablewright.jobs.terms import birth_year, is_high_earner
 from tablewright.operators.joins import with_group_values
 from tablewright.operators.profile import describe_numbers
 from tablewright.operators.quantiles import exact_median
+from tablewright.operators.ranking import with_position
 from tablewright.operators.results import preview
 from tablewright.operators.views import query
 from tablewright.plans.workspace import fresh_folder
 from tablewright.sources.tables import load_table
 
+# The sum is exact, so that no row order can change a mean and with it a position.
 _SALARY_BY_GENDER = """
-    SELECT gender, AVG(salary) AS avg_salary, COUNT(*) AS count FROM employees GROUP BY gender
+    SELECT gender,
+           TRY_DIVIDE(DOUBLE(SUM(CAST(salary AS DECIMAL(19, 0)))), COUNT(salary)) AS avg_salary,
+           COUNT(*) AS count
+    FROM employees
+    GROUP BY gender
+    ORDER BY avg_salary DESC NULLS LAST, gender ASC NULLS FIRST
 """
 
 
@@ -34,18 +41,19 @@ def salary_report_job(
     """
     persons = load_table(spark, data_dir, "persons")
     print(f"{persons.schema.treeString()}{preview(persons)}")
-    report = highest_mean_first(query(spark, _SALARY_BY_GENDER, {"employees": persons}), "gender")
+    report = with_position(query(spark, _SALARY_BY_GENDER, {"employees": persons}))
+    mean = exact_mean(F.col("salary")).alias("avg_salary")
 
     output_dir = output_dir or fresh_folder(spark, "salary-report")
     side_outputs = {
         "high_earners": high_earners(spark, data_dir),
         "names_and_salaries": select_columns(spark, data_dir),
-        "gender_means": report.select("gender", "avg_salary"),
+        "gender_means": persons.groupBy("gender").agg(mean),
     }
     for name, table in side_outputs.items():
         table.write.parquet(f"{output_dir}/{name}")
     print(f"side outputs are in {output_dir}")
-    return report
+    return report.withColumn("position", F.col("position").cast("int"))
 
 
 @job
