@@ -67,7 +67,7 @@ def stream_daily_salary_average(
 
 def live_current_salaries(lines: DataFrame, folder: str) -> LiveTable:
     """Each person's salary from the line that was exported last, whenever it arrived."""
-    return live_selection(salary_changes(lines), folder, newest_changes)
+    return live_selection(salary_changes(lines), folder, newest_changes, ["staff_id"])
 
 
 @job

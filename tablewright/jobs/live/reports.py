@@ -56,8 +56,8 @@ def live_department_leaders(staff: DataFrame, folder: str, places: int = 3) -> L
         order = [desc("salary"), asc("staff_id")]
         return first_rows(rows, places, order, ["department"], "position").select(*columns)
 
-    paid = staff.filter(F.col("salary").isNotNull())
-    return live_selection(paid.select("department", "staff_id", "name", "salary"), folder, leaders)
+    paid = staff.select("department", "staff_id", "name", "salary").dropna(subset="salary")
+    return live_selection(paid, folder, leaders, ["department"])
 
 
 @job

@@ -36,6 +36,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(path)]
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def size_and_time(spark: SparkSession, file: str) -> tuple[int, int]:
+    """A file's bytes and the time of its last change in milliseconds."""
+    file_system, path = _locate(spark, file)
+    status = file_system.getFileStatus(path)
+    return status.getLen(), status.getModificationTime()
+
+
 def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file, which appears at once or not at all. Fails if it exists."""
     file_system, path = _locate(spark, file)

@@ -8,17 +8,25 @@ It gives merges and streams the little that they need of a table format, without
 """
 
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.functions.names import named
+from tablewright.plans.sizing import fits_broadcast
 from tablewright.sources.local import table_from_rows
-from tablewright.sources.storage import create_marker, list_names
+from tablewright.sources.storage import create_marker, list_names, stored_bytes
 
 _FULL = "full"
 _ADDED = "added"
+# All that was added since the last full write, in one write.
+_GATHERED = "gathered"
+# Rewriting the table pays once the rows added to it have this share of its bytes.
+_REWRITE_SHARE = 0.5
+_PART = "part"
 
 
 @dataclass(frozen=True, order=True)
@@ -41,41 +49,59 @@ class _Write:
 class VersionedTable:
     """The table stored in ``folder``: its last full version and the rows added since.
 
-    With ``merge``, adding is an upsert. The function reduces stored and added rows to the rows that
-    count, such as the newest per key. It is applied on reading, so a write costs only its own rows;
-    after ``max_parts`` writes the merged table is stored in full again.
+    With ``merge``, adding is an upsert. The function reduces the stored and added rows of each
+    value of ``keys`` to those that count, such as the newest. It is applied on reading, and only to
+    the keys that have changed, so a write costs only its own rows. After ``max_parts`` writes the
+    added rows are gathered into one; the table is rewritten only once they are half its size.
+
+    With ``divided_by``, each value of that column has a subfolder and so files of its own.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType | str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    keys: Sequence[str] = ()
     max_parts: int = 16
     max_rows_per_file: int | None = None
+    divided_by: str | None = None
+    _last_seen: list[_Write] = field(default_factory=list, init=False, compare=False)
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return bool(self._writes())
+        return bool(self._current())
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
-        return self._read(_current(self._writes()))
+        writes = self._current()
+        if self.merge is None or len(writes) < 2:
+            return self._scan(writes)
+        base, added = self._scan(writes[:1]), self._scan(writes[1:])
+        if self.keys and not self._worth_rewriting(writes):
+            key = F.xxhash64(*map(named, self.keys))
+            changed, is_changed = added.select(key.alias("_changed")), key == F.col("_changed")
+            if fits_broadcast(changed):
+                stale = base.join(F.broadcast(changed), is_changed, "left_semi")
+                untouched = base.join(F.broadcast(changed), is_changed, "left_anti")
+                return untouched.unionByName(self.merge(stale.unionByName(added)))
+        return self.merge(self._scan(writes))
 
     def add(self, rows: DataFrame, version: int | None = None) -> bool:
         """Add ``rows``. Does nothing and returns false if ``version`` is the one last stored."""
-        writes = self._writes()
-        if self.merge is not None and len(_current(writes)) >= self.max_parts:
-            merged = self.merge(self._scan(_current(writes)).unionByName(rows))
-            return self._write(merged, _FULL, version, writes)
-        return self._write(rows, _ADDED, version, writes)
+        writes = self._before(version)
+        if 0 < len(writes) < self.max_parts:
+            return self._write(rows, _ADDED, version, writes)
+        kind, earlier = (_FULL, writes) if self._worth_rewriting(writes) else (_GATHERED, writes[1:])
+        rows = self._scan(earlier).unionByName(rows) if earlier else rows
+        return self._write(self.merge(rows) if self.merge else rows, kind, version, writes)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> bool:
         """Make ``rows`` the whole table. Returns false if ``version`` is the one last stored."""
-        return self._write(rows, _FULL, version, self._writes())
+        return self._write(rows, _FULL, version, self._before(version))
 
     def unused_paths(self) -> list[str]:
         """What replaced versions and failed writes left behind, for the owner to clear away."""
-        current = _current(self._writes())
+        current = self._current()
         newest = current[-1].version if current else -1
         return [
             f"{self.folder}/{part}/{write.name}"
@@ -84,21 +110,27 @@ class VersionedTable:
             if write not in current and write.version <= newest
         ]
 
-    def _writes(self) -> list[_Write]:
-        return sorted(map(_Write.parse, list_names(self.spark, f"{self.folder}/commits")))
+    def _current(self) -> list[_Write]:
+        return _in_force(sorted(map(_Write.parse, list_names(self.spark, f"{self.folder}/commits"))))
+
+    def _before(self, version: int | None) -> list[_Write]:
+        """A writer that continues its own numbering need not list the commits again."""
+        if self._last_seen and version == self._last_seen[-1].version + 1:
+            return list(self._last_seen)
+        return self._current()
 
     def _data_folder(self, write: _Write) -> str:
         return f"{self.folder}/data/{write.name}"
 
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._data_folder, writes))
+    def _worth_rewriting(self, writes: list[_Write]) -> bool:
+        sizes = [stored_bytes(self.spark, self._data_folder(write)) for write in writes]
+        return sum(sizes[1:]) >= _REWRITE_SHARE * sum(sizes[:1])
 
-    def _read(self, writes: list[_Write]) -> DataFrame:
+    def _scan(self, writes: list[_Write]) -> DataFrame:
         if not writes:
             return table_from_rows(self.spark, [], self.schema)
-        if self.merge is None or writes[-1].kind == _FULL:
-            return self._scan(writes)
-        return self.merge(self._scan(writes))
+        folders = map(self._data_folder, writes)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None, done: list[_Write]) -> bool:
         next_version = done[-1].version + 1 if done else 0
@@ -108,14 +140,20 @@ class VersionedTable:
             raise ValueError(f"{self.folder} is past version {version}; is its checkpoint lost?")
         write = _Write(next_version if version is None else version, kind, uuid.uuid4().hex)
         writer = rows.write
+        if self.divided_by:
+            writer = rows.withColumn(_PART, named(self.divided_by)).write.partitionBy(_PART)
         if self.max_rows_per_file:
             writer = writer.option("maxRecordsPerFile", self.max_rows_per_file)
+        self._last_seen.clear()
         writer.parquet(self._data_folder(write))
         create_marker(self.spark, f"{self.folder}/commits/{write.name}")
+        self._last_seen.extend(_in_force([*done, write]))
         return True
 
 
-def _current(writes: list[_Write]) -> list[_Write]:
-    """The last full write and all writes after it."""
-    start = max((place for place, write in enumerate(writes) if write.kind == _FULL), default=0)
-    return writes[start:]
+def _in_force(writes: list[_Write]) -> list[_Write]:
+    """The writes that no later one has replaced, the full one first."""
+    current: list[_Write] = []
+    for write in writes:
+        current = [*current[: {_FULL: 0, _GATHERED: 1}.get(write.kind)], write]
+    return current

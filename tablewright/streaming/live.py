@@ -99,21 +99,21 @@ def live_groups(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> LiveT
         return latest_per_key(rows, keys, [_BATCH])
 
     spark = aggregate.sparkSession
-    table = VersionedTable(spark, folder, stamped(aggregate, 0).schema, merge=newest)
+    table = VersionedTable(spark, folder, stamped(aggregate, 0).schema, newest, keys)
     writer = _storing(aggregate, "update", lambda rows, n: table.add(stamped(rows, n), n))
     settings = _large_state_settings(spark)
     return LiveTable(spark, folder, writer, lambda: table.read().drop(_BATCH), settings)
 
 
 def live_selection(
-    rows: DataFrame, folder: str, select: Callable[[DataFrame], DataFrame]
+    rows: DataFrame, folder: str, select: Callable[[DataFrame], DataFrame], keys: Sequence[str]
 ) -> LiveTable:
     """Keep the rows that ``select`` picks from all that have arrived, such as the newest per key.
 
-    Selecting from the selections of the batches must give the same as selecting from all rows. The
-    table is then the only state there is.
+    Selecting from the selections of the batches must give the same as selecting from all rows, and
+    rows may compete only with rows of equal ``keys``. The table is then the only state there is.
     """
-    table = VersionedTable(rows.sparkSession, folder, select(rows).schema, merge=select)
+    table = VersionedTable(rows.sparkSession, folder, select(rows).schema, select, keys)
     writer = _storing(rows, "append", lambda batch, n: table.add(select(batch), n))
     return LiveTable(rows.sparkSession, folder, writer, table.read, settings={})
 

@@ -1,6 +1,7 @@
 """Read a stored table as a stream."""
 
 import dataclasses
+import hashlib
 import math
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans.sizing import MAX_ROWS_PER_TASK
 from tablewright.plans.workspace import fresh_folder
-from tablewright.sources.storage import is_folder
+from tablewright.sources.storage import is_folder, list_names, size_and_time
 from tablewright.sources.tables import load_table, table_path
 from tablewright.sources.versioned import VersionedTable
 from tablewright.streaming.live import LiveTable
@@ -37,15 +38,16 @@ def replay_table(
 
     A table of enough files is read where it lies, and files added to it later join the stream. A
     stream cannot divide a file, so any other table is copied to smaller files in ``work_dir``. That
-    happens only once, so that a stream that resumes finds the files it knows. A folder that
-    ``may_grow`` is always read where it lies, even if that gives fewer batches.
+    happens only once, so that a stream that resumes finds the files it knows; it is refused if the
+    table's files have changed since. A folder that ``may_grow`` is always read where it lies, even
+    if that gives fewer batches.
     """
     table = load_table(spark, data_dir, name).select(*columns)
     files, folder = table.inputFiles(), table_path(data_dir, name)
-    copy = VersionedTable(spark, f"{work_dir}/pieces", table.schema)
+    copies = f"{work_dir}/pieces"
     in_place = len(files) >= batches or (may_grow and is_folder(spark, folder))
-    if copy.exists() or not in_place:
-        files = _pieces(table, copy, batches)
+    if list_names(spark, copies) or not in_place:
+        files = _pieces(table, copies, batches)
         folder = unquote(files[0]).rpartition("/")[0]
     return (
         spark.readStream.schema(table.schema)
@@ -73,15 +75,18 @@ def catch_up_with_table(
     return maintain(arrivals, f"{work_dir}/result").catch_up()
 
 
-def _pieces(table: DataFrame, copy: VersionedTable, batches: int) -> list[str]:
-    """The files of the copy, which is made if there is none yet."""
-    n_rows = table.count()
+def _pieces(table: DataFrame, copies: str, batches: int) -> list[str]:
+    """The files of the copy, which is named for the state of its source and made if it is missing."""
+    spark = table.sparkSession
+    listing = [(file, size_and_time(spark, unquote(file))) for file in sorted(table.inputFiles())]
+    state = hashlib.sha256(repr(listing).encode()).hexdigest()
+    if any(name != state for name in list_names(spark, copies)):
+        raise RuntimeError(f"the table has changed since it was copied to {copies}")
+    copy = VersionedTable(spark, f"{copies}/{state}", table.schema)
     if not copy.exists():
-        cores = table.sparkSession.sparkContext.defaultParallelism
-        rows_per_file = _rows_per_piece(n_rows / batches, cores)
+        cores = spark.sparkContext.defaultParallelism
+        rows_per_file = _rows_per_piece(table.count() / batches, cores)
         dataclasses.replace(copy, max_rows_per_file=rows_per_file).replace(table)
-    elif copy.read().count() != n_rows:
-        raise RuntimeError(f"the table has changed since it was copied to {copy.folder}")
     return copy.read().inputFiles()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.leaders import latest_per_key
 from tablewright.sources.local import table_from_rows
 from tablewright.sources.versioned import VersionedTable
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, plan_of
 
 SCHEMA = "key string, at bigint"
 
@@ -75,3 +75,20 @@ def test_upserts_are_merged_on_reading_and_compacted_in_time(spark, tmp_path, ro
     assert len(in_use) == 1
     others = {str(path) for path in tmp_path.glob("*/0*") if path.name not in in_use}
     assert set(table.unused_paths()) == others
+
+
+def test_small_upserts_neither_rewrite_nor_shuffle_a_large_table(spark, tmp_path, rows):
+    table = VersionedTable(
+        spark, str(tmp_path), SCHEMA, lambda df: latest_per_key(df, ["key"], ["at"]), ["key"]
+    )
+    table.add(spark.range(100_000).selectExpr("string(id) AS key", "0L AS at"), version=0)
+    base = set(table.read().inputFiles())
+    for version in range(1, 21):
+        table.add(rows((str(version % 7) if version < 20 else None, version)), version)
+
+    current = table.read()
+    assert base <= set(current.inputFiles()) and len(list(tmp_path.glob("commits/0*full*"))) == 1
+    assert len({Path(file).parent for file in current.inputFiles()}) < table.max_parts
+    assert "BroadcastHashJoin LeftAnti" in plan_of(current)
+    assert current.count() == 100_001
+    assert_rows(current.filter("at > 0"), [(None, 20), *((str(at % 7), at) for at in range(13, 20))])
