@@ -14,6 +14,11 @@ def sample_deviation(value: Column) -> Column:
     return F.when(varies(value), F.stddev_samp(value)).when(F.count(value) > 1, F.lit(0.0))
 
 
+def approximate_median(value: Column) -> Column:
+    """A value whose rank is within 0.1% of the rows from the middle; null without values."""
+    return F.percentile_approx(value, 0.5, 1000)
+
+
 def has_ranks_1_and_2(value: Column, row_id: Column) -> Column:
     """Whether ranking the rows by ``value`` descending, nulls last, gives both ranks 1 and 2.
 

@@ -2,9 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.aggregates import approximate_median
 from tablewright.jobs.catalog import job
 from tablewright.jobs.terms import birth_year, is_paid
 from tablewright.models.bands import find_bands
@@ -14,6 +15,7 @@ from tablewright.models.regression import adjusted_means, fit_lines
 from tablewright.models.salary import WORKING_AGES, fit_salary_model
 from tablewright.plans.barrier import with_column_once
 from tablewright.plans.sizing import in_bounded_parts
+from tablewright.plans.workspace import store
 from tablewright.sources.tables import load_table
 
 _PLAUSIBLE_BIRTH_YEARS = (1920, 2019)
@@ -115,27 +117,21 @@ def salary_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
         predicted = staff.withColumn("predicted_salary", F.lit(None).cast("double"))
     else:
         predicted = model.predict(staff)
-    predicted = predicted.select("staff_id", "salary", "split", "predicted_salary")
+    predicted = store(predicted.select("staff_id", "salary", "split", "predicted_salary"), "pay")
 
-    for predictor, error in held_out_errors(staff, predicted).items():
+    for predictor, error in held_out_errors(predicted, model and model.median_salary).items():
         print(f"median absolute test error: {predictor} {error}")
     return predicted
 
 
-def held_out_errors(staff: DataFrame, predicted: DataFrame) -> dict[str, float | None]:
-    """Median absolute test errors of the ``model`` and of the ``constant`` median train salary.
+def held_out_errors(predicted: DataFrame, constant: float | None) -> dict[str, float | None]:
+    """Median absolute test errors of the ``model`` and of always predicting ``constant``.
 
     The medians are right to within 0.1% of the rows, and None without train rows or test rows.
     """
-
-    def medians(rows: DataFrame, **values: Column) -> dict[str, float | None]:
-        found = (F.percentile_approx(value, 0.5, 1000).alias(n) for n, value in values.items())
-        return in_bounded_parts(rows).agg(*found).first().asDict()
-
-    salary, split = F.col("salary"), F.col("split")
-    constant = medians(staff.filter(split == "train"), salary=salary)["salary"]
-    return medians(
-        predicted.filter(split == "test"),
-        model=F.abs(salary - F.col("predicted_salary")),
-        constant=F.abs(salary - F.lit(constant)),
-    )
+    guesses = {"model": F.col("predicted_salary"), "constant": F.lit(constant)}
+    errors = [
+        approximate_median(F.abs(F.col("salary") - guess)).alias(name)
+        for name, guess in guesses.items()
+    ]
+    return in_bounded_parts(predicted.filter("split = 'test'")).agg(*errors).first().asDict()

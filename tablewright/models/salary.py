@@ -6,12 +6,14 @@ because there are ever more departments as the data grows.
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.aggregates import varies
-from tablewright.operators.joins import GroupJoin
+from tablewright.functions.aggregates import approximate_median, varies
+from tablewright.operators.joins import GroupJoin, key_sample
+from tablewright.plans.sizing import in_bounded_parts
 from tablewright.plans.workspace import materialize
 
 WORKING_AGES = (16, 100)
@@ -25,22 +27,24 @@ _MAX_DEVIATIONS = 4.0
 
 @dataclass(frozen=True)
 class SalaryModel:
-    """A fitted model. All its parts are on the scale of log salary."""
+    """A fitted model. But for the median training salary, its parts are on the log scale."""
 
     age_line: Column
     effects: dict[str, DataFrame]
     lowest: float
     highest: float
+    median_salary: float
 
     def predict(self, staff: DataFrame, name: str = "predicted_salary") -> DataFrame:
         """Add a prediction within the range of the training salaries to every row.
 
         An implausible age counts as the mean age, and an unseen job or department has no effect.
         """
+        sample = cache(lambda: materialize(key_sample(staff, _FACTORS)))
         rows = staff.withColumn(name, self.age_line)
         for factor, effects in self.effects.items():
-            rows = _with_effect(rows, factor, effects)
-            rows = rows.withColumn(name, F.col(name) + F.col("effect")).drop("effect")
+            rows = GroupJoin(rows, [factor], effects, sample).attach(effects)
+            rows = rows.withColumn(name, F.col(name) + F.zeroifnull("effect")).drop("effect")
         return rows.withColumn(name, F.exp(_clamp(F.col(name), self.lowest, self.highest)))
 
 
@@ -49,7 +53,8 @@ def fit_salary_model(staff: DataFrame) -> SalaryModel | None:
     paid = staff.filter(F.col("salary") > 0)
     y = F.log("salary")
     age = F.when(F.col("age").between(*WORKING_AGES), F.col("age"))
-    fit = paid.agg(
+    fit = in_bounded_parts(paid).agg(
+        approximate_median(F.col("salary")).alias("median"),
         F.avg(y).alias("mean"),
         F.stddev_pop(y).alias("deviation"),
         F.min(y).alias("lowest"),
@@ -62,19 +67,18 @@ def fit_salary_model(staff: DataFrame) -> SalaryModel | None:
 
     age_line = fit.mean + F.zeroifnull(fit.slope * (age - fit.mean_age))
     reach = _MAX_DEVIATIONS * fit.deviation
-    rows = paid.withColumn("_left", _clamp(y - age_line, -reach, reach))
-    effect = (F.sum("_left") / (F.count("*") + _SHRINKAGE)).alias("effect")
-    effects = {}
-    for factor in _FACTORS:
-        effects[factor] = materialize(rows.groupBy(factor).agg(effect))
-        rows = _with_effect(rows, factor, effects[factor])
-        rows = rows.withColumn("_left", F.col("_left") - F.col("effect")).drop("effect")
-    return SalaryModel(age_line, effects, fit.lowest, fit.highest)
-
-
-def _with_effect(rows: DataFrame, factor: str, effects: DataFrame) -> DataFrame:
-    joined = GroupJoin(rows, [factor], effects).attach(effects)
-    return joined.withColumn("effect", F.zeroifnull("effect"))
+    left = F.sum(_clamp(y - age_line, -reach, reach)).alias("left")
+    cells = materialize(paid.groupBy(*_FACTORS).agg(left, F.count("*").alias("n_rows")))
+    jobs = _effects(cells, "job", F.col("left"))
+    with_jobs = GroupJoin(cells, ["job"], jobs).attach(jobs)
+    departments = _effects(with_jobs, "department", F.expr("left - n_rows * effect"))
+    effects = {"job": jobs, "department": departments}
+    return SalaryModel(age_line, effects, fit.lowest, fit.highest, fit.median)
+
+
+def _effects(cells: DataFrame, factor: str, unexplained: Column) -> DataFrame:
+    effect = F.sum(unexplained) / (F.sum("n_rows") + _SHRINKAGE)
+    return materialize(cells.groupBy(factor).agg(effect.alias("effect")))
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:

@@ -1,6 +1,6 @@
 """Joins that measure their smaller side, and broadcast it only if it really is small."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,12 +36,21 @@ class GroupJoin:
     ``largest`` is as large as any table that will be attached, and it is measured here. If it is
     small, the values are broadcast and the rows stay where they are. If not, both sides are
     shuffled, and each group that would overload a task is salted over as many tasks as it needs.
+    Joins of the same rows can share the ``key_sample`` that finds such groups.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], largest: DataFrame):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        largest: DataFrame,
+        sample: Callable[[], DataFrame] | None = None,
+    ):
         self._rows = rows
         self._keys = list(keys)
-        self._hot_groups = None if fits_broadcast(largest) else _hot_groups(rows, keys)
+        self._hot_groups = None
+        if not fits_broadcast(largest):
+            self._hot_groups = _hot_groups(sample() if sample else key_sample(rows, keys), keys)
 
     def attach(self, values: DataFrame) -> DataFrame:
         """The rows with the other columns of ``values``, null where a group has none."""
@@ -82,17 +91,20 @@ def with_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def key_sample(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` of a bounded sample with some dozens of rows for each task."""
+    group_keys = rows.select(*map(named, keys))
+    return Workload.of(group_keys).sample(group_keys)
+
+
+def _hot_groups(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The groups with more than half a task's share of a bounded sample, and their ``_salts``.
 
     There are at most four per task, so they are safe to broadcast. They are stored because both
     sides of the join must see the same list.
     """
-    group_keys = rows.select(*map(named, keys))
-    workload = Workload.of(group_keys)
     return materialize(
-        workload.sample(group_keys)
-        .groupBy(*map(named, keys))
+        sample.groupBy(*map(named, keys))
         .agg(F.ceil(2 * F.count("*") / SAMPLED_ROWS_PER_TASK).cast("int").alias("_salts"))
         .filter(F.col("_salts") > 1)
     )

@@ -70,26 +70,36 @@ def test_clipped_means(spark, any_dir):
     assert_rows(modelling.clipped_salary_mean(spark, any_dir), clipped_by_hand(any_dir))
 
 
-@pytest.mark.parametrize("folder", ["tiny_dir", "awkward_dir"])
-def test_clipping_groups_too_wide_for_a_task(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    staff = load_table(spark, data_dir, "staff")
-    means = clipped_means(staff, "salary", ["job"], max_distinct_per_task=1)
-    assert means.dtypes == clipped_means(staff, "salary", ["job"]).dtypes
-    assert_rows(means, clipped_by_hand(data_dir))
+def test_clipping_when_the_groups_are_too_many_to_broadcast(spark, awkward_dir, as_if_large):
+    assert_rows(modelling.clipped_salary_mean(spark, awkward_dir), clipped_by_hand(awkward_dir))
 
 
-@pytest.mark.parametrize("max_distinct_per_task", [1, 100])
-def test_clipping_stops_at_the_last_pass(spark, max_distinct_per_task):
+def test_clipping_stops_at_the_last_pass(spark):
     values = [1] * 40 + [20**power for power in range(1, 6)]
     table = table_from_rows(spark, [(None, value) for value in values], "job string, pay bigint")
-    means = clipped_means(table, "pay", ["job"], 3.0, 3, max_distinct_per_task)
-    assert_rows(means, [(None, 3, 42, 3, 460 / 42)])
+    assert_rows(clipped_means(table, "pay", ["job"], 3.0, 3), [(None, 3, 42, 3, 460 / 42)])
 
 
-def test_a_value_at_exactly_three_deviations_stays(spark):
-    table = table_from_rows(spark, [("a", pay) for pay in [49, *[50] * 17, 51]], ["job", "pay"])
-    assert_rows(clipped_means(table, "pay", ["job"]), [("a", 0, 19, 0, 50.0)])
+def test_a_value_at_exactly_three_deviations_stays_whatever_other_groups_hold(spark):
+    cases = [(50_000, reach) for reach in range(100, 4001, 100)]
+    cases += [(9_999_999_999, 1_000_000_007), (2**63 - 8, 7), (-(2**63) + 2**33, 2**33 - 1)]
+    rows = [
+        (job, pay)
+        for job, (middle, reach) in enumerate(cases)
+        for pay in [middle - reach, *[middle] * 17, middle + reach]
+    ]
+    wide = spark.range(2_000_001).select(F.lit(-1).alias("job"), F.col("id").alias("pay"))
+    assert_rows(
+        clipped_means(table_from_rows(spark, rows, ["job", "pay"]).union(wide), "pay", ["job"]),
+        [(job, 0, 19, 0, float(middle)) for job, (middle, _) in enumerate(cases)]
+        + [(-1, 0, 2_000_001, 0, 1e6)],
+    )
+
+
+def test_clipping_the_ends_of_the_64_bit_range(spark):
+    values = [2**63 - 1, -(2**63), 9_999_999_999, *[2999, 3001] * 20]
+    table = table_from_rows(spark, [("a", value) for value in values], ["job", "pay"])
+    assert_rows(clipped_means(table, "pay", ["job"]), [("a", 2, 40, 3, 3000.0)])
 
 
 def test_groups_that_share_a_task_do_not_affect_each_other(spark, as_if_large):
@@ -159,6 +169,19 @@ def test_held_out_salaries_do_not_reach_the_model(spark, tiny_dir, tmp_path, as_
     assert_rows(after.drop("salary"), before.drop("salary").collect())
 
 
+def test_predicting_reads_the_staff_at_most_five_times(spark, tiny_dir, as_if_large, monkeypatch):
+    staff, rows_read = load_table(spark, tiny_dir, "staff"), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(modelling, "load_table", lambda *_: staff.mapInArrow(count_rows, staff.schema))
+    assert len(modelling.salary_prediction(spark, tiny_dir).collect()) == staff.count()
+    assert 0 < rows_read.value <= 5 * staff.count()
+
+
 def test_without_training_rows_there_is_no_prediction(spark, tmp_path):
     data_dir = write_tables(tmp_path, staff=[(5, "Ada", 30, "Clerk", "IT", 100)])
     assert_rows(modelling.salary_prediction(spark, data_dir), [(5, 100, "test", None)])
