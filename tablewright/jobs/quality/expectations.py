@@ -145,7 +145,11 @@ def feed_delivery_checks(
     ``suite_file`` replaces the aggregate checks in ``feed_delivery_checks.toml`` with others.
     """
     suite = parse_suite((suite_file or _DELIVERY_SUITE).read_text(encoding="utf-8"))
-    deliveries = load_table(spark, data_dir, "people_lines").drop("file_name", "line").distinct()
+    lines, texts = load_table(spark, data_dir, "people_lines"), ("file_name", "line")
+    # As aggregates, the long texts are read and shuffled only if a check names them.
+    deliveries = lines.groupBy(*lines.drop(*texts).columns).agg(
+        *(F.first(name).alias(name) for name in texts)
+    )
     return outcome_rows(deliveries, suite, ["feed"]).select("feed", "name", "passed", "observed")
 
 

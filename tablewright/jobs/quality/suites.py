@@ -21,6 +21,7 @@ from tablewright.sources.tables import load_as_stored, load_table
 from tablewright.validation import (
     Check,
     FunctionCheck,
+    Outcome,
     Report,
     ValidationFailed,
     expect_columns,
@@ -135,10 +136,11 @@ def validation_error_report(
     """Run counting ``checks`` on the numbers and report those that raise beside those that ran.
 
     Of the default checks, one names a column that does not exist and one raises on a number whose
-    square would overflow.
+    square would overflow. A check that observes something other than a count is reported as broken.
     """
     numbers = load_as_stored(spark, data_dir, "numbers")
-    report = validate(numbers, _number_checks() if checks is None else checks)
+    found = validate(numbers, _number_checks() if checks is None else checks)
+    report = Report(tuple(map(_as_count, found.outcomes)))
     print(report.summary)
     return _outcome_table(spark, report)
 
@@ -156,6 +158,13 @@ def _number_checks() -> list[Check]:
     ]
 
 
+def _as_count(outcome: Outcome) -> Outcome:
+    observed = outcome.observed
+    if observed is None or type(observed) is int and observed.bit_length() < 64:
+        return outcome
+    return Outcome(outcome.name, passed=False, error=f"observed {observed!r}, which is no count")
+
+
 def _outcome_table(spark: SparkSession, report: Report) -> DataFrame:
     return table_from_rows(
         spark,

@@ -22,15 +22,27 @@ def apply_python(
 ) -> Column:
     """``function(value)`` as a column of ``result_type``.
 
-    Null gives null without a call. A result that is too large for the type fails the job instead of
-    wrapping round.
+    Null gives null without a call. A result that an integer type cannot hold, being too large or a
+    fraction, fails the job instead of wrapping round or being cut off.
     """
     spark_type = DataType.fromDDL(result_type) if isinstance(result_type, str) else result_type
     arrow_type = to_arrow_type(spark_type)
 
+    def was_cut_off(given: Any, stored: Any) -> bool:
+        if isinstance(stored, dict):
+            fields = map(given.get, stored) if isinstance(given, dict) else given
+            return any(map(was_cut_off, fields, stored.values()))
+        if isinstance(stored, (list, tuple)):
+            return any(map(was_cut_off, given.items() if isinstance(given, dict) else given, stored))
+        return isinstance(stored, int) and stored != given
+
     def apply_to_batch(batch: pa.Array) -> pa.Array:
         results = [None if item is None else function(item) for item in batch.to_pylist()]
-        return pa.array(results, type=arrow_type)
+        array = pa.array(results, type=arrow_type)
+        is_plain = set(map(type, results)) <= {int, str, type(None)}
+        if not is_plain and was_cut_off(results, array.to_pylist()):
+            raise ValueError(f"a result has a fraction that {arrow_type} cannot hold")
+        return array
 
     return F.arrow_udf(apply_to_batch, spark_type)(value)
 

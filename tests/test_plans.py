@@ -63,3 +63,8 @@ def test_drawn_rows_meet_their_group_sizes_without_a_second_shuffle(spark, sampl
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     drawn = JOBS["department_sample_preview"](session, sample_dir)
     assert "SortMergeJoin" in plan_of(drawn) and steps_on(drawn, "name").count("Exchange") == 1
+
+
+@pytest.mark.parametrize("name", ["json_schema_drift", "feed_delivery_checks"])
+def test_raw_lines_stay_out_of_the_shuffle(spark, sample_dir, as_if_large, name):
+    assert "Exchange" not in steps_on(JOBS[name](spark, sample_dir), "line")

@@ -26,6 +26,20 @@ def test_a_result_too_large_for_its_type_fails_instead_of_wrapping(spark):
         map_values(table_from_values(spark, [50_000]), lambda n: n * n, "int").collect()
 
 
+@pytest.mark.parametrize(
+    ("function", "result_type"),
+    [
+        (lambda n: n / 2, "bigint"),
+        (lambda n: [n / 2], "array<int>"),
+        (lambda n: {"half": n / 2}, "struct<half:int>"),
+    ],
+)
+def test_a_fraction_fails_instead_of_being_cut_off(spark, function, result_type):
+    assert map_values(table_from_values(spark, [4, None]), function, result_type).collect()
+    with pytest.raises(PythonException, match="fraction"):
+        map_values(table_from_values(spark, [3]), function, result_type).collect()
+
+
 def test_only_a_single_column_can_be_mapped(spark):
     with pytest.raises(ValueError, match="one column"):
         map_values(spark.range(1).withColumn("other", F.lit(1)), abs, "bigint")
