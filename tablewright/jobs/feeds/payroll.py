@@ -20,13 +20,18 @@ from tablewright.jobs.feeds.deliveries import (
 from tablewright.jobs.terms import highest_mean_first, is_paid
 from tablewright.operators.joins import with_changes
 from tablewright.operators.quantiles import exact_median
+from tablewright.plans.sizing import broadcast_if_small
 from tablewright.plans.workspace import fresh_folder, materialize
-from tablewright.sources.files import load
+from tablewright.sources.files import load, load_and_count_damage
+from tablewright.sources.json_lines import FAILFAST, MODES, DamagedLines, write_lines
 from tablewright.sources.json_records import is_blank_line, parse_records, valid_records
+from tablewright.sources.local import table_from_rows
 from tablewright.sources.tables import SCHEMAS, load_table
 from tablewright.sources.versioned import VersionedTable
 from tablewright.validation import expect_no_rows, validate
 
+_INGESTED_FIELDS = f"line_id bigint, status string, {PAYROLL_FIELDS}, raw_line string"
+
 
 @job
 def employees_format_load(
@@ -35,13 +40,47 @@ def employees_format_load(
     path: str | None = None,
     file_format: str = "json",
     schema: StructType | str = PAYROLL_FIELDS,
+    mode: str | None = None,
 ) -> DataFrame:
     """Load payroll files with the format chosen by name and a declared schema.
 
-    ``path`` defaults to a new export of ``employee_lines`` as JSON Lines.
+    ``path`` defaults to a new export of ``employee_lines`` as JSON Lines. Damaged lines give no
+    row, unless ``mode`` says to keep them or to refuse the load.
     """
     path = path or export_as_files(spark, data_dir, "employee_lines")
-    return load(spark, path, file_format, schema)
+    return load(spark, path, file_format, schema, **({"mode": mode} if mode else {}))
+
+
+@job
+def json_parse_modes(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
+    """Load the payroll files under each parse mode, and tell what was loaded and what was damaged.
+
+    The batch ``all`` is loaded under ``mode``, by default under each of the three in turn. The
+    batch ``sound``, which is the same without the damaged lines, then has to pass a strict load.
+    A load that is refused has no figures.
+    """
+
+    def figures(path: str, parse_mode: str) -> tuple:
+        try:
+            table, n_damaged = load_and_count_damage(spark, path, "json", PAYROLL_FIELDS, parse_mode)
+        except DamagedLines:
+            return False, None, None, None
+        n_rows, mean = table.agg(F.count("*"), exact_mean(F.col("salary"))).first()
+        return True, n_rows, n_damaged, mean
+
+    paths = {
+        "all": export_as_files(spark, data_dir, "employee_lines"),
+        "sound": fresh_folder(spark, "sound-lines"),
+    }
+    lines = load_lines(spark, data_dir, "employee_lines")
+    write_lines(valid_records(lines, StructType(), keep=["line"]), paths["sound"])
+    loads = [*(("all", it) for it in ([mode.upper()] if mode else MODES)), ("sound", FAILFAST)]
+    return table_from_rows(
+        spark,
+        [(batch, its_mode, *figures(paths[batch], its_mode)) for batch, its_mode in loads],
+        "batch string, mode string, loaded boolean, n_rows bigint, n_damaged bigint, "
+        "avg_salary double",
+    )
 
 
 @job
@@ -67,31 +106,28 @@ def json_ingest_quarantine(
 ) -> DataFrame:
     """Store good payroll lines as typed rows and all others, with a reason, in a quarantine.
 
-    The tables ``accepted`` and ``quarantine`` lie in ``store_dir``, by default a new folder. Only
-    lines that neither holds yet are added, so a second run changes nothing and a run that broke off
-    is completed by the next. The job returns both tables as one, after checking that they hold each
-    delivered line exactly once.
+    Both lie in ``store_dir``, by default a new folder, with a subfolder for each ``status``, and
+    one write adds to both or to neither. Only the ids are compared with what is stored, so lines
+    from earlier runs are not parsed again and a run without new lines stores nothing. The job
+    returns all stored lines, after checking that each delivered line is there exactly once.
     """
-    store_dir = store_dir or fresh_folder(spark, "payroll")
-    accepted = VersionedTable(spark, f"{store_dir}/accepted", f"line_id bigint, {PAYROLL_FIELDS}")
-    quarantine = VersionedTable(
-        spark, f"{store_dir}/quarantine", "line_id bigint, status string, raw_line string"
-    )
-
-    def stored() -> DataFrame:
-        status = F.lit("accepted").alias("status")
-        good = accepted.read().select("line_id", status, "name", "salary")
-        return good.unionByName(quarantine.read(), allowMissingColumns=True)
-
     lines = load_lines(spark, data_dir, "employee_lines")
-    new = materialize(classify_lines(lines).distinct().join(stored(), "line_id", "left_anti"))
-    is_accepted = F.col("status") == "accepted"
-    accepted.add(new.filter(is_accepted).select("line_id", "name", "salary"))
-    quarantine.add(new.filter(~is_accepted).select("line_id", "status", "raw_line"))
-
-    result = stored()
-    _require_each_line_once(lines, result)
-    return result
+    table = VersionedTable(
+        spark, store_dir or fresh_folder(spark, "payroll"), _INGESTED_FIELDS, divided_by="status"
+    )
+    new_lines = _not_yet_stored(lines, table.read()) if table.exists() else lines
+    if new_lines is not None:
+        table.add(classify_lines(new_lines).distinct())
+    stored = table.read()
+    _require_each_line_once(lines, stored)
+    return stored
+
+
+def _not_yet_stored(lines: DataFrame, stored: DataFrame) -> DataFrame | None:
+    new_ids = materialize(lines.select("line_id").distinct().join(stored, "line_id", "left_anti"))
+    if new_ids.isEmpty():
+        return None
+    return lines.join(broadcast_if_small(new_ids), "line_id", "left_semi")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

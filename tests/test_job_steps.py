@@ -10,9 +10,15 @@ from tablewright.jobs.basics import selections, sql, squares, tables
 from tablewright.jobs.feeds import payroll, people
 from tablewright.jobs.pay import reports
 from tablewright.jobs.quality import keys, suites
+from tablewright.sources import versioned
 from tablewright.sources.tables import load_table
 from tablewright.sources.versioned import VersionedTable
-from tablewright.validation import ValidationFailed, expect_some_rows
+from tablewright.validation import (
+    ValidationFailed,
+    expect_aggregate,
+    expect_columns,
+    expect_some_rows,
+)
 from tests.awkward_tables import AWKWARD_ROWS
 from tests.helpers import ask, assert_matches_sql, assert_rows, write_tables
 
@@ -41,6 +47,16 @@ def test_the_salary_report_inspects_its_input_and_writes_side_outputs(
     assert "gender" in spark.table("employees").columns
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (0, 2, 1)])
+def test_no_row_order_changes_the_salary_report(spark, tmp_path, order):
+    salaries = (2**63 - 1, 3000, -(2**63 - 1))
+    rows = [("a", "", "b", "", "F", salaries[place]) for place in order]
+    data_dir = write_tables(tmp_path / "data", persons=[*rows, ("c", "", "d", "", "M", 900)])
+    report = reports.salary_report_job(spark, data_dir, str(tmp_path))
+    assert [tuple(row) for row in report.collect()] == [("F", 1000.0, 3, 1), ("M", 900.0, 1, 2)]
+    assert_rows(spark.read.parquet(str(tmp_path / "gender_means")), [("F", 1000.0), ("M", 900.0)])
+
+
 @pytest.mark.parametrize("job", [selections.staff_jobs_over_25, selections.languages_after_2000])
 def test_filters_preview_20_rows_before_and_after(spark, tiny_dir, capsys, job):
     job(spark, tiny_dir)
@@ -86,6 +102,19 @@ def test_the_people_profile_reports_schema_preview_and_count(spark, tiny_dir, ca
     assert f"\n{n_records} rows" in printed
 
 
+def test_the_people_profile_really_reads_the_files_by_format_name(spark, tmp_path, monkeypatch):
+    file, load = tmp_path / "people.json", people.load
+    file.write_text('{"age":1}\n')
+
+    def load_after_a_change(*arguments):
+        file.write_text('{"age":2}\n')
+        return load(*arguments)
+
+    monkeypatch.setattr(people, "load", load_after_a_change)
+    with pytest.raises(RuntimeError, match="other rows"):
+        people.people_json_profile(spark, str(tmp_path), str(file))
+
+
 def test_the_inferred_table_holds_every_key_and_every_damaged_line(spark, sample_dir):
     table = people.json_inferred_table(spark, sample_dir)
     statement = "SELECT line, json_valid(line) FROM people_lines WHERE trim(line) != ''"
@@ -115,23 +144,32 @@ def test_ingesting_again_stores_only_new_lines(spark, awkward_dir, tmp_path):
 
 
 def test_an_ingest_that_broke_off_is_completed(spark, awkward_dir, tmp_path, monkeypatch):
-    job, add = payroll.json_ingest_quarantine, VersionedTable.add
+    job = payroll.json_ingest_quarantine
 
-    def fail_for_quarantine(self, rows):
-        if self.folder.endswith("quarantine"):
-            raise OSError("disk full")
-        return add(self, rows)
+    def fail(*_):
+        raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(VersionedTable, "add", fail_for_quarantine)
+        patch.setattr(versioned, "create_marker", fail)
         job(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), awkward_dir, sql_definition(job))
 
 
-def test_a_line_in_both_tables_is_noticed(spark, awkward_dir, tmp_path):
+def test_a_repeated_ingest_parses_and_stores_nothing(spark, awkward_dir, tmp_path, monkeypatch):
     stored = payroll.json_ingest_quarantine(spark, awkward_dir, str(tmp_path))
-    stray = stored.filter("status = 'accepted'").select("line_id", "status", "raw_line")
-    VersionedTable(spark, str(tmp_path / "quarantine"), stray.schema).add(stray)
+    [accepted] = tmp_path.glob("data/*/part=accepted")
+    assert_rows(spark.read.parquet(str(accepted)), stored.filter("status = 'accepted'").collect())
+
+    files = set(tmp_path.rglob("*"))
+    monkeypatch.delattr(payroll, "classify_lines")
+    assert_rows(payroll.json_ingest_quarantine(spark, awkward_dir, str(tmp_path)), stored.collect())
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_line_both_accepted_and_in_quarantine_is_noticed(spark, awkward_dir, tmp_path):
+    stored = payroll.json_ingest_quarantine(spark, awkward_dir, str(tmp_path))
+    stray = stored.filter("status = 'accepted'").withColumn("status", F.lit("damaged"))
+    VersionedTable(spark, str(tmp_path), stray.schema, divided_by="status").add(stray)
     with pytest.raises(ValidationFailed, match="no_line_stored_twice"):
         payroll.json_ingest_quarantine(spark, awkward_dir, str(tmp_path))
 
@@ -179,6 +217,17 @@ def test_the_error_report_takes_the_callers_checks(spark, awkward_dir):
     assert_rows(rows, [(1, "mine", True, 1, False, None)])
 
 
+def test_a_check_that_does_not_count_costs_only_its_own_row(spark, awkward_dir):
+    checks = [
+        expect_aggregate("mean", F.avg("number"), 0),
+        expect_columns("columns", ["number"]),
+        expect_some_rows("mine", F.col("number") == -3),
+    ]
+    *others, counting = suites.validation_error_report(spark, awkward_dir, checks).collect()
+    assert tuple(counting) == (3, "mine", True, 1, False, None)
+    assert all(row.raised and "no count" in row.error for row in others)
+
+
 def test_the_suite_goes_on_past_missing_tables(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path, staff=AWKWARD_ROWS["staff"])
     rows = suites.validation_suite(spark, data_dir, quiet=True).collect()
