@@ -40,6 +40,11 @@ def layout(text: Column) -> Column:
     return F.regexp_replace(F.translate(text, "012345678", "9" * 9), r"\p{L}+", "a")
 
 
+def trimmed(text: Column) -> Column:
+    """``text`` without the spaces, tabs and no-break spaces around it."""
+    return F.btrim(text, F.lit(" \t\N{NO-BREAK SPACE}"))
+
+
 def folded(text: Column) -> Column:
-    """``text`` in lower case and without the spaces, tabs and no-break spaces around it."""
-    return F.lower(F.btrim(text, F.lit(" \t\N{NO-BREAK SPACE}")))
+    """``text`` trimmed and in lower case."""
+    return F.lower(trimmed(text))

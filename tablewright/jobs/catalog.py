@@ -29,5 +29,7 @@ def sql_definition(function: Job) -> str | None:
     for scale, and the tests hold each job to its statement.
     """
     package = function.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = files(package) / f"{function.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

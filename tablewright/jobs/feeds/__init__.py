@@ -1,5 +1,5 @@
 """Load, inspect and apply the JSON Lines feeds of people and payroll."""
 
-from tablewright.jobs.feeds import payroll, people
+from tablewright.jobs.feeds import history, payroll, people
 
-__all__ = ["payroll", "people"]
+__all__ = ["history", "payroll", "people"]

@@ -1,5 +1,5 @@
 """Profile tables, check them, and summarise the checks that other applications log."""
 
-from tablewright.jobs.quality import check_log, expectations, keys, profiles, suites
+from tablewright.jobs.quality import check_log, cleaning, expectations, keys, profiles, suites
 
-__all__ = ["check_log", "expectations", "keys", "profiles", "suites"]
+__all__ = ["check_log", "cleaning", "expectations", "keys", "profiles", "suites"]

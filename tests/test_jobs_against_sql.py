@@ -9,6 +9,7 @@ SIZE_AWARE_JOBS = [
     "above_department_average",
     "check_failure_ranking",
     "company_salary_rank",
+    "department_job_ranking",
     "department_median_salary",
     "department_row_number",
     "department_salary_rank",
@@ -16,11 +17,16 @@ SIZE_AWARE_JOBS = [
     "expect_row_at",
     "failing_checks",
     "feed_salary_report",
+    "json_ingest_quarantine",
+    "json_schema_drift",
     "json_schema_inference",
     "learned_file_limits",
+    "month_end_payroll_report",
     "products_sorted_by_price",
     "salary_feed_merge",
+    "salary_history_job",
     "salary_report_job",
+    "staff_cleaning_job",
     "staff_sorted_by_age",
     "validation_suite",
 ]
