@@ -19,6 +19,7 @@ from tablewright.llm.running_totals import with_total_before
 from tablewright.operators.joins import join_on_equal, with_group_values
 from tablewright.plans.sizing import shuffle_partitions
 from tablewright.plans.workspace import materialize, store
+from tablewright.sources.local import table_from_rows
 
 Schedule = Sequence[float]
 
@@ -116,8 +117,8 @@ def plan_curriculum(
 
 def named_schedules(spark: SparkSession, schedules: Mapping[str | None, Schedule]) -> DataFrame:
     """The schedules of the sources that are named."""
-    rows = list(zip(schedules, _checked(list(schedules.values()))))
-    return spark.createDataFrame(rows, "source string, schedule array<double>")
+    rows = zip(schedules, _checked(list(schedules.values())))
+    return table_from_rows(spark, rows, "source string, schedule array<double>")
 
 
 def rotating_schedules(docs: DataFrame, schedules: Sequence[Schedule]) -> DataFrame:

@@ -35,7 +35,7 @@ from tablewright.llm.components import (
 from tablewright.llm.expressions import content_hash
 from tablewright.llm.minhash import BAND_BYTES, SequentialTest, shingle_sets
 from tablewright.llm.tiles import TILE, grid_of, in_tiles
-from tablewright.plans.sizing import fits_broadcast
+from tablewright.plans.sizing import broadcast_if_small
 from tablewright.plans.workspace import materialize, store
 
 # A text of more shingles than this takes the room of several in a block.
@@ -84,7 +84,7 @@ class MinHashDedup:
             .filter("NOT kept OR count > 1")
         )
         rows = docs.select(_identity(docs), F.struct("*").alias("row"))
-        unique = rows.join(_broadcast_if_small(surplus.select("identity")), "identity", "left_anti")
+        unique = rows.join(broadcast_if_small(surplus.select("identity")), "identity", "left_anti")
         repeats = surplus.filter("kept")
         if not repeats.isEmpty():
             repeated_rows = rows.join(repeats, "identity", "left_semi")
@@ -127,10 +127,6 @@ def _identity(docs: DataFrame) -> Column:
     return row_identity(F.col("doc_id"), content_hash(docs)).alias("identity")
 
 
-def _broadcast_if_small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df) else df
-
-
 def _signed(texts: DataFrame, width: int, test: SequentialTest) -> DataFrame:
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text"):
@@ -172,7 +168,7 @@ def _bucket_members(nodes: DataFrame, n_bands: int) -> DataFrame:
 def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The signature and the text of one row for each of ``nodes``."""
     nodes = materialize(nodes.select("node", F.col("first").alias("identity"), "signature"))
-    wanted = _broadcast_if_small(nodes.select("identity"))
+    wanted = broadcast_if_small(nodes.select("identity"))
     found = texts.join(wanted, "identity", "left_semi").dropDuplicates(["identity"])
     return store(found.join(nodes, "identity").drop("identity"), "candidates")
 
