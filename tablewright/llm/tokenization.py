@@ -1,16 +1,21 @@
 """Turn batches of texts into token ids, encoding each distinct word only once per task."""
 
+import json
 import os
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import tiktoken
+from tokenizers import Tokenizer
 
 from tablewright.llm.batches import SeenStrings, binary_array, bytes_of, offsets_of, ranges
 
 MAX_TOKENIZER_BYTES = 64 << 20
 
+# How byte-level BPE divides a text before it merges bytes.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_ORDINARY_BYTES = 128
 _CHUNKS_AT_ONCE = 1024
 
 
@@ -26,9 +31,11 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
 
 class BatchEncoder:
-    """Gives the ids of ``Tokenizer.encode`` without special tokens, several times faster.
+    """Gives the ids of ``Tokenizer.encode`` without special tokens.
 
-    The name of a special token inside a text is ordinary text, so no document can forge one.
+    For plain byte-level BPE it is many times faster: texts are cut into words, and the ordinary
+    ones among the new words go through the same merges in one call to ``tiktoken``. The name of a
+    special token inside a text is ordinary text, so no document can forge one.
     """
 
     def __init__(self, definition: str):
@@ -36,46 +43,103 @@ class BatchEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        splitter = self._tokenizer.pre_tokenizer
-        self._splits_at_spaces = (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and all(added.special for added in self._tokenizer.get_added_tokens_decoder().values())
-        )
+        ranks = _plain_byte_level_ranks(json.loads(definition))
+        self._bulk = _BulkEncoder(ranks) if ranks else None
         self._seen = SeenStrings()
         self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that divide them. Null is empty."""
         data, text_offsets = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._splits_at_spaces and len(data):
-            is_cut[:-2] = (data[:-1] == 32) & _begins_a_visible_character(data[1:])
+        is_cut = _opens_a_word(data) & (self._bulk is not None)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
         chunk, n_old, unseen = self._seen.number(binary_array(data, cuts))
-        self._learn(n_old, unseen.cast(pa.string()))
+        ids, lengths = self._encode_chunks(unseen)
+        self._ids = np.append(self._ids[: self._offsets[n_old]], ids)
+        self._offsets = np.append(self._offsets[:n_old], self._offsets[n_old] + offsets_of(lengths))
+
         starts = self._offsets[chunk]
         lengths = self._offsets[chunk + 1] - starts
         offsets = offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
         return self._ids[ranges(starts, lengths)], offsets
 
-    def _learn(self, n_old: int, chunks: pa.Array) -> None:
-        ids, lengths = [self._ids[: self._offsets[n_old]]], [np.diff(self._offsets[: n_old + 1])]
+    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._bulk is None or not len(chunks):
+            return self._encode_singly(chunks)
+        data, offsets = bytes_of(chunks)
+        # Characters of one or two bytes have the same classes in all recent versions of Unicode.
+        ordinary = (
+            _opens_a_word(data)[offsets[:-1]]
+            & (np.diff(offsets) > 1)
+            & (np.diff(offsets) <= _ORDINARY_BYTES)
+            & (np.maximum.reduceat(data, offsets[:-1]) < 0xE0)
+        )
+        lengths = np.empty(len(chunks), np.int64)
+        usual, lengths[ordinary] = self._bulk.encode(chunks.filter(ordinary))
+        unusual, lengths[~ordinary] = self._encode_singly(chunks.filter(~ordinary))
+        is_usual, ids = np.repeat(ordinary, lengths), np.empty(lengths.sum(), np.uint32)
+        ids[is_usual], ids[~is_usual] = usual, unusual
+        return ids, lengths
+
+    def _encode_singly(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
         for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
-            some = chunks[start : start + _CHUNKS_AT_ONCE].to_pylist()
+            some = chunks[start : start + _CHUNKS_AT_ONCE].cast(pa.string()).to_pylist()
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, np.uint32))
             lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
+        return np.concatenate(ids), np.concatenate(lengths)
+
+
+class _BulkEncoder:
+    """Encodes words as one string, and tells their ids apart by the bytes that they stand for."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._encoding = tiktoken.Encoding(
+            "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        )
+        self._n_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._n_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = bytes_of(words)
+        ids = np.array(self._encoding.encode_ordinary(data.tobytes().decode()), np.uint32)
+        return ids, np.diff(np.searchsorted(offsets_of(self._n_bytes[ids]), offsets))
 
 
-def _begins_a_visible_character(byte: np.ndarray) -> np.ndarray:
-    """Byte-level BPE never merges across the start of a space that such a character follows.
+def _opens_a_word(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether a space and a visible character follow; no merge spans such a place.
 
     In UTF-8, all white space beyond ASCII begins with C2, E1, E2 or E3.
     """
-    return (byte > 0x20) & (byte != 0xC2) & (byte - 0xE1 >= 3)
+    opens, following = np.zeros(len(data) + 1, bool), data[1:]
+    visible = (following > 0x20) & (following != 0xC2) & (following - 0xE1 >= 3)
+    opens[: len(following)] = (data[:-1] == 0x20) & visible
+    return opens
+
+
+def _plain_byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if this is byte-level BPE whose ids follow its merges."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if (
+        (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
+        or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
+        or definition["normalizer"]
+        or any(map(model.get, variations))
+        or not all(token["special"] for token in definition["added_tokens"])
+    ):
+        return None
+
+    # Visible bytes are written as themselves, and the others as the characters from 256 on.
+    invisible = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20]
+    unescape = dict(enumerate(invisible, start=256))
+    vocabulary = model["vocab"]
+    singles = [token for token in vocabulary if len(token) == 1]
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    if len(singles) != 256 or np.any(np.diff([vocabulary[token] for token in merged]) <= 0):
+        return None
+    return {it.translate(unescape).encode("latin-1"): vocabulary[it] for it in singles + merged}
