@@ -26,7 +26,7 @@ def salary_history_job(
 
     Lines count in the order of their export, whenever they arrived, and of two with the same time
     the later line is a correction. ``valid_to`` is null in a person's last period. The history
-    replaces the table in ``store_dir``, by default a new folder. A placeholder id with a large share
+    replaces the table in ``store_dir``, by default a new folder. A placeholder id with a big share
     of all lines is spread over many tasks like any other.
     """
     changes = salary_changes(load_lines(spark, data_dir, "employee_lines"))
@@ -97,6 +97,7 @@ def _monthly_changes(staff: DataFrame, lines: DataFrame) -> DataFrame:
     month_ends = latest_per_key(dated, ["staff_id", "month"], ["exported_at", "line_id"])
     earlier = F.lag("new_salary").over(Window.partitionBy("staff_id").orderBy("month"))
     old_salary = F.coalesce("earlier", "salary")
+    old_total = exact_sum(F.zeroifnull(old_salary))
     return (
         month_ends.withColumn("earlier", earlier)
         .join(staff, "staff_id")
@@ -104,6 +105,6 @@ def _monthly_changes(staff: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(
             F.count_if(F.isnull("earlier")).alias("n_from_payroll"),
             F.count_if(old_salary.isNull()).alias("n_newly_paid"),
-            (exact_sum(F.col("new_salary")) - exact_sum(F.zeroifnull(old_salary))).alias("increase"),
+            (exact_sum(F.col("new_salary")) - old_total).alias("increase"),
         )
     )

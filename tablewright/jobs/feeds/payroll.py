@@ -62,7 +62,9 @@ def json_parse_modes(spark: SparkSession, data_dir: str, mode: str | None = None
 
     def figures(path: str, parse_mode: str) -> tuple:
         try:
-            table, n_damaged = load_and_count_damage(spark, path, "json", PAYROLL_FIELDS, parse_mode)
+            table, n_damaged = load_and_count_damage(
+                spark, path, "json", PAYROLL_FIELDS, parse_mode
+            )
         except DamagedLines:
             return False, None, None, None
         n_rows, mean = table.agg(F.count("*"), exact_mean(F.col("salary"))).first()

@@ -94,13 +94,14 @@ def _summary(kept: DataFrame, groups: Sequence[str], passes: Column, n_values: C
 
 
 def _is_far(deviations: float, number_type: str) -> Column:
-    """``(n·x − S)²·(n − 1) > k²·n·(n·Q − S²)`` for the sums S of x and Q of x²; null on overflow."""
+    """``(n·x − S)²·(n − 1) > k²·n·(n·Q − S²)`` for sums S of x and Q of x²; null on overflow."""
 
     def product(*factors: Column | int) -> Column:
         return reduce(F.try_multiply, (F.lit(factor).cast(number_type) for factor in factors))
 
     n, total, half = F.col("n_kept"), F.col("_excess"), 2**_HALF_BITS
-    leading = F.try_add(product(F.col("_upper_squares"), half), product(F.col("_cross_products"), 2))
+    upper, cross = F.col("_upper_squares"), F.col("_cross_products")
+    leading = F.try_add(product(upper, half), product(cross, 2))
     squares = F.try_add(product(leading, half), "_lower_squares")
     distance = F.try_subtract(product(n, F.col(VALUE).cast(_EXACT) - F.col("_centre")), total)
     spread = F.try_subtract(product(n, squares), product(total, total))

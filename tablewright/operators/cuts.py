@@ -70,13 +70,14 @@ class Cuts:
     def with_cut(
         self, df: DataFrame, name: str, index: Column, first: int = 0, stride: int = 1
     ) -> DataFrame:
-        """Add the cut at ``first + stride * index``, from 0, as a struct; null beyond either end."""
+        """Add the cut at ``first + stride * index``, from 0, as a struct; null beyond the ends."""
         if self._stored is None:
             reachable = F.lit(f"[{','.join(self.keys[first::stride])}]")
             constant = F.from_json(reachable, ArrayType(self.schema), _LOSSLESS)
             return df.withColumn(name, F.get(constant, index))
         cuts = F.broadcast(self._stored.toDF("_cut_index", name))
-        return df.join(cuts, first + stride * index == F.col("_cut_index"), "left").drop("_cut_index")
+        is_wanted = first + stride * index == F.col("_cut_index")
+        return df.join(cuts, is_wanted, "left").drop("_cut_index")
 
     def with_number_passed(self, df: DataFrame, name: str) -> DataFrame:
         """Add ``name``: how many of the cuts the row sorts after.

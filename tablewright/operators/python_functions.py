@@ -33,7 +33,8 @@ def apply_python(
             fields = map(given.get, stored) if isinstance(given, dict) else given
             return any(map(was_cut_off, fields, stored.values()))
         if isinstance(stored, (list, tuple)):
-            return any(map(was_cut_off, given.items() if isinstance(given, dict) else given, stored))
+            elements = given.items() if isinstance(given, dict) else given
+            return any(map(was_cut_off, elements, stored))
         return isinstance(stored, int) and stored != given
 
     def apply_to_batch(batch: pa.Array) -> pa.Array:

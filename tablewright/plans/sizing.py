@@ -105,7 +105,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """``df`` as a side of a join: broadcast if ``fits_broadcast``, and otherwise left to shuffle."""
+    """``df`` as a side of a join: broadcast if ``fits_broadcast``, otherwise left to shuffle."""
     return F.broadcast(df) if fits_broadcast(df) else df
 
 

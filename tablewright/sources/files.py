@@ -10,7 +10,7 @@ from tablewright.sources.storage import existing_input
 
 
 class Load(NamedTuple):
-    """A loaded table and its number of damaged JSON lines, kept or dropped; None in other formats."""
+    """A loaded table and its number of damaged lines, kept or dropped; None unless it is JSON."""
 
     table: DataFrame
     n_damaged: int | None
@@ -41,7 +41,7 @@ def load_and_count_damage(
     schema: StructType | str | None = None,
     mode: str | None = None,
 ) -> Load:
-    """``load`` under a parse ``mode``, with a pass over JSON lines so that no damage goes unseen."""
+    """``load`` under a parse ``mode``, with a pass over JSON lines so that no damage is missed."""
     table = load(spark, path, file_format, schema, **({"mode": mode} if mode else {}))
     if file_format.lower() != "json":
         return Load(table, None)

@@ -91,7 +91,8 @@ class VersionedTable:
         writes = self._before(version)
         if 0 < len(writes) < self.max_parts:
             return self._write(rows, _ADDED, version, writes)
-        kind, earlier = (_FULL, writes) if self._worth_rewriting(writes) else (_GATHERED, writes[1:])
+        kind = _FULL if self._worth_rewriting(writes) else _GATHERED
+        earlier = writes if kind == _FULL else writes[1:]
         rows = self._scan(earlier).unionByName(rows) if earlier else rows
         return self._write(self.merge(rows) if self.merge else rows, kind, version, writes)
 
@@ -111,7 +112,8 @@ class VersionedTable:
         ]
 
     def _current(self) -> list[_Write]:
-        return _in_force(sorted(map(_Write.parse, list_names(self.spark, f"{self.folder}/commits"))))
+        commits = list_names(self.spark, f"{self.folder}/commits")
+        return _in_force(sorted(map(_Write.parse, commits)))
 
     def _before(self, version: int | None) -> list[_Write]:
         """A writer that continues its own numbering need not list the commits again."""

@@ -76,7 +76,7 @@ def catch_up_with_table(
 
 
 def _pieces(table: DataFrame, copies: str, batches: int) -> list[str]:
-    """The files of the copy, which is named for the state of its source and made if it is missing."""
+    """The files of the copy, which is named for the state of its source and made if missing."""
     spark = table.sparkSession
     listing = [(file, size_and_time(spark, unquote(file))) for file in sorted(table.inputFiles())]
     state = hashlib.sha256(repr(listing).encode()).hexdigest()

@@ -99,7 +99,8 @@ def test_a_line_with_a_byte_order_mark_reads_the_same_anywhere(spark, tmp_path,
     line = '\N{ZERO WIDTH NO-BREAK SPACE}{"age":1}'
     lines = table_from_values(spark, [line] * 12).repartition(n_files)
     write_lines(lines, str(tmp_path / "out"), "value")
-    assert_rows(read_json_lines(spark, str(tmp_path / "out"), "age int", "bad"), [(None, line)] * 12)
+    loaded = read_json_lines(spark, str(tmp_path / "out"), "age int", "bad")
+    assert_rows(loaded, [(None, line)] * 12)
 
 
 def test_the_mode_keeps_drops_or_refuses_damaged_lines(spark, people_file):

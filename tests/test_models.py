@@ -177,7 +177,8 @@ def test_predicting_reads_the_staff_at_most_five_times(spark, tiny_dir, as_if_la
             rows_read.add(len(batch))
             yield batch
 
-    monkeypatch.setattr(modelling, "load_table", lambda *_: staff.mapInArrow(count_rows, staff.schema))
+    watched = staff.mapInArrow(count_rows, staff.schema)
+    monkeypatch.setattr(modelling, "load_table", lambda *_: watched)
     assert len(modelling.salary_prediction(spark, tiny_dir).collect()) == staff.count()
     assert 0 < rows_read.value <= 5 * staff.count()
 

@@ -54,7 +54,8 @@ def test_a_check_is_flaky_in_the_runs_that_saw_it_fail_and_pass(spark, tmp_path)
 def test_deliveries_are_checked_per_sender_on_any_column(spark, tmp_path):
     exports = [NOON, NOON + HOUR, None, NOON - 25 * HOUR]
     lines = [(number, "a", "file", time, NOON, "{}") for number, time in enumerate(exports)]
-    data_dir = write_tables(tmp_path, people_lines=[*lines, lines[0], (9, "b", "x", NOON, NOON, "")])
+    lines += [lines[0], (9, "b", "x", NOON, NOON, "")]
+    data_dir = write_tables(tmp_path, people_lines=lines)
     assert_rows(
         expectations.feed_delivery_checks(spark, data_dir),
         [
@@ -118,4 +119,5 @@ def test_cleaning_merges_named_entries_and_records_where_each_went(spark, tmp_pa
         cleaning.staff_cleaning_job(spark, data_dir, str(tmp_path)),
         [(*entry(2, salary=None), 2), (*entry(3, None), 1), (*entry(4, None), 1)],
     )
-    assert_rows(spark.read.parquet(str(tmp_path / "staff_id_map")), [(5, 2), (2, 2), (3, 3), (4, 4)])
+    id_map = spark.read.parquet(str(tmp_path / "staff_id_map"))
+    assert_rows(id_map, [(5, 2), (2, 2), (3, 3), (4, 4)])

@@ -91,4 +91,5 @@ def test_small_upserts_neither_rewrite_nor_shuffle_a_large_table(spark, tmp_path
     assert len({Path(file).parent for file in current.inputFiles()}) < table.max_parts
     assert "BroadcastHashJoin LeftAnti" in plan_of(current)
     assert current.count() == 100_001
-    assert_rows(current.filter("at > 0"), [(None, 20), *((str(at % 7), at) for at in range(13, 20))])
+    changed = [(None, 20), *((str(at % 7), at) for at in range(13, 20))]
+    assert_rows(current.filter("at > 0"), changed)
