@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and recount the texts that changed. All rows stay."""
+    """Put surrogates in place of personal data and recount the changed texts. All rows stay."""
     replaced = replace_personal_data(docs.select(*DOCUMENT_COLUMNS), recipe.surrogate_key(spark))
     n_chars = F.when(F.size("pii") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return replaced.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
@@ -41,7 +41,8 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in training order, once per use. Texts without words are never used."""
-    return recipe.plan_mix(docs.select(*DOCUMENT_COLUMNS)).in_training_order().select(*DOCUMENT_COLUMNS)
+    mix = recipe.plan_mix(docs.select(*DOCUMENT_COLUMNS))
+    return mix.in_training_order().select(*DOCUMENT_COLUMNS)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
