@@ -15,7 +15,7 @@ _REMEMBERED_BYTES = 16 << 20
 
 
 class Words(NamedTuple):
-    """Byte ranges in ``data``. Those of text ``i`` are numbered ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Byte ranges in ``data``. Text ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -26,7 +26,7 @@ class Words(NamedTuple):
 def in_slices(
     batches: Iterable[pa.RecordBatch], column: str, n_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows, whole, in slices of about ``n_bytes`` of ``column``, to bound working memory."""
+    """The same rows, whole, in slices of about ``n_bytes`` of ``column``, to bound the memory."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _BYTES_PER_ROW
         firsts = np.flatnonzero(starts_of_runs(offsets_of(sizes)[:-1] // n_bytes))
@@ -118,7 +118,7 @@ class SeenStrings:
         self._seen = pa.array([], pa.binary())
 
     def number(self, strings: pa.Array) -> tuple[np.ndarray, int, pa.Array]:
-        """Each string's number, how many earlier numbers still hold, and the strings after those."""
+        """Each string's number, how many earlier numbers still hold, and the strings after them."""
         n_old = len(self._seen) if self._seen.nbytes <= _REMEMBERED_BYTES else 0
         encoded = pa.concat_arrays([self._seen[:n_old], strings]).dictionary_encode()
         self._seen = encoded.dictionary

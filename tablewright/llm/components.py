@@ -60,7 +60,7 @@ def with_keepers(rows: DataFrame, nodes: DataFrame, stars: DataFrame, *carried:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Turn ``LINKS`` into stars: each linked ``node`` with the least node of its component as ``root``.
+    """Turn ``LINKS`` into stars: each linked ``node`` with its component's least as ``root``.
 
     Roots have no row of their own. Large and small star steps alternate (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014), which takes logarithmically many passes and only

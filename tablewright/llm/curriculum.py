@@ -145,7 +145,7 @@ def _identity(docs: DataFrame) -> Column:
 def _with_targets(
     sizes: DataFrame, schedules: DataFrame, budget: float, max_epochs: int
 ) -> DataFrame:
-    """Each source's target, and at each of its schedule's moments its pace and cumulative demand."""
+    """Each source's target, and its pace and cumulative demand at each moment of its schedule."""
     weight, limit = F.col("weight"), F.col("source_size") * float(max_epochs)
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = materialize(
@@ -210,5 +210,6 @@ def _demand_at(pace: Sequence[float], moment: Column) -> Column:
     """The words demanded up to ``moment`` at the given pace."""
     paces = constant(list(pace), "array<double>")
     interval = F.least(F.floor(moment), F.lit(len(pace) - 2)).cast("int")
-    start, slope, elapsed = paces[interval], paces[interval + 1] - paces[interval], moment - interval
+    start, slope = paces[interval], paces[interval + 1] - paces[interval]
+    elapsed = moment - interval
     return _integral(paces)[interval] + elapsed * (start + slope * elapsed / 2)

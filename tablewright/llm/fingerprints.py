@@ -1,6 +1,6 @@
 """Bottom-k sketches: fixed-size, mergeable fingerprints of a text's set of word shingles.
 
-A sketch is the sorted array of the ``k`` least distinct shingle hashes, a uniform sample of the set.
+A sketch is the sorted array of the ``k`` least distinct shingle hashes, a uniform sample of them.
 Sets of fewer than ``k`` shingles are held whole, and every estimate about them is exact.
 See Broder, "On the Resemblance and Containment of Documents" (1997), and Beyer et al., "On
 Synopses for Distinct-Value Estimation Under Multiset Operations" (2007).
@@ -44,7 +44,7 @@ class BottomK:
     def merge(self, first: Column, second: Column) -> Column:
         """The sketch of the union of two shingle sets.
 
-        Parts of a text that overlap by ``shingle_words - 1`` words merge to the sketch of the whole.
+        Parts of a text that overlap by ``shingle_words - 1`` words merge to the whole's sketch.
         """
         return self._least(F.array_union(first, second))
 

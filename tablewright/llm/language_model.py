@@ -229,7 +229,9 @@ class _Probes:
         self.keys, index = np.unique(ngrams.ravel(), return_inverse=True)
         self._index, self._lengths = index.reshape(ngrams.shape), lengths
 
-    def scores(self, doc_ids: pa.Array, answers: np.ndarray, unigram_total: float) -> pa.RecordBatch:
+    def scores(
+        self, doc_ids: pa.Array, answers: np.ndarray, unigram_total: float
+    ) -> pa.RecordBatch:
         estimates, exact = answers[:, 0][self._index], answers[:, 1][self._index[0]]
         shorter = estimates[0]
         probability = (shorter + _ADDED_COUNT) / unigram_total

@@ -37,7 +37,8 @@ def standard_templates() -> list[Template]:
     listing = tomllib.loads((files(__package__) / "license_templates.toml").read_text("utf-8"))
     templates = []
     for identifier, entry in listing["licenses"].items():
-        notices = [it.format(name=name) for name in entry.get("names", []) for it in listing["phrases"]]
+        names = entry.get("names", [])
+        notices = [phrase.format(name=name) for name in names for phrase in listing["phrases"]]
         texts = [*entry.get("texts", []), *notices, f"SPDX-License-Identifier: {identifier}"]
         templates += [(identifier, text) for text in texts]
     return templates
@@ -48,7 +49,7 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``licenses``, replacing such a column: the findings in ``text``, most extensive first.
 
-    A finding has the ``license``, the ``dice`` coefficient and ``shared_bigrams`` with its template,
+    A finding has the ``license``, the ``dice`` coefficient and ``shared_bigrams`` with a template,
     and the ``first_sentence`` and ``last_sentence`` of the passage, counted from 0. Case,
     punctuation, comment marks and line breaks do not count. A passage gets its closest template,
     of equally close ones that listed first; of overlapping passages the most extensive stands.
@@ -116,7 +117,7 @@ def _licence_like(text: Column, known: Sequence[str]) -> Column:
 
 
 def _runs(sentences: Column, bridged: int) -> Column:
-    """The longest stretches with at most ``bridged`` sentences missing in a row; -1 gives each alone."""
+    """The longest runs with at most ``bridged`` sentences missing in a row; -1 gives each alone."""
 
     def if_opening(sentence: Column, index: Column) -> Column:
         missing = sentence["rank"] - F.get(sentences, index - 1)["rank"] - 1

@@ -58,7 +58,8 @@ def chance_of_at_least(similarity: float, matches: int, compared: int) -> float:
     """
     n = compared + 1
     log_hit, log_miss = math.log(similarity), math.log1p(-similarity)
-    terms = (math.log(math.comb(n, k)) + k * log_hit + (n - k) * log_miss for k in range(matches + 1))
+    hits = range(matches + 1)
+    terms = (math.log(math.comb(n, k)) + k * log_hit + (n - k) * log_miss for k in hits)
     return math.fsum(map(math.exp, terms))
 
 
@@ -70,7 +71,7 @@ class SequentialTest:
 
     @classmethod
     def design(cls, threshold: float, miss_probability: float) -> "SequentialTest":
-        """Spend half of ``miss_probability`` on the banding and share the rest among the batches."""
+        """Spend half of ``miss_probability`` on the bands and share the rest among the batches."""
         if not (0 < threshold < 1 and 0 < miss_probability < 1):
             raise ValueError("threshold and miss_probability must lie between 0 and 1")
         n_bands = math.log(miss_probability / 2) / math.log1p(-(threshold**ROWS_PER_BAND))
@@ -96,7 +97,8 @@ class SequentialTest:
         permuted = np.empty_like(values)
         least = np.zeros((len(offsets) - 1, n_hashes), np.uint32)
         for column, factor in enumerate(factors):
-            least[filled, column] = np.minimum.reduceat(np.multiply(values, factor, permuted), starts)
+            np.multiply(values, factor, out=permuted)
+            least[filled, column] = np.minimum.reduceat(permuted, starts)
         return least.astype(np.uint16)
 
     def survivors(self, signatures: np.ndarray, pairs: np.ndarray, band: int) -> np.ndarray:

@@ -133,7 +133,7 @@ def _signed(texts: DataFrame, width: int, test: SequentialTest) -> DataFrame:
             shingles, offsets = shingle_sets(batch["text"], width)
             signatures = test.signatures(shingles, offsets)
             digests = [
-                hashlib.blake2b(shingles[start:end], digest_size=16).digest() if end > start else None
+                hashlib.sha256(shingles[start:end]).digest()[:16] if end > start else None
                 for start, end in pairwise(offsets.tolist())
             ]
             rows = np.arange(len(offsets)) * signatures.shape[1]
@@ -152,7 +152,7 @@ def _signed(texts: DataFrame, width: int, test: SequentialTest) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame, n_bands: int) -> DataFrame:
-    """A row per node and bucket that it shares; ``centrality`` sums the sizes of a node's buckets."""
+    """A row per node and shared bucket; ``centrality`` sums the sizes of a node's buckets."""
     band = F.col("band")
     its_hashes = F.substring("signature", band * BAND_BYTES + 1, BAND_BYTES)
     banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1)))).select(
@@ -206,7 +206,7 @@ def _across_components(members: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _prune(tile: pa.Table, test: SequentialTest) -> pa.Table:
-    """The members of surviving pairs, each with the partners that it still has to be held against."""
+    """The members of surviving pairs, each with the partners that it has to be held against."""
     rows, columns, is_pair = grid_of(tile)
     node, root, active = (tile[name].to_numpy() for name in ("node", "root", "active"))
     is_open = (active[rows, None] | active[columns]) & (root[rows, None] != root[columns])

@@ -21,6 +21,7 @@ from tablewright.llm.tokenization import BatchEncoder
 from tablewright.operators.joins import join_on_equal
 from tablewright.operators.results import collect_all
 from tablewright.plans.workspace import materialize, store
+from tablewright.sources.local import table_from_rows
 
 MAX_PHASES = 1024
 
@@ -95,14 +96,15 @@ def pack(
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
-    """One row per window: ``sequence_id``, its padded ``ids``, and the ``offsets`` of its pieces."""
+    """One row per window: ``sequence_id``, its padded ``ids`` and the ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     padded = F.rpad(joined, 4 * window, F.lit(pad_id.to_bytes(4, "little")))
     return (
         pieces.groupBy("sequence_id")
         .agg(parts.alias("parts"), F.sum("length").alias("n_tokens"))
-        .select("sequence_id", padded.alias("ids"), "n_tokens", F.col("parts.offset").alias("offsets"))
+        .withColumns({"ids": padded, "offsets": F.col("parts.offset")})
+        .select("sequence_id", "ids", "n_tokens", "offsets")
     )
 
 
@@ -133,7 +135,7 @@ def _encoded(texts: DataFrame, tokenizer: str, end_id: int, id_type: np.dtype) -
 def _plan_queues(
     encoded: DataFrame, window: int, weights: Mapping[str | None, float] | None
 ) -> tuple[DataFrame, dict[int, RoundRobin]]:
-    """The sources with a ``queue`` of their own, at most 256 a phase, and each phase's scheduler."""
+    """The sources with a ``queue`` of their own, at most 256 a phase, and a scheduler per phase."""
     weight = F.col("tokens").cast("double") if weights is None else F.lit(0.0)
     for source, value in (weights or {}).items():
         weight = F.when(F.col("source").eqNullSafe(source), float(value)).otherwise(weight)
@@ -161,9 +163,8 @@ def _plan_queues(
         )
         queues += [(phase, row.source, queue) for queue, row in enumerate(own, _COMMON_QUEUE + 1)]
         origin += n_tokens
-    schema = pa.schema({"phase": pa.int32(), "source": pa.string(), "queue": pa.int32()})
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in queues], schema)
-    return encoded.sparkSession.createDataFrame(table), schedulers
+    table = table_from_rows(encoded.sparkSession, queues, "phase int, source string, queue int")
+    return table, schedulers
 
 
 def _pieces(

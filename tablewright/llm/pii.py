@@ -92,7 +92,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
             found, lambda it: F.struct(it.alias("mention"), _kind_of(it, names).alias("kind"))
         )
 
-    found = let(F.array_except(words, F.lit(list(patterns.TITLES))), classified)
+    found = let(F.array_except(words, F.lit(patterns.TITLES)), classified)
     mention, kind, body = F.col("mention"), F.col("kind"), F.col("body")
     prefix = suffix = F.lit("")
     for it in patterns.KINDS:

@@ -62,7 +62,7 @@ UNMARKED_SECRET = (
     rf"""|(?<=["']){_HEX}{{32,128}}(?=["']))"""
 )
 
-TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Sr", "Sra", "Srta")
+TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Sr Sra Srta".split()
 
 
 class NameStyle(NamedTuple):

@@ -44,7 +44,7 @@ class ProjectionForest:
 
     The trees are deep enough for leaves of about ``leaf_size`` vectors, and deeper where vectors
     crowd. There are so many that even in the deepest leaves a pair right at the threshold is missed
-    with a chance of about ``miss_probability``. ``spill`` is the overlap on each side of a plane, as
+    with a chance of about ``miss_probability``. ``spill`` is the overlap either side of a plane, as
     a share of such a pair's usual distance across it. Leaves that no plane divides are compared
     completely, in tiles of two blocks of ``block_vectors``.
     """
@@ -95,7 +95,8 @@ class ProjectionForest:
     def shape(self, n_vectors: int) -> tuple[int, int]:
         """The number of trees and their depth for so many distinct vectors."""
         normal = NormalDist()
-        depth = max(1, math.ceil(math.log(self.leaf_size / max(n_vectors, 1), normal.cdf(self._margin))))
+        share_per_child = normal.cdf(self._margin)
+        depth = max(1, math.ceil(math.log(self.leaf_size / max(n_vectors, 1), share_per_child)))
         gap = 2 * self.spill
         beyond_gap = normal.pdf(gap) - gap * (1 - normal.cdf(gap))
         parted_by_a_plane = min(2 * normal.pdf(0) * self._distance * beyond_gap, 0.5)
@@ -214,7 +215,7 @@ def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
 
 
 def _links_in(tile: pa.Table, threshold: float) -> pa.Table:
-    """For each linked member, its links that belong to this leaf and a root that stands for them."""
+    """For each linked member, its links that belong to this leaf and a root to stand for them."""
     rows, columns, is_pair = grid_of(tile)
     units = _unit_vectors(tile["embedding"].combine_chunks())
     row, column = np.nonzero(is_pair & (units[rows] @ units[columns].T >= threshold))
@@ -232,7 +233,7 @@ def _links_in(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _share_a_lesser_leaf(tile: pa.Table) -> np.ndarray:
-    """A pair belongs to the least leaf that it shares, so it is counted once without being listed."""
+    """A pair belongs to the least leaf that it shares, so it counts once without being listed."""
     leaves = tile["leaves"].combine_chunks()
     member, leaf = pc.list_parent_indices(leaves).to_numpy(), leaves.flatten().to_numpy()
     _, index, holders = np.unique(leaf, return_inverse=True, return_counts=True)

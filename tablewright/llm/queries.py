@@ -49,7 +49,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     main = F.get("licenses", 0)
     return scanned.select(
         "doc_id",
-        *(main[name].alias(name) for name in ("license", "dice", "first_sentence", "last_sentence")),
+        *(main[it].alias(it) for it in ("license", "dice", "first_sentence", "last_sentence")),
         F.size("licenses").alias("n_findings"),
         F.array_join(F.sort_array(F.array_distinct("licenses.license")), " ").alias("all_licenses"),
     )

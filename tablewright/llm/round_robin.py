@@ -33,7 +33,7 @@ class RoundRobin:
     quanta: np.ndarray
 
     def cut(self, queue: np.ndarray, before: np.ndarray, size: np.ndarray, window: int) -> Pieces:
-        """The pieces, in order, of documents of ``size`` tokens with ``before`` tokens ahead of them."""
+        """The pieces, in order, of documents of ``size`` tokens that follow ``before`` others."""
         first_cycle = np.maximum(before // self.quanta[queue] - 1, 0).astype(np.int64)
         last_cycle = ((before + size) // self.quanta[queue] + 1).astype(np.int64)
         document, step = repeated(last_cycle - first_cycle + 1)
@@ -56,7 +56,8 @@ def _join_adjacent(pieces: Pieces) -> Pieces:
     """Turns of one document with no other queue's tokens between them are one piece."""
     document, start, length, position = pieces
     firsts = np.flatnonzero(starts_of_runs(document) | starts_of_runs(position - start))
-    return Pieces(document[firsts], start[firsts], np.add.reduceat(length, firsts), position[firsts])
+    joined_length = np.add.reduceat(length, firsts)
+    return Pieces(document[firsts], start[firsts], joined_length, position[firsts])
 
 
 def _split_at_windows(pieces: Pieces, window: int) -> Pieces:

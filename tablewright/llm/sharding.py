@@ -109,7 +109,7 @@ def row_number_at(shard: Column, slot: Column, n_rows: int, n_shards: int, seed:
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write a new ``folder`` with one subfolder per shard, whose files in name order hold its slots.
+    """Write a new ``folder`` with a subfolder per shard, whose files in name order hold its slots.
 
     Many tasks share the writing of one shard, so few shards do not mean few tasks.
     """

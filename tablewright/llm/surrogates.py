@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.expressions import constant, let
+from tablewright.llm.expressions import let
 from tablewright.llm.pii_patterns import ALPHABETS, NAME_STYLES, NameStyle
 from tablewright.plans.workspace import materialize
 
@@ -59,7 +59,8 @@ def _proposal(attempt: int) -> Column:
             .otherwise(scrambled)
         )
 
-    return let(_scrambled(F.concat(value, F.repeat(F.substring(value, -1, 1), lengthened))), by_kind)
+    longer = F.concat(value, F.repeat(F.substring(value, -1, 1), lengthened))
+    return let(_scrambled(longer), by_kind)
 
 
 def _draw(index: Column, n_choices: Column | int) -> Column:
@@ -130,7 +131,7 @@ def _name(value: Column, attempt: int) -> Column:
 
 def _name_in(style: NameStyle, value: Column, attempt: int) -> Column:
     """A common given name first tries another of its gender. All other names are invented."""
-    female, male = (constant(it.lower().split(), "array<string>") for it in (style.female, style.male))
+    female, male = (F.split(F.lit(names.lower()), " ") for names in (style.female, style.male))
     is_female, is_male = F.array_contains(female, value), F.array_contains(male, value)
 
     def letter(index: Column) -> Column:

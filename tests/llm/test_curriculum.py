@@ -32,7 +32,8 @@ def test_the_sample_corpus_is_mixed_to_its_targets(spark, sample_dir):
         sizes[doc.source] += len(words_of(doc.text))
     targets, rows = targets_by_hand(sizes), curriculum_mix(spark, sample_dir).collect()
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
         longest[row.source] = max(longest[row.source], row.size)

@@ -19,7 +19,7 @@ from tests.test_lost_executors import lose_all_executors
         (queries.shard_manifest, 1),
     ],
 )
-def test_built_in_functions_suffice_and_texts_are_seldom_shuffled(spark, tiny_dir, query, text_shuffles):
+def test_no_python_runs_and_texts_are_seldom_shuffled(spark, tiny_dir, query, text_shuffles):
     result = query(spark, tiny_dir)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(result))
     steps = steps_on(result, "(?:text|row|_extract_text)")

@@ -44,8 +44,10 @@ def test_texts_without_words(spark):
 def test_sketches_of_overlapping_parts_merge_to_that_of_the_whole(spark):
     words = prose(3, 1_004).split()
     parts = [(1, " ".join(words[start : start + 104])) for start in range(0, 1_000, 100)]
-    sketched = documents(spark, [*parts, (None, None)]).withColumn("s", BOTTOM_K.sketch(F.col("text")))
-    whole, front, back = (BOTTOM_K.sketch(F.lit(" ".join(it))) for it in (words, words[:504], words[500:]))
+    docs = documents(spark, [*parts, (None, None)])
+    sketched = docs.withColumn("s", BOTTOM_K.sketch(F.col("text")))
+    stretches = (words, words[:504], words[500:])
+    whole, front, back = (BOTTOM_K.sketch(F.lit(" ".join(it))) for it in stretches)
     expected, merged = spark.range(1).select(whole, BOTTOM_K.merge(front, back)).first()
     assert merged == expected
     assert_rows(BOTTOM_K.merge_groups(sketched, ["doc_id"], "s"), [(1, expected), (None, [])])
@@ -55,6 +57,7 @@ def test_sketches_of_overlapping_parts_merge_to_that_of_the_whole(spark):
 def test_fingerprints_of_odd_rows_can_be_read_back(spark):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS))
     sketched = docs.withColumn("sketch", BOTTOM_K.sketch(F.col("text")))
-    for row in sketched.withColumn("back", from_fingerprint(to_fingerprint(F.col("sketch")))).collect():
+    read_back = from_fingerprint(to_fingerprint(F.col("sketch")))
+    for row in sketched.withColumn("back", read_back).collect():
         assert row.back == row.sketch == sorted(set(row.sketch))
         assert len(row.sketch) == min(BOTTOM_K.k, len(shingles_of(row.text)))

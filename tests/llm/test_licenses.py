@@ -36,7 +36,7 @@ def test_wrapping_comments_names_and_spelling_do_not_hide_a_licence(spark):
         "// Copyright 2020 Someone\n" + textwrap.indent(textwrap.fill(own_name, 60), "// "),
         f"{prose(3, 30_000)}. RELEASED UNDER THE MIT LICENCE!",
         f"{FULL_TEXTS['ISC']}\nCopyright 1999 Someone Else\n{FULL_TEXTS['MIT']}",
-        "All rights reserved. This work is licensed under the GNU General Public License, version 3.",
+        "All rights reserved. Licensed under the GNU General Public License, version 3.",
         "He was released under the care of a doctor, and lost his license.",
     ]
     assert [[it.license for it in licenses] for licenses in findings(spark, texts)] == [
@@ -64,7 +64,8 @@ def test_size_bounds_prune_no_template_that_brute_force_finds(spark):
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []], ids=["odd", "empty"])
 def test_odd_rows_are_kept_without_findings(spark, texts):
     scanned = scan_licenses(with_clashing_columns(documents(spark, texts)))
-    assert_rows(scanned.select("doc_id", "text", "licenses", "row"), [(*it, [], "mine") for it in texts])
+    expected = [(*row, [], "mine") for row in texts]
+    assert_rows(scanned.select("doc_id", "text", "licenses", "row"), expected)
 
 
 def test_the_notices_of_the_sample_corpus_are_found(spark, sample_dir):

@@ -48,7 +48,7 @@ def test_the_sequential_test_prunes_unlike_pairs_and_none_at_the_threshold():
     test = SequentialTest.design(0.75, 1e-5)
 
     def share_surviving(n_kept_words):
-        texts = [prose(seed, n_words, 10**9) for seed in range(500) for n_words in (84, n_kept_words)]
+        texts = [prose(seed, n, 10**9) for seed in range(500) for n in (84, n_kept_words)]
         signatures = test.signatures(*shingle_sets(pa.array(texts), 5))
         return len(test.survivors(signatures, np.arange(1000).reshape(-1, 2), band=0)) / 500
 

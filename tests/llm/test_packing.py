@@ -129,7 +129,8 @@ def test_an_empty_table(spark, tokenizer):
 
 def test_the_sample_corpus_has_right_checksums_and_an_even_mix(spark, tiny_dir, tokenizer):
     texts = dict(load_corpus_table(spark, tiny_dir, "documents").select("doc_id", "text").collect())
-    ids = {key: np.array([*it, 1], "<u4") for key, it in zip(texts, plain_ids(tokenizer, texts.values()))}
+    encoded = plain_ids(tokenizer, texts.values())
+    ids = {doc_id: np.array([*it, 1], "<u4") for doc_id, it in zip(texts, encoded)}
     pieces = packed_pieces(spark, tiny_dir).collect()
     assert_windows_are_full(pieces, recipe.WINDOW)
     for piece in pieces:

@@ -13,22 +13,41 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 # Each text, the kinds found in it, and the layout that it must have afterwards.
 CASES = [
-    ("Mail Jo.Roe7@mail.example.org.", "email", r"Mail [A-Z][a-z]\.[A-Z][a-z]{2}\d@\w{4}\.\w{7}\.org\."),
+    (
+        "Mail Jo.Roe7@mail.example.org.",
+        "email",
+        r"Mail [A-Z][a-z]\.[A-Z][a-z]{2}\d@\w{4}\.\w{7}\.org\.",
+    ),
     ("пишите иван@почта.рф", "email", r"пишите [а-я]{4}@[а-я]{5}\.рф"),
     ("+1 (202) 555-0143 4111111111111111", "phone card", r"\+1 \(\d{3}\) \d{3}-\d{4} 4\d{15}"),
     ("call 202.555.0143 or +49 30 901820", "phone phone", r"call [\d.]{12} or \+49 \d\d \d{6}"),
-    ("from 10.0.12.255, not 1.2.3.4.5", "ipv4", r"from \d\d\.\d\.\d\d\.[12]\d\d, not 1\.2\.3\.4\.5"),
-    ("2001:db8::8a2e:370 00:1B:44:11:3A:B7", "hex_address hex_address", r"[\da-f:]{18} [\dA-F:]{17}"),
+    ("at 10.0.12.255, not 1.2.3.4.5", "ipv4", r"at \d\d\.\d\.\d\d\.[12]\d\d, not 1\.2\.3\.4\.5"),
+    ("2001:db8::8a2e:370 00:1B:44:11:3A:B7", "hex_address " * 2, r"[\da-f:]{18} [\dA-F:]{17}"),
     ("078-05-1120", "ssn", r"\d{3}-\d\d-\d{4}"),
     ("DE89 3704 0044 0532 0130 00", "iban", r"DE\d\d( \d{4}){4} \d\d"),
     ("key AKIA" + "A1" * 8, "secret", r"key AKIA([A-Z]\d){8}"),
-    ('PASSWORD=hunter2!! token = "c0ffee"', "secret secret", r'PASSWORD=[a-z]{6}\d!! token = "[a-f\d]{6}"'),
-    ("Mary Smith met Mr. John Smith. Smith left.", "name " * 5, r"\w+ (\w+) met Mr\. \w+ \1\. \1 left\."),
+    (
+        'PASSWORD=hunter2!! token = "c0ffee"',
+        "secret secret",
+        r'PASSWORD=[a-z]{6}\d!! token = "[a-f\d]{6}"',
+    ),
+    (
+        "Mary Smith met Mr. John Smith. Smith left.",
+        "name " * 5,
+        r"\w+ (\w+) met Mr\. \w+ \1\. \1 left\.",
+    ),
     ("Анна Петрова и Иван Петров", "name " * 4, r"[А-Я][а-я]+ [А-Я][а-я]+ова и \w+ [А-Я][а-я]+ов"),
     ("Νίκος Παπαδόπουλος", "name name", r"[Α-Ω]\w+ς [Α-Ω]\w+ς"),
-    (prose(0, 30_000) + " 𐐷 jo.roe7@MAIL.example.org", "email", r".* [a-z]{2}\.\w{4}@[A-Z]{4}\.\w+\.org"),
+    (
+        prose(0, 30_000) + " 𐐷 jo.roe7@MAIL.example.org",
+        "email",
+        r".* [a-z]{2}\.\w{4}@[A-Z]{4}\.\w+\.org",
+    ),
+]
+CLEAN = [
+    "Version 2.0 of 2025-01-31 at 12:30:45, ISBN 9780306406157",
+    "The secret: patience. Mary had one.",
 ]
-CLEAN = ["Version 2.0 of 2025-01-31 at 12:30:45, ISBN 9780306406157", "The secret: patience. Mary had one."]
 
 
 def replaced(spark, texts, key="test key"):
@@ -95,7 +114,8 @@ def test_odd_rows_and_other_columns_pass_unchanged(spark, texts):
 
 def test_no_private_value_of_the_sample_corpus_survives(spark, sample_dir):
     private = re.compile(r"\S+@\S+\.com|\d{16}|\(\d+\) \d+-\d+|(?:\d+\.){3}\d+|[0-9a-f]{40}", re.I)
-    before = dict(load_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
+    docs = load_corpus_table(spark, sample_dir, "documents")
+    before = dict(docs.select("doc_id", "text").collect())
     after = pseudonymised_texts(spark, sample_dir).collect()
     assert len(after) == len(before) and any(row.n_replaced for row in after)
     for row in after:

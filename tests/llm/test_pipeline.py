@@ -28,16 +28,19 @@ def stages(spark, sample_dir, tmp_path_factory):
 
 def test_toxic_documents_go_and_clean_ones_stay(spark, sample_dir, stages):
     kept = {row.doc_id for row in stages["toxicity"]}
-    labels = load_corpus_table(spark, sample_dir, "labels").collect()
+    # Scrambled junk keeps the label of its original even where it has lost the insults.
+    labels = load_corpus_table(spark, sample_dir, "labels").filter("quality >= toxic").collect()
     outcomes = Counter((label.toxic, label.doc_id in kept) for label in labels)
-    assert outcomes[1, False] > 9 * outcomes[1, True] and outcomes[0, True] > 40 * outcomes[0, False]
+    assert outcomes[1, False] > 9 * outcomes[1, True]
+    assert outcomes[0, True] > 40 * outcomes[0, False]
     assert {10_001, 10_002, 10_003} <= kept
 
 
 def test_one_document_of_each_group_stays(stages):
     before = sorted(stages["toxicity"], key=lambda row: (row.doc_id is None, row.doc_id))
     groups = components_by_hand(enumerate(row.text for row in before))
-    assert Counter(stages["near_dedup"]) == Counter(before[place] for place, *_, kept in groups if kept)
+    keepers = [before[place] for place, *_, kept in groups if kept]
+    assert Counter(stages["near_dedup"]) == Counter(keepers)
 
 
 def test_surrogates_change_only_texts_and_their_lengths(stages):
@@ -50,7 +53,8 @@ def test_surrogates_change_only_texts_and_their_lengths(stages):
 def test_the_mix_repeats_and_drops_whole_documents(stages):
     uses = Counter(stages["mixing"])
     assert set(uses) < set(stages["pii"]) and set(uses.values()) == {1, 2}
-    n_before, n_after = (sum(len(words_of(row.text)) for row in stages[it]) for it in ("pii", "mixing"))
+    n_before = sum(len(words_of(row.text)) for row in stages["pii"])
+    n_after = sum(len(words_of(row.text)) for row in stages["mixing"])
     assert n_after == pytest.approx(recipe.MIX_BUDGET * n_before, rel=0.03)
 
 

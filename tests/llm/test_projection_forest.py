@@ -26,7 +26,8 @@ def test_a_cluster_of_a_third_of_the_rows_matches_the_sql(spark, tmp_path):
     table = vectors(spark, enumerate(rng.permutation(matrix).tolist()))
     table.write.parquet(str(tmp_path / "embeddings.parquet"))
     forest = ProjectionForest(miss_probability=1e-9, leaf_size=32, block_vectors=64)
-    assert_matches_sql(forest.components(table), str(tmp_path), sql_definition(near_duplicate_vectors))
+    statement = sql_definition(near_duplicate_vectors)
+    assert_matches_sql(forest.components(table), str(tmp_path), statement)
 
 
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
@@ -37,7 +38,7 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     matrix = np.concatenate([first, cosine * first + np.sqrt(1 - cosine**2) * across])
     found = ProjectionForest().components(vectors(spark, enumerate(matrix.tolist())))
     linked = found.filter("n_links > 0").collect()
-    assert all(row.n_links == 1 and row.component_id == row.vec_id % 4_000 < 2_000 for row in linked)
+    assert all(it.n_links == 1 and it.component_id == it.vec_id % 4_000 < 2_000 for it in linked)
     assert len(linked) >= 0.99 * 4_000
 
 

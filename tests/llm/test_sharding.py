@@ -17,7 +17,8 @@ def assert_dealt_in_turn(rows, n_shards):
 def test_the_permutation_is_a_bijection_with_an_inverse(spark, size):
     permutation = FeistelPermutation(size, seed=3)
     placed = spark.range(size).withColumn("place", permutation.forward(F.col("id")))
-    ids, places, back = zip(*placed.withColumn("back", permutation.backward(F.col("place"))).collect())
+    returned = placed.withColumn("back", permutation.backward(F.col("place")))
+    ids, places, back = zip(*returned.collect())
     assert tuple(sorted(places)) == ids == back
     if size > 1_000:
         assert abs(np.corrcoef(ids, places)[0, 1]) < 0.05
@@ -37,7 +38,8 @@ def test_odd_rows_get_the_same_slots_in_any_layout(spark, request):
     rows = ODD_TEXTS + [(number, "text") for number in range(100)] + [(None, "copy")] * 400
     in_one_task = sharded(rows).collect()
     assert_dealt_in_turn(in_one_task, 4)
-    assert_rows([(row.doc_id, row.text, row.row) for row in in_one_task], [(*it, "mine") for it in rows])
+    carried = [(row.doc_id, row.text, row.row) for row in in_one_task]
+    assert_rows(carried, [(*row, "mine") for row in rows])
 
     request.getfixturevalue("as_if_large")
     in_many_tasks = sharded(rows[::-1])
@@ -64,4 +66,5 @@ def test_an_empty_table(spark):
 def test_the_manifest_of_the_sample_corpus(spark, sample_dir):
     rows = shard_manifest(spark, sample_dir).collect()
     assert_dealt_in_turn(rows, 8)
-    assert_rows([row[:2] for row in rows], ask(sample_dir, "SELECT doc_id, strlen(text) + 1 FROM documents"))
+    sizes = ask(sample_dir, "SELECT doc_id, strlen(text) + 1 FROM documents")
+    assert_rows([row[:2] for row in rows], sizes)
