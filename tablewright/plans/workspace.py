@@ -41,8 +41,8 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame, purpose: str) -> DataFrame:
+def store(df: DataFrame, purpose: str, compression: str = "zstd") -> DataFrame:
     """Like ``materialize``, but as Parquet, so that later steps read only the columns they need."""
     folder = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(folder, compression="zstd")
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
