@@ -30,7 +30,7 @@ class Cuts:
     """``keys`` are JSON objects of ``schema``, sorted by ``order``.
 
     Where a row falls depends on nothing but its values, so a task that is run again gives the same
-    rows. A few kilobytes of cuts enter plans as constants; more are stored and broadcast once.
+    rows. Short cuts enter plans as constants; all others are stored and broadcast once.
     """
 
     spark: SparkSession

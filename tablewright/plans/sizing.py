@@ -18,7 +18,7 @@ DEFAULT_MAX_TASKS = 16_384
 SAMPLED_ROWS_PER_TASK = 64
 BROADCAST_BYTES = 32 * 1024 * 1024
 # Constants in a plan travel with every task.
-PLAN_CONSTANT_BYTES = 8 * 1024
+PLAN_CONSTANT_BYTES = 32 * 1024
 # A scan is shared out anew if it keeps no more than this share of the cores busy.
 IDLE_SCAN_SHARE = 0.5
 

@@ -34,6 +34,11 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 N_ROWS = 3000
 
 
+@pytest.fixture(params=[0, 10**9], ids=["broadcast", "in the plan"])
+def any_cuts(request, monkeypatch, as_if_large):
+    monkeypatch.setattr(sizing, "PLAN_CONSTANT_BYTES", request.param)
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     """Half of the rows are in one group, and a third of all rows tie at its top."""
@@ -111,16 +116,16 @@ def test_a_hot_group_has_few_contenders_unless_they_tie(skewed):
     assert Contenders.of(skewed, 3, [desc("pay")], ["team"]).crowd_a_task
 
 
-def test_hundreds_of_slices_change_nothing(skewed, monkeypatch):
-    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 10)
+def test_hundreds_of_slices_change_nothing(skewed, monkeypatch, any_cuts):
+    monkeypatch.setattr(sizing, "DEFAULT_MAX_TASKS", 300)
     expected = plainly(skewed, F.rank(), [desc("pay")], ["team"]).collect()
     assert_rows(with_rank(skewed, [desc("pay")], ["team"]), expected)
 
 
 def test_thousands_of_slices_keep_generated_methods_small_enough_to_compile(
-    spark, monkeypatch, capsys
+    spark, monkeypatch, capsys, any_cuts
 ):
-    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(sizing, "DEFAULT_MAX_TASKS", 5000)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     keys = {name: F.nullif(F.col("id") % size, F.lit(0)) for name, size in zip("abc", (3, 5, 7))}
@@ -142,7 +147,7 @@ def test_thousands_of_slices_keep_generated_methods_small_enough_to_compile(
         ("boolean", [True, False]),
     ],
 )
-def test_any_sortable_type_can_be_the_key(spark, value_type, values):
+def test_any_sortable_type_can_be_the_key(spark, any_cuts, value_type, values):
     rows = enumerate([*values, None] * 20)
     table = table_from_rows(spark, rows, f"id int, value {value_type}")
     expected = plainly(table, F.rank(), [desc("value")]).drop("value").collect()
