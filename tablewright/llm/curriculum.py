@@ -43,9 +43,10 @@ class Curriculum:
         Positions are even in words by construction, so the ranges of the sort need no sampling.
         """
         carried = [named(name) for name in self.docs.drop("epoch", "position").columns]
-        rows = self.docs.select(
-            _identity(self.docs).alias("identity"), F.struct(*carried).alias("row")
-        ).dropDuplicates(["identity"])
+        rows = self.docs.select(_identity(self.docs), F.struct(*carried).alias("row"))
+        if not self.placements.groupBy("identity").count().filter("count > 1").isEmpty():
+            # Spark splits a hot key of a join only if neither side ends in an aggregation.
+            rows = materialize(rows.dropDuplicates(["identity"]))
         uses = self.placements.select(
             "identity", F.posexplode("positions").alias("epoch", "position")
         )
@@ -76,12 +77,8 @@ def plan_curriculum(
     """
     if budget < 0 or max_epochs < 1:
         raise ValueError("budget must not be negative, and max_epochs must be at least 1")
-    sizes = store(
-        docs.select(
-            _identity(docs).alias("identity"), "source", word_count(F.col("text")).alias("size")
-        ),
-        "document-sizes",
-    )
+    size = word_count(F.col("text")).alias("size")
+    sizes = store(docs.select(_identity(docs), "source", size), "document-sizes")
     sources = materialize(_with_targets(sizes, schedules, budget, max_epochs))
     pace = _overall_pace(sources)
 
@@ -139,7 +136,7 @@ def _checked(schedules: Sequence[Schedule]) -> list[list[float]]:
 
 
 def _identity(docs: DataFrame) -> Column:
-    return F.struct("doc_id", content_hash(docs).alias("content"))
+    return F.struct("doc_id", content_hash(docs).alias("content")).alias("identity")
 
 
 def _with_targets(

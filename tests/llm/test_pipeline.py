@@ -6,9 +6,15 @@ import corpus_pipeline
 from tablewright.llm import recipe
 from tablewright.llm.tables import SCHEMAS, load_corpus_table
 from tablewright.sources.local import table_from_rows
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns, words_of
-from tests.llm.test_near_duplicates import components_by_hand
-from tests.llm.test_packing import assert_windows_are_full, tokens_by_window
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_windows_are_full,
+    components_by_hand,
+    documents,
+    tokens_by_window,
+    with_clashing_columns,
+    words_of,
+)
 
 
 @pytest.fixture(scope="module")
