@@ -9,13 +9,13 @@ fold all landmarks into one table of subsequence weights.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from tablewright.llm.batches import chain, starts_of_runs
+from tablewright.llm.batches import chain, repeated, starts_of_runs
 
 # One integer holds a word's number, a subsequence's hash and its gaps, so one sort groups them.
 _WORD_BITS, _GAP_BITS = 9, 4
@@ -24,11 +24,11 @@ _NEWTON_STEPS = 50
 
 
 class _Features(NamedTuple):
-    """Sparse unit vectors: those of word ``i`` lie between ``offsets[i]`` and ``offsets[i + 1]``."""
+    """The entries of sparse unit vectors: the number of the word, a subsequence and its weight."""
 
+    word: np.ndarray
     keys: np.ndarray
     weights: np.ndarray
-    offsets: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -45,33 +45,32 @@ class SubsequenceKernel:
 
     def matrix(self, words: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
         """The kernel of each word with each landmark."""
-        index, table = self.landmark_table(landmarks)
-        rows = []
+        held = self._all_features(landmarks)
+        by_key = np.argsort(held.keys)
+        landmark, keys, weights = (values[by_key] for values in held)
+        kernel = np.zeros((len(words), len(landmarks)))
         for features in self._features(words):
-            found = index.get_indexer(features.keys)
-            for start, end in pairwise(features.offsets.tolist()):
-                rows.append(features.weights[start:end] @ table[found[start:end]])
-        return np.reshape(rows, (len(words), len(landmarks)))
-
-    def landmark_table(self, landmarks: Sequence[str]) -> tuple[pd.Index, np.ndarray]:
-        """The landmarks' subsequences, and a row of weights for each and a last one of zeros."""
-        parts = list(self._features(landmarks))
-        row, keys = pd.factorize(np.concatenate([part.keys for part in parts]))
-        sizes = np.concatenate([np.diff(part.offsets) for part in parts])
-        table = np.zeros((len(keys) + 1, len(landmarks)))
-        table[row, np.repeat(np.arange(len(sizes)), sizes)] = np.concatenate(
-            [part.weights for part in parts]
-        )
-        return pd.Index(keys), table
-
-    def products(self, words: Sequence[str], index: pd.Index, weights: np.ndarray) -> np.ndarray:
-        """The inner product of each word with one column in the form of ``landmark_table``."""
-        products = [np.empty(0)]
-        for features in self._features(words):
-            terms = features.weights * weights[index.get_indexer(features.keys)]
-            sums = np.add.reduceat(np.append(terms, 0.0), features.offsets)[:-1]
-            products.append(np.where(np.diff(features.offsets) > 0, sums, 0.0))
-        return np.concatenate(products)
+            first, end = (np.searchsorted(keys, features.keys, side) for side in ("left", "right"))
+            own, step = repeated(end - first)
+            other = first[own] + step
+            cells = features.word[own] * len(landmarks) + landmark[other]
+            np.add.at(kernel.ravel(), cells, features.weights[own] * weights[other])
+        return kernel
+
+    def folded(self, landmarks: Sequence[str], factors: np.ndarray) -> pd.Series:
+        """A weighted sum of landmarks, as the weight of each subsequence."""
+        landmark, keys, weights = self._all_features(landmarks)
+        return pd.Series(weights * factors[landmark]).groupby(keys).sum()
+
+    def products(self, words: Sequence[str], folded: pd.Series) -> np.ndarray:
+        """The kernel of each word with a ``folded`` sum of landmarks."""
+        products, weights_or_zero = np.zeros(len(words)), np.append(folded, 0.0)
+        for word, keys, weights in self._features(words):
+            np.add.at(products, word, weights * weights_or_zero[folded.index.get_indexer(keys)])
+        return products
+
+    def _all_features(self, words: Sequence[str]) -> _Features:
+        return _Features(*map(np.concatenate, zip(*self._features(words))))
 
     def _features(self, words: Sequence[str]) -> Iterator[_Features]:
         discounts = self.decay ** np.arange(self.max_gaps + 1)
@@ -84,7 +83,7 @@ class SubsequenceKernel:
             distinct = (occurrences[firsts] >> _GAP_BITS).view(np.int64)
             word, keys = distinct >> _HASH_BITS, distinct & (2**_HASH_BITS - 1)
             weights /= np.sqrt(np.bincount(word, weights * weights))[word]
-            yield _Features(keys, weights, np.searchsorted(word, np.arange(len(some) + 1)))
+            yield _Features(first + word, keys, weights)
 
     def _occurrences(self, words: Sequence[str]) -> Iterator[np.ndarray]:
         marked = "\x02" + "\x03\x02".join(words) + "\x03"
@@ -112,8 +111,7 @@ class WordMachine:
 
     kernel: SubsequenceKernel
     landmarks: Sequence[str]
-    index: pd.Index
-    weights: np.ndarray
+    weights: pd.Series
     bias: float
 
     @classmethod
@@ -127,18 +125,17 @@ class WordMachine:
     ) -> "WordMachine":
         """Minimise the squared hinge loss; ``signs`` are +1 and -1, ``costs`` weigh the words."""
         if not len(landmarks):
-            return cls(kernel, [], pd.Index([], np.int64), np.zeros(1), -1.0)
+            return cls(kernel, [], pd.Series([], pd.Index([], np.int64), float), -1.0)
         eigenvalues, eigenvectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
         spanned = eigenvalues > 1e-8
         whitening = eigenvectors[:, spanned] / np.sqrt(eigenvalues[spanned])
         mapped = np.column_stack([kernel.matrix(words, landmarks) @ whitening, np.ones(len(words))])
-        solution = _solve_primal(mapped, signs, costs)
-        index, table = kernel.landmark_table(landmarks)
-        return cls(kernel, list(landmarks), index, table @ (whitening @ solution[:-1]), solution[-1])
+        *weights, bias = _solve_primal(mapped, signs, costs)
+        return cls(kernel, list(landmarks), kernel.folded(landmarks, whitening @ weights), bias)
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
         """The decision value of each word; positive is the side of sign +1."""
-        return self.kernel.products(words, self.index, self.weights) + self.bias
+        return self.kernel.products(words, self.weights) + self.bias
 
 
 def _solve_primal(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -150,9 +147,10 @@ def _solve_primal(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) ->
     weights = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
         inside = signs * (features @ weights) < 1
-        scaled = features[inside].T * costs[inside]
-        curvature = scaled @ features[inside] + np.eye(len(weights))
-        step = np.linalg.solve(curvature, scaled @ signs[inside]) - weights
+        scale, scaled = np.sqrt(costs[inside]), features[inside]
+        scaled *= scale[:, None]
+        curvature = scaled.T @ scaled + np.eye(len(weights))
+        step = np.linalg.solve(curvature, scaled.T @ (scale * signs[inside])) - weights
         while np.abs(step).max() > 1e-9 and objective(weights + step) > objective(weights):
             step /= 2
         if np.abs(step).max() <= 1e-9:

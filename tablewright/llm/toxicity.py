@@ -3,7 +3,7 @@
 A sentence is toxic if one of its words is, and a text if one of its sentences is. So the machine
 learns from labelled sentences as bags of words (Andrews et al., "Support Vector Machines for
 Multiple-Instance Learning", 2002): every word of a clean sentence has to lie on the clean side, and
-one witness in each toxic sentence on the other. An insult then weighs the same in a book as in a line.
+one witness in each toxic sentence on the other. An insult weighs the same in a book as in a line.
 
 Disguises are met twice. Punctuation inside a word is dropped and spaced-out letters are joined
 before the kernel sees them, and the kernel itself tolerates inserted and missing letters.
@@ -11,7 +11,7 @@ before the kernel sees them, and the kernel itself tolerates inserted and missin
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,12 +31,13 @@ from tablewright.llm.batches import (
     starts_of_runs,
 )
 from tablewright.llm.string_kernel import SubsequenceKernel, WordMachine
+from tablewright.plans.workspace import materialize
 
 _SENTENCE_END = r"[.!?]+\s+|\n"
 _SCORED_BYTES = 4 << 20
 # Longer words are read through overlapping windows of this many characters.
 _LONGEST_WORD = 48
-# A score is the logistic function of the margin times this, so the margins -1 and 1 give 2% and 98%.
+# A score is the logistic function of the margin times this, so margins -1 and 1 give 2% and 98%.
 _SCORE_SLOPE = 4.0
 _CUE_LENGTH = 4
 # Against a cue, each clean text that has it outweighs this many toxic ones.
@@ -102,64 +103,94 @@ def train_toxicity_model(
     ``bytes_per_class`` of each label. Null ids, labels and texts are skipped, copies count once,
     and an id with both labels is toxic. Without examples of both classes nothing is toxic.
     """
-    sample = _sample(docs, labels, rows_per_class, bytes_per_class)
-    words, sentences = _labelled_sentences(sample)
-    return ToxicityModel(_fit(words, sentences, kernel, n_landmarks))
+    clean, toxic = _sample(docs, labels, rows_per_class, bytes_per_class)
+    if len(clean) and len(toxic):
+        words, sentences = _labelled_sentences(clean, toxic)
+        if not sentences.empty:
+            return ToxicityModel(_fit(words, sentences, kernel, n_landmarks))
+    return ToxicityModel(WordMachine.fit(kernel, [], [], np.empty(0), np.empty(0)))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, n_rows: int, n_bytes: int) -> pa.Table:
-    drawing = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = (
+def _sample(docs: DataFrame, labels: DataFrame, n_rows: int, n_bytes: int) -> list[pa.Table]:
+    """The distinct texts of the clean and of the toxic ids whose hashes are least."""
+    labelled = materialize(
         labels.select("doc_id", F.col("toxic").cast("int"))
         .filter("toxic IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .withColumn("draw", F.row_number().over(drawing))
-        .filter(F.col("draw") <= n_rows)
+        .withColumn("draw", F.xxhash64("doc_id") / 2.0**64 + 0.5)
+    )
+    n_labelled = dict(labelled.groupBy("toxic").count().collect())
+    clean_ids, toxic_ids = (
+        labelled.filter(F.col("toxic") == label)
+        .filter(F.col("draw") * n_labelled.get(label, 0) <= 2 * n_rows)
+        .orderBy("draw", "doc_id")
+        .limit(n_rows)
+        for label in (0, 1)
     )
     size = F.octet_length("text")
-    return (
+    texts = materialize(
         docs.select("doc_id", "text")
         .filter(size.between(1, n_bytes))
-        .join(F.broadcast(drawn), "doc_id")
+        .join(F.broadcast(clean_ids.union(toxic_ids)), "doc_id")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"), F.min("draw").alias("draw"))
-        .withColumn("filled", F.sum(size).over(Window.partitionBy("toxic").orderBy("draw", "text")))
+    )
+    return [
+        texts.filter(F.col("toxic") == label)
+        .orderBy("draw", "text")
+        .limit(n_rows)
+        .withColumn("filled", F.sum(size).over(Window.orderBy("draw", "text")))
         .filter(F.col("filled") <= n_bytes)
+        .select("text")
         .toArrow()
-        .sort_by([("toxic", "ascending"), ("filled", "ascending")])
-    )
+        for label in (0, 1)
+    ]
+
+
+def _word_uses(texts: pa.Table, numbers: dict[str, int]) -> Iterator[pd.DataFrame]:
+    """Slice by slice, a row per text, sentence and word; ``numbers`` gains the new words."""
+    n_texts = n_sentences = 0
+    for batch in in_slices(texts.to_batches(), "text"):
+        sentences = pc.split_pattern_regex(batch["text"], _SENTENCE_END)
+        spans, bounds = _spans(sentences.flatten())
+        spelled = spans.dictionary_encode()
+        plain = _plain(spelled.dictionary).to_pylist()
+        word = np.array([numbers.setdefault(it, len(numbers)) for it in plain], int)
+        sentence, _ = repeated(np.diff(bounds))
+        uses = {
+            "text": n_texts + pc.list_parent_indices(sentences).to_numpy()[sentence],
+            "sentence": n_sentences + sentence,
+            "word": word[spelled.indices.to_numpy()],
+        }
+        yield pd.DataFrame(uses, dtype=np.int32)
+        n_texts, n_sentences = n_texts + len(batch), n_sentences + len(bounds)
+
+
+def _count_texts(parts: Iterable[pd.DataFrame], numbers: dict[str, int]) -> np.ndarray:
+    held = [part.drop_duplicates(["text", "word"]).word.to_numpy() for part in parts]
+    return np.bincount(np.concatenate(held), minlength=len(numbers))
 
 
-def _labelled_sentences(sample: pa.Table) -> tuple[pd.DataFrame, pd.DataFrame]:
+def _labelled_sentences(clean: pa.Table, toxic: pa.Table) -> tuple[pd.DataFrame, pd.DataFrame]:
     """All distinct words with the number of clean texts that hold them, and the toxic sentences.
 
     The sentences come as a row for each of their words that may be the witness.
     """
-    is_toxic = sample["toxic"].to_numpy() == 1
-    sentences = pc.split_pattern_regex(sample["text"].combine_chunks(), _SENTENCE_END)
-    spans, bounds = _spans(sentences.flatten())
-    spelled = spans.dictionary_encode()
-    plain = _plain(spelled.dictionary).dictionary_encode()
-    word = plain.indices.to_numpy()[spelled.indices.to_numpy()]
-    sentence = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
-    text = pc.list_parent_indices(sentences).to_numpy().astype(np.int32)[sentence]
-
-    words = pd.DataFrame({"word": plain.dictionary.to_pylist()}, dtype=object)
-    pairs = np.sort(word.astype(np.int64) * len(is_toxic) + text)
-    held, holder = np.divmod(pairs[starts_of_runs(pairs)], max(len(is_toxic), 1))
-    words["n_clean"] = np.bincount(held[~is_toxic[holder]], minlength=len(words))
-    n_toxic = np.bincount(held[is_toxic[holder]], minlength=len(words))
-    is_suspect = (n_toxic > _CLEAN_WEIGHT * words.n_clean) & (words.word != "") & (~is_toxic).any()
-    kept = is_toxic[text] & is_suspect.to_numpy()[word]
-    uses = pd.DataFrame({"text": text[kept], "sentence": sentence[kept], "word": word[kept]})
+    numbers: dict[str, int] = {}
+    toxic_parts = list(_word_uses(toxic, numbers))
+    n_clean = _count_texts(_word_uses(clean, numbers), numbers)
+    words = pd.DataFrame({"word": pd.Series(list(numbers), dtype=object), "n_clean": n_clean})
+    is_suspect = (_count_texts(toxic_parts, numbers) > _CLEAN_WEIGHT * n_clean) & (words.word != "")
+    suspect_parts = [part[is_suspect.to_numpy()[part.word]] for part in toxic_parts]
+    uses = pd.concat(suspect_parts, ignore_index=True)
     if uses.empty:
         return words, uses
 
     uses["cue"] = uses.word.map(_cue_strengths(words, uses))
     # So many texts that hardly any word of this vocabulary is found only in toxic ones by chance.
-    significant = math.log(20 * len(words)) / -math.log(is_toxic.mean())
+    significant = math.log(20 * len(words)) / math.log1p(len(clean) / len(toxic))
     strongest = uses.groupby("text").cue.transform("max")
     return words, uses[uses.cue >= np.minimum(strongest, np.maximum(significant, strongest / 4))]
 
@@ -172,7 +203,8 @@ def _cue_strengths(words: pd.DataFrame, uses: pd.DataFrame) -> dict[int, int]:
 
     def fragments(word: str) -> set[str]:
         marked = f"<{word}>"
-        return {marked, *(marked[i : i + _CUE_LENGTH] for i in range(len(marked) - _CUE_LENGTH + 1))}
+        starts = range(len(marked) - _CUE_LENGTH + 1)
+        return {marked, *(marked[start : start + _CUE_LENGTH] for start in starts)}
 
     spelling, texts_of = words.word.to_numpy(), defaultdict(set)
     for word, text in zip(uses.word.tolist(), uses.text.tolist()):
@@ -191,9 +223,7 @@ def _cue_strengths(words: pd.DataFrame, uses: pd.DataFrame) -> dict[int, int]:
 def _fit(
     words: pd.DataFrame, sentences: pd.DataFrame, kernel: SubsequenceKernel, n_landmarks: int
 ) -> WordMachine:
-    """Alternate between fitting, choosing witnesses, and adding the clean words that score worst."""
-    if sentences.empty:
-        return WordMachine.fit(kernel, [], [], np.empty(0), np.empty(0))
+    """Take turns at fitting, choosing witnesses, and adding the clean words that score worst."""
     spelling = words.word.to_numpy()
     suspects = sentences.word.unique()
     clean = words[(words.n_clean > 0) & ~words.index.isin(suspects)]
@@ -247,7 +277,7 @@ class _Scorer:
 
 
 def _spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of the texts and their bounds. Three or more single letters in a row are one word."""
+    """The words of the texts and their bounds. Three or more single letters in a row are one."""
     data, starts, ends, bounds = find_words(texts)
     lengths = ends - starts
     single = (lengths == 1) | (lengths == 2) & (data[starts] >= 0xC2)
