@@ -24,25 +24,29 @@ def in_tiles(members: DataFrame, load: Column, block_load: int, active: Column)
     """Deal the ``node`` rows of each ``group`` into blocks, and send each block to its ``TILE``s.
 
     Every pair of a group with an ``active`` member meets in exactly one tile. A block holds about
-    ``block_load``, at most twice that, so a small group is one tile. A group with few active
-    members costs tiles in proportion to its size, not its square. Groups without a pair are left out.
+    ``block_load``, so a small group is one tile. In a larger one the active members have blocks of
+    their own; if they are few, its tiles grow with its size and not with the square of that. Groups
+    without a pair are left out.
     """
 
     def blocks_for(counted: Column) -> Column:
-        return F.ceil(F.sum(F.when(counted, load)) / block_load).cast("int")
+        return F.ceil(F.sum(F.when(counted, load).otherwise(0)) / block_load).cast("int")
 
+    divided = F.when(blocks_for(F.lit(True)) > 1, blocks_for(active) + blocks_for(~active))
     sizes = (
         members.groupBy("group")
         .agg(
-            blocks_for(F.lit(True)).alias("n_blocks"),
+            divided.otherwise(1).alias("n_blocks"),
             blocks_for(active).alias("n_active"),
             F.count("*").alias("n_members"),
         )
         .filter("n_active > 0 AND n_members > 1")
     )
-    block, other = F.col("block"), F.col("other")
+    block, other, draw = F.col("block"), F.col("other"), F.hash("node", "group")
     n_blocks, n_active = F.col("n_blocks"), F.col("n_active")
-    its_block = F.pmod(F.hash("node", "group"), F.when(active, n_active).otherwise(n_blocks))
+    its_block = F.when(active | (n_blocks == 1), F.pmod(draw, n_active)).otherwise(
+        n_active + F.pmod(draw, n_blocks - n_active)
+    )
     n_met = F.when(block < n_active, n_blocks).otherwise(n_active)
     return (
         join_groups(members, sizes, "group")

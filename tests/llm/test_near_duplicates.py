@@ -1,5 +1,4 @@
 import random
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,26 +16,15 @@ from tablewright.sources.local import table_from_rows
 from tests.helpers import assert_matches_sql, assert_rows
 from tests.llm.corpus import (
     ODD_TEXTS,
+    components_by_hand,
     documents,
     edited,
     least_reachable,
     prose,
-    shingles_of,
     with_clashing_columns,
 )
 
 
-def components_by_hand(texts):
-    sets = {doc_id: shingles_of(text) for doc_id, text in texts}
-    links = [
-        (a, b)
-        for a, b in combinations(sets, 2)
-        if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])
-    ]
-    least = least_reachable(sets, links)
-    return [(doc_id, len(sets[doc_id]), least[doc_id], least[doc_id] == doc_id) for doc_id in sets]
-
-
 def test_the_posterior_is_the_tail_of_the_beta_distribution():
     similarity = (np.arange(100_000) + 0.5) / 100_000
     density = similarity**20 * (1 - similarity) ** 10
@@ -101,4 +89,4 @@ def test_components_of_paths_stars_and_cycles(spark, monkeypatch, rows_per_task)
 def test_a_hot_group_with_few_active_members_gives_few_small_tiles(spark):
     members = spark.range(10_000).selectExpr("id AS node", "0 AS `group`")
     tiles = in_tiles(members, F.lit(1), 100, F.col("node") < 3).groupBy(*TILE).count().collect()
-    assert len(tiles) == 100 and max(tile["count"] for tile in tiles) < 150
+    assert len(tiles) == 1 + 100 and max(tile["count"] for tile in tiles) < 150
