@@ -4,34 +4,43 @@ A count is quantised to ``level = 1 + floor(log2(count))``, and the key is inser
 the levels from 1 up to that. Reading probes level after level until one is absent. Errors are
 one-sided, and an overestimate by ``d`` levels takes ``d`` false positives in a row.
 See Talbot and Osborne, "Smoothed Bloom Filter Language Models" (2007).
+
+All bits of one insertion lie in two words of one cache line, so a probe costs one memory access.
+See Putze et al., "Cache-, Hash- and Space-Efficient Bloom Filters" (2007).
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 
 from tablewright.llm.batches import chain
 
 _TOP_LEVEL = 63
-_HALF = np.uint64(32)
+_WORDS_PER_LINE = 8
+_LINE_BYTES = 8 * _WORDS_PER_LINE
+_N_PATTERNS = 1 << 13
 
 
-@dataclass(frozen=True)
 class LogFrequencyBloom:
-    """How filters are written and read. Ten bits per insertion give 0.8% false positives."""
+    """How filters are written and read. Ten bits per insertion give about 1% false positives."""
 
-    bits_per_insertion: int = 10
+    def __init__(self, bits_per_insertion: int = 10):
+        self.bits_per_insertion = bits_per_insertion
+        bits_per_word = min(max(round(bits_per_insertion * math.log(2) / 2), 1), 8)
+        numbers = np.arange(_N_PATTERNS, dtype=np.uint64)
+        bits = np.argsort(chain(numbers[:, None], numbers[:64]))[:, :bits_per_word]
+        self._patterns = np.bitwise_or.reduce(np.uint64(1) << bits.astype(np.uint64), axis=1)
 
     def build(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The bytes of a filter just large enough for the distinct 64-bit ``keys``."""
         levels = np.frexp(counts)[1]
-        bits = np.zeros(8 * (int(levels.sum()) * self.bits_per_insertion // 8 + 8), bool)
+        n_lines = int(levels.sum()) * self.bits_per_insertion // (8 * _LINE_BYTES) + 1
+        words = np.zeros(n_lines * _WORDS_PER_LINE, np.uint64)
         for level in range(1, levels.max(initial=0) + 1):
-            hashes = chain(keys[levels >= level], level)
-            for index in range(self._n_hashes):
-                bits[_bit(hashes, index, np.uint64(len(bits)))] = True
-        return np.packbits(bits, bitorder="little")
+            for word, pattern in self._places(keys[levels >= level], level, 0, n_lines):
+                np.bitwise_or.at(words, word, pattern)
+        return words.view(np.uint8)
 
     def estimate(
         self, keys: np.ndarray, data: np.ndarray, first_byte: np.ndarray, n_bytes: np.ndarray
@@ -40,25 +49,24 @@ class LogFrequencyBloom:
 
         A level stands for the geometric mean of the least and greatest count that it covers.
         """
-        n_bits = 8 * n_bytes.astype(np.uint64)
+        words = data.view(np.uint64)
+        first_line, n_lines = first_byte // _LINE_BYTES, n_bytes // _LINE_BYTES
         counts, present = np.zeros(len(keys)), np.arange(len(keys))
         for level in range(1, _TOP_LEVEL + 1):
-            hashes = chain(keys[present], level)
-            for index in range(self._n_hashes):
-                bit = _bit(hashes, index, n_bits[present])
-                is_set = np.flatnonzero(data[first_byte[present] + (bit >> 3)] >> (bit & 7) & 1)
-                present, hashes = present[is_set], hashes[is_set]
+            places = self._places(keys[present], level, first_line[present], n_lines[present])
+            one, other = (pattern & ~words[word] for word, pattern in places)
+            present = present[np.flatnonzero(one | other == 0)]
             if not len(present):
                 break
             counts[present] = math.sqrt(2 ** (level - 1) * (2**level - 1))
         return counts
 
-    @property
-    def _n_hashes(self) -> int:
-        return max(1, round(self.bits_per_insertion * math.log(2)))
-
-
-def _bit(hashes: np.ndarray, index: int, n_bits: np.ndarray) -> np.ndarray:
-    """Double hashing: the two halves of one hash give all of a key's bits."""
-    spread = (hashes + (hashes << _HALF) * np.uint64(index)) >> _HALF
-    return (spread * n_bits >> _HALF).view(np.int64)
+    def _places(
+        self, keys: np.ndarray, level: int, first_line: np.ndarray | int, n_lines: np.ndarray | int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The two words of each insertion, and the bits that it sets in them."""
+        hashes = chain(keys, level)
+        line = first_line + ((hashes >> 32).view(np.int64) * n_lines >> 32)
+        for half in (hashes.view(np.int64), hashes.view(np.int64) >> 16):
+            word = line * _WORDS_PER_LINE + (half & (_WORDS_PER_LINE - 1))
+            yield word, self._patterns[half // _WORDS_PER_LINE & (_N_PATTERNS - 1)]
