@@ -5,7 +5,6 @@ which is cut into windows. Texts are tokenized once and their ids are shuffled o
 slices of the queues; a hot source spans as many tasks as it needs.
 """
 
-import json
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.batches import binary_array, bytes_of, in_slices, offsets_of
 from tablewright.llm.round_robin import RoundRobin
 from tablewright.llm.running_totals import with_total_before
-from tablewright.llm.tokenization import BatchEncoder
+from tablewright.llm.tokenization import BatchEncoder, load_encoders
 from tablewright.operators.joins import join_on_equal
 from tablewright.operators.results import collect_all
 from tablewright.plans.workspace import materialize, store
@@ -64,16 +63,17 @@ def pack(
     """
     if window < 1 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("window must be at least 1, and no weight may be negative")
-    id_type = np.dtype("<u2" if max(_greatest_id(tokenizer), end_id) < 2**16 else "<u4")
+    *_, id_sizes = encoders = load_encoders(tokenizer)
+    id_type = np.dtype("<u2" if max(len(id_sizes) - 1, end_id) < 2**16 else "<u4")
     texts = docs.select(
         F.col("doc_id").cast("bigint"),
         F.col("source").cast("string"),
         (F.lit(0) if phase is None else F.zeroifnull(phase)).cast("int").alias("phase"),
         (F.xxhash64("doc_id") if order is None else order).alias("turn"),
         F.xxhash64("doc_id", "source", "text").alias("content"),
-        "text",
+        F.make_valid_utf8("text").alias("text"),
     )
-    encoded = store(_encoded(texts, tokenizer, end_id, id_type), "token-ids")
+    encoded = store(_encoded(texts, encoders, end_id, id_type), "token-ids", compression="snappy")
     queues, schedulers = _plan_queues(encoded, window, weights)
     queued = with_total_before(
         join_on_equal(encoded, F.broadcast(queues), ["phase", "source"], "left").fillna(
@@ -108,20 +108,12 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame
     )
 
 
-def _greatest_id(tokenizer: str) -> int:
-    definition = json.loads(tokenizer)
-    vocabulary = definition["model"]["vocab"]
-    ids = vocabulary.values() if isinstance(vocabulary, dict) else [len(vocabulary) - 1]
-    return max([*ids, *(token["id"] for token in definition["added_tokens"])])
-
-
-def _encoded(texts: DataFrame, tokenizer: str, end_id: int, id_type: np.dtype) -> DataFrame:
-    definition = texts.sparkSession.sparkContext.broadcast(tokenizer)
+def _encoded(texts: DataFrame, encoders: tuple, end_id: int, id_type: np.dtype) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(encoders)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = BatchEncoder(*shared.value)
         for batch in in_slices(batches, "text", _ENCODED_BYTES):
-            encoder = encoder or BatchEncoder(definition.value)
             ids, offsets = encoder.encode(batch["text"])
             ids = np.insert(ids.astype(id_type), offsets[1:], end_id)
             sizes = np.diff(offsets) + 1

@@ -30,21 +30,33 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return path.read_text(encoding="utf-8")
 
 
+def load_encoders(definition: str) -> tuple[Tokenizer, tiktoken.Encoding | None, np.ndarray]:
+    """The tokenizer; for plain byte-level BPE also its ``tiktoken`` twin and the ids' sizes."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    n_bytes = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.int64)
+    ranks = _plain_byte_level_ranks(json.loads(definition))
+    if not ranks:
+        return tokenizer, None, n_bytes
+    n_bytes[list(ranks.values())] = list(map(len, ranks))
+    bulk = tiktoken.Encoding(
+        "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+    )
+    return tokenizer, bulk, n_bytes
+
+
 class BatchEncoder:
-    """Gives the ids of ``Tokenizer.encode`` without special tokens.
+    """Gives the ids of ``Tokenizer.encode`` without special tokens, from ``load_encoders``.
 
     For plain byte-level BPE it is many times faster: texts are cut into words, and the ordinary
-    ones among the new words go through the same merges in one call to ``tiktoken``. The name of a
-    special token inside a text is ordinary text, so no document can forge one.
+    ones among the new words are encoded as one string. The name of a special token inside a text
+    is ordinary text, so no document can forge one.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        ranks = _plain_byte_level_ranks(json.loads(definition))
-        self._bulk = _BulkEncoder(ranks) if ranks else None
+    def __init__(self, tokenizer: Tokenizer, bulk: tiktoken.Encoding | None, n_bytes: np.ndarray):
+        tokenizer.encode_special_tokens = True
+        self._tokenizer, self._bulk, self._n_bytes = tokenizer, bulk, n_bytes
         self._seen = SeenStrings()
         self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
@@ -77,7 +89,7 @@ class BatchEncoder:
             & (np.maximum.reduceat(data, offsets[:-1]) < 0xE0)
         )
         lengths = np.empty(len(chunks), np.int64)
-        usual, lengths[ordinary] = self._bulk.encode(chunks.filter(ordinary))
+        usual, lengths[ordinary] = self._encode_in_bulk(chunks.filter(ordinary))
         unusual, lengths[~ordinary] = self._encode_singly(chunks.filter(~ordinary))
         is_usual, ids = np.repeat(ordinary, lengths), np.empty(lengths.sum(), np.uint32)
         ids[is_usual], ids[~is_usual] = usual, unusual
@@ -92,20 +104,9 @@ class BatchEncoder:
             lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
         return np.concatenate(ids), np.concatenate(lengths)
 
-
-class _BulkEncoder:
-    """Encodes words as one string, and tells their ids apart by the bytes that they stand for."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self._encoding = tiktoken.Encoding(
-            "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
-        )
-        self._n_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
-        self._n_bytes[list(ranks.values())] = list(map(len, ranks))
-
-    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_in_bulk(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = bytes_of(words)
-        ids = np.array(self._encoding.encode_ordinary(data.tobytes().decode()), np.uint32)
+        ids = np.array(self._bulk.encode_ordinary(data.tobytes().decode()), np.uint32)
         return ids, np.diff(np.searchsorted(offsets_of(self._n_bytes[ids]), offsets))
 
 

@@ -13,9 +13,16 @@ from tablewright.llm.packing import assemble_sequences, pack
 from tablewright.llm.queries import packed_pieces
 from tablewright.llm.round_robin import RoundRobin
 from tablewright.llm.tables import load_corpus_table
-from tablewright.llm.tokenization import BatchEncoder, read_tokenizer
+from tablewright.llm.tokenization import BatchEncoder, load_encoders, read_tokenizer
 from tests.helpers import assert_rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_windows_are_full,
+    documents,
+    prose,
+    tokens_by_window,
+    with_clashing_columns,
+)
 
 MIXED = [(number, prose(number, 5 + number % 60), "aabc"[number % 4]) for number in range(200)]
 
@@ -31,27 +38,12 @@ def plain_ids(definition, texts):
     return [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
-def assert_windows_are_full(pieces, window):
-    position = 0
-    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
-        assert (piece.sequence_id, piece.offset) == divmod(position, window)
-        assert 0 < piece.length <= window - piece.offset
-        position += piece.length
-
-
-def tokens_by_window(pieces):
-    windows = defaultdict(Counter)
-    for piece in pieces:
-        windows[piece.sequence_id][piece.source] += piece.length
-    return [windows[number] for number in range(len(windows))]
-
-
 @pytest.mark.parametrize("name", [recipe.TOKENIZER, "word_bpe_49k.json"])
 def test_the_batch_encoder_agrees_with_the_tokenizer(name, monkeypatch):
     monkeypatch.setattr(batches, "_REMEMBERED_BYTES", 20_000)
     rng, definition = random.Random(0), read_tokenizer(name)
-    parts = [*"    \n\t\x1c\x7f\x85\xa0  　aé文1.𐐷", "'s", "the", "<|endoftext|>"]
-    encoder = BatchEncoder(definition)
+    parts = [*"    \n\t\x1c\x7f\x85\xa0  　aé文1.,'𐐷", "'s", "the", "<|endoftext|>"]
+    encoder = BatchEncoder(*load_encoders(definition))
     for _ in range(6):
         texts = [None, *("".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(500))]
         ids, offsets = encoder.encode(pa.array(texts))
