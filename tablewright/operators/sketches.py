@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
@@ -11,7 +11,7 @@ from tablewright.functions.numeric import constant_array
 from tablewright.operators.cuts import Cuts
 from tablewright.operators.ordering import desc
 from tablewright.operators.profile import per_column
-from tablewright.plans.sizing import in_bounded_parts
+from tablewright.plans.sizing import in_bounded_parts, stretch_of_partitions
 
 # 2**14 HyperLogLog registers have a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
@@ -23,14 +23,20 @@ _STANDING_STEPS = 511
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Per column, the exact ``count`` of values and an estimate of how many are distinct."""
 
-    def measures(field: StructField) -> dict[str, Column]:
-        hashed = named(field.name)
+    def sketched(name: str) -> Column:
+        # Sketching the hash admits every type, and the empty string, which the sketch would skip.
+        hashed = F.when(named(name).isNotNull(), F.xxhash64(named(name)))
         sketch = F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS)
-        return {"count": F.count(hashed), "approx_distinct": F.hll_sketch_estimate(sketch)}
+        return F.struct(F.count(named(name)).alias("count"), sketch.alias("sketch")).alias(name)
 
-    # Sketching the hash admits every type, and the empty string, which the sketch would skip.
-    hashes = {name: F.when(named(name).isNotNull(), F.xxhash64(named(name))) for name in df.columns}
-    return per_column(in_bounded_parts(df.withColumns(hashes)), df.columns, measures)
+    def merged(field: StructField) -> dict[str, Column]:
+        part = named(field.name)
+        return {
+            "count": F.zeroifnull(F.sum(part["count"])),
+            "approx_distinct": F.hll_sketch_estimate(F.hll_union_agg(part["sketch"])),
+        }
+
+    return per_column(_by_stretch(df).agg(*map(sketched, df.columns)), df.columns, merged)
 
 
 def quantiles(
@@ -40,13 +46,10 @@ def quantiles(
 
     Each quantile is one of the group's own values.
     """
-    keys = [named(name) for name in groups]
-    found = _quantiles(df.schema[column], list(shares.values()))
-    return (
-        in_bounded_parts(df.filter(named(column).isNotNull()))
-        .groupBy(*keys)
-        .agg(F.count(named(column)).alias("count"), found.alias("_found"))
-        .select(*keys, "count", *(F.col("_found")[i].alias(name) for i, name in enumerate(shares)))
+    return _quantiles(df, column, list(shares.values()), groups).select(
+        *map(named, groups),
+        "count",
+        *(F.col("_found")[i].alias(name) for i, name in enumerate(shares)),
     )
 
 
@@ -57,9 +60,8 @@ def with_share_higher(df: DataFrame, column: str, name: str = "share_higher") ->
     above each value; a very common value takes up many of them, so its ties are not counted.
     """
     shares = [(step + 0.5) / _STANDING_STEPS for step in range(_STANDING_STEPS)]
-    highest_first = F.reverse(_quantiles(df.schema[column], shares))
-    as_keys = F.transform(highest_first, lambda value: F.to_json(F.struct(value.alias(column))))
-    keys = in_bounded_parts(df).agg(as_keys).first()[0] or []
+    as_keys = F.transform(F.reverse("_found"), lambda it: F.to_json(F.struct(it.alias(column))))
+    keys = _quantiles(df, column, shares).select(as_keys).first()[0] or []
     cuts = Cuts(df.sparkSession, [desc(column)], StructType([df.schema[column]]), keys)
     counted = cuts.with_number_passed(df, name)
     share = F.when(named(column).isNotNull(), F.col(name) / _STANDING_STEPS)
@@ -84,13 +86,26 @@ def frequent_values(df: DataFrame, column: str, min_share: float) -> DataFrame:
     )
 
 
-def _quantiles(field: StructField, shares: Sequence[float]) -> Column:
-    """Aggregate: an array of the quantiles at ``shares``; null without values.
+def _quantiles(
+    df: DataFrame, column: str, shares: Sequence[float], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, the ``count`` of values and, if there are any, the array of quantiles ``_found``.
 
     Integers are sketched as such, because doubles cannot hold all of them.
     """
-    kind = "bigint" if isinstance(field.dataType, IntegralType) else "double"
-    value = named(field.name).cast(kind)
-    sketch = F.call_function(f"kll_sketch_agg_{kind}", value, F.lit(_QUANTILE_SKETCH_SIZE))
-    found = F.call_function(f"kll_sketch_get_quantile_{kind}", sketch, constant_array(shares))
-    return F.when(F.count(value) > 0, found)
+    kind = "bigint" if isinstance(df.schema[column].dataType, IntegralType) else "double"
+    size, count = F.lit(_QUANTILE_SKETCH_SIZE), F.zeroifnull(F.sum("_count"))
+    sketch = F.call_function(f"kll_sketch_agg_{kind}", named(column).cast(kind), size)
+    merged = F.call_function(f"kll_merge_agg_{kind}", F.col("_sketch"), size)
+    found = F.call_function(f"kll_sketch_get_quantile_{kind}", merged, constant_array(shares))
+    return (
+        _by_stretch(df.filter(named(column).isNotNull()), groups)
+        .agg(F.count("*").alias("_count"), sketch.alias("_sketch"))
+        .groupBy(*map(named, groups))
+        .agg(count.alias("count"), F.when(count > 0, found).alias("_found"))
+    )
+
+
+def _by_stretch(df: DataFrame, groups: Sequence[str] = ()) -> GroupedData:
+    """The first of two levels of merging, so that no task gets a sketch from every partition."""
+    return df.groupBy(stretch_of_partitions(), *map(named, groups))

@@ -21,6 +21,8 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 PLAN_CONSTANT_BYTES = 32 * 1024
 # A scan is shared out anew if it keeps no more than this share of the cores busy.
 IDLE_SCAN_SHARE = 0.5
+# Two levels of merging this many sketches each cover a million partitions.
+SKETCHES_PER_MERGE = 1024
 
 # Small sorts are quicker per row, so a core gets several tasks of about this size before they grow.
 _QUICKLY_SORTED_ROWS = 150_000
@@ -73,11 +75,16 @@ def max_tasks(spark: SparkSession) -> int:
 def in_bounded_parts(df: DataFrame) -> DataFrame:
     """``df`` in at most ``max_tasks`` partitions, without a shuffle.
 
-    Each partition makes its own sketch of a column, and a single task has to merge them all.
+    For sketches that Spark does not hand out, so that a single task has to merge them all.
     """
     return df.coalesce(max_tasks(df.sparkSession))
 
 
+def stretch_of_partitions() -> Column:
+    """A key that is equal for the rows of ``SKETCHES_PER_MERGE`` neighbouring partitions."""
+    return F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
+
+
 def spread_if_small(df: DataFrame, key: str) -> DataFrame:
     """Share a scan among all cores before costly work per row, if it would leave most of them idle.
 

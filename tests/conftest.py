@@ -78,3 +78,4 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(sizing, "PLAN_CONSTANT_BYTES", 0)
     monkeypatch.setattr(sizing, "IDLE_SCAN_SHARE", 0)
+    monkeypatch.setattr(sizing, "SKETCHES_PER_MERGE", 2)

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from tablewright.jobs.pay import estimates
 from tablewright.jobs.quality.profiles import approx_distinct_counts
 from tablewright.operators.sampling import sample_per_group
-from tablewright.operators.sketches import frequent_values, quantiles, with_share_higher
+from tablewright.operators.sketches import (
+    distinct_counts,
+    frequent_values,
+    quantiles,
+    with_share_higher,
+)
 from tablewright.sources.tables import load_table
-from tests.helpers import ask, assert_rows
+from tests.helpers import ask, assert_rows, plan_of
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir", "empty_dir"])
@@ -64,6 +69,24 @@ def test_fractions_can_be_sketched_too(spark):
     assert dict(with_share_higher(halves, "x").collect())[37.5] == pytest.approx(0.25, abs=0.01)
 
 
+def test_sketches_of_many_partitions_merge_without_narrowing_the_scan(spark, as_if_large):
+    table = spark.range(30_000, numPartitions=20).select(
+        "id",
+        F.when(F.col("id") >= 9_000, F.col("id") % 7).alias("few"),
+        (F.col("id") % 3 == 0).alias("third"),
+    )
+    counts, medians = distinct_counts(table), quantiles(table, "id", {"median": 0.5}, ["third"])
+    assert [tuple(row) for row in counts.collect()] == [
+        ("id", 30_000, pytest.approx(30_000, rel=0.03)),
+        ("few", 21_000, 7),
+        ("third", 30_000, 2),
+    ]
+    middle = pytest.approx(15_000, abs=300)
+    assert sorted(medians.collect()) == [(False, 20_000, middle), (True, 10_000, middle)]
+    for result in (counts, medians):
+        assert "Coalesce" not in plan_of(result)
+
+
 def test_a_frequent_value_is_found_however_many_rare_ones_follow(spark):
     number = F.col("id")
     value = F.when(number < 1000, -1).when(number < 1999, -2).when(number >= 3000, number)
