@@ -1,10 +1,10 @@
 """Find licence texts and notices by the Dice coefficient over word bigrams.
 
-A licence is usually a small part of a document, so the templates are compared with *passages*: each
-sentence or line that is made mostly of bigrams known from the templates, and each run of such
-sentences. Size bounds decide which templates a passage can match at all: a Dice coefficient of
-``t`` needs sizes within a factor of ``t / (2 - t)``. Everything happens in one pass over the rows,
-with no shuffle.
+A licence is usually a small part of a document, so each template is compared with *passages*: every
+stretch of whole sentences or lines.
+
+Size bounds decide what can match at all: a Dice coefficient of ``t`` needs sizes within a factor of
+``t / (2 - t)``. Everything happens in one pass over the rows, with no shuffle.
 """
 
 import tomllib
@@ -23,13 +23,16 @@ MAX_TEMPLATE_CHARACTERS = 4_000_000
 _SENTENCE_END = r"[.!?]\s|\n"
 # Spellings that licence texts treat as the same.
 _SPELLINGS = {"licenc": "licens", "https": "http", "non-commercial": "noncommercial"}
+# Runs of sentences with this share of known bigrams are searched again without their interruptions.
 _KNOWN_SHARE = 0.5
 # A run may pass over this many other sentences, such as the names of authors.
 _BRIDGED_SENTENCES = 2
+_PLACE = "struct<sentence int, word int>"
 _FINDINGS = (
-    "array<struct<shared_bigrams int, dice double, license string,"
-    " first_sentence int, last_sentence int>>"
+    f"array<struct<shared_bigrams int, dice double, license string, first {_PLACE}, last {_PLACE}>>"
 )
+_PASSAGES = "array<struct<first int, last int, dice double>>"
+_OCCURRENCES = "array<struct<bigram string, index int, shared boolean>>"
 
 
 def standard_templates() -> list[Template]:
@@ -53,6 +56,7 @@ def scan_licenses(
     and the ``first_sentence`` and ``last_sentence`` of the passage, counted from 0. Case,
     punctuation, comment marks and line breaks do not count. A passage gets its closest template,
     of equally close ones that listed first; of overlapping passages the most extensive stands.
+    Licences may follow each other directly.
 
     Texts are read to their end. Null and empty texts give an empty list. Every row is kept,
     repeated or not, with all other columns; no rows give no rows. The templates become part of the
@@ -71,15 +75,24 @@ def scan_licenses(
         [{"license": name, "bigrams": it} for (name, _), it in zip(templates, bigram_sets)],
         "array<struct<license string, bigrams array<string>>>",
     )
+    known = sorted({bigram for bigrams in bigram_sets for bigram in bigrams})
+
+    def is_interrupted(run: Column) -> Column:
+        return F.element_at(run, -1)["number"] - run[0]["number"] >= F.size(run)
+
+    def reported(finding: Column) -> Column:
+        return F.struct(
+            *(finding[it].alias(it) for it in ("shared_bigrams", "dice", "license")),
+            *(finding[it]["sentence"].alias(f"{it}_sentence") for it in ("first", "last")),
+        )
 
     def findings(sentences: Column) -> Column:
-        runs = (_runs(sentences, bridged) for bridged in (-1, 0, _BRIDGED_SENTENCES))
-        passages = F.array_distinct(F.concat(*runs))
-        matches = F.transform(passages, lambda passage: _closest(passage, prepared, threshold))
-        return _without_overlaps(F.flatten(matches))
+        runs = let(_licence_like(sentences, known), _runs)
+        readings = F.concat(F.array(_ranked(sentences)), F.filter(runs, is_interrupted))
+        matches = F.transform(readings, lambda it: _matches(it, prepared, known, threshold))
+        return F.transform(_without_overlaps(F.flatten(matches)), reported)
 
-    known = sorted({bigram for bigrams in bigram_sets for bigram in bigrams})
-    return docs.withColumn("licenses", let(_licence_like(F.col("text"), known), findings))
+    return docs.withColumn("licenses", let(_sentences(F.col("text")), findings))
 
 
 def _words(text: Column) -> Column:
@@ -98,30 +111,34 @@ def _bigrams(words: Column) -> Column:
     return F.transform(following, lambda word, index: F.concat_ws(" ", words[index], word))
 
 
-def _licence_like(text: Column, known: Sequence[str]) -> Column:
+def _sentences(text: Column) -> Column:
+    return F.transform(
+        F.split(F.coalesce(text, F.lit("")), _SENTENCE_END),
+        lambda sentence, index: F.struct(index.alias("number"), _words(sentence).alias("words")),
+    )
+
+
+def _ranked(sentences: Column) -> Column:
+    return F.transform(sentences, lambda sentence, index: sentence.withField("rank", index))
+
+
+def _licence_like(sentences: Column, known: Sequence[str]) -> Column:
     """The sentences made mostly of ``known`` bigrams; ``rank`` counts those that have a bigram."""
 
     def is_familiar(sentence: Column) -> Column:
         n_known = F.size(F.filter(_bigrams(sentence["words"]), lambda it: it.isin(*known)))
         return n_known >= _KNOWN_SHARE * (F.size(sentence["words"]) - 1)
 
-    sentences = F.transform(
-        F.split(F.coalesce(text, F.lit("")), _SENTENCE_END),
-        lambda sentence, index: F.struct(index.alias("number"), _words(sentence).alias("words")),
-    )
-    ranked = F.transform(
-        F.filter(sentences, lambda sentence: F.size(sentence["words"]) > 1),
-        lambda sentence, index: sentence.withField("rank", index),
-    )
+    ranked = _ranked(F.filter(sentences, lambda sentence: F.size(sentence["words"]) > 1))
     return F.filter(ranked, is_familiar)
 
 
-def _runs(sentences: Column, bridged: int) -> Column:
-    """The longest runs with at most ``bridged`` sentences missing in a row; -1 gives each alone."""
+def _runs(sentences: Column) -> Column:
+    """The longest runs with at most ``_BRIDGED_SENTENCES`` missing in a row."""
 
     def if_opening(sentence: Column, index: Column) -> Column:
         missing = sentence["rank"] - F.get(sentences, index - 1)["rank"] - 1
-        return F.when(F.coalesce(missing > bridged, F.lit(True)), index)
+        return F.when(F.coalesce(missing > _BRIDGED_SENTENCES, F.lit(True)), index)
 
     def stretches(starts: Column) -> Column:
         def stretch(start: Column, index: Column) -> Column:
@@ -133,9 +150,169 @@ def _runs(sentences: Column, bridged: int) -> Column:
     return let(F.filter(F.transform(sentences, if_opening), lambda it: it.isNotNull()), stretches)
 
 
-def _closest(passage: Column, templates: Column, threshold: float) -> Column:
+def _least_ratio(threshold: float) -> float:
+    """The least part of either set of bigrams that two matching sets have in common."""
+    return threshold / (2 - threshold) * (1 - 1e-9)
+
+
+def _matches(
+    sentences: Column, templates: Column, known: Sequence[str], threshold: float
+) -> Column:
+    """The findings for the passages of ``sentences``, overlapping or not."""
+
+    def places_in(sentence: Column) -> Column:
+        number = sentence["number"].alias("sentence")
+        return F.transform(sentence["words"], lambda _, it: F.struct(number, it.alias("word")))
+
+    def within_reach(present: Column) -> Column:
+        def has_enough(template: Column) -> Column:
+            needed = _least_ratio(threshold) * F.greatest(F.size(template), F.lit(1))
+            shared = F.size(F.array_intersect(template, present))
+            return (F.size(present) >= needed) & (shared >= needed)
+
+        return F.filter(templates["bigrams"], has_enough)
+
+    def search(bigrams: Column, hits: Column, candidates: Column, places: Column) -> Column:
+        def passages(template: Column) -> Column:
+            def passages_in(region: Column) -> Column:
+                return _passages(bigrams, places, region, template, threshold)
+
+            return F.flatten(F.transform(_regions(bigrams, hits, template, threshold), passages_in))
+
+        def finding(passage: Column) -> Column:
+            first, last = passage["first"], passage["last"]
+            held = F.slice(bigrams, first + 1, last - first + 1)
+            return _closest(held, places[first], places[last + 1], templates, threshold)
+
+        return F.flatten(F.transform(F.flatten(F.transform(candidates, passages)), finding))
+
+    def matches_at(bigrams: Column, hits: Column) -> Column:
+        def if_any(candidates: Column) -> Column:
+            places = F.flatten(F.transform(sentences, places_in))
+            found = let(places, lambda it: search(bigrams, hits, candidates, it))
+            return F.when(F.size(candidates) > 0, found).otherwise(F.array().cast(_FINDINGS))
+
+        present = F.array_distinct(F.transform(hits, lambda it: bigrams[it]))
+        return let(let(present, within_reach), if_any)
+
+    def matches_in(bigrams: Column) -> Column:
+        marked = F.transform(bigrams, lambda it, index: F.when(it.isin(*known), index))
+        return let(F.array_compact(marked), lambda hits: matches_at(bigrams, hits))
+
+    return let(let(F.flatten(sentences["words"]), _bigrams), matches_in)
+
+
+def _regions(bigrams: Column, hits: Column, template: Column, threshold: float) -> Column:
+    """The ranges of indices outside which no passage can match ``template``.
+
+    A match has room for only so many foreign bigrams, so it never crosses a gap that holds more.
+    """
+    ratio = _least_ratio(threshold)
+    room = F.least(F.floor(F.size(template) * (1 / ratio - 1)), F.size(bigrams)).cast("int")
+
+    def regions_around(own: Column) -> Column:
+        def if_barrier(after: Column, number: Column) -> Column:
+            before = own[number]
+            width = F.least(after - before - 1, 2 * room + 2)
+            left, right = (
+                F.size(F.array_distinct(F.slice(bigrams, start + 1, width))) > room
+                for start in (before + 1, after - width)
+            )
+            edges = (before + width).alias("left"), (after - width).alias("right")
+            return F.when((width > room) & left & right, F.struct(number.alias("number"), *edges))
+
+        def between(barriers: Column) -> Column:
+            def region(index: Column) -> Column:
+                before, after = F.get(barriers, index - 1), F.get(barriers, index)
+                up_to = F.coalesce(after["number"], F.size(own) - 2)
+                n_own = up_to - F.coalesce(before["number"], F.lit(0))
+                first = F.coalesce(before["right"], F.lit(0))
+                last = F.coalesce(after["left"], F.size(bigrams) - 1)
+                return F.when(n_own >= ratio * F.size(template), F.sequence(first, last))
+
+            return F.array_compact(F.transform(F.sequence(F.lit(0), F.size(barriers)), region))
+
+        return let(F.array_compact(F.transform(F.slice(own, 2, F.size(own)), if_barrier)), between)
+
+    inside = F.filter(hits, lambda it: F.array_contains(template, bigrams[it]))
+    return let(F.concat(F.array(F.lit(-1)), inside, F.array(F.size(bigrams))), regions_around)
+
+
+def _passages(
+    bigrams: Column, places: Column, region: Column, template: Column, threshold: float
+) -> Column:
+    """The passages in ``region`` that match ``template`` and hold no shorter one that is as close.
+
+    The text is read backwards. ``ahead`` lists where each distinct bigram next occurs, up to the
+    size bound. A passage's set only grows at these places, so no other end needs to be tried.
+    """
+    most = F.least(F.ceil(F.size(template) / _least_ratio(threshold)), F.size(bigrams)).cast("int")
+
+    def occurrence(index: Column) -> Column:
+        bigram = bigrams[index]
+        shared = F.array_contains(template, bigram)
+        return F.struct(bigram.alias("bigram"), index.alias("index"), shared.alias("shared"))
+
+    def state(ahead: Column, by_start: Column) -> Column:
+        return F.struct(ahead.alias("ahead"), by_start.alias("by_start"))
+
+    def step(so_far: Column, first: Column) -> Column:
+        by_start = so_far["by_start"]
+
+        def is_tight(passage: Column) -> Column:
+            later = F.flatten(F.slice(by_start, 1, passage["last"] - passage["first"]))
+            return ~F.exists(
+                later, lambda it: (it["last"] <= passage["last"]) & (it["dice"] >= passage["dice"])
+            )
+
+        def added(new: Column) -> Column:
+            return F.when(F.size(new) > 0, F.concat(F.array(new), by_start)).otherwise(by_start)
+
+        def advanced(ahead: Column) -> Column:
+            new = F.filter(_passages_from(ahead, places, template, threshold), is_tight)
+            return state(ahead, let(new, added))
+
+        others = F.filter(so_far["ahead"], lambda it: it["bigram"] != first["bigram"])
+        return let(F.concat(F.array(first), F.slice(others, 1, most)), advanced)
+
+    return F.aggregate(
+        F.reverse(F.transform(region, occurrence)),
+        state(F.array().cast(_OCCURRENCES), F.array().cast(f"array<{_PASSAGES}>")),
+        step,
+        lambda end: F.flatten(end["by_start"]),
+    )
+
+
+def _passages_from(ahead: Column, places: Column, template: Column, threshold: float) -> Column:
+    """The matching passages that begin with ``ahead``, each closer than all shorter ones."""
+    first, nothing = ahead[0], F.array().cast(_PASSAGES)
+
+    def in_different_sentences(word: Column, other: Column) -> Column:
+        return ~F.get(places, word)["sentence"].eqNullSafe(F.get(places, other)["sentence"])
+
+    def state(size: Column, shared: Column, found: Column) -> Column:
+        return F.struct(size.alias("size"), shared.alias("shared"), found.alias("found"))
+
+    opens = in_different_sentences(first["index"] - 1, first["index"])
+
+    def step(so_far: Column, last: Column) -> Column:
+        size, shared = so_far["size"] + 1, so_far["shared"] + last["shared"].cast("int")
+        found, dice = so_far["found"], 2 * shared / (size + F.size(template))
+        closer = (dice >= threshold) & F.coalesce(dice > F.get(found, 0)["dice"], F.lit(True))
+        closes = in_different_sentences(last["index"] + 1, F.get(ahead, size)["index"] + 1)
+        passage = F.array(F.struct(first["index"], last["index"], dice)).cast(_PASSAGES)
+        extended = F.when(closer & opens & closes, F.concat(passage, found))
+        return state(size, shared, extended.otherwise(found))
+
+    passages = F.aggregate(ahead, state(F.lit(0), F.lit(0), nothing), step, lambda it: it["found"])
+    return F.when(opens | first["shared"], passages).otherwise(nothing)
+
+
+def _closest(
+    passage: Column, first: Column, last: Column, templates: Column, threshold: float
+) -> Column:
     """The finding for the template closest to a passage, in an array that is empty without one."""
-    least_ratio = threshold / (2 - threshold) * (1 - 1e-9)
+    least_ratio = _least_ratio(threshold)
 
     def best_for(bigrams: Column) -> Column:
         def within_bounds(template: Column) -> Column:
@@ -144,7 +321,6 @@ def _closest(passage: Column, templates: Column, threshold: float) -> Column:
 
         def finding(template: Column, shared: Column) -> Column:
             dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-            first, last = passage[0]["number"], F.element_at(passage, -1)["number"]
             return F.struct(shared, dice, template["license"], first, last)
 
         def compared(template: Column) -> Column:
@@ -158,14 +334,14 @@ def _closest(passage: Column, templates: Column, threshold: float) -> Column:
         scored = F.transform(F.filter(templates, within_bounds), compared).cast(_FINDINGS)
         return F.aggregate(scored, F.array().cast(_FINDINGS), keep_better)
 
-    return let(F.array_distinct(let(F.flatten(passage["words"]), _bigrams)), best_for)
+    return let(F.array_distinct(passage), best_for)
 
 
 def _without_overlaps(findings: Column) -> Column:
     def add_unless_covered(kept: Column, new: Column) -> Column:
         def overlaps(old: Column) -> Column:
-            begins = F.greatest(old["first_sentence"], new["first_sentence"])
-            return begins <= F.least(old["last_sentence"], new["last_sentence"])
+            begins = F.greatest(old["first"], new["first"])
+            return begins <= F.least(old["last"], new["last"])
 
         return F.when(F.exists(kept, overlaps), kept).otherwise(F.concat(kept, F.array(new)))
 

@@ -48,6 +48,30 @@ def test_wrapping_comments_names_and_spelling_do_not_hide_a_licence(spark):
     ]
 
 
+def test_licences_that_follow_each_other_are_all_found(spark):
+    groups = [
+        ["MIT", "BSD-3-Clause"],
+        ["MIT", "BSD-2-Clause"],
+        ["Apache-2.0", "GPL-3.0"],
+        ["MIT", "ISC"],
+        ["Apache-2.0", "MIT"],
+        ["BSD-2-Clause", "BSD-3-Clause", "ISC"],
+        ["GPL-2.0", "AGPL-3.0", "GPL-3.0"],
+        ["MIT", "MIT", "MIT"],
+    ]
+    cases = [(group, rule) for group in groups for rule in ("\n-----\n", "\n\n", "\nAlso\n")]
+    found = findings(spark, [rule.join(map(FULL_TEXTS.get, group)) for group, rule in cases])
+    assert [sorted((it.license, it.dice) for it in licenses) for licenses in found] == [
+        sorted((name, 1.0) for name in group) for group, _ in cases
+    ]
+
+
+def test_a_long_interruption_does_not_hide_a_licence_beside_another(spark):
+    lines = textwrap.wrap(FULL_TEXTS["MIT"], 70)
+    text = "\n".join([*lines[:7], prose(4, 300), *lines[7:], FULL_TEXTS["BSD-3-Clause"]])
+    assert [it.license for it in findings(spark, [text])[0]] == ["BSD-3-Clause", "MIT"]
+
+
 def test_size_bounds_prune_no_template_that_brute_force_finds(spark):
     rng, words = random.Random(0), prose(0, 60, 10**6).split()
 
