@@ -1,7 +1,9 @@
 """Find licence texts and notices by the Dice coefficient over word bigrams.
 
 A licence is usually a small part of a document, so each template is compared with *passages*: every
-stretch of whole sentences or lines.
+stretch of whole sentences or lines, and every stretch of words that spans the template. To span it,
+the words begin and end on bigrams of the template, and either these are its first and last or there
+are as many bigrams as it has. So a fragment such as "released under the" is no notice.
 
 Size bounds decide what can match at all: a Dice coefficient of ``t`` needs sizes within a factor of
 ``t / (2 - t)``. Everything happens in one pass over the rows, with no shuffle.
@@ -56,7 +58,7 @@ def scan_licenses(
     and the ``first_sentence`` and ``last_sentence`` of the passage, counted from 0. Case,
     punctuation, comment marks and line breaks do not count. A passage gets its closest template,
     of equally close ones that listed first; of overlapping passages the most extensive stands.
-    Licences may follow each other directly.
+    Licences may follow each other directly, and may begin and end inside a sentence.
 
     Texts are read to their end. Null and empty texts give an empty list. Every row is kept,
     repeated or not, with all other columns; no rows give no rows. The templates become part of the
@@ -300,8 +302,10 @@ def _passages_from(ahead: Column, places: Column, template: Column, threshold: f
         found, dice = so_far["found"], 2 * shared / (size + F.size(template))
         closer = (dice >= threshold) & F.coalesce(dice > F.get(found, 0)["dice"], F.lit(True))
         closes = in_different_sentences(last["index"] + 1, F.get(ahead, size)["index"] + 1)
+        framed = (first["bigram"] == template[0]) & (last["bigram"] == F.element_at(template, -1))
+        spans = first["shared"] & last["shared"] & ((size >= F.size(template)) | framed)
         passage = F.array(F.struct(first["index"], last["index"], dice)).cast(_PASSAGES)
-        extended = F.when(closer & opens & closes, F.concat(passage, found))
+        extended = F.when(closer & (opens & closes | spans), F.concat(passage, found))
         return state(size, shared, extended.otherwise(found))
 
     passages = F.aggregate(ahead, state(F.lit(0), F.lit(0), nothing), step, lambda it: it["found"])

@@ -1,7 +1,7 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -24,6 +24,35 @@ def dice(first, second):
     return 2 * len(a & b) / (len(a) + len(b))
 
 
+def findings_by_hand(sentence, templates, threshold):
+    """Try every stretch of a sentence in which no bigram comes twice."""
+    bigrams = list(pairwise(sentence.split()))
+    wordings = {name: list(pairwise(text.split())) for name, text in templates}
+
+    def compared(name, start, end):
+        shared = len(set(bigrams[start:end]) & set(wordings[name]))
+        return shared, 2 * shared / (end - start + len(wordings[name])), name, start, end
+
+    def is_passage(wording, start, end):
+        edges = bigrams[start], bigrams[end - 1]
+        spans = end - start >= len(wording) and all(edge in wording for edge in edges)
+        return spans or edges == (wording[0], wording[-1]) or end - start == len(bigrams)
+
+    matches, kept = [], []
+    for name, wording in wordings.items():
+        stretches = combinations(range(len(bigrams) + 1), 2)
+        scores = {it: compared(name, *it)[1] for it in stretches if is_passage(wording, *it)}
+        for (start, end), score in scores.items():
+            as_close = sum(start <= a and b <= end and it >= score for (a, b), it in scores.items())
+            if score >= threshold and as_close == 1:
+                rivals = (compared(other, start, end) for other in wordings)
+                matches.append(max(rivals, key=lambda it: it[1]))
+    for _, score, name, start, end in sorted(matches, reverse=True):
+        if all(end < a or b < start for *_, a, b in kept):
+            kept.append((name, score, start, end))
+    return [(name, pytest.approx(score)) for name, score, *_ in kept]
+
+
 def test_every_template_is_found_as_itself_inside_other_text(spark):
     templates = standard_templates()
     found = findings(spark, [f"{prose(1, 40)}\n{text}\n{prose(2, 40)}" for _, text in templates])
@@ -72,6 +101,31 @@ def test_a_long_interruption_does_not_hide_a_licence_beside_another(spark):
     assert [it.license for it in findings(spark, [text])[0]] == ["BSD-3-Clause", "MIT"]
 
 
+def test_notices_are_found_inside_sentences_but_fragments_are_not(spark):
+    reserved = "LicenseRef-All-Rights-Reserved"
+    # The notices and the company are made up for the test.
+    cases = {
+        "Copyright 2020 Acme Inc, all rights reserved.": [reserved],
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This software is released under the MIT License.": ["MIT"],
+        "The code here is licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+        "By Acme, all rights reserved, released under the MIT License today": ["MIT", reserved],
+        f"{prose(5, 50)} released under\nthe ISC\nLicense {prose(6, 50)}": ["ISC"],
+        "The money was distributed under the terms of the will.": [],
+    }
+    assert [[(it.license, it.dice) for it in found] for found in findings(spark, cases)] == [
+        [(name, 1.0) for name in names] for names in cases.values()
+    ]
+
+
+def test_a_shortened_licence_is_found_in_a_text_without_sentence_ends(spark):
+    words = re.findall(r"\w+", FULL_TEXTS["ISC"])
+    # The gap in the wording is made up for the test.
+    shortened = " ".join(words[:40] + words[50:])
+    [[found]] = findings(spark, [f"{prose(7, 200)} {shortened} {prose(8, 200)}"])
+    assert (found.license, found.dice) == ("ISC", pytest.approx(dice(shortened, FULL_TEXTS["ISC"])))
+
+
 def test_size_bounds_prune_no_template_that_brute_force_finds(spark):
     rng, words = random.Random(0), prose(0, 60, 10**6).split()
 
@@ -80,9 +134,8 @@ def test_size_bounds_prune_no_template_that_brute_force_finds(spark):
 
     templates, texts = [(f"t{n}", stretch()) for n in range(6)], [stretch() for _ in range(200)]
     for text, found in zip(texts, findings(spark, texts, templates=templates, threshold=0.85)):
-        name, closest = max(templates, key=lambda template: dice(text, template[1]))
-        expected = [(name, pytest.approx(dice(text, closest)))] * (dice(text, closest) >= 0.85)
-        assert [(it.license, it.dice) for it in found] == expected
+        assert [(it.license, it.dice) for it in found] == findings_by_hand(text, templates, 0.85)
+        assert found or all(dice(text, wording) < 0.85 for _, wording in templates)
 
 
 @pytest.mark.parametrize("texts", [ODD_TEXTS, []], ids=["odd", "empty"])
