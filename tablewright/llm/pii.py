@@ -127,25 +127,28 @@ def _kind_of(mention: Column, names: Column) -> Column:
 def _in_layout_of(original: Column, surrogate: Column) -> Column:
     """``surrogate`` with the separators and capitals of ``original``."""
 
-    def state(written: Column, rest: Column) -> Column:
-        return F.struct(written.alias("written"), rest.alias("rest"))
-
     def in_case_of(model: Column, text: Column) -> Column:
         return F.when(model.rlike(r"^\P{Ll}*\p{Lu}\P{Ll}*$"), F.upper(text)).otherwise(text)
 
-    def step(so_far: Column, character: Column) -> Column:
-        written, rest = so_far["written"], so_far["rest"]
-        replaced = F.concat(written, in_case_of(character, F.substring(rest, 1, 1)))
-        return F.when(
-            character.rlike(patterns.NOT_LETTER_OR_DIGIT), state(F.concat(written, character), rest)
-        ).otherwise(state(replaced, F.substr(rest, F.lit(2))))
-
-    return F.aggregate(
-        F.split(original, ""),
-        state(F.lit(""), surrogate),
-        step,
-        lambda end: F.concat(end["written"], in_case_of(original, end["rest"])),
-    )
+    def numbered(character: Column, index: Column) -> Column:
+        return F.struct(index.alias("index"), character.alias("character"))
+
+    def is_separator(place: Column) -> Column:
+        return place["character"].rlike(patterns.NOT_LETTER_OR_DIGIT)
+
+    def replaced(place: Column, new: Column) -> Column:
+        return numbered(in_case_of(place["character"], new), place["index"])
+
+    places = F.transform(F.split(original, ""), numbered)
+
+    def written(slots: Column) -> Column:
+        filled = F.zip_with(slots, F.slice(F.split(surrogate, ""), 1, F.size(slots)), replaced)
+        in_order = F.sort_array(F.concat(filled, F.filter(places, is_separator)))
+        rest = F.substr(surrogate, F.size(slots) + 1)
+        surplus = F.when(rest != "", in_case_of(original, rest))
+        return F.concat_ws("", in_order["character"], surplus)
+
+    return let(F.filter(places, lambda place: ~is_separator(place)), written)
 
 
 def _spans() -> Column:

@@ -48,7 +48,7 @@ KINDS = (
     ),
     Kind(
         "secret",
-        rf"A[KS]IA[A-Z0-9]{{16}}|(?:{_KEY_PREFIX})(?=[A-Za-z_-]{{0,64}}\d)[A-Za-z0-9_-]{{20,255}}",
+        rf"A[KS]IA[A-Z0-9]{{16}}|(?:{_KEY_PREFIX})(?=[A-Za-z_-]*+\d)[A-Za-z0-9_-]{{20,}}",
         prefix=rf"(?:{_KEY_PREFIX})(?=[_-]*[A-Za-z0-9])",
     ),
 )
@@ -57,9 +57,9 @@ KINDS = (
 _LABEL = r"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret|private)[_ -]?key)["']? ?"""
 UNMARKED_SECRET = (
     r"""(?<=[=:"']|[=:] )(?:"""
-    rf"""(?:(?<={_LABEL}= ?["']?|{_LABEL}: ?["'])|(?<={_LABEL}: ?)(?=[^\s\d]{{0,64}}\d))"""
-    rf"""[^\s"']{{5,511}}[{ALPHANUMERIC}]"""
-    rf"""|(?<=["']){_HEX}{{32,128}}(?=["']))"""
+    rf"""(?:(?<={_LABEL}= ?["']?|{_LABEL}: ?["'])|(?<={_LABEL}: ?)(?=[^\s\d]*+\d))"""
+    rf"""[^\s"']{{5,}}[{ALPHANUMERIC}]"""
+    rf"""|(?<=["']){_HEX}{{32,}}+(?=["']))"""
 )
 
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Sr Sra Srta".split()
@@ -135,9 +135,12 @@ ALPHABETS = {
 }
 
 _GIVEN_NAMES = "|".join(name for it in NAME_STYLES for name in f"{it.female} {it.male}".split())
-_CAPITALISED = r"(?:\p{Lu}\. |\p{Lu}['’])?\p{Lu}\p{L}{1,40}+"
-# A person is a title or a common given name with up to two capitalised words after it.
+_TITLE = f"(?:{'|'.join(TITLES)})"
+_CAPITALISED = r"(?:\p{Lu}\. )*+(?:\p{Lu}['’])?\p{Lu}\p{L}++"
+# A person is a title or a common given name with all the capitalised words after it. The full stop
+# of a further title would end the run before that title's name, so it starts a new person.
 PERSON = (
     rf"(?=\p{{Lu}}\p{{Ll}}{{1,12}}+\.?[ -]\p{{Lu}}){STARTS_A_WORD}"
-    rf"(?:(?:{'|'.join(TITLES)})\.?|{_GIVEN_NAMES})(?:[ -]{_CAPITALISED}){{1,2}}"
+    rf"(?:{_TITLE}\.?|{_GIVEN_NAMES})(?:[ -]{_CAPITALISED}){{1,2}}"
+    rf"(?:[ -](?!{_TITLE}\.){_CAPITALISED})*+"
 )

@@ -93,6 +93,40 @@ def test_check_digits_are_valid(rows):
     assert int("".join(str(int(it, 36)) for it in account[4:] + account[:4])) % 97 == 1
 
 
+def test_long_secrets_are_replaced_to_their_end(spark):
+    # The secrets are made up for the test.
+    cases = [
+        ("token={} end", "x7Kq" * 250),
+        ("token={} end", ".".join(["x7Kq" * 100] * 3)),
+        ("token: {} end", "xyKq" * 250 + "7"),
+        ("use ghp_{} end", "x7Kq" * 250),
+        ("use sk-{} end", "xyKq" * 250 + "7"),
+        ('use "{}" end', "c0de" * 250),
+        ("secret={} end", "x7-K" * 25_000),
+    ]
+    results = replaced(spark, [frame.format(value) for frame, value in cases])
+    for (frame, value), row in zip(cases, results):
+        assert [span.kind for span in row.pii] == ["secret"]
+        new = re.fullmatch(frame.format("(.*)"), row.text)[1]
+        assert re.sub(r"\w", "_", new) == re.sub(r"\w", "_", value)
+        assert value[:16] not in new and value[-16:] not in new
+
+
+def test_every_part_of_a_long_name_is_replaced(spark):
+    # The people are made up for the test.
+    texts = [
+        "Mr. John Michael Smith left",
+        "Maria Luisa Vega Ortiz-Pardo left",
+        "Mary Ann Brook Dr. Quill left",
+        "Mr. John R. R. Harrow left",
+        f"Mrs. W{'olfe' * 15} left",
+    ]
+    for text, row in zip(texts, replaced(spark, texts)):
+        parts = re.findall(r"[A-Z][a-z]+(?=[ -])", text)
+        assert [span.kind for span in row.pii] == ["name"] * len(parts)
+        assert not set(parts) & set(re.findall(r"\w+", row.text)) and row.text.endswith(" left")
+
+
 def test_the_key_decides_the_surrogates(spark, rows):
     [same], [other] = replaced(spark, [CASES[0][0]]), replaced(spark, [CASES[0][0]], "other key")
     assert same.text == rows[0].text != other.text
