@@ -2,7 +2,8 @@
 
 Every source is a queue of tokens, and deficit round-robin interleaves the queues into one stream,
 which is cut into windows. Texts are tokenized once and their ids are shuffled once, into even
-slices of the queues; a hot source spans as many tasks as it needs.
+slices of the queues; a hot source spans as many tasks as it needs. Small sources share a queue, and
+their ids are shuffled once more to interleave them in it.
 """
 
 from collections import defaultdict
@@ -17,7 +18,7 @@ from tablewright.llm.batches import binary_array, bytes_of, in_slices, offsets_o
 from tablewright.llm.round_robin import RoundRobin
 from tablewright.llm.running_totals import with_total_before
 from tablewright.llm.tokenization import BatchEncoder, load_encoders
-from tablewright.operators.joins import join_on_equal
+from tablewright.operators.joins import join_on_equal, with_group_values
 from tablewright.operators.results import collect_all
 from tablewright.plans.workspace import materialize, store
 from tablewright.sources.local import table_from_rows
@@ -53,9 +54,11 @@ def pack(
     In any window or run of windows, a source misses its share by at most one token for each source.
     Shares follow ``weights`` for as long as the sources last, and the rest fill the windows after
     that. By default they follow the sources' sizes, so that all last to the end. Sources with a
-    share below 1/256, or without a weight, are held to their joint share. Within a source,
-    documents queue up by ``order``, by default a hash of the id. If an integer ``phase`` is given,
-    up to ``MAX_PHASES`` phases are packed one after the other, each to its own proportions.
+    share below 1/256 are held that closely to their joint share. Inside it they take turns by whole
+    documents, so each keeps its own share over runs of windows; those without a weight come last.
+    Within a source, documents queue up by ``order``, by default a hash of the id. If an integer
+    ``phase`` is given, up to ``MAX_PHASES`` phases are packed one after the other, each to its own
+    proportions.
 
     A null or empty text is just ``end_id``, and a long one spans many windows. Null is a source
     like any other. Repeated rows, and rows with null or shared ids, are each packed; their
@@ -74,14 +77,17 @@ def pack(
         F.make_valid_utf8("text").alias("text"),
     )
     encoded = store(_encoded(texts, encoders, end_id, id_type), "token-ids", compression="snappy")
-    queues, schedulers = _plan_queues(encoded, window, weights)
+    sources = _weighted_sources(encoded, weights)
+    queues, schedulers = _plan_queues(sources, window)
+    waiting, queue_order = _with_queue(encoded, queues), ["turn"]
+    if any(scheduler.totals[_COMMON_QUEUE] for scheduler in schedulers.values()):
+        small = _with_queue(sources, queues).filter(F.col("queue") == _COMMON_QUEUE)
+        waiting, queue_order = _with_due(waiting, small), ["due", "turn"]
     queued = with_total_before(
-        join_on_equal(encoded, F.broadcast(queues), ["phase", "source"], "left").fillna(
-            {"queue": _COMMON_QUEUE}
-        ),
+        waiting,
         "queue_offset",
         F.col("doc_tokens"),
-        order=["turn"],
+        order=queue_order,
         tie_breakers=["content"],
         groups=["phase", "queue"],
     )
@@ -124,15 +130,41 @@ def _encoded(texts: DataFrame, encoders: tuple, end_id: int, id_type: np.dtype)
     return texts.mapInArrow(encode, f"{carried}, doc_tokens bigint, ids binary")
 
 
-def _plan_queues(
-    encoded: DataFrame, window: int, weights: Mapping[str | None, float] | None
-) -> tuple[DataFrame, dict[int, RoundRobin]]:
-    """The sources with a ``queue`` of their own, at most 256 a phase, and a scheduler per phase."""
-    weight = F.col("tokens").cast("double") if weights is None else F.lit(0.0)
-    for source, value in (weights or {}).items():
-        weight = F.when(F.col("source").eqNullSafe(source), float(value)).otherwise(weight)
+def _weighted_sources(encoded: DataFrame, weights: Mapping[str | None, float] | None) -> DataFrame:
+    """The ``tokens`` and the ``weight`` of each source in each phase."""
     sizes = encoded.groupBy("phase", "source").agg(F.sum("doc_tokens").alias("tokens"))
-    sources = materialize(sizes.withColumn("weight", weight))
+    if weights is None:
+        return materialize(sizes.withColumn("weight", F.col("tokens").cast("double")))
+    rows = [(source, float(weight)) for source, weight in weights.items()]
+    given = table_from_rows(encoded.sparkSession, rows, "source string, weight double")
+    weighted = join_on_equal(sizes, F.broadcast(given), ["source"], "left")
+    return materialize(weighted.fillna({"weight": 0.0}))
+
+
+def _with_queue(df: DataFrame, queues: DataFrame) -> DataFrame:
+    joined = join_on_equal(df, F.broadcast(queues), ["phase", "source"], "left")
+    return joined.fillna({"queue": _COMMON_QUEUE})
+
+
+def _with_due(docs: DataFrame, small: DataFrame) -> DataFrame:
+    """Add ``due``, which interleaves the ``small`` sources in the common queue by their weights.
+
+    A document is due when its source, sending at the rate of its weight, would reach its middle.
+    """
+    keys, is_common = ["phase", "source"], F.col("queue") == _COMMON_QUEUE
+    counted = with_total_before(
+        docs.filter(is_common), "before", F.col("doc_tokens"), ["turn"], ["content"], keys
+    )
+    due = F.try_divide(F.col("before") + F.col("doc_tokens") / 2, F.col("weight"))
+    common = with_group_values(counted, small.select(*keys, "weight"), keys).select(
+        *docs.columns, F.coalesce(due, F.lit(float("inf"))).alias("due")
+    )
+    common = store(common, "common-queue", compression="snappy")
+    return docs.filter(~is_common).withColumn("due", F.lit(0.0)).unionByName(common)
+
+
+def _plan_queues(sources: DataFrame, window: int) -> tuple[DataFrame, dict[int, RoundRobin]]:
+    """The sources with a ``queue`` of their own, at most 256 a phase, and a scheduler per phase."""
     phases = sources.groupBy("phase").agg(F.sum("tokens"), F.sum("weight").alias("all_weight"))
     phase_tokens = sorted(row[:2] for row in collect_all(phases, MAX_PHASES))
     large = (
@@ -155,7 +187,7 @@ def _plan_queues(
         )
         queues += [(phase, row.source, queue) for queue, row in enumerate(own, _COMMON_QUEUE + 1)]
         origin += n_tokens
-    table = table_from_rows(encoded.sparkSession, queues, "phase int, source string, queue int")
+    table = table_from_rows(sources.sparkSession, queues, "phase int, source string, queue int")
     return table, schedulers
 
 

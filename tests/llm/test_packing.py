@@ -100,6 +100,26 @@ def test_windows_keep_the_weights_and_deficits_never_pile_up(spark, tokenizer, a
     assert set(windows[-1]) == {"c"}
 
 
+@pytest.mark.parametrize("weighted", [False, True], ids=["by size", "by weight"])
+def test_each_of_many_small_sources_keeps_its_share(spark, tokenizer, as_if_large, weighted):
+    shares = {f"s{number}" if number else None: 1 + number % 2 for number in range(400)}
+    sources = [it for it, share in shares.items() for _ in range(8 if weighted else 4 * share)]
+    sources += ["hot"] * 2400 + ["unweighted"] * (5 * weighted)
+    docs = documents(spark, [(number, "a b c", it) for number, it in enumerate(sources)])
+    weights = shares | {"hot": 600} if weighted else None
+    pieces = pack(docs, tokenizer, 1, 4800, weights, order=F.col("doc_id")).collect()
+    assert_windows_are_full(pieces, 4800)
+    assert sum(piece.length for piece in pieces) == 4 * len(sources)
+    so_far = Counter()
+    for number, window in enumerate(tokens_by_window(pieces)[:4], start=1):
+        so_far += window
+        assert all(abs(so_far[it] - 4 * number * share) <= 4 for it, share in shares.items())
+    turns = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        turns[piece.source].append(piece.doc_id)
+    assert all(doc_ids == sorted(doc_ids) for doc_ids in turns.values())
+
+
 def test_partitions_do_not_change_the_packing(spark, tokenizer, request):
     in_one_task = pack(documents(spark, MIXED).coalesce(1), tokenizer, 1, 128).collect()
     request.getfixturevalue("as_if_large")
