packed_pieces (op5): keep token ids out of the shuffle

Symptom: Packing 0.51 GB of documents wrote and read 530 MB of shuffle.
Evidence: 529 MB came from one exchange, which carried every document's token ids through a running total that needs only their number.
Fix: Store the ids in a bucketed table, total the sizes alone, and join each document's offset back inside its bucket, so the ids are neither shuffled nor sorted and no offsets are broadcast.
Effect: at 0.6 GB of input CPU 429 -> 403 s, shuffle 0.62 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.24 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2017 -> 1987 s, shuffle 6.23 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 12.28 -> 12.33 GB, longest task 46 -> 45 s, peak JVM execution memory of a task 102 -> 68 MB; with hot keys, at 0.6 GB of input CPU 261 -> 278 s, shuffle 0.19 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -1,9 +1,10 @@
 """Pack documents into training windows that each hold the sources in their target proportions.
 
 Every source is a queue of tokens, and deficit round-robin interleaves the queues into one stream,
-which is cut into windows. Texts are tokenized once and their ids are shuffled once, into even
-slices of the queues; a hot source spans as many tasks as it needs. Small sources share a queue, and
-their ids are shuffled once more to interleave them in it.
+which is cut into windows. Texts are tokenized once, and their ids are stored and never shuffled.
+Only the documents' sizes go into even slices of the queues, where a hot source spans as many tasks
+as it needs, and each document's offset then returns to its ids. Small sources share a queue, and
+their sizes are shuffled once more to interleave them in it.
 """
 
 from collections import defaultdict
@@ -18,8 +19,10 @@ from tablewright.llm.batches import binary_array, bytes_of, in_slices, offsets_o
 from tablewright.llm.round_robin import RoundRobin
 from tablewright.llm.running_totals import with_total_before
 from tablewright.llm.tokenization import BatchEncoder, load_encoders
+from tablewright.llm.wide_rows import WideRows
 from tablewright.operators.joins import join_on_equal, with_group_values
 from tablewright.operators.results import collect_all
+from tablewright.plans.sizing import Workload
 from tablewright.plans.workspace import materialize, store
 from tablewright.sources.local import table_from_rows
 
@@ -76,10 +79,13 @@ def pack(
         F.xxhash64("doc_id", "source", "text").alias("content"),
         F.make_valid_utf8("text").alias("text"),
     )
-    encoded = store(_encoded(texts, encoders, end_id, id_type), "token-ids", compression="snappy")
-    sources = _weighted_sources(encoded, weights)
+    n_tasks = Workload.of(docs, wide=True).n_tasks
+    encoded = WideRows.store(
+        _encoded(texts, encoders, end_id, id_type), "token-ids", n_tasks, compression="snappy"
+    )
+    sources = _weighted_sources(encoded.rows, weights)
     queues, schedulers = _plan_queues(sources, window)
-    waiting, queue_order = _with_queue(encoded, queues), ["turn"]
+    waiting, queue_order = _with_queue(encoded.rows.drop("doc_id", "ids"), queues), ["turn"]
     if any(scheduler.totals[_COMMON_QUEUE] for scheduler in schedulers.values()):
         small = _with_queue(sources, queues).filter(F.col("queue") == _COMMON_QUEUE)
         waiting, queue_order = _with_due(waiting, small), ["due", "turn"]
@@ -98,7 +104,8 @@ def pack(
             for one in np.unique(phases):
                 yield _pieces(batch.filter(phases == one), schedulers[one], window, id_type)
 
-    return queued.drop("turn", "content").mapInArrow(cut, _PIECES)
+    placed = _with_queue(encoded.with_value(queued, "queue_offset"), queues)
+    return placed.drop("turn", "content").mapInArrow(cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:

@@ -14,7 +14,7 @@ from tablewright.llm.queries import packed_pieces
 from tablewright.llm.round_robin import RoundRobin
 from tablewright.llm.tables import load_corpus_table
 from tablewright.llm.tokenization import BatchEncoder, load_encoders, read_tokenizer
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, steps_on
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_windows_are_full,
@@ -88,6 +88,22 @@ def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, tokenizer, as_if_
     )
 
 
+@pytest.mark.parametrize("odd", [[], ODD_TEXTS + [(None, "copy", "small")] * 150], ids=len)
+def test_ids_are_stored_once_and_never_shuffled_or_sorted(spark, tokenizer, as_if_large, odd):
+    steps = steps_on(pack(documents(spark, MIXED + odd), tokenizer, 1, 256), "ids")
+    assert steps.count("Scan") == 1
+    assert not {"Exchange", "BroadcastExchange", "Sort"} & set(steps)
+
+
+def test_null_and_repeated_rows_keep_their_places_in_the_queues(spark, tokenizer, as_if_large):
+    rows = [(3, "a b", "x"), (None, "a", "x"), (2, None, "x"), (3, "a b", "x"), (5, ""), (4, "a")]
+    pieces = pack(documents(spark, rows), tokenizer, 1, 4, order=F.col("doc_id"))
+    assert_rows(
+        pieces.filter("start = 0").select("source", "doc_id", "queue_offset"),
+        [("x", None, 0), ("x", 2, 2), ("x", 3, 3), ("x", 3, 6), (None, 4, 0), (None, 5, 2)],
+    )
+
+
 def test_windows_keep_the_weights_and_deficits_never_pile_up(spark, tokenizer, as_if_large):
     weights = {"a": 4, "b": 2, "c": 1}
     windows = tokens_by_window(pack(documents(spark, MIXED), tokenizer, 1, 128, weights).collect())
