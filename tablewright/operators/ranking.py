@@ -59,7 +59,9 @@ def rank_categories(
     report = df.groupBy(named(group), named(category)).agg(*aggregates)
     if not fits_task(df.agg(F.approx_count_distinct(named(category))).first()[0]):
         return with_rank(materialize(report), order, [group])
-    return report.withColumn("rank", F.rank().over(group_window([group], order)).cast("bigint"))
+    # Left to the window, the shuffle would carry the hash that only the sort after it needs.
+    by_group = report.repartition(named(group))
+    return by_group.withColumn("rank", F.rank().over(group_window([group], order)).cast("bigint"))
 
 
 def with_row_number(

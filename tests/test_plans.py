@@ -58,6 +58,13 @@ def test_whole_rows_are_shuffled_and_sorted_once(spark, sample_dir, name):
     assert (steps.count("Exchange"), steps.count("Sort")) == (1, 1)
 
 
+def test_jobs_are_summed_up_first_and_only_the_report_is_shuffled_for_ranking(spark, sample_dir):
+    ranked = JOBS["department_job_ranking"](spark, sample_dir)
+    _, for_ranking = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(ranked))
+    assert re.findall(r"(\w+)#", for_ranking) == ["department", "job", "avg_salary", "count"]
+    assert "Exchange" not in steps_on(ranked, "salary")
+
+
 def test_drawn_rows_meet_their_group_sizes_without_a_second_shuffle(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

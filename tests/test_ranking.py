@@ -88,6 +88,21 @@ def test_categories_are_ranked_in_slices_only_if_they_are_many(
     assert_rows(ranked, plainly(counts, F.rank(), [desc("count")], ["team"]).collect())
 
 
+def test_null_empty_and_repeated_categories_are_ranked_in_a_plain_window(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 10**6)
+    rows = [(None, "a", 2), (None, "a", 2), (None, None, 2), (None, "", None), ("", "a", 1)]
+    table = table_from_rows(spark, rows, ["a.b", "job", "pay"])
+
+    def ranked(df):
+        return rank_categories(df, "a.b", "job", [F.avg("pay").alias("mean")], [desc("mean")])
+
+    assert_rows(
+        ranked(table),
+        [(None, "a", 2.0, 1), (None, None, 2.0, 1), (None, "", None, 3), ("", "a", 1.0, 1)],
+    )
+    assert ranked(table.limit(0)).isEmpty()
+
+
 def test_groups_with_the_same_hash_stay_apart(spark):
     rows = [(*keys, pay) for pay in range(200) for keys in [("a", None), (None, "a")]]
     table = table_from_rows(spark, rows, ["left", "right", "pay"])
