repeated_persons: group the text columns as one key

Symptom: Finding repeats in 12 MB of persons wrote and read 66 MB of shuffle.
Evidence: Repeats are rare, so 1,180,661 of 1,200,000 rows were shuffled, each with a pointer and padding for every one of its five short texts.
Fix: repeated_rows groups on one escaped text key and restores the columns only for rows that repeat; nulls, empty texts and separators stay distinct, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 186 -> 189 s, shuffle 0.67 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 562 -> 480 s, shuffle 3.99 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 192 -> 183 s, shuffle 0.64 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType, StringType, StructField
 
 from tablewright.functions.aggregates import sample_deviation, varies
 from tablewright.functions.hashing import row_hash
+from tablewright.functions.keys import text_in_key, text_key
 from tablewright.functions.names import named
 from tablewright.functions.numeric import exact_sum
 from tablewright.functions.text import folded, is_white_space, plain_number
@@ -104,11 +105,20 @@ def completeness(df: DataFrame) -> DataFrame:
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
-    """Each row that occurs more than once, with its number of ``copies``."""
+    """Each row that occurs more than once, with its number of ``copies``.
+
+    Where repeats are rare, nearly every row is shuffled. Spark pads each text and gives it an
+    eight-byte pointer, which outweighs a short value, so the texts are grouped as one key.
+    """
+    texts = [field.name for field in df.schema if field.dataType == StringType()]
+    others = [named(name) for name in df.columns if name not in texts]
+    restored = {name: text_in_key(F.col("_texts"), place) for place, name in enumerate(texts)}
     return (
-        df.groupBy(*map(named, df.columns))
+        df.groupBy(text_key(map(named, texts)).alias("_texts"), *others)
         .agg(F.count("*").alias("copies"))
         .filter(F.col("copies") > 1)
+        .withColumns(restored)
+        .select(*map(named, df.columns), "copies")
     )
 
 

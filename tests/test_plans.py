@@ -65,6 +65,13 @@ def test_jobs_are_summed_up_first_and_only_the_report_is_shuffled_for_ranking(sp
     assert "Exchange" not in steps_on(ranked, "salary")
 
 
+def test_repeats_are_counted_in_one_shuffle_of_a_single_text_key(spark, sample_dir):
+    plan = plan_of(JOBS["repeated_persons"](spark, sample_dir))
+    (shuffled,) = re.findall(r"Exchange\nInput \[(\d+)\]", plan)
+    assert int(shuffled) == len(["texts", "salary", "count"])
+    assert "partial_count" in plan and len(columns_read(plan)) == 1
+
+
 def test_drawn_rows_meet_their_group_sizes_without_a_second_shuffle(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

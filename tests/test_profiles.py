@@ -1,8 +1,9 @@
 from datetime import date
+from itertools import product
 
 import pytest
 
-from tablewright.operators.profile import describe, same_rows
+from tablewright.operators.profile import describe, repeated_rows, same_rows
 from tablewright.sources.local import table_from_rows
 from tests.helpers import assert_rows
 
@@ -18,6 +19,32 @@ def test_only_text_and_numbers_are_described(spark):
         describe(table.select("active"))
 
 
+def test_repeated_rows_tell_nulls_empty_texts_and_separators_apart(spark):
+    texts = [None, "", " ", "a", "A", "|", "a|", "|a", "%", "%25", "%7C", "\0", "\xe9", "e\u0301"]
+    kinds = product(texts, [None, 1], texts)
+    copies = {row: 1 + number % 3 for number, row in enumerate(kinds)}
+    rows = [row for turn in range(3) for row, count in copies.items() if turn < count]
+    repeated = repeated_rows(table_from_rows(spark, rows, ["a.b", "pay", "c`d"]))
+    assert repeated.columns == ["a.b", "pay", "c`d", "copies"]
+    assert_rows(repeated, [(*row, count) for row, count in copies.items() if count > 1])
+
+
+def test_repeated_rows_keep_bytes_that_are_not_utf8(spark):
+    # The damaged texts are made up for this test.
+    rows = [(b"a\xe2", b"\xff|")] * 2 + [(b"a\xe2", b"\xfe|")] + [(b"\xf0%", b"\x80")] * 3
+    table = table_from_rows(spark, rows, "a binary, b binary")
+    repeated = repeated_rows(table.selectExpr("string(a) AS a", "string(b) AS b"))
+    assert_rows(
+        repeated.selectExpr("hex(a)", "hex(b)", "copies"), [("61E2", "FF7C", 2), ("F025", "80", 3)]
+    )
+
+
+def test_repeated_rows_of_tables_without_texts_or_rows(spark):
+    numbers = table_from_rows(spark, [(1,), (None,), (None,)], "number int")
+    assert_rows(repeated_rows(numbers), [(None, 2)])
+    assert repeated_rows(table_from_rows(spark, [], "a string, b string")).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("other", "same"),
     [
